@@ -10,7 +10,7 @@ from costloom.operators.joins import lookup
 
 # A name that tells nothing, null included, is treated as the empty one.
 NAME = "coalesce(pri_part, '') AS name"
-ANY_NAME = "any"
+IS_WHOLE_NAME = "startswith(clue, 'name:')"
 
 _SEPARATORS = r"[^\p{L}\p{N}.]+"
 
@@ -22,7 +22,7 @@ def with_clues(names: DataFrame) -> DataFrame:
     """
     words = f"transform(array_remove(split(name, {quoted(_SEPARATORS)}), ''), word -> concat('word:', word))"
     shape = "regexp_replace(regexp_replace(name, '[A-Za-z]+', 'a'), '[0-9]+', '9')"
-    clues = f"array_union(array('{ANY_NAME}', concat('name:', name), concat('shape:', {shape})), {words})"
+    clues = f"array_union(array('any', concat('name:', name), concat('shape:', {shape})), {words})"
     return names.selectExpr("*", f"explode({clues}) AS clue")
 
 

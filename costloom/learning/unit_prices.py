@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from costloom.functions.sql import holds, named, only_if
-from costloom.learning.clues import NAME, answer, with_clues
+from costloom.learning.clues import IS_WHOLE_NAME, NAME, answer, with_clues
 from costloom.operators.ranking import lower_median
 
 SUSPICIOUS_FACTOR = 5
 
 # Prices are tallied in bins 0.1% wide. All of money's range fits in some 41,000, which bounds the windows.
 _BINS_PER_E = 1000
-# The spread, in bins, that a clue seen once is assumed to have. A whole name is trusted much sooner.
-_UNSEEN_SPREAD = "if(startswith(clue, 'name:'), 100, 3000)"
+# The spread, in bins, that a clue seen only once is assumed to have.
+_UNSEEN_SPREAD = 3000
 
 
 def train(lines: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def train(lines: DataFrame) -> DataFrame:
 
 
 def predict(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """The price that each line's tightest clue points to, and whether the stored one is far off."""
+    """The usual price of each line's name, or else of its tightest clue, and whether its own is far off."""
     far_off = f"pri_tbprice > best.price * {SUSPICIOUS_FACTOR} OR pri_tbprice < best.price / {SUSPICIOUS_FACTOR}"
-    return answer(lines, model, "struct(-spread, price)").selectExpr(
+    return answer(lines, model, f"struct({IS_WHOLE_NAME}, -spread, price)").selectExpr(
         "pri_nbr", "pri_tbprice", "best.price AS expected_price", f"{holds(far_off)} AS suspicious"
     )
 

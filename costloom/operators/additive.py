@@ -24,6 +24,8 @@ STEPS = LINE_STEP, DEFECT_STEP, DIVIDED_STEP, TOTAL_STEP = (
     "step4_pri_clcost",
 )
 
+_DIVIDED = money.quotient("pri_tbprice", "pri_perqty")
+
 
 def defect_cost(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
     """Set each defect allowance to its share of `base_cost`, the sheet's costs without overheads."""
@@ -32,7 +34,7 @@ def defect_cost(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
 
 def divided_cost(pri: DataFrame, rules: CostRules = RULES, flag: str = "changed") -> DataFrame:
     """Set the cost of lines priced per volume unit to price over quantity. `pri_costflag` stays."""
-    cost = only_if(f"{ADDITIVE} AND {rules.is_divided}", money.quotient("pri_tbprice", "pri_perqty"))
+    cost = only_if(f"{ADDITIVE} AND {rules.is_divided}", _DIVIDED)
     return revise(pri, "pri_cost", cost, flag=flag)
 
 
@@ -83,7 +85,8 @@ def _recalculated_sheets(lines: DataFrame, rules: CostRules) -> DataFrame:
 
     Lines whose final cost depends on the base are tallied per rate; all others collapse into one sum.
     """
-    follows_base = f"{ADDITIVE} AND {rules.is_defect_rate} AND NOT {rules.is_divided}"
+    # The next step overwrites an allowance that is priced per volume unit, unless the division fails.
+    follows_base = f"{ADDITIVE} AND {rules.is_defect_rate} AND (NOT {rules.is_divided} OR {_DIVIDED} IS NULL)"
     rate = named(rate=only_if(follows_base, "pri_tbprice"), quantity=only_if(follows_base, "pri_perqty"))
     parts = (
         divided_cost(lines.where(all_present(SHEET)), rules)

@@ -4,12 +4,15 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.functions.sql import listed, named
 
 
-def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join per-key `values`, usually an aggregate, back onto `rows`. Null keys match nothing.
+def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left", also: str = "true") -> DataFrame:
+    """Join per-key `values`, usually an aggregate, onto the `rows` with equal keys where `also` holds.
+
+    Null keys match nothing. The columns of `rows` come first, in their own order.
 
     Adaptive execution splits a hot key's partition only if both sides of the join come straight from a
     shuffle. An aggregate on the join keys doesn't: Spark reuses its partitioning, and the hot key lands in
@@ -19,10 +22,13 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     mismatched = [key for key in keys if rows.schema[key].dataType != values.schema[key].dataType]
     if mismatched:
         raise TypeError(f"join keys must have the same type on both sides: {', '.join(mismatched)}")
-    hashed = f"xxhash64({listed(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", hashed).join(values.selectExpr("*", hashed), ["_key_hash", *keys], how)
-    added = [] if how in ("semi", "anti") else [name for name in values.columns if name not in keys]
-    return joined.selectExpr(*(f"`{name}`" for name in rows.columns + added))
+    hashed = f"xxhash64({listed(keys)})"
+    theirs = {key: f"_their_{key}" for key in keys}
+    values = values.selectExpr(f"{hashed} AS _their_hash", *(f"`{name}` AS `{theirs.get(name, name)}`" for name in values.columns))
+    tests = ["_our_hash = _their_hash", *(f"{ours} = {their}" for ours, their in theirs.items()), f"({also})"]
+    # The hash is a column that is dropped again, so that a second lookup can't inherit this partitioning.
+    joined = rows.selectExpr("*", f"{hashed} AS _our_hash").join(values, F.expr(" AND ".join(tests)), how)
+    return joined.drop("_our_hash", "_their_hash", *theirs.values())
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from costloom.errors import SchemaError
 from costloom.functions.money import to_total
 from costloom.functions.rules import ASSEMBLY, SHEET, WEIGHTED
-from costloom.functions.sql import all_present, labels_that_hold, named, only_if
+from costloom.functions.sql import all_present, labels_that_hold, listed, named, only_if
 from costloom.operators.joins import lookup, stack
 from costloom.operators.ranking import top_k
 from costloom.operators.updates import delete_matched, upsert
@@ -66,16 +66,24 @@ def compare_profiles(current: DataFrame, baseline: DataFrame) -> DataFrame:
         "y1_groups": f"count_if({keyed})",
         "largest_group": f"max({only_if(keyed, 'count')})",
     }
-    figures = []
-    for name, here, there in (("'current'", current, baseline), ("'baseline'", baseline, current)):
-        figures.append(here.where(WEIGHTED).groupBy(*ASSEMBLY).count().agg(*named(snapshot_name=name, **shape)))
-        figures.append(new_or_changed(here, there).agg(*named(snapshot_name=name, rows_only_here="count(*)")))
-    merged = {figure: f"coalesce(max({figure}), 0)" for figure in (*shape, "rows_only_here")}
-    return stack(figures).groupBy("snapshot_name").agg(*named(**merged))
-
-
-def line_changes(current: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Every inserted, updated or deleted line, with its `old` and `new` values as structs."""
+    sides = {"current": current.where(WEIGHTED), "baseline": baseline.where(WEIGHTED)}
+    figures = [
+        lines.groupBy(*ASSEMBLY).count().agg(*named(snapshot_name=f"'{name}'", **shape)) for name, lines in sides.items()
+    ]
+    # The lines that the snapshots share are the same from either side, so one join serves both rows.
+    now, then = (lines.selectExpr("pri_nbr", f"struct({listed(COMPARED)}) AS {name}") for name, lines in sides.items())
+    shared = now.join(then, "pri_nbr").agg(*named(shared_rows="count_if(current = baseline)"))
+    figures.append(shared.selectExpr("explode(array('current', 'baseline')) AS snapshot_name", "shared_rows"))
+    merged = {figure: f"coalesce(max({figure}), 0)" for figure in shape}
+    only_here = f"{merged['y1_rows']} - max(shared_rows)"
+    return stack(figures).groupBy("snapshot_name").agg(*named(**merged, rows_only_here=only_here))
+
+
+def line_changes(current: DataFrame, baseline: DataFrame, deletions: bool = True) -> DataFrame:
+    """Every inserted, updated or deleted line, with its `old` and `new` values as structs.
+
+    Without `deletions`, `current` is taken as a set of upserts rather than as a whole snapshot.
+    """
     if current.dtypes != baseline.dtypes:
         raise SchemaError(f"the snapshots' schemas differ: {current.dtypes} against {baseline.dtypes}")
     values = [name for name in current.columns if name != "pri_nbr"]
@@ -83,7 +91,7 @@ def line_changes(current: DataFrame, baseline: DataFrame) -> DataFrame:
     old = baseline.selectExpr("pri_nbr", f"struct({', '.join(values)}) AS old")
     differing = labels_that_hold({name: f"old.{name} IS DISTINCT FROM new.{name}" for name in values})
     return (
-        new.join(old, "pri_nbr", "full")
+        new.join(old, "pri_nbr", "full" if deletions else "left")
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "pri_nbr",

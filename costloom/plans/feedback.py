@@ -1,11 +1,13 @@
 """The loop from costs to master prices and back into the lines that use those materials."""
 
 import logging
+import sys
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.rules import ADDITIVE, ASSEMBLY, MATERIAL, RULES, CostRules
+from costloom.functions.rules import ADDITIVE, MATERIAL, RULES, CostRules
+from costloom.functions.sql import assigned
 from costloom.operators import additive, masters, propagation
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import ASP, assembly_prices
@@ -53,11 +55,11 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
     """
     pri, asp = draft.tables("pri", "asp")
     levels = materialize(material_levels(pri)).rows
-    sole = propagation.listed_materials(asp).where("listings = 1")
-    horizons = materialize(_last_passes(pri, sole, levels)).rows
-    lines = lookup(pri, horizons, ASSEMBLY).fillna(1, "last_pass")
-    prices = lookup(asp, ASP.keyed(horizons), ASP.key).fillna(1, "last_pass")
-    prices = lookup(prices, sole.selectExpr("pri_part AS asp_id", "true AS feeds"), ["asp_id"])
+    roles = materialize(_material_roles(pri, asp, levels)).rows
+    # Lines without a material number have no level to go by. They take prices until the end.
+    last_pass = f"coalesce(last_pass, if({MATERIAL} IS NULL, {sys.maxsize}, 1))"
+    lines = lookup(pri, roles.drop("feeds"), [MATERIAL]).withColumns(assigned(last_pass=last_pass))
+    prices = lookup(asp, roles.withColumnRenamed(MATERIAL, "asp_id"), ["asp_id"]).fillna(1, "last_pass")
 
     settled_lines, settled_prices, passes = [], [], []
     for number in count(1):
@@ -85,12 +87,13 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
         write("feedback_log", history.toDF("pass_no", "recosted_lines", "changed_prices", "repriced_lines"))
 
 
-def _last_passes(pri: DataFrame, feeding: DataFrame, levels: DataFrame) -> DataFrame:
-    """The last pass that can change each assembly that takes fed-back prices.
+def _material_roles(pri: DataFrame, asp: DataFrame, levels: DataFrame) -> DataFrame:
+    """Which materials give their price to others (`feeds`), and the `last_pass` for those that take some.
 
     Bought inputs reach level 0 in the first pass and are costed in the second; each level above needs one
-    more. All other assemblies are final after the first pass, so later passes work on ever fewer lines.
+    more. All other materials are final after the first pass, so later passes work on ever fewer lines.
     """
-    fed = lookup(pri.where(ADDITIVE), feeding, ["pri_part"], "semi").select(*ASSEMBLY).distinct()
-    ordered = lookup(fed, levels.where("cost_level IS NOT NULL"), [MATERIAL], "inner")
-    return ordered.selectExpr(*ASSEMBLY, "cost_level + 2 AS last_pass")
+    feeding = propagation.listed_materials(asp).where("listings = 1")
+    fed = lookup(pri.where(ADDITIVE), feeding, ["pri_part"], "semi").select(MATERIAL).distinct()
+    takers = fed.join(levels, MATERIAL).selectExpr(MATERIAL, "cost_level + 2 AS last_pass")
+    return takers.join(feeding.selectExpr(f"pri_part AS {MATERIAL}", "true AS feeds"), MATERIAL, "full")

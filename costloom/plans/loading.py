@@ -3,9 +3,9 @@
 from costloom.errors import VerificationError
 from costloom.functions.rules import RULES, CostRules
 from costloom.operators import snapshots
+from costloom.operators.joins import stack
 from costloom.operators.lines import line_problems
 from costloom.operators.profiling import require_valid_keys
-from costloom.session import concurrently
 from costloom.sources.schemas import COST_TABLES
 from costloom.sources.store import Draft
 
@@ -23,10 +23,10 @@ def load_cost_tables(draft: Draft, rules: CostRules = RULES) -> None:
         for name, rows in originals.items():
             write(name, rows)
         write("line_problems", line_problems(originals["pri"], rules))
-    expected = concurrently(draft.spark, [rows.count for rows in originals.values()])
-    found = concurrently(draft.spark, [draft.table(name).count for name in originals])
-    if found != expected:
-        raise VerificationError(f"{', '.join(originals)} have {expected} rows, but their copies {found}")
+    read = {name: draft.written[name].count for name in originals}
+    found = dict(stack(draft.table(name).selectExpr(f"'{name}' AS name", "count(*)") for name in originals).collect())
+    if found != read:
+        raise VerificationError(f"the source gave {read} rows, but the written files hold {found}")
 
 
 def merge_snapshot_changes(draft: Draft) -> None:

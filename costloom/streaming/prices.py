@@ -12,6 +12,7 @@ from costloom.operators import repair
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import ASP, MASTERS, RECOVERED, assembly_prices
 from costloom.operators.reconcile import sync_alerts
+from costloom.operators.snapshots import line_changes, touched_sheets
 from costloom.operators.updates import update_where
 from costloom.session import concurrently
 from costloom.sources.schemas import ddl_of
@@ -85,15 +86,14 @@ def _merge_lines(draft: Draft, delivery: WrittenTable) -> None:
     new = delivery.rows.selectExpr("*", newest).where("age = 1").drop("arrival", "age")
     # Ids rise with entry time, so their range lets the scan skip most of the stored lines.
     in_range = "pri_nbr BETWEEN {lowest} AND {highest}".format(**delivery.tallies)
-    old = LINES.read(draft.base).where(in_range).join(delivery.rows, "pri_nbr", "semi")
-    moves = stack([_contributions(new, 1), _contributions(old, -1)])
-
-    def merge_totals() -> None:
-        net = materialize(_summed(moves, signed=True)).rows
-        stored = lookup(SHEET_TOTALS.read(draft.base), net, SHEET, "semi")
-        SHEET_TOTALS.merge(draft, _summed(stack([stored, net])), deleted="line_count = 0")
-
-    concurrently(draft.spark, [merge_totals, partial(LINES.merge, draft, new)])
+    changes = materialize(line_changes(new, LINES.read(draft.base).where(in_range), deletions=False))
+    if not changes.count:
+        return
+    new, old = (changes.rows.select("pri_nbr", f"{side}.*") for side in ("new", "old"))
+    stored = lookup(SHEET_TOTALS.read(draft.base), touched_sheets(changes.rows), SHEET, "semi")
+    totals = _summed(stack([stored, _contributions(new, 1), _contributions(old, -1)]))
+    merges = [partial(LINES.merge, draft, new), partial(SHEET_TOTALS.merge, draft, totals, deleted="line_count = 0")]
+    concurrently(draft.spark, merges)
 
 
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
@@ -105,16 +105,10 @@ def _contributions(lines: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _summed(contributions: DataFrame, signed: bool = False) -> DataFrame:
-    """Add up per sheet. A total without costed lines is null, but a `signed` change keeps its amount."""
-    total = to_total("sum(sheet_total)")
-    return contributions.groupBy(*SHEET).agg(
-        *named(
-            line_count="sum(line_count)",
-            sheet_total=total if signed else only_if("sum(costed_lines) > 0", total),
-            costed_lines="sum(costed_lines)",
-        )
-    )
+def _summed(contributions: DataFrame) -> DataFrame:
+    total = only_if("sum(costed_lines) > 0", to_total("sum(sheet_total)"))
+    sums = named(line_count="sum(line_count)", sheet_total=total, costed_lines="sum(costed_lines)")
+    return contributions.groupBy(*SHEET).agg(*sums)
 
 
 def _seed_prices(draft: Draft) -> None:

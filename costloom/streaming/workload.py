@@ -74,16 +74,13 @@ def start_bad_plan_alerts(feed: Feed, min_samples: int = executions.MIN_STREAK)
 
     def merge(draft: Draft, delivery: WrittenTable) -> None:
         # A new sample decides anew about itself and its successor, and so about the streaks next to either.
-        spans = delivery.rows.groupBy(*SESSION).agg(
-            *named(since=f"min(sample_ts) - {_gaps(1)}", until=f"max(sample_ts) + {_gaps(2)}")
-        )
+        spans = _spans(delivery.rows.selectExpr(*SESSION, "sample_ts AS since", "sample_ts AS until"), 1, 2)
         outdated = _overlapping(BAD_PLAN_ALERTS.read(draft.base), spans)
-        # A streak that reaches out of the span is either one of these alerts or too short to be one.
-        margin = _gaps(min_samples)
+        # A streak that reaches out of its span is either one of these alerts or too short to be one.
         extents = stack([spans, outdated.selectExpr(*SESSION, "first_ts AS since", "last_ts AS until")])
-        needed = extents.groupBy(*SESSION).agg(*named(since=f"min(since) - {margin}", until=f"max(until) + {margin}"))
-        history = _remember(draft, BAD_PLAN_ALERTS, delivery, needed.selectExpr("explode(sequence(date(since), date(until)))"))
-        samples = lookup(history, needed, SESSION, "inner").where("sample_ts BETWEEN since AND until")
+        needed = _spans(extents, min_samples, min_samples)
+        days = needed.selectExpr("explode(sequence(date(since), date(until)))")
+        samples = _overlapping(_remember(draft, BAD_PLAN_ALERTS, delivery, days), needed, "sample_ts", "sample_ts")
         streaks = materialize(_overlapping(executions.bad_plan_streaks(samples, min_samples), spans)).rows
         gone = delete_matched(outdated, streaks, BAD_PLAN_ALERTS.key).select(*BAD_PLAN_ALERTS.key)
         BAD_PLAN_ALERTS.merge(draft, stack([streaks, gone]), deleted="samples IS NULL")
@@ -92,12 +89,18 @@ def start_bad_plan_alerts(feed: Feed, min_samples: int = executions.MIN_STREAK)
     return feed.start(BAD_PLAN_ALERTS.name, feed.stream("requests").select(*SAMPLED_SESSION, *progress), merge)
 
 
-def _gaps(count: int) -> str:
-    return f"INTERVAL {count * MAX_GAP_SECONDS} SECONDS"
+def _spans(periods: DataFrame, gaps_before: int, gaps_after: int) -> DataFrame:
+    """Per session, one period that covers all the given ones, widened by that many sampling gaps."""
+    return periods.groupBy(*SESSION).agg(
+        *named(
+            since=f"min(since) - INTERVAL {gaps_before * MAX_GAP_SECONDS} SECONDS",
+            until=f"max(until) + INTERVAL {gaps_after * MAX_GAP_SECONDS} SECONDS",
+        )
+    )
 
 
-def _overlapping(streaks: DataFrame, spans: DataFrame) -> DataFrame:
-    return lookup(streaks, spans, SESSION, "inner").where("first_ts <= until AND last_ts >= since").drop("since", "until")
+def _overlapping(rows: DataFrame, spans: DataFrame, first: str = "first_ts", last: str = "last_ts") -> DataFrame:
+    return lookup(rows, spans, SESSION, "semi", also=f"{first} <= until AND {last} >= since")
 
 
 def _remember(draft: Draft, monitor: LiveTable, delivery: WrittenTable, days: DataFrame | None = None) -> DataFrame:
