@@ -12,7 +12,8 @@ _DOUBT = 0.5
 def train(lines: DataFrame) -> DataFrame:
     """Per clue, its commonest `category` among categorized lines and the `confidence` in it."""
     names = lines.where("pri_firstname IS NOT NULL").selectExpr(NAME, "pri_firstname AS category")
-    votes = with_clues(names.groupBy("name", "category").count()).groupBy("clue", "category").agg(*named(votes="sum(count)"))
+    clues = with_clues(names.groupBy("name", "category").count())
+    votes = clues.groupBy("clue", "category").agg(*named(votes="sum(count)"))
     return votes.groupBy("clue").agg(
         *named(category="max(struct(votes, category)).category", confidence=f"max(votes) / (sum(votes) + {_DOUBT}D)")
     )

@@ -47,9 +47,11 @@ def train(observed: DataFrame) -> DataFrame:
     prior = spark.sql("SELECT explode(array(false, true)) AS lasts, cast(array() AS array<int>) AS slots, 1L AS count")
     # The samples are reduced to counts per combination of bins, of which there can be 1.5 million at most.
     # Fitting those in one sorted partition fixes the order of the floating-point sums.
-    cells = stack([observed.groupBy("lasts", "slots").count(), prior]).repartition(1).sortWithinPartitions("slots", "lasts")
+    cells = stack([observed.groupBy("lasts", "slots").count(), prior])
+    cells = cells.repartition(1).sortWithinPartitions("slots", "lasts")
     one_hot = F.expr(f"transform(sequence(0, {_WIDTH - 1}), slot -> double(array_contains(slots, slot)))")
-    cells = cells.select(*named(label="double(lasts)", weight="double(count)"), array_to_vector(one_hot).alias("features"))
+    features = array_to_vector(one_hot).alias("features")
+    cells = cells.select(features, *named(label="double(lasts)", weight="double(count)"))
     fitted = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(cells)
     weights = ", ".join(f"{float(weight)!r}D" for weight in fitted.coefficients.toArray())
     return spark.sql(f"SELECT {fitted.intercept!r}D AS intercept, array({weights}) AS weights")
@@ -64,7 +66,9 @@ def predict(observed: DataFrame, model: DataFrame) -> DataFrame:
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve, with risks taken to four places, and the Brier score."""
-    tallies = named(positives="count_if(lasts)", negatives="count_if(NOT lasts)", error="sum(pow(risk - int(lasts), 2))")
+    tallies = named(
+        positives="count_if(lasts)", negatives="count_if(NOT lasts)", error="sum(pow(risk - int(lasts), 2))"
+    )
     levels = predictions.groupBy(*named(level="round(risk, 4)")).agg(*tallies)
     beaten = "sum(negatives) OVER (ORDER BY level) - negatives / 2"
     return levels.selectExpr("*", f"{beaten} AS beaten").agg(

@@ -19,7 +19,8 @@ def train(lines: DataFrame) -> DataFrame:
 
     Medians and quartiles are used because the lines include prices mistyped tenfold.
     """
-    priced = lines.where("pri_tbprice > 0").selectExpr(NAME, "pri_tbprice", f"floor(ln(pri_tbprice) * {_BINS_PER_E}) AS bin")
+    price_bin = f"floor(ln(pri_tbprice) * {_BINS_PER_E}) AS bin"
+    priced = lines.where("pri_tbprice > 0").selectExpr(NAME, "pri_tbprice", price_bin)
     names = priced.groupBy("name", "bin").agg(*named(size="count(*)", price="min(pri_tbprice)"))
     bins = with_clues(names).groupBy("clue", "bin").agg(*named(size="sum(size)", price="min(price)"))
     reached = "sum(size) OVER (PARTITION BY clue ORDER BY bin) / sum(size) OVER (PARTITION BY clue)"
@@ -41,6 +42,7 @@ def predict(lines: DataFrame, model: DataFrame) -> DataFrame:
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The median of |ln(expected / stored)| over the lines that have a price."""
-    errors = predictions.selectExpr("true AS scored", "bigint(abs(ln(expected_price) - ln(pri_tbprice)) * 1e6) AS error")
+    in_millionths = "bigint(abs(ln(expected_price) - ln(pri_tbprice)) * 1e6)"
+    errors = predictions.selectExpr("true AS scored", f"{in_millionths} AS error")
     median = lower_median(errors, ["scored"], "error", "median")
     return median.agg(*named(median_log_error="max(median) / 1e6"))

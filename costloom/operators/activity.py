@@ -82,7 +82,8 @@ def stale_statistics(table_stats: DataFrame, database: str = COST_DATABASE, tabl
 
 def sample_health(requests: DataFrame, sessions: DataFrame, database: str = COST_DATABASE) -> DataFrame:
     """Per sample with a request in the database: what runs, what is blocked and who holds transactions."""
-    running = once(requests.where(f"dbname = {quoted(database)}"), "blocking_session_id", "total_elapsed_time", "wait_type")
+    running = requests.where(f"dbname = {quoted(database)}")
+    running = once(running, "blocking_session_id", "total_elapsed_time", "wait_type")
     load = running.groupBy(*SAMPLE).agg(
         *named(active_requests="count(*)", blocked_requests=f"count_if({IS_BLOCKED})", longest=_longest("wait_type"))
     )
@@ -105,7 +106,8 @@ def slow_update_triage(
     is_update = f"dbname = {quoted(database)} AND command = 'UPDATE'"
     updates = classify_waits(requests, keep=("dbname", "command", "total_elapsed_time")).where(is_update)
     oldest = updates.groupBy(*SAMPLE).agg(*named(longest=_longest("wait_class")))
-    readings = _statistics_of(table_stats, database, table).groupBy(*SAMPLE).agg(*named(changes="max(modification_counter)"))
+    statistics = _statistics_of(table_stats, database, table)
+    readings = statistics.groupBy(*SAMPLE).agg(*named(changes="max(modification_counter)"))
     staleness = with_latest(requests.where(is_update).select(*SAMPLE).distinct(), readings, ["server_id"])
     return oldest.join(staleness, list(SAMPLE)).selectExpr(
         *SAMPLE,

@@ -48,7 +48,8 @@ def classify_waits(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
     A request that waits for nothing yet keeps burning both is the sign of a bad plan.
     """
-    causes = " ".join(f"WHEN {test} THEN '{cause}'" for cause, test in {**WAIT_CAUSES, "suspect_plan": _SUSPECT}.items())
+    tests = {**WAIT_CAUSES, "suspect_plan": _SUSPECT}
+    causes = " ".join(f"WHEN {test} THEN '{cause}'" for cause, test in tests.items())
     rows = with_predecessor(requests, ("cpu_time", "logical_reads"), ("wait_type", "blocking_session_id", *keep))
     return rows.selectExpr(
         *SAMPLED_SESSION,

@@ -24,7 +24,7 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
         raise TypeError(f"join keys must have the same type on both sides: {', '.join(mismatched)}")
     hashed = f"xxhash64({listed(keys)})"
     theirs = {key: f"_their_{key}" for key in keys}
-    values = values.selectExpr(f"{hashed} AS _their_hash", *(f"`{name}` AS `{theirs.get(name, name)}`" for name in values.columns))
+    values = values.selectExpr("*", f"{hashed} AS _their_hash").withColumnsRenamed(theirs)
     tests = ["_our_hash = _their_hash", *(f"{ours} = {their}" for ours, their in theirs.items()), f"({also})"]
     # The hash is a column that is dropped again, so that a second lookup can't inherit this partitioning.
     joined = rows.selectExpr("*", f"{hashed} AS _our_hash").join(values, F.expr(" AND ".join(tests)), how)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from costloom.errors import AmbiguousPricesError
 from costloom.functions import money, text
-from costloom.functions.rules import ADDITIVE, ASSEMBLY, COSTED, RULES, SHEET, CostRules
+from costloom.functions.rules import ADDITIVE, ASSEMBLY, COSTED, RULES, CostRules
 from costloom.functions.sql import all_present, holds, labelled_rows, named, only_if
 from costloom.operators import additive
 from costloom.operators.joins import lookup, stack
@@ -13,7 +13,7 @@ from costloom.operators.updates import affected_rows
 from costloom.sources.workspace import materialize
 
 _KEYED = all_present(ASSEMBLY)
-_COSTING_INPUTS = ("pri_part", "pri_firstname", "pri_newcostchk", "pri_tbprice", "pri_perqty", "pri_cost", "pri_clcost", "pri_costflag")
+_UNUSED_IN_CHECKS = ("pri_nbr", "pri_um", "pri_newdate", "pri_confirmdate", "pri_verifydate", *additive.STEPS)
 
 
 def offered_prices(pri: DataFrame, scope: str = ADDITIVE) -> DataFrame:
@@ -63,7 +63,7 @@ def remaining_work(pri: DataFrame, aspnum: DataFrame, rules: CostRules = RULES)
 
 def recovery_preview(pri: DataFrame, aspnum: DataFrame, rules: CostRules = RULES) -> DataFrame:
     """`remaining_work` as it is, in `rows_before`, and as an additive recovery would leave it."""
-    recalculated = additive.recalculate(pri, rules).where(ADDITIVE).selectExpr(*SHEET, *_COSTING_INPUTS)
+    recalculated = additive.recalculate(pri, rules).where(ADDITIVE).drop(*_UNUSED_IN_CHECKS)
     lines = materialize(recalculated).rows
     synced = sync_additive(ASPNUM, aspnum, assembly_prices(lines))
     before = remaining_work(pri, aspnum, rules).toDF("item", "rows_before")
@@ -173,10 +173,8 @@ def price_trace(keys: DataFrame, pri: DataFrame, **masters: DataFrame) -> DataFr
     """The prices that the additive lines and each master hold for the `asp` keys in `keys`."""
     held = [offered_prices(pri).selectExpr(*ASSEMBLY, "'pri' AS src", "price", "pri_rows AS rows_count")]
     for table, rows in masters.items():
-        master = MASTERS[table]
-        held.append(
-            rows.selectExpr(*master.key_as_assembly, f"'{table}' AS src", f"{master.price} AS price", "1L AS rows_count")
-        )
+        figures = named(src=f"'{table}'", price=f"{table}_price", rows_count="1L")
+        held.append(MASTERS[table].prices(rows).select(*ASSEMBLY, *figures))
     return lookup(ASP.keyed(stack(held)), keys.select(*ASP.key).distinct(), ASP.key, "semi")
 
 

@@ -68,7 +68,8 @@ def compare_profiles(current: DataFrame, baseline: DataFrame) -> DataFrame:
     }
     sides = {"current": current.where(WEIGHTED), "baseline": baseline.where(WEIGHTED)}
     figures = [
-        lines.groupBy(*ASSEMBLY).count().agg(*named(snapshot_name=f"'{name}'", **shape)) for name, lines in sides.items()
+        lines.groupBy(*ASSEMBLY).count().agg(*named(snapshot_name=f"'{name}'", **shape))
+        for name, lines in sides.items()
     ]
     # The lines that the snapshots share are the same from either side, so one join serves both rows.
     now, then = (lines.selectExpr("pri_nbr", f"struct({listed(COMPARED)}) AS {name}") for name, lines in sides.items())

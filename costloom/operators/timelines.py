@@ -71,7 +71,8 @@ def with_latest(rows: DataFrame, readings: DataFrame, keys: Sequence[str]) -> Da
     """
     values = [name for name in readings.columns if name not in (*keys, TIME)]
     probes = rows.selectExpr("*", f"{_SLOT} AS time_slot")
-    readings = readings.selectExpr(*keys, TIME, f"{_SLOT} AS time_slot", f"struct({listed([TIME, *values])}) AS reading")
+    reading = f"struct({listed([TIME, *values])}) AS reading"
+    readings = readings.selectExpr(*keys, TIME, f"{_SLOT} AS time_slot", reading)
     before = f"PARTITION BY {listed(keys)} ORDER BY time_slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     events = stack([probes, readings])
     carried = (

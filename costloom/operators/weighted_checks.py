@@ -42,7 +42,8 @@ def formula_stages(sums: DataFrame, rated: DataFrame, rules: CostRules = RULES)
 def master_drift(pri: DataFrame, asp: DataFrame, aspnum: DataFrame) -> DataFrame:
     """Per master, the distinct stored weighted costs that differ from its price. Nulls differ from nothing."""
     compared = with_master_prices(offered_prices(pri, WEIGHTED), asp=asp, aspnum=aspnum)
-    return affected_rows(compared, {table: money.differs("price", f"{table}_price") for table in MASTERS}, "target_table")
+    drifts = {table: money.differs("price", f"{table}_price") for table in MASTERS}
+    return affected_rows(compared, drifts, "target_table")
 
 
 def drift_report(pri: DataFrame, asp: DataFrame, aspnum: DataFrame, rules: CostRules = RULES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.functions.rules import ADDITIVE, ASSEMBLY, COSTED, RULES
+from costloom.functions.rules import ADDITIVE, COSTED, RULES
 from costloom.operators import additive, lines, reconcile
 from costloom.operators.masters import with_master_prices
 from costloom.plans import cost_update, diagnosis, loading

@@ -21,7 +21,21 @@ from costloom.queries import (
     workload,
 )
 
-TOPICS = (additive, weighted, prices, repair, items, snapshots, materials, workload, streams, estimates, lookups, summaries, fields)
+TOPICS = (
+    additive,
+    weighted,
+    prices,
+    repair,
+    items,
+    snapshots,
+    materials,
+    workload,
+    streams,
+    estimates,
+    lookups,
+    summaries,
+    fields,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -32,7 +32,9 @@ SHEET_TOTALS = LiveTable(
     f"""pri_customerid string, pri_assy string, pri_customer string, pri_date string, pri_length {MONEY},
         line_count bigint, sheet_total {TOTAL}, costed_lines bigint""",
 )
-PRICES = LiveTable("live_asp", ASP.key, f"{ddl_of('asp')}, entered_at timestamp_ntz, override_id bigint, new_price {MONEY}")
+PRICES = LiveTable(
+    "live_asp", ASP.key, f"{ddl_of('asp')}, entered_at timestamp_ntz, override_id bigint, new_price {MONEY}"
+)
 STRAY_OVERRIDES = LiveTable("stray_overrides", ("override_id",), ddl_of("price_overrides"))
 
 
