@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from costloom.errors import CostloomError, RejectedRowsError
 from costloom.plans import cost_update, diagnosis, feedback, loading, nightly, recovery, repair, training
@@ -60,6 +60,7 @@ STREAMS = {
     "watch-bad-plans": workload.start_bad_plan_alerts,
     "watch-idle-blockers": workload.start_idle_blockers,
 }
+LIVE_TABLES = {table.name: table for table in (*prices.LIVE_TABLES, *workload.LIVE_TABLES)}
 
 # A command offers those of these options that its function has a parameter for.
 OPTIONS: dict[str, dict[str, Any]] = {
@@ -115,11 +116,18 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query.")
     query.set_defaults(handler=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--input", required=True, help="where to read")
-    query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
-    query.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
     for option in ("since", "day", "cutoff"):
         _add_option(query, option)
+
+    show = commands.add_parser("show", help="Show or export a table that a job has published.")
+    show.set_defaults(handler=_show_table)
+    show.add_argument("name")
+    show.add_argument("--version", type=int, help="by default the latest")
+
+    for command in (query, show):
+        command.add_argument("--input", required=True, help="where to read")
+        command.add_argument("--output", help="a new folder for all rows; without it, the first ones are shown")
+        command.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
     return parser
 
 
@@ -167,7 +175,16 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     foreign = options.keys() - inspect.signature(query).parameters.keys()
     if foreign:
         raise CostloomError(f"{arguments.name} takes no --{min(foreign)}")
-    result = query(spark, arguments.input, **options)
+    return _deliver(query(spark, arguments.input, **options), arguments)
+
+
+def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    store, name = TableStore(spark, arguments.input), arguments.name
+    version = store.latest() if arguments.version is None else store.version(arguments.version)
+    return _deliver(LIVE_TABLES[name].read(version) if name in LIVE_TABLES else version.table(name), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> int:
     if arguments.output:
         result.write.format(arguments.format).option("header", True).save(arguments.output)
     else:

@@ -11,9 +11,10 @@ MATERIAL = "pri_customerid"
 ASSEMBLY = (MATERIAL, "pri_assy")
 SHEET = (*ASSEMBLY, "pri_customer", "pri_date", "pri_length")
 
-# Costing modes: Y1 is weighted, Y2 additive and N not costed.
-WEIGHTED = "pri_newcostchk = 'Y1'"
-ADDITIVE = "pri_newcostchk = 'Y2'"
+# Costing modes: Y1 is weighted, Y2 additive and N not costed. The first two tests are never unknown, so
+# their negations hold on all other lines.
+WEIGHTED = "pri_newcostchk <=> 'Y1'"
+ADDITIVE = "pri_newcostchk <=> 'Y2'"
 COSTED = "pri_newcostchk IN ('Y1', 'Y2')"
 KNOWN_MODE = "pri_newcostchk IN ('Y1', 'Y2', 'N')"
 

@@ -31,7 +31,7 @@ def active_requests(
     """The database's requests with their client and running statement, ranked per sample by age."""
     requests = requests.where(f"dbname = {quoted(database)}")
     known = lookup(requests, sql_text.select("sql_handle"), ["sql_handle"], "semi")
-    running = known.distinct().join(once(sessions, *_CLIENT), _KEY)
+    running = _by_session(known).join(_by_session(sessions).select(*_KEY, *_CLIENT), _KEY)
     ranked = rank_within(running, SAMPLE, [F.desc("total_elapsed_time"), "session_id"], sized_by=requests)
     # Texts are joined last, so that they never travel with the requests.
     return lookup(ranked, sql_text, ["sql_handle"]).selectExpr(
@@ -56,21 +56,19 @@ def session_transactions(
     sessions: DataFrame, requests: DataFrame, input_buffers: DataFrame, database: str = COST_DATABASE
 ) -> DataFrame:
     """The sessions that use the database, ranked per sample by open transactions and then by age."""
-    doing = ("command", "wait_type", "blocking_session_id")
-    rows = (
-        _sessions_using(sessions, requests, database, (*doing, "total_elapsed_time"))
-        .selectExpr(
-            *_KEY,
-            *_CLIENT,
-            "status",
-            "open_transaction_count",
-            *doing,
-            f"{whole_seconds('total_elapsed_time')} AS elapsed_sec",
-        )
+    rows = _sessions_using(sessions, requests, database).selectExpr(
+        *_KEY,
+        *_CLIENT,
+        "status",
+        "open_transaction_count",
+        "command",
+        "wait_type",
+        "blocking_session_id",
+        f"{whole_seconds('total_elapsed_time')} AS elapsed_sec",
     )
     order = [F.desc("open_transaction_count"), F.desc("elapsed_sec"), "session_id"]
     ranked = rank_within(rows, SAMPLE, order, sized_by=sessions)
-    with_command = ranked.join(once(input_buffers, "event_info"), _KEY, "left")
+    with_command = ranked.join(_by_session(input_buffers), _KEY, "left")
     return with_command.selectExpr(*rows.columns, "event_info AS last_command", "rank_no")
 
 
@@ -130,12 +128,15 @@ def wait_windows(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
     )
 
 
-def _sessions_using(
-    sessions: DataFrame, requests: DataFrame, database: str, request_columns: tuple[str, ...] = ()
-) -> DataFrame:
+def _by_session(samples: DataFrame) -> DataFrame:
+    """Drop copies by key, so that a join on the key needs no shuffle of its own."""
+    return samples.dropDuplicates(_KEY)
+
+
+def _sessions_using(sessions: DataFrame, requests: DataFrame, database: str) -> DataFrame:
     """The sessions that are connected to the database or run a request in it, with that request."""
-    current = once(requests, "dbname AS request_dbname", *request_columns)
-    return sessions.distinct().join(current, _KEY, "left").where(f"{quoted(database)} IN (dbname, request_dbname)")
+    current = _by_session(requests).drop("status").withColumnRenamed("dbname", "request_dbname")
+    return _by_session(sessions).join(current, _KEY, "left").where(f"{quoted(database)} IN (dbname, request_dbname)")
 
 
 def _statistics_of(table_stats: DataFrame, database: str, table: str) -> DataFrame:

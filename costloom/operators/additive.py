@@ -14,7 +14,7 @@ from costloom.functions.rules import ADDITIVE, LINE_CHANGED, RULES, SHEET, TOTAL
 from costloom.functions.sql import all_present, named, only_if
 from costloom.operators.joins import lookup, stack
 from costloom.operators.lines import line_cost
-from costloom.operators.updates import affected_rows, revise
+from costloom.operators.updates import affected_rows, revise, with_rest
 
 # The flag columns that `recalculate` adds, which are also the steps' names in reports.
 STEPS = LINE_STEP, DEFECT_STEP, DIVIDED_STEP, TOTAL_STEP = (
@@ -51,14 +51,15 @@ def rollup(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
 def recalculate(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
     """All four steps, with one flag column per name in `STEPS`.
 
-    The result equals chaining the single operators, but whole lines are joined only once: both sheet sums
-    are worked out beforehand from narrow aggregates.
+    The result equals chaining the single operators, but only the additive lines are joined, and only once:
+    both sheet sums are worked out beforehand from narrow aggregates.
     """
     lines = line_cost(pri, ADDITIVE, rules, LINE_STEP)
-    lines = lookup(lines, _recalculated_sheets(lines, rules), SHEET)
+    lines = lookup(lines.where(ADDITIVE), _recalculated_sheets(lines, rules), SHEET)
     lines = _write_allowances(lines, rules, DEFECT_STEP)
     lines = divided_cost(lines, rules, DIVIDED_STEP)
-    return _write_totals(lines, rules, TOTAL_STEP).drop("base_cost", "sheet_total")
+    lines = _write_totals(lines, rules, TOTAL_STEP)
+    return with_rest(lines.drop("base_cost", "sheet_total"), pri, ADDITIVE)
 
 
 def remaining_line_work(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
@@ -81,7 +82,7 @@ def _defect_bases(pri: DataFrame, rules: CostRules) -> DataFrame:
 
 
 def _recalculated_sheets(lines: DataFrame, rules: CostRules) -> DataFrame:
-    """Each sheet's defect base, and the total that it will have once its allowances are rewritten.
+    """Each additive sheet's defect base, and the total that it will have once its allowances are rewritten.
 
     Lines whose final cost depends on the base are tallied per rate; all others collapse into one sum.
     """
@@ -91,15 +92,17 @@ def _recalculated_sheets(lines: DataFrame, rules: CostRules) -> DataFrame:
     parts = (
         divided_cost(lines.where(all_present(SHEET)), rules)
         .groupBy(*SHEET, *rate)
-        .agg(*named(costed_lines="count(pri_cost)", cost="try_sum(pri_cost)"))
+        .agg(*named(costed_lines="count(pri_cost)", cost="try_sum(pri_cost)", additive=f"bool_or({ADDITIVE})"))
     )
     allowances = money.to_total(f"costed_lines * {money.share('base_cost', 'rate', 'quantity')}")
     final_cost = f"coalesce({only_if('rate IS NOT NULL AND costed_lines > 0', allowances)}, cost)"
     return (
         lookup(parts, _defect_bases(lines, rules), SHEET)
-        .selectExpr(*SHEET, "base_cost", f"{final_cost} AS cost")
+        .selectExpr(*SHEET, "additive", "base_cost", f"{final_cost} AS cost")
         .groupBy(*SHEET)
-        .agg(*named(base_cost="max(base_cost)", sheet_total="sum(cost)"))
+        .agg(*named(base_cost="max(base_cost)", sheet_total="sum(cost)", additive="bool_or(additive)"))
+        .where("additive")
+        .drop("additive")
     )
 
 

@@ -33,10 +33,14 @@ def blocked_requests(
         "open_transaction_count AS blocker_open_tran_count",
     )
     commands = input_buffers.selectExpr(*as_blocker, "event_info AS blocker_last_command")
-    blocked = once(blocked_in(requests, database), "blocking_session_id")
-    for details in (blockers, commands):
-        blocked = lookup(blocked, details.distinct(), _BLOCKER)
-    return blocked.withColumnRenamed("session_id", "blocked_session_id")
+    blocked = blocked_in(requests, database)
+    # Few sessions block anyone, so their details are gathered first and only then spread to their victims.
+    details = blocked.select(*_BLOCKER).distinct()
+    for known in (blockers, commands):
+        details = details.join(known.dropDuplicates(_BLOCKER), _BLOCKER, "left")
+    return lookup(once(blocked, "blocking_session_id"), details, _BLOCKER).withColumnRenamed(
+        "session_id", "blocked_session_id"
+    )
 
 
 def blocked_in(requests: DataFrame, database: str = COST_DATABASE) -> DataFrame:

@@ -45,14 +45,17 @@ def fanout_by_material(odi: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def fanout_summary(fanout: DataFrame) -> DataFrame:
-    """The totals of `fanout_by_material`, one row per route even if it is empty."""
+    """The totals of `fanout_by_material`, one row per route even if it is empty. Null means past 2 ** 63."""
     measures = {"join_rows": "pairs", "distinct_odi_rows": "left_rows", "distinct_customerid": "1"}
     totals = {
-        f"{route.name}_{measure}": f"coalesce(sum({value}) FILTER (WHERE step_name = '{route.name}'), 0)"
+        f"{route.name}_{measure}": f"sum({value}) FILTER (WHERE step_name = '{route.name}')"
         for route in ROUTES
         for measure, value in measures.items()
     }
-    rows = {route.name: {measure: f"{route.name}_{measure}" for measure in measures} for route in ROUTES}
+    rows = {
+        route.name: {measure: f"try_cast(coalesce({route.name}_{measure}, 0) AS bigint)" for measure in measures}
+        for route in ROUTES
+    }
     return fanout.agg(*named(**totals)).selectExpr(labelled_rows("step_name", rows))
 
 
@@ -63,7 +66,7 @@ def fanout_hotspots(fanout: DataFrame, costs: DataFrame, k: int = 50) -> DataFra
     worst = (
         fanout.selectExpr("*", rank)
         .where(f"place <= {k}")
-        .selectExpr(*_ROUTED, "pairs AS join_rows", "left_rows AS odi_rows", "sole_left_value", "place")
+        .selectExpr("*", "try_cast(pairs AS bigint) AS join_rows", "left_rows AS odi_rows")
     )
     spread = named(
         pri_assy_count="count(DISTINCT pri_assy)",

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from costloom.functions.sql import listed, named
 
+# The sum of `pairs` from `unequal_pairs`, for a report: null if it is too large for a bigint.
+TOTAL_PAIRS = "try_cast(coalesce(sum(pairs), 0) AS bigint)"
+
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left", also: str = "true") -> DataFrame:
     """Join per-key `values`, usually an aggregate, onto the `rows` with equal keys where `also` holds.
@@ -42,7 +45,7 @@ def unequal_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], value:
     The pairs can outnumber the rows by many orders of magnitude, so they are counted as all pairs minus
     the equal ones, from each side's tally per value. Per key with at least one pair:
 
-    * `pairs`: the rows that the join would give;
+    * `pairs`: the rows that the join would give, as a decimal since they may outgrow 64 bits;
     * `left_rows`: the left rows that take part in one;
     * `right_values`: the distinct values on the right;
     * `sole_left_value`: the value that all left rows share, if they do.
@@ -63,7 +66,7 @@ def unequal_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], value:
         tallies.groupBy(*keys)
         .agg(
             *named(
-                pairs="sum(lefts) * sum(rights) - sum(lefts * rights)",
+                pairs="sum(lefts) * 1BD * sum(rights) - sum(lefts * 1BD * rights)",
                 left_rows=f"sum(lefts) - {unpaired}",
                 right_values="count_if(rights > 0)",
                 sole_left_value=f"if(count_if(lefts > 0) = 1, max(if(lefts > 0, {value}, NULL)), NULL)",

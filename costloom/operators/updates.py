@@ -50,6 +50,15 @@ def update_from(
     return update_where(joined, f"matched AND ({condition})", assignments, flag)
 
 
+def with_rest(updated: DataFrame, rows: DataFrame, scope: str) -> DataFrame:
+    """The `updated` rows within `scope`, and all other `rows` with the update's flags false.
+
+    An update that works on just its scope spares the other rows its joins. `scope` must never be unknown.
+    """
+    flags = [f"false AS {name}" for name in updated.columns if name not in rows.columns]
+    return updated.unionByName(rows.where(f"NOT ({scope})").selectExpr("*", *flags))
+
+
 def delete_matched(
     target: DataFrame, source: DataFrame, keys: Sequence[str], equal: Sequence[str] = ()
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from costloom.functions.rules import ASSEMBLY, RULES, TOTAL_REWRITTEN, WEIGHTED,
 from costloom.functions.sql import all_present, holds, labels_that_hold, named, only_if
 from costloom.operators.joins import lookup, unequal_pairs
 from costloom.operators.lines import line_cost
-from costloom.operators.updates import revise
+from costloom.operators.updates import revise, with_rest
 
 # The flag columns that `recalculate` adds, which are also the steps' names in reports.
 STEPS = LINE_STEP, DEFECT_STEP, TOTAL_STEP = ("step1_pri_cost", "step2_bad_rate", "step3_pri_clcost")
@@ -175,9 +175,9 @@ def recalculate(pri: DataFrame, rules: CostRules = RULES, ranges: DataFrame | No
     Pass `ranges` if `recalculated_ranges` has been computed already.
     """
     ranges = recalculated_ranges(pri, rules) if ranges is None else ranges
-    lines = lookup(line_cost(pri, WEIGHTED, rules, LINE_STEP), ranges, ASSEMBLY)
+    lines = lookup(line_cost(pri.where(WEIGHTED), WEIGHTED, rules, LINE_STEP), ranges, ASSEMBLY)
     lines = _write_totals(_write_allowances(lines, rules, DEFECT_STEP), TOTAL_STEP)
-    return lines.selectExpr(*pri.columns, *STEPS)
+    return with_rest(lines.selectExpr(*pri.columns, *STEPS), pri, WEIGHTED)
 
 
 def skipped_assemblies(ranges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from costloom.functions import money
 from costloom.functions.rules import ASSEMBLY, RULES, WEIGHTED, CostRules
 from costloom.functions.sql import all_present, named, quoted
 from costloom.operators import weighted
-from costloom.operators.joins import stack
+from costloom.operators.joins import TOTAL_PAIRS, stack
 from costloom.operators.lines import line_cost
 from costloom.operators.masters import MASTERS, with_master_prices
 from costloom.operators.ranking import top_k
@@ -122,4 +122,4 @@ def ambiguous_material_costs(costs: DataFrame, k: int = 50) -> DataFrame:
 
 
 def _total_pairs(counts: DataFrame, item: str) -> DataFrame:
-    return counts.agg(*named(item=quoted(item), rows_count="coalesce(sum(pairs), 0)"))
+    return counts.agg(*named(item=quoted(item), rows_count=TOTAL_PAIRS))

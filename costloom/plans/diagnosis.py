@@ -7,7 +7,7 @@ from costloom.functions.rules import ASSEMBLY, RULES, WEIGHTED, CostRules
 from costloom.functions.sql import listed, named, quoted
 from costloom.functions.workload import COST_DATABASE
 from costloom.operators import activity, blocking, fanout, profiling, snapshots, weighted, weighted_checks
-from costloom.operators.joins import stack
+from costloom.operators.joins import TOTAL_PAIRS, stack
 from costloom.operators.lines import zero_divisor
 from costloom.sources.store import Draft
 from costloom.sources.workspace import materialize
@@ -45,7 +45,7 @@ def diagnose_material_cost(draft: Draft, rules: CostRules = RULES) -> None:
         draft.table(f"stage_{name}").agg(
             *named(
                 item=quoted(f"{name}_rows"),
-                rows_count="coalesce(sum(pairs), 0)" if name == "final_join" else "count(*)",
+                rows_count=TOTAL_PAIRS if name == "final_join" else "count(*)",
                 group_count=f"count(DISTINCT {listed(ASSEMBLY)})",
             )
         )
@@ -68,11 +68,11 @@ def diagnose_snapshots(draft: Draft, since: date, rules: CostRules = RULES) -> N
     figures = stack(
         [
             profiling.rows_since(pri, since),
-            changed.agg(*named(diff_rows="sum(diff_rows)", changed_groups="count(*)")),
-            drift.agg(*named(drift_pairs="sum(pairs)")),
+            changed.agg(*named(diff_rows="coalesce(sum(diff_rows), 0)", changed_groups="count(*)")),
+            drift.agg(*named(drift_pairs=TOTAL_PAIRS)),
         ]
     )
-    summary = figures.agg(*named(**{name: f"coalesce(max({name}), 0)" for name in figures.columns}))
+    summary = figures.agg(*named(**{name: f"max({name})" for name in figures.columns}))
     with draft.side_by_side() as write:
         write("snapshot_diagnosis", summary)
         write("changed_assemblies", changed)

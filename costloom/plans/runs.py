@@ -35,7 +35,6 @@ class RunLog:
             written = self._draft.written[name]
             for step, rows in written.tallies.items():
                 if step != "rows":
-                    log.info("%s changed %d rows of %s in %.1f s", step, rows, name, written.seconds)
                     steps[step] = {
                         "table_name": quoted(name),
                         "affected_rows": f"{rows}L",
@@ -79,7 +78,7 @@ class ResumableRun:
         if name in finished:
             log.info("%s: stage %s had finished", self._name, name)
             return
-        job(self.draft, **options)
+        self.draft.run(job, **options)
         finished.append(name)
         self._points.commit(len(finished), self.draft.written, self.draft.notes.maps[0])
         log.info("%s: finished stage %s", self._name, name)

@@ -57,13 +57,13 @@ def unapplied_overrides(spark: SparkSession, location: str) -> DataFrame:
 
 def additive_step_counts(spark: SparkSession, location: str) -> DataFrame:
     """The lines that each additive cost step changes when the steps run in order. Nothing is written."""
-    recalculated = additive.recalculate(read_table(spark, location, "pri"))
+    recalculated = additive.recalculate(read_table(spark, location, "pri")).where(ADDITIVE)
     return updates.affected_rows(recalculated, {step: step for step in additive.STEPS}, "step_name", "affected_rows")
 
 
 def weighted_step_counts(spark: SparkSession, location: str) -> DataFrame:
     """The lines that each weighted cost step changes when the steps run in order. Nothing is written."""
-    recalculated = weighted.recalculate(read_table(spark, location, "pri"))
+    recalculated = weighted.recalculate(read_table(spark, location, "pri")).where(WEIGHTED)
     return updates.affected_rows(recalculated, {step: step for step in weighted.STEPS}, "step_name", "affected_rows")
 
 

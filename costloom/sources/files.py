@@ -4,6 +4,8 @@ They go through the session's Hadoop file systems, so they reach whatever Spark
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,15 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._files.rename(pending, self._hadoop_path(name))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a random name, and remove that subfolder unless the block fails."""
+        name = f"costloom/job-{uuid.uuid4().hex}"
+        made = self._hadoop_path(name)
+        self._files.mkdirs(made)
+        yield self.path(name)
+        self._files.delete(made, True)
+
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
 

@@ -11,6 +11,7 @@ job that stops halfway leaves the previous version as it was. Nothing is overwri
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import ChainMap
 from collections.abc import Callable, Iterator
@@ -22,11 +23,13 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from costloom.errors import PublishConflictError, SchemaError
+from costloom.errors import CostloomError, PublishConflictError, SchemaError
 from costloom.session import concurrently
 from costloom.sources.files import Folder
 from costloom.sources.schemas import SCHEMAS, columns_of, conform
-from costloom.sources.workspace import WrittenTable, write_table
+from costloom.sources.workspace import WrittenTable, short_lived_tables, write_table
+
+log = logging.getLogger(__name__)
 
 PUBLISHED = "_versions"
 
@@ -67,6 +70,8 @@ class TableStore:
     def version(self, number: int) -> Version:
         if number == 0:
             return Version(self)
+        if not self.folder.exists(self._manifest(number)):
+            raise CostloomError(f"{self.folder.root} has no version {number}")
         manifest = json.loads(self.folder.read_text(self._manifest(number)))
         tables = {
             name: WrittenTable(
@@ -88,7 +93,7 @@ class TableStore:
     def run(self, job: Callable[..., Any], source: Source | None = None, **options: Any) -> Version:
         """Run `job(draft, **options)` and publish what it wrote, unless it fails."""
         draft = self.draft(source)
-        job(draft, **options)
+        draft.run(job, **options)
         return draft.publish()
 
     def holds(self, source: Source | None) -> bool:
@@ -142,6 +147,11 @@ class Draft:
     def tables(self, *names: str) -> list[DataFrame]:
         return concurrently(self.spark, [partial(self.table, name) for name in names])
 
+    def run(self, job: Callable[..., Any], **options: Any) -> None:
+        """Run a job on this draft. Of all that it computes, only what it writes here is kept."""
+        with short_lived_tables(self.spark):
+            job(self, **options)
+
     def stored(self, name: str) -> WrittenTable | None:
         """The table as the store would hold it if the draft were published now."""
         return self.written.get(name) or self.base.tables.get(name)
@@ -149,8 +159,9 @@ class Draft:
     def write(self, name: str, rows: DataFrame, **tallies: str) -> WrittenTable:
         """Write the next state of a table. A table with a declared schema keeps just those columns."""
         path = self.store.folder.path(f"tables/{name}-{uuid.uuid4().hex}")
-        self.written[name] = write_table(rows, path, tallies, columns_of(name) if name in SCHEMAS else None)
-        return self.written[name]
+        table = self.written[name] = write_table(rows, path, tallies, columns_of(name) if name in SCHEMAS else None)
+        log.info("wrote %s in %.1f s: %s", name, table.seconds, table.tallies)
+        return table
 
     @contextmanager
     def side_by_side(self) -> Iterator[Callable[..., None]]:

@@ -65,5 +65,6 @@ def stream_table(
         conform(spark.read.parquet(folder.path(entry)), name)
     # The file source takes a folder or a pattern, so a single file is given as a pattern of one name.
     path = folder.path(f"{{{entry}}}" if folder.is_file(entry) else entry)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery)
+    # By default Spark would ignore a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_delivery, maxFileAge="36500d")
     return reader.parquet(path)

@@ -3,7 +3,9 @@
 import tempfile
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,9 +14,12 @@ from pyspark.sql.types import StructType
 
 from costloom.errors import CostloomError
 from costloom.functions.sql import named
+from costloom.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 @dataclass
 class WrittenTable:
@@ -56,7 +61,23 @@ def materialize(rows: DataFrame, **tallies: str) -> WrittenTable:
 
     This cuts the lineage, survives the loss of any executor and gives the planner the table's true size.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "step"), tallies)
+    job_folder = _job_folder.get()
+    path = f"{job_folder}/{uuid.uuid4().hex}" if job_folder else scratch_path(rows.sparkSession, "step")
+    return write_table(rows, path, tallies)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Gather what a job materializes in one new folder, and remove that folder if the job succeeds.
+
+    After a failure the tables stay, since the rows that an error carries may be read from them.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,15 +1,17 @@
 """Connecting a stream of files to a store: one published version per delivery."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from costloom.errors import PublishConflictError
 from costloom.operators.updates import upsert
 from costloom.sources.store import Draft, Source, TableStore, Version
 from costloom.sources.tables import FILES_PER_DELIVERY, open_source, stream_table
-from costloom.sources.workspace import WrittenTable, materialize
+from costloom.sources.workspace import WrittenTable, materialize, short_lived_tables
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,13 @@ class Feed:
         def deliver(batch: DataFrame, _batch_id: int) -> None:
             # Read back through the store's session, the delivery is computed only once, and the merge has
             # adaptive execution, which the stream's own session may turn off.
-            delivery = replace(materialize(batch, **tallies), spark=self.store.spark)
-            if delivery.count:
-                self.store.run(lambda draft: merge(draft, delivery))
+            with short_lived_tables(self.store.spark):
+                delivery = replace(materialize(batch, **tallies), spark=self.store.spark)
+                # If another job publishes to the store meanwhile, the merge is redone on top of its version.
+                while delivery.count:
+                    with suppress(PublishConflictError):
+                        self.store.run(lambda draft: merge(draft, delivery))
+                        return
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

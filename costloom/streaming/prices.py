@@ -36,6 +36,7 @@ PRICES = LiveTable(
     "live_asp", ASP.key, f"{ddl_of('asp')}, entered_at timestamp_ntz, override_id bigint, new_price {MONEY}"
 )
 STRAY_OVERRIDES = LiveTable("stray_overrides", ("override_id",), ddl_of("price_overrides"))
+LIVE_TABLES = (SYNC_ALERTS, LINES, SHEET_TOTALS, PRICES, STRAY_OVERRIDES)
 
 
 def start_sync_alerts(feed: Feed) -> StreamingQuery:

@@ -36,6 +36,7 @@ IDLE_BLOCKERS = LiveTable(
     """server_id bigint, sample_ts timestamp_ntz, session_id bigint, login_name string,
        open_transaction_count bigint, blocked_requests bigint, max_wait_ms bigint""",
 )
+LIVE_TABLES = (WAIT_WINDOWS, BAD_PLAN_ALERTS, IDLE_BLOCKERS)
 
 
 def start_wait_windows(feed: Feed) -> StreamingQuery:

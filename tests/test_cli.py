@@ -35,6 +35,9 @@ def test_load_recalculate_repair_and_verify(run, tmp_path):
     assert "changed=1" in run(f"repair --output {store} --batch-size 1")[1]
     assert run(f"check-sync --input {store}")[0] == 0
     assert run(f"nightly --output {store} --run-id 2026-07-03")[0] == 0
+    assert "成本恢復" in run(f"show asp --input {store}")[1]
+    assert "成本恢復" not in run(f"show asp --input {store} --version 1")[1]
+    assert run(f"show asp --input {store} --version 99")[0] == cli.REFUSED
 
 
 def test_a_refusal_shows_the_offending_rows(run, tmp_path):
@@ -48,7 +51,8 @@ def test_a_stream_catches_up_and_stops(run, tmp_path):
     export = write_tables(tmp_path / "export", requests=[sampled_request(0), sampled_request(600)])
     status, shown = run(f"watch-waits --input {export} --output {tmp_path / 'store'}")
     assert status == 0
-    assert shown.split()[-2:] == ["wait_windows", "rows=2"]
+    assert "rows=2" in shown
+    assert "2026-06-10 08:10:00" in run(f"show wait_windows --input {tmp_path / 'store'}")[1]
 
 
 def test_queries_are_listed_shown_and_exported(run, small_dir, tmp_path):

@@ -166,9 +166,9 @@ def test_the_median_is_exact_over_the_whole_range(spark):
     ("name", "scans", "pushed", "unread"),
     [
         ("defect_cost_additive", 2, "StringStartsWith(pri_part,不良率)", "pri_clcost"),
-        ("material_cost", 2, "EqualTo(pri_newcostchk,Y1)", "pri_date"),
-        ("additive_step_counts", 3, "EqualTo(pri_newcostchk,Y2)", "pri_newdate"),
-        ("price_mismatches", 2, "EqualTo(pri_newcostchk,Y2)", "pri_part"),
+        ("material_cost", 2, "EqualNullSafe(pri_newcostchk,Y1)", "pri_date"),
+        ("additive_step_counts", 3, "EqualNullSafe(pri_newcostchk,Y2)", "pri_newdate"),
+        ("price_mismatches", 2, "EqualNullSafe(pri_newcostchk,Y2)", "pri_part"),
         ("groups_touched_on", 1, "GreaterThanOrEqual(pri_newdate,2026-06-30", "pri_cost"),
         ("request_runs", 1, "", "wait_type"),
     ],

@@ -1,6 +1,7 @@
 """Reading against declared schemas, and publishing versions."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from costloom.errors import CostloomError, PublishConflictError, SchemaError
+from costloom.session import concurrently
 from costloom.sources.store import TableStore
 from costloom.sources.tables import open_source, read_table, stream_table
 from costloom.sources.workspace import materialize, shared_folder
@@ -82,6 +84,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert written.tallies == {"rows": 10, "odd": 5}
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark, store):
+    outside, inside = materialize(spark.range(1)), []
+
+    def job(draft):
+        inside.extend(concurrently(spark, [lambda: materialize(spark.range(3))] * 2))
+        draft.write("numbers", inside[0].rows)
+
+    assert store.run(job).table("numbers").count() == 3
+    assert [Path(table.path).exists() for table in (outside, *inside)] == [True, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -99,6 +99,14 @@ def test_overrides_that_name_no_row_are_set_aside(awkward_dir, store):
     assert bag(prices.STRAY_OVERRIDES.read(store.latest())) == run_sql(awkward_dir, strays)[1]
 
 
+def test_two_streams_can_share_a_store(awkward_dir, store):
+    names = ["stream_wait_windows", "stream_idle_blockers"]
+    for running in [MONITORS[name][0](Feed(awkward_dir, store)) for name in names]:
+        running.awaitTermination()
+    for name in names:
+        assert bag(MONITORS[name][1].read(store.latest())) == run_sql(awkward_dir, statement_of(name))[1]
+
+
 def test_small_changes_do_not_rewrite_a_live_table_until_they_add_up(spark, store):
     table = LiveTable("counters", ("id",), "id bigint, value bigint")
     first = store.run(table.merge, changes=spark.range(20).selectExpr("id", "0L AS value"))
