@@ -84,8 +84,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("costloom").setLevel(logging.INFO)
+    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
     try:
-        return arguments.handler(SparkSession.getActiveSession() or build_session(), arguments)
+        return arguments.handler(SparkSession.getActiveSession() or build_session(settings=settings), arguments)
     except CostloomError as error:
         print(f"refused: {error}", file=sys.stderr)
         if isinstance(error, RejectedRowsError):
@@ -95,6 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="costloom", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for group, handler in ((RUNS, _resume_run), (JOBS, _run_job), (STREAMS, _run_stream)):
         for name, function in group.items():

@@ -1,8 +1,8 @@
 """Looking along a key's rows in time order, however many rows the key has.
 
 A window over a whole key would put a busy server's history in one task. Every window over rows here is
-confined to one key and one hour. What crosses the hours is at most two summary rows per key and hour, so
-it is bounded by the calendar rather than by the data.
+confined to one key and one slot of time. What crosses the slots is at most two summary rows per key and slot,
+so it is bounded by the calendar rather than by the data.
 """
 
 from collections.abc import Mapping, Sequence

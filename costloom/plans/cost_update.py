@@ -10,7 +10,7 @@ from costloom.operators import additive, fanout, masters, snapshots, weighted
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import MASTERS, assembly_prices
 from costloom.operators.reconcile import remaining_work, require_unambiguous
-from costloom.operators.updates import upsert
+from costloom.operators.updates import upsert, with_rest
 from costloom.plans.runs import RunLog, counted
 from costloom.sources.store import Draft
 from costloom.sources.workspace import materialize
@@ -18,48 +18,36 @@ from costloom.sources.workspace import materialize
 ADDITIVE_SYNC_STEPS = {"asp": "step5_asp", "aspnum": "step6_aspnum"}
 WEIGHTED_SYNC_STEPS = {"asp": "step4_asp", "aspnum": "step5_aspnum"}
 
+_HANDED_OVER = "weighted_lines"
 
-def additive_update(
-    draft: Draft, sync_to: Sequence[str] = tuple(MASTERS), strict: bool = False, rules: CostRules = RULES
-) -> None:
+
+def additive_update(draft: Draft, strict: bool = False, rules: CostRules = RULES) -> None:
     """Recompute the additive costs and push them into both price masters.
 
-    Writes `pri`, the masters in `sync_to` and `additive_run_log`, and lists the assemblies with rival
-    prices in `ambiguous_before` and, as held back from the sync, in `ambiguous_after`. With `strict`, any
-    such assembly stops the job before it writes.
+    Writes `pri`, `asp`, `aspnum` and `additive_run_log`, and lists the assemblies with rival prices in
+    `ambiguous_before` and, as held back from the sync, in `ambiguous_after`. With `strict`, any such
+    assembly stops the job before it writes.
     """
-    run_log = RunLog(draft, "additive_run_log")
-    pri, *targets = draft.tables("pri", *sync_to)
-    recalculated = additive.recalculate(pri, rules)
-    if strict:
-        require_unambiguous(pri)
-        require_unambiguous(recalculated)
-    with draft.side_by_side() as write:
-        write("pri", recalculated, **counted(*additive.STEPS))
-        write("ambiguous_before", masters.held_back(assembly_prices(pri)))
-    prices = materialize(assembly_prices(draft.table("pri"))).rows
-    with draft.side_by_side() as write:
-        write("ambiguous_after", masters.held_back(prices))
-        for table, rows in zip(sync_to, targets):
-            synced = masters.sync_additive(MASTERS[table], rows, prices)
-            write(table, synced, **{ADDITIVE_SYNC_STEPS[table]: "count_if(changed)"})
-    run_log.write("pri", *sync_to)
+    _update_additive(draft, tuple(MASTERS), strict, rules)
 
 
 def additive_recovery(draft: Draft, strict: bool = False, rules: CostRules = RULES) -> None:
     """Recompute the additive costs and sync `aspnum`, leaving `asp` for a batched repair.
 
-    Writes what `additive_update` writes, and the four counts of `remaining_work`.
+    Otherwise writes what `additive_update` writes, and the four counts of `remaining_work`.
     """
-    additive_update(draft, ["aspnum"], strict, rules)
+    _update_additive(draft, ["aspnum"], strict, rules)
     draft.write("remaining_work", remaining_work(draft.table("pri"), draft.table("aspnum"), rules))
 
 
-def weighted_update(draft: Draft, strict: bool = False, rules: CostRules = RULES) -> None:
+def weighted_update(draft: Draft, strict: bool = False, rules: CostRules = RULES, hand_over: bool = False) -> None:
     """Recompute the weighted costs and push them into both price masters.
 
     Writes `pri`, `asp`, `aspnum` and `weighted_run_log`, and lists in `weighted_skipped` each assembly and
     step that met rival values. With `strict`, any such assembly stops the job before it writes.
+
+    If an additive update follows in the same draft, `hand_over` saves copying all other lines twice: only
+    the weighted ones are written, and that update takes them into `pri`.
     """
     run_log = RunLog(draft, "weighted_run_log")
     pri, *targets = draft.tables("pri", *MASTERS)
@@ -69,7 +57,8 @@ def weighted_update(draft: Draft, strict: bool = False, rules: CostRules = RULES
     if strict:
         AmbiguousPricesError.unless_empty(skipped, "some assemblies have rival defect rates or units")
         require_unambiguous(recalculated, WEIGHTED)
-    lines = draft.write("pri", recalculated, **counted(*weighted.STEPS)).rows
+    name, lines = (_HANDED_OVER, recalculated.where(WEIGHTED)) if hand_over else ("pri", recalculated)
+    lines = draft.write(name, lines, **counted(*weighted.STEPS)).rows
     prices = materialize(assembly_prices(lines, f"{WEIGHTED} AND {all_present(ASSEMBLY)}")).rows
     sync_steps = ", ".join(map(quoted, WEIGHTED_SYNC_STEPS.values()))
     unsynced = prices.where("ambiguous").selectExpr(*ASSEMBLY, f"explode(array({sync_steps})) AS step_name")
@@ -78,7 +67,7 @@ def weighted_update(draft: Draft, strict: bool = False, rules: CostRules = RULES
         for table, rows in zip(MASTERS, targets):
             synced = masters.sync(MASTERS[table], rows, prices)
             write(table, synced, **{WEIGHTED_SYNC_STEPS[table]: "count_if(changed)"})
-    run_log.write("pri", *MASTERS)
+    run_log.write(name, *MASTERS)
 
 
 def incremental_additive_update(draft: Draft, rules: CostRules = RULES) -> None:
@@ -123,3 +112,24 @@ def reprice_items(draft: Draft) -> None:
     repriced = fanout.reprice_items(*draft.tables("odi", "pri_aspupdate1"))
     outcomes = draft.write("item_outcomes", repriced).rows
     draft.write("odi", outcomes, **counted(*(route.name for route in fanout.ROUTES)))
+
+
+def _update_additive(draft: Draft, sync_to: Sequence[str], strict: bool, rules: CostRules) -> None:
+    run_log = RunLog(draft, "additive_run_log")
+    pri, *targets = draft.tables("pri", *sync_to)
+    if handed_over := draft.written.pop(_HANDED_OVER, None):
+        pri = with_rest(handed_over.rows.selectExpr(*pri.columns).where(WEIGHTED), pri, WEIGHTED)
+    recalculated = additive.recalculate(pri, rules)
+    if strict:
+        require_unambiguous(pri)
+        require_unambiguous(recalculated)
+    with draft.side_by_side() as write:
+        write("pri", recalculated, **counted(*additive.STEPS))
+        write("ambiguous_before", masters.held_back(assembly_prices(pri)))
+    prices = materialize(assembly_prices(draft.table("pri"))).rows
+    with draft.side_by_side() as write:
+        write("ambiguous_after", masters.held_back(prices))
+        for table, rows in zip(sync_to, targets):
+            synced = masters.sync_additive(MASTERS[table], rows, prices)
+            write(table, synced, **{ADDITIVE_SYNC_STEPS[table]: "count_if(changed)"})
+    run_log.write("pri", *sync_to)

@@ -28,7 +28,7 @@ def scheduled_cost_update(
     """
     run = ResumableRun(store, source, "nightly", run_id)
     run.stage("validate", validate_cost_tables)
-    run.stage("weighted", cost_update.weighted_update, strict=strict, rules=rules)
+    run.stage("weighted", cost_update.weighted_update, strict=strict, rules=rules, hand_over=True)
     run.stage("additive", cost_update.additive_update, strict=strict, rules=rules)
     run.stage("items", cost_update.reprice_items)
     run.stage("report", _report_price_changes)

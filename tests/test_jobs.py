@@ -7,8 +7,10 @@ import pytest
 from costloom.errors import AmbiguousPricesError, InvalidKeysError, PublishConflictError
 from costloom.plans import cost_update, diagnosis, loading, nightly, recovery, repair
 from costloom.plans.runs import ResumableRun
+from costloom.queries.additive_sql import four_steps
 from costloom.queries.snapshots import BASELINE_DAY
-from costloom.sources.schemas import COST_TABLES
+from costloom.queries.weighted_sql import THREE_STEPS
+from costloom.sources.schemas import COST_TABLES, columns_of
 from costloom.sources.store import TableStore
 from costloom.sources.tables import open_source
 from tests.support import bag, column, frame, header, inner, line, run_sql, source_of, statement_of
@@ -136,7 +138,9 @@ def test_repeating_a_finished_run_id_changes_nothing_but_alerts_again(spark, sma
     assert "ALERT: asp" in caplog.text
 
 
-def test_the_nightly_run_publishes_the_repriced_items(small_dir, unbroken):
+def test_the_nightly_run_publishes_the_recosted_lines_and_the_repriced_items(small_dir, unbroken):
+    lines = f"WITH weighted AS ({THREE_STEPS}) SELECT {', '.join(columns_of('pri'))} FROM ({four_steps('weighted')})"
+    assert bag(unbroken.version.table("pri")) == run_sql(small_dir, lines)[1]
     _, expected = run_sql(small_dir, f"SELECT odi_nbr, odi_price FROM ({statement_of('reprice_odi')})")
     assert bag(unbroken.version.table("odi"), "odi_nbr", "odi_price") == expected
 

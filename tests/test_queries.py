@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from costloom.queries.catalog import QUERIES
@@ -12,32 +14,54 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPa
 CLOCK_CHANGE = {"spark.sql.session.timeZone": "America/New_York"}
 
 
-def assert_matches_statement(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    columns, expected = run_sql(folder, statement_of(name))
-    assert result.columns == columns
-    assert bag(result) == expected
-    return result, expected
+def run_selected(spark, folder, request):
+    """Run the queries of the selected tests several at a time, since one alone leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result, bag(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(spark, sample_dir, request):
+    return run_selected(spark, sample_dir, request)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(spark, awkward_dir, request):
+    with settings(spark, CLOCK_CHANGE):
+        return run_selected(spark, awkward_dir, request)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir, request):
+    return run_selected(spark, empty_dir, request)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name, capsys):
-    result, expected = assert_matches_statement(spark, sample_dir, name)
-    assert expected, "the sample data should give this query something to find"
+def test_on_sample_data(on_sample_data, sample_dir, name, capsys):
+    result, rows = on_sample_data[name].result()
+    assert (result.columns, rows) == run_sql(sample_dir, statement_of(name))
+    assert rows, "the sample data should give this query something to find"
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    with settings(spark, CLOCK_CHANGE):
-        assert_matches_statement(spark, awkward_dir, name)
+def test_on_awkward_data(on_awkward_data, awkward_dir, name):
+    result, rows = on_awkward_data[name].result()
+    assert (result.columns, rows) == run_sql(awkward_dir, statement_of(name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(on_empty_tables, empty_dir, name):
+    result, rows = on_empty_tables[name].result()
     if name in STATED:
-        assert_matches_statement(spark, empty_dir, name)
+        assert (result.columns, rows) == run_sql(empty_dir, statement_of(name))
     else:
-        assert QUERIES[name](spark, empty_dir).isEmpty()
+        assert not rows
