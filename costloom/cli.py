@@ -62,13 +62,20 @@ STREAMS = {
 }
 LIVE_TABLES = {table.name: table for table in (*prices.LIVE_TABLES, *workload.LIVE_TABLES)}
 
+
+def _positive(text: str) -> int:
+    if not text.isdigit() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
+    return int(text)
+
+
 # A command offers those of these options that its function has a parameter for.
 OPTIONS: dict[str, dict[str, Any]] = {
     "run_id": {"help": "names the run; give it again to resume"},
     "strict": {"action": "store_true", "help": "stop before writing if any price is ambiguous"},
     "table": {"choices": ["asp", "aspnum"], "help": "the price master to sync"},
-    "batch_size": {"type": int, "help": "repairs per batch"},
-    "max_batches": {"type": int, "help": "stop after this many batches"},
+    "batch_size": {"type": _positive, "help": "repairs per batch"},
+    "max_batches": {"type": _positive, "help": "stop after this many batches"},
     "since": {"type": date.fromisoformat, "help": "count lines dated after this day"},
     "day": {"type": date.fromisoformat, "help": "the day to look at"},
     "cutoff": {"type": date.fromisoformat, "help": "learn from the rows before this day"},

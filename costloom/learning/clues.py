@@ -15,6 +15,11 @@ IS_WHOLE_NAME = "startswith(clue, 'name:')"
 _SEPARATORS = r"[^\p{L}\p{N}.]+"
 
 
+def whole_name(name: str) -> str:
+    """The clue that stands for exactly this name."""
+    return f"concat('name:', {name})"
+
+
 def with_clues(names: DataFrame) -> DataFrame:
     """One row per `name` and `clue`: the whole name, each word, its shape, and the clue that all share.
 
@@ -22,7 +27,7 @@ def with_clues(names: DataFrame) -> DataFrame:
     """
     words = f"transform(array_remove(split(name, {quoted(_SEPARATORS)}), ''), word -> concat('word:', word))"
     shape = "regexp_replace(regexp_replace(name, '[A-Za-z]+', 'a'), '[0-9]+', '9')"
-    clues = f"array_union(array('any', concat('name:', name), concat('shape:', {shape})), {words})"
+    clues = f"array_union(array('any', {whole_name('name')}, concat('shape:', {shape})), {words})"
     return names.selectExpr("*", f"explode({clues}) AS clue")
 
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from costloom.functions.rules import MATERIAL
 from costloom.functions.sql import holds, named, only_if
-from costloom.learning.clues import IS_WHOLE_NAME, NAME, answer, with_clues
+from costloom.learning.clues import IS_WHOLE_NAME, NAME, answer, whole_name, with_clues
+from costloom.operators.joins import stack
 from costloom.operators.ranking import lower_median
 
 SUSPICIOUS_FACTOR = 5
@@ -17,12 +19,16 @@ _UNSEEN_SPREAD = 3000
 def train(lines: DataFrame) -> DataFrame:
     """Per clue, the median `price` of lines with a positive one, and the `spread` of prices around it.
 
-    Medians and quartiles are used because the lines include prices mistyped tenfold.
+    Medians and quartiles are used because the lines include prices mistyped tenfold. A material's own
+    assembly costs count as prices of its name, so it has one before any line uses it.
     """
-    price_bin = f"floor(ln(pri_tbprice) * {_BINS_PER_E}) AS bin"
-    priced = lines.where("pri_tbprice > 0").selectExpr(NAME, "pri_tbprice", price_bin)
-    names = priced.groupBy("name", "bin").agg(*named(size="count(*)", price="min(pri_tbprice)"))
-    bins = with_clues(names).groupBy("clue", "bin").agg(*named(size="sum(size)", price="min(price)"))
+    bought = lines.selectExpr(NAME, "pri_tbprice AS price").where("price > 0").groupBy("name", "price").count()
+    made = lines.selectExpr(f"{whole_name(MATERIAL)} AS clue", "pri_clcost AS price", "1L AS count")
+    bins = (
+        stack([with_clues(bought), made.where("clue IS NOT NULL AND price > 0").distinct()])
+        .groupBy("clue", *named(bin=f"floor(ln(price) * {_BINS_PER_E})"))
+        .agg(*named(size="sum(count)", price="min(price)"))
+    )
     reached = "sum(size) OVER (PARTITION BY clue ORDER BY bin) / sum(size) OVER (PARTITION BY clue)"
     quartiles = f"min({only_if('reached > 0.75', 'bin')}) - min({only_if('reached >= 0.25', 'bin')})"
     summary = named(

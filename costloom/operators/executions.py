@@ -114,17 +114,18 @@ def statement_read_hotspots(requests: DataFrame, sql_text: DataFrame, database:
     statement = ["sql_handle", "statement_start_offset"]
     usage = named(
         samples="count(*)",
-        added_reads="sum(greatest(try_subtract(logical_reads, predecessor.logical_reads), 0))",
+        added_reads="sum(greatest(logical_reads * 1BD - predecessor.logical_reads, 0))",
         peak_reads="max(logical_reads)",
     )
     rows = with_predecessor(requests, ("logical_reads",), ("dbname", "statement_start_offset"))
     # Totalling first means that each statement's text is read once per server, not once per sample.
     statements = rows.where(f"dbname = {quoted(database)}").groupBy("server_id", *statement).agg(*usage)
     table = updated_table_at("batch_text", "statement_start_offset")
+    added = "try_cast(sum(added_reads) AS bigint)"
     return (
         lookup(statements, sql_text, ["sql_handle"], "inner")
         .groupBy("server_id", *named(updated_table=table))
-        .agg(*named(samples="sum(samples)", added_reads="sum(added_reads)", peak_reads="max(peak_reads)"))
+        .agg(*named(samples="sum(samples)", added_reads=added, peak_reads="max(peak_reads)"))
         .where("updated_table IS NOT NULL")
     )
 

@@ -32,14 +32,16 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     placed = rows.orderBy(*order).selectExpr(
         "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
     )
-    placed = materialize(placed).rows
+    placed = materialize(placed, last_range="max(_range)")
+    if not placed.tallies["last_range"]:
+        return placed.rows.selectExpr(*rows.columns, f"_place + 1 AS {name}")
     # One row per partition, whatever the size of the data.
     offsets = (
-        placed.groupBy("_range")
+        placed.rows.groupBy("_range")
         .agg(*named(size="count(*)", first_place="min(_place)"))
         .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size - first_place + 1 AS _offset")
     )
-    numbered = placed.join(F.broadcast(offsets), "_range")
+    numbered = placed.rows.join(F.broadcast(offsets), "_range")
     return numbered.selectExpr(*rows.columns, f"_place + _offset AS {name}")
 
 

@@ -58,12 +58,13 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
     roles = materialize(_material_roles(pri, asp, levels)).rows
     # Lines without a material number have no level to go by. They take prices until the end.
     last_pass = f"coalesce(last_pass, if({MATERIAL} IS NULL, {sys.maxsize}, 1))"
-    lines = lookup(pri, roles.drop("feeds"), [MATERIAL]).withColumns(assigned(last_pass=last_pass))
+    recosted = lookup(additive.recalculate(pri, rules), roles.drop("feeds"), [MATERIAL])
+    recosted = recosted.withColumns(assigned(last_pass=last_pass))
     prices = lookup(asp, roles.withColumnRenamed(MATERIAL, "asp_id"), ["asp_id"]).fillna(1, "last_pass")
 
     settled_lines, settled_prices, passes = [], [], []
     for number in count(1):
-        costed = materialize(additive.recalculate(lines, rules), changed=f"count_if({' OR '.join(additive.STEPS)})")
+        costed = materialize(recosted, changed=f"count_if({' OR '.join(additive.STEPS)})")
         synced = masters.sync_additive(ASP, prices, assembly_prices(costed.rows))
         synced = materialize(synced.selectExpr(*prices.columns, "changed"), **counted("changed"))
         settled_lines.append(costed.rows.where(f"last_pass = {number}"))
@@ -78,6 +79,7 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
         log.info("pass %d recosted %d lines, changed %d prices and repriced %d lines", *passes[-1])
         if not fed.tallies["repriced"]:
             break
+        recosted = additive.recalculate(lines, rules)
 
     history = draft.spark.sql(f"VALUES {', '.join(map(str, passes))}")
     with draft.side_by_side() as write:

@@ -31,7 +31,7 @@ def queue_repairs(draft: Draft, strict: bool = False) -> None:
         write("repair_queue", repair.order_queue(repair.repair_candidates(pri, asp)), **_QUEUE_BOUNDS)
         if not draft.store.holds(draft.source):
             write("asp", asp)
-    draft.notes["repair"] = {"runs": 0, "batches": 0}
+    draft.notes["repair"] = {"runs": 0, "batches": 0, "lines": _lines_in_store(draft)}
     log.info("%d prices need repair", draft.written["repair_queue"].count)
 
 
@@ -45,6 +45,8 @@ def repair_batches(draft: Draft, batch_size: int = repair.BATCH_SIZE, max_batche
     if queue is None:
         raise CostloomError("there is no repair queue yet; queue the repairs first")
     done = draft.notes["repair"]
+    if done["lines"] != _lines_in_store(draft):
+        raise CostloomError("the cost lines have changed since the repairs were queued; queue them again")
     pending, first = queue.rows, queue.tallies["first"]
     if queue.tallies["last"] - first + 1 != queue.count:
         # Prices corrected by hand have left gaps in the numbering.
@@ -62,7 +64,7 @@ def repair_batches(draft: Draft, batch_size: int = repair.BATCH_SIZE, max_batche
         write("repair_queue", repair.still_pending(pending, repaired), **_QUEUE_BOUNDS)
         write("repaired_prices", plan.select(*ASSEMBLY, "current_price", "new_price", "batch_no"))
         write("repair_progress", stack([*earlier, progress]))
-    draft.notes["repair"] = {"runs": done["runs"] + 1, "batches": draft.written["repair_progress"].count}
+    draft.notes["repair"] = {**done, "runs": done["runs"] + 1, "batches": draft.written["repair_progress"].count}
 
 
 def apply_repair(draft: Draft, batch_size: int = repair.BATCH_SIZE, strict: bool = False) -> None:
@@ -87,3 +89,9 @@ def override_prices(draft: Draft) -> None:
     with draft.side_by_side() as write:
         write("asp", repair.apply_overrides(asp, judged), **counted("changed"))
         write("overrides_set_aside", stack(set_aside))
+
+
+def _lines_in_store(draft: Draft) -> str | None:
+    """Identifies the state of the cost lines, which get a new folder whenever they are written."""
+    lines = draft.stored("pri")
+    return lines and lines.path.rpartition("/")[2]

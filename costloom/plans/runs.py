@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
+from costloom.errors import CostloomError
 from costloom.functions.sql import labelled_rows, quoted
 from costloom.sources.store import Draft, Source, TableStore, Version
 
@@ -54,7 +55,7 @@ class ResumableRun:
 
     def __init__(self, store: TableStore, source: Source, job: str, run_id: str):
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", run_id):
-            raise ValueError(f"a run id may hold only letters, digits, '.', '_' and '-': {run_id!r}")
+            raise CostloomError(f"a run id may hold only letters, digits, '.', '_' and '-': {run_id!r}")
         self._store = store
         self._name = f"{job}/{run_id}"
         self._points = TableStore(store.spark, store.folder.root, log=f"_runs/{self._name}")

@@ -43,7 +43,9 @@ SHEET_DATES = f"SELECT pri_nbr, pri_date, day AS sheet_day FROM ({DATED})"
 
 LINE_LABELS = "SELECT pri_nbr, pri_nbr::VARCHAR AS line_label, pri_newdate::DATE AS created_on FROM pri"
 
-CREATION_STAMPS = "SELECT pri_nbr, strftime(pri_newdate, '%Y/%-m/%-d %-H:%-M:%-S') AS stamp FROM pri"
+CREATION_STAMPS = """
+SELECT pri_nbr, year(pri_newdate) || strftime(pri_newdate, '/%-m/%-d %-H:%-M:%-S') AS stamp FROM pri
+"""
 
 SAMPLE_TIMES = """
 SELECT DISTINCT server_id, sample_ts, strftime(sample_ts, '%Y-%m-%d %H:%M:%S.%g') AS sampled_at FROM requests

@@ -88,6 +88,14 @@ def lines_per_day(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "pri").groupBy(*named(day="date(pri_newdate)")).agg(*named(lines="count(*)"))
 
 
+def lines_created_by_now(spark: SparkSession, location: str) -> DataFrame:
+    """Per costing mode, the lines created up to this moment, and those that a wrong clock dated later."""
+    counts = named(
+        past_lines="count_if(pri_newdate <= localtimestamp())", future_lines="count_if(pri_newdate > localtimestamp())"
+    )
+    return read_table(spark, location, "pri").groupBy("pri_newcostchk").agg(*counts)
+
+
 def price_list(spark: SparkSession, location: str) -> DataFrame:
     """The header master by currency, unknown first, and then from the dearest price down."""
     prices = read_table(spark, location, "asp").select("asp_currency", "asp_purprice", *ASP.key)

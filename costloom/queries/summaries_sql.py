@@ -52,6 +52,12 @@ FROM pri GROUP BY ALL HAVING copies > 1
 
 LINES_PER_DAY = "SELECT pri_newdate::DATE AS day, count(*) AS lines FROM pri GROUP BY ALL"
 
+LINES_CREATED_BY_NOW = """
+SELECT pri_newcostchk, count(*) FILTER (pri_newdate <= localtimestamp) AS past_lines,
+       count(*) FILTER (pri_newdate > localtimestamp) AS future_lines
+FROM pri GROUP BY pri_newcostchk
+"""
+
 PRICE_LIST = """
 SELECT asp_currency, asp_purprice, asp_id, asp_vendormaterialno FROM asp
 ORDER BY asp_currency NULLS FIRST, asp_purprice DESC NULLS LAST, asp_id, asp_vendormaterialno

@@ -10,8 +10,10 @@ A location is one of:
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.errors import SchemaError
 from costloom.session import concurrently
 from costloom.sources.files import Folder
 from costloom.sources.schemas import SCHEMAS, conform
@@ -30,7 +32,11 @@ class CheckedTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._checked:
-            self._checked[name] = conform(self._read(name), name)
+            try:
+                rows = self._read(name)
+            except AnalysisException as error:
+                raise SchemaError(f"table {name} can't be read: {error.getMessage()}") from error
+            self._checked[name] = conform(rows, name)
         return self._checked[name]
 
 
@@ -67,4 +73,4 @@ def stream_table(
     path = folder.path(f"{{{entry}}}" if folder.is_file(entry) else entry)
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_delivery, maxFileAge="36500d")
-    return reader.parquet(path)
+    return conform(reader.parquet(path), name)

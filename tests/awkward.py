@@ -6,7 +6,8 @@ Values come from short lists, so that keys collide, prices tie, nulls meet and w
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.support import header, inner, line
+from costloom.sources.schemas import KEYS, LONG, MONEY, SCHEMAS, TEXT, TIME
+from tests.support import header, inner, line, sampled_request
 
 MATERIALS = ["M1", "M2", "M3", "m3", "M4", "M5", "M6", "Ｍ7", "𠮷8", ""]
 ASSEMBLIES = ["A", "a", "A ", "B", "C", "D"]
@@ -52,6 +53,24 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     return {"pri": pri, "pri_baseline": _baseline(random, pri), **_prices(random), **_workload(random)}
 
 
+def extreme_tables() -> dict[str, list[dict]]:
+    """The same kind of database, with values outside the keys replaced here and there by their type's limits."""
+    limits = {
+        MONEY: ["999999999999.999999", "-999999999999.999999", "0.000001"],
+        LONG: [2**63 - 1, -(2**63)],
+        TIME: [datetime.min, datetime.max, datetime(1582, 10, 10)],
+        TEXT: ["\0", "'\\", "x" * 50_000, "9" * 20_000, " " * 20_000],
+    }
+    sample_keys = ("server_id", "sample_ts", "session_id", "table_name", "stats_name", "override_id")
+    database, random = tables(seed=2), Random(3)
+    for name, rows in database.items():
+        free = [field for field in SCHEMAS[name] if field.name not in KEYS.get(name, sample_keys)]
+        for row in rows:
+            row.update({field.name: random.choice(limits[field.dataType]) for field in free if random.random() < 0.06})
+    database["requests"] += [sampled_request(sample_ts=time, blocking_session_id=1) for time in limits[TIME]]
+    return database
+
+
 def _cost_lines(random: Random) -> list[dict]:
     def mostly(usual, others):
         return usual if random.random() < 0.96 else random.choice(others)

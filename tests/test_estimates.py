@@ -146,6 +146,12 @@ def test_mistyped_prices_are_flagged_but_not_learnt(spark):
     assert column(found, "suspicious") == [False, True, True, False, False]
 
 
+def test_a_material_that_no_line_has_used_yet_is_expected_at_its_own_cost(spark):
+    model = unit_prices.train(frame(spark, "pri", [line(material="M7", total=80), line(material="M8", total=3)]))
+    found = unit_prices.predict(frame(spark, "pri", [line("M7", 82)]), model).first()
+    assert (found.expected_price, found.suspicious) == (80, False)
+
+
 @pytest.mark.parametrize(
     ("query", "answers", "advice"),
     [

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from costloom.errors import AmbiguousPricesError, InvalidKeysError, PublishConflictError
+from costloom.errors import AmbiguousPricesError, CostloomError, InvalidKeysError, PublishConflictError
 from costloom.plans import cost_update, diagnosis, loading, nightly, recovery, repair
 from costloom.plans.runs import ResumableRun
 from costloom.queries.additive_sql import four_steps
@@ -154,7 +154,7 @@ def test_a_resumed_run_does_not_undo_what_was_published_meanwhile(spark, store):
 
 
 def test_a_run_id_cannot_name_another_folder(spark, store):
-    with pytest.raises(ValueError, match="run id"):
+    with pytest.raises(CostloomError, match="run id"):
         nightly.scheduled_cost_update(stale_database(spark), store, "../elsewhere")
 
 
@@ -187,6 +187,13 @@ def test_the_repaired_master_does_not_depend_on_batch_sizes_or_stops(spark, smal
     assert store.run(repair.apply_repair).tables["asp"].tallies["changed"] == 0
 
 
+def test_a_queue_built_from_older_cost_lines_is_refused(spark, store):
+    store.run(repair.queue_repairs, stale_database(spark))
+    store.run(cost_update.additive_update, stale_database(spark))
+    with pytest.raises(CostloomError, match="queue them again"):
+        store.run(repair.repair_batches)
+
+
 def test_a_price_corrected_by_hand_leaves_the_queue(spark, store):
     store.run(repair.queue_repairs, stale_database(spark))
     corrected = [header(9 if name == "D" else 0.5, assembly=name) for name in "ABCDEF"]

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from costloom.queries.catalog import QUERIES
-from tests.support import bag, run_sql, settings, statement_of
+from tests.awkward import extreme_tables
+from tests.support import bag, run_sql, settings, statement_of, write_tables
 
 STATED = [name for name in QUERIES if statement_of(name)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -42,6 +43,11 @@ def on_empty_tables(spark, empty_dir, request):
     return run_selected(spark, empty_dir, request)
 
 
+@pytest.fixture(scope="module")
+def on_extreme_values(spark, tmp_path_factory, request):
+    return run_selected(spark, write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables()), request)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(on_sample_data, sample_dir, name, capsys):
     result, rows = on_sample_data[name].result()
@@ -65,3 +71,8 @@ def test_on_empty_tables(on_empty_tables, empty_dir, name):
         assert (result.columns, rows) == run_sql(empty_dir, statement_of(name))
     else:
         assert not rows
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_value_makes_a_query_fail(on_extreme_values, name):
+    assert on_extreme_values[name].exception() is None

@@ -32,6 +32,11 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, read):
         read(spark, str(tmp_path), "asp")
 
 
+def test_a_missing_table_is_refused(spark, tmp_path):
+    with pytest.raises(SchemaError, match="table asp can't be read"):
+        read_table(spark, str(tmp_path), "asp")
+
+
 def test_undeclared_columns_are_left_out(spark, tmp_path):
     table = arrow_table("asp", [header(1)])
     pq.write_table(table.add_column(0, "remark", pa.array(["x"])), tmp_path / "asp.parquet")

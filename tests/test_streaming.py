@@ -93,6 +93,15 @@ def test_a_moved_line_leaves_its_old_sheet(store, tmp_path, files_per_delivery):
     assert set(bag(totals, "pri_assy", "line_count", "sheet_total")) == {("A2", 1, None), ("A4", 2, 8)}
 
 
+def test_files_may_arrive_in_partition_folders(store, tmp_path):
+    feed = open_feed(tmp_path, store, ["pri"], write_tables(tmp_path / "static"))
+    folder = Path(feed.location) / "pri.parquet" / "export=7"
+    folder.mkdir()
+    pq.write_table(arrow_table("pri", [line(cost=5)]), folder / "lines.parquet")
+    prices.start_sheet_totals(feed).awaitTermination()
+    assert list(bag(prices.SHEET_TOTALS.read(store.latest()), "sheet_total")) == [(5,)]
+
+
 def test_overrides_that_name_no_row_are_set_aside(awkward_dir, store):
     prices.start_price_overrides(Feed(awkward_dir, store)).awaitTermination()
     strays = "SELECT DISTINCT * FROM price_overrides ANTI JOIN asp USING (asp_id, asp_vendormaterialno)"
