@@ -113,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output", required=True, help="the store to publish to")
             if group is STREAMS:
                 command.add_argument("--interval", help='keep running and look this often, e.g. "1 minute"')
+                command.add_argument("--static-input", help="where the tables that aren't streamed are, if elsewhere")
             for parameter in inspect.signature(function).parameters.values():
                 if parameter.name in OPTIONS:
                     _add_option(command, parameter.name, required=parameter.default is parameter.empty)
@@ -167,9 +168,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    feed = Feed(arguments.input, TableStore(spark, arguments.output), arguments.interval)
+    store = TableStore(spark, arguments.output)
+    feed = Feed(arguments.input, store, arguments.interval, static_location=arguments.static_input)
     arguments.function(feed, **_options(arguments)).awaitTermination()
-    _describe(feed.store.latest())
+    _describe(store.latest())
     return 0
 
 

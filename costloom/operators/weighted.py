@@ -60,11 +60,13 @@ def assembly_sums(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
     return pri.groupBy(*ASSEMBLY).agg(*sums).where("y1_rows > 0")
 
 
-def rated_sums(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
+def rated_sums(pri: DataFrame, rules: CostRules = RULES, sums: DataFrame | None = None) -> DataFrame:
     """`assembly_sums` once per distinct defect rate of each assembly with both keys.
 
     `rate_lines` counts the defect lines at that rate, and `allowance_lines` the defect rate lines among
     them. An assembly without defect lines gets one row with a null rate.
+
+    Pass `sums` if `assembly_sums` has been computed already.
     """
     rate = named(
         rate_price=only_if(rules.is_defect, "pri_tbprice"), rate_qty=only_if(rules.is_defect, "pri_perqty")
@@ -73,7 +75,7 @@ def rated_sums(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
         rate_lines=f"count_if({rules.is_defect})", allowance_lines=f"count_if({rules.is_defect_rate})"
     )
     rates = pri.where(f"{WEIGHTED} AND {_KEYED}").groupBy(*ASSEMBLY, *rate).agg(*counts)
-    sums = assembly_sums(pri, rules)
+    sums = assembly_sums(pri, rules) if sums is None else sums
     return lookup(rates, sums, ASSEMBLY, "inner").where("rate_lines > 0 OR defect_lines = 0")
 
 

@@ -13,6 +13,7 @@ from costloom.operators.masters import MASTERS, with_master_prices
 from costloom.operators.ranking import top_k
 from costloom.operators.reconcile import offered_prices
 from costloom.operators.updates import affected_rows
+from costloom.sources.workspace import materialize
 
 _KEYED = all_present(ASSEMBLY)
 
@@ -52,7 +53,8 @@ def drift_report(pri: DataFrame, asp: DataFrame, aspnum: DataFrame, rules: CostR
     Every count is taken on the stored tables, not on the previous step's result.
     """
     lines = pri.where(WEIGHTED)
-    rated = weighted.rated_sums(lines, rules)
+    sums = materialize(weighted.assembly_sums(pri, rules)).rows
+    rated = materialize(weighted.rated_sums(lines, rules, sums)).rows
     term_sizes = {
         "step3_c1_groups": f"base_lines > 0 AND NOT {_KEYED}",
         "step3_c2_groups": "material_lines > 0",
@@ -63,9 +65,9 @@ def drift_report(pri: DataFrame, asp: DataFrame, aspnum: DataFrame, rules: CostR
     counts = [
         affected_rows(line_cost(lines, WEIGHTED, rules), {"step1_rows": "changed"}),
         _total_pairs(weighted.allowance_drift_counts(lines, rated, rules), "step2_rows"),
-        _total_pairs(weighted.material_drift_counts(lines, weighted.material_cost(pri, rules)), "step3_rows"),
+        _total_pairs(weighted.material_drift_counts(lines, weighted.candidate_costs(rated, rules)), "step3_rows"),
         affected_rows(rated, {"step3_c1_groups": "base_lines > 0"}),
-        affected_rows(weighted.assembly_sums(lines, rules), term_sizes),
+        affected_rows(sums, term_sizes),
         master_drift(pri, asp, aspnum).selectExpr(f"{sync_step} AS item", "rows_count"),
     ]
     return stack(counts).groupBy("item").agg(*named(rows_count="sum(rows_count)"))

@@ -30,8 +30,8 @@ def diagnose_material_cost(draft: Draft, rules: CostRules = RULES) -> None:
     `mixed_unit_groups`, `multi_rate_groups` and `ambiguous_material_costs`.
     """
     lines = draft.table("pri").where(WEIGHTED)
-    rated = materialize(weighted.rated_sums(lines, rules)).rows
     sums = materialize(weighted.assembly_sums(lines, rules)).rows
+    rated = materialize(weighted.rated_sums(lines, rules, sums)).rows
     stages = {"c": lines.select("pri_nbr", *ASSEMBLY, "pri_um"), **weighted_checks.formula_stages(sums, rated, rules)}
     stages["final_join"] = weighted.material_drift_counts(lines, stages["ab"])
     with draft.side_by_side() as write:

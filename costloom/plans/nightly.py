@@ -1,22 +1,13 @@
 """The scheduled cost update: both costing methods and the items, published together or not at all."""
 
-from typing import NamedTuple
-
 from costloom.functions.rules import RULES, CostRules
 from costloom.operators.joins import stack
 from costloom.operators.masters import MASTERS, price_changes
 from costloom.plans import cost_update
 from costloom.plans.loading import validate_cost_tables
-from costloom.plans.runs import ResumableRun
+from costloom.plans.runs import Outcome, ResumableRun
 from costloom.plans.verification import check_sync
-from costloom.sources.store import Draft, Source, TableStore, Version
-
-
-class Outcome(NamedTuple):
-    """What a run published, and whether both price masters were in sync with it."""
-
-    version: Version
-    in_sync: bool
+from costloom.sources.store import Draft, Source, TableStore
 
 
 def scheduled_cost_update(

@@ -8,8 +8,7 @@ from costloom.operators.masters import MASTERS
 from costloom.operators.reconcile import missing_master_rows, sync_status
 from costloom.operators.repair import BATCH_SIZE
 from costloom.plans import cost_update, repair
-from costloom.plans.nightly import Outcome
-from costloom.plans.runs import ResumableRun, counted
+from costloom.plans.runs import Outcome, ResumableRun, counted
 from costloom.sources.store import Draft, Source, TableStore
 
 log = logging.getLogger(__name__)

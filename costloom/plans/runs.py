@@ -4,15 +4,24 @@ import logging
 import re
 from collections.abc import Callable
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from costloom.errors import CostloomError
 from costloom.functions.sql import labelled_rows, quoted
+from costloom.sources.schemas import COST_TABLES
 from costloom.sources.store import Draft, Source, TableStore, Version
+from costloom.sources.tables import CheckedTables
 
 log = logging.getLogger(__name__)
 
 
+class Outcome(NamedTuple):
+    """What a run published, and whether both price masters were in sync with it."""
+
+    version: Version
+    in_sync: bool
+
+
 def counted(*flags: str) -> dict[str, str]:
     """Tallies that count the rows on which each flag column is set."""
     return {flag: f"count_if({flag})" for flag in flags}
@@ -50,7 +59,9 @@ class RunLog:
 class ResumableRun:
     """A job in stages. Started again under the same id, it skips the stages that have finished.
 
-    Each finished stage leaves a recovery point that readers of the store don't see.
+    Each finished stage leaves a recovery point that readers of the store don't see. All stages must work on
+    the same input: a store is read at the version that the run began with, and a folder whose cost tables
+    have changed since then is refused.
     """
 
     def __init__(self, store: TableStore, source: Source, job: str, run_id: str):
@@ -58,18 +69,19 @@ class ResumableRun:
             raise CostloomError(f"a run id may hold only letters, digits, '.', '_' and '-': {run_id!r}")
         self._store = store
         self._name = f"{job}/{run_id}"
-        self._points = TableStore(store.spark, store.folder.root, log=f"_runs/{self._name}")
+        self._points = TableStore(store.spark, store.folder.root, manifests=f"_runs/{self._name}")
         point = self._points.latest()
         state = point.notes.get("run")
         if state and isinstance(source, Version):
-            source = source.store.version(state["source_version"] or source.number)
-        self.draft = store.draft(source)
-        self.draft.written.update(point.tables)
-        self.draft.notes.update(point.notes)
-        self._state = self.draft.notes["run"] = state or {
+            source = source.store.version(state["input"].get("version", source.number))
+        self._input = _identify(source)
+        self._draft = store.draft(source)
+        self._draft.written.update(point.tables)
+        self._draft.notes.update(point.notes)
+        self._state = self._draft.notes["run"] = state or {
             "name": self._name,
-            "began_after": self.draft.base.number,
-            "source_version": source.number if isinstance(source, Version) else None,
+            "began_after": self._draft.base.number,
+            "input": self._input,
             "finished": [],
         }
 
@@ -79,9 +91,11 @@ class ResumableRun:
         if name in finished:
             log.info("%s: stage %s had finished", self._name, name)
             return
-        self.draft.run(job, **options)
+        if self._input != self._state["input"]:
+            raise CostloomError(f"the input has changed since {self._name} began; start a run under a new id")
+        self._draft.run(job, **options)
         finished.append(name)
-        self._points.commit(len(finished), self.draft.written, self.draft.notes.maps[0])
+        self._points.commit(len(finished), self._draft.written, self._draft.notes.maps[0])
         log.info("%s: finished stage %s", self._name, name)
 
     def publish(self) -> Version:
@@ -90,7 +104,13 @@ class ResumableRun:
             version = self._store.version(number)
             if version.notes.get("run", {}).get("name") == self._name:
                 return version
-        return self.draft.publish()
+        return self._draft.publish()
+
+
+def _identify(source: Source) -> dict[str, Any]:
+    if isinstance(source, Version):
+        return {"version": source.number}
+    return {name: source.stamp(name) for name in COST_TABLES} if isinstance(source, CheckedTables) else {}
 
 
 def _now() -> str:

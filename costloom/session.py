@@ -21,6 +21,8 @@ SETTINGS = {
     # A job has more stages than the default cache holds, and its loops would compile them again each pass.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Row counts are handed back through this queue, which must not drop them in a burst of task events.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

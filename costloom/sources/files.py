@@ -43,15 +43,29 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole under a name that is still free. False if the name was taken."""
-        pending = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+    def claim(self, name: str, text: str) -> bool:
+        """Make the file `name` appear, whole and along with its folder. False if another writer was first.
+
+        Renaming a file may replace a rival's, but renaming a folder never replaces a filled one.
+        """
+        folder, _, file = name.rpartition("/")
+        pending = f"{folder}.{uuid.uuid4().hex}.pending"
+        stream = self._files.create(self._hadoop_path(f"{pending}/{file}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._files.rename(pending, self._hadoop_path(name))
+        moved = not self.exists(folder) and self._files.rename(self._hadoop_path(pending), self._hadoop_path(folder))
+        return moved and self.read_text(name) == text
+
+    def stamp(self, name: str) -> str:
+        """The size and modification time of a file or folder, to tell whether it has changed."""
+        if not self.exists(name):
+            return "absent"
+        path = self._hadoop_path(name)
+        size, status = self._files.getContentSummary(path).getLength(), self._files.getFileStatus(path)
+        # Object stores make up the time of a folder, so only that of a file counts.
+        return f"{size}@{status.getModificationTime() if status.isFile() else ''}"
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:

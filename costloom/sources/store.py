@@ -1,7 +1,7 @@
 """Publishing several Parquet tables as one version: all of them, or none.
 
     <root>/tables/<name>-<id>/         written once and never changed
-    <root>/_versions/00000007.json     which of those tables make up version 7
+    <root>/_versions/00000007/         which of those tables make up version 7
     <root>/_runs/<run id>/             recovery points of a resumable run, in the same format
 
 A job writes its tables into a `Draft`. They become visible when the draft's small manifest appears, so a
@@ -59,10 +59,10 @@ class Version:
 class TableStore:
     """A folder of tables and the numbered versions that they belong to."""
 
-    def __init__(self, spark: SparkSession, root: str, log: str = PUBLISHED):
+    def __init__(self, spark: SparkSession, root: str, manifests: str = PUBLISHED):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._log = log
+        self._manifests = manifests
 
     def latest(self) -> Version:
         return self.version(self._latest_number())
@@ -112,12 +112,12 @@ class TableStore:
             for name, table in tables.items()
         }
         manifest = json.dumps({"tables": entries, "notes": notes}, ensure_ascii=False)
-        if not self.folder.create_text(self._manifest(number), manifest):
+        if not self.folder.claim(self._manifest(number), manifest):
             raise PublishConflictError(f"{self.folder.path(self._manifest(number))} already exists")
         return Version(self, number, tables, notes)
 
     def _manifest(self, number: int) -> str:
-        return f"{self._log}/{number:08d}.json"
+        return f"{self._manifests}/{number:08d}/manifest.json"
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last one without a listing."""

@@ -24,9 +24,13 @@ FILES_PER_DELIVERY = 1000
 
 
 class CheckedTables:
-    """Tables from outside the library, each checked against its declared schema when first read."""
+    """Tables from outside the library, each checked against its declared schema when first read.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    `stamp` tells a table's states apart, where the location allows that.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], stamp: Callable[[str], str] = lambda name: ""):
+        self.stamp = stamp
         self._read = read
         self._checked: dict[str, DataFrame] = {}
 
@@ -49,7 +53,10 @@ def open_source(spark: SparkSession, location: str) -> Source:
     published = TableStore(spark, location).latest()
     if published.number:
         return published
-    return CheckedTables(lambda name: spark.read.parquet(f"{location}/{name}.parquet"))
+    folder = published.store.folder
+    return CheckedTables(
+        lambda name: spark.read.parquet(folder.path(f"{name}.parquet")), lambda name: folder.stamp(f"{name}.parquet")
+    )
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from costloom.queries.weighted_sql import THREE_STEPS
 from costloom.sources.schemas import COST_TABLES, columns_of
 from costloom.sources.store import TableStore
 from costloom.sources.tables import open_source
-from tests.support import bag, column, frame, header, inner, line, run_sql, source_of, statement_of
+from tests.support import bag, column, frame, header, inner, line, run_sql, source_of, statement_of, write_tables
 
 UPDATED = ("pri", "asp", "aspnum", "odi")
 
@@ -153,6 +153,15 @@ def test_a_resumed_run_does_not_undo_what_was_published_meanwhile(spark, store):
         ResumableRun(store, store.latest(), "nightly", "night-1").publish()
 
 
+def test_a_run_is_not_finished_from_a_newer_export(spark, store, tmp_path):
+    def run_on(*lines):
+        return ResumableRun(store, open_source(spark, write_tables(tmp_path, pri=lines)), "nightly", "night-1")
+
+    run_on(line()).stage("validate", loading.validate_cost_tables)
+    with pytest.raises(CostloomError, match="input has changed"):
+        run_on(line(), line()).stage("weighted", cost_update.weighted_update)
+
+
 def test_a_run_id_cannot_name_another_folder(spark, store):
     with pytest.raises(CostloomError, match="run id"):
         nightly.scheduled_cost_update(stale_database(spark), store, "../elsewhere")

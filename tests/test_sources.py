@@ -76,6 +76,14 @@ def test_a_job_cannot_publish_over_a_version_that_it_never_saw(spark, store):
     assert price_at(spark, store.folder.root) == 2
 
 
+def test_of_two_writers_that_both_find_a_version_free_only_the_first_wins(store, monkeypatch):
+    store.commit(1, {}, {"writer": "first"})
+    with monkeypatch.context() as patch, pytest.raises(PublishConflictError):
+        patch.setattr(store.folder, "exists", lambda name: False)
+        store.commit(1, {}, {"writer": "second"})
+    assert store.latest().notes == {"writer": "first"}
+
+
 def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
     store.run(write_prices, price=1)
     copy = TableStore(spark, shutil.copytree(store.folder.root, tmp_path / "copy")).latest()

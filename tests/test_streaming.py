@@ -108,6 +108,22 @@ def test_overrides_that_name_no_row_are_set_aside(awkward_dir, store):
     assert bag(prices.STRAY_OVERRIDES.read(store.latest())) == run_sql(awkward_dir, strays)[1]
 
 
+def test_a_running_stream_picks_up_a_file_however_old_it_is(store, tmp_path):
+    feed = replace(open_feed(tmp_path, store, ["requests"]), interval="100 milliseconds")
+    running = workload.start_wait_windows(feed)
+    try:
+        deliver(feed, "requests", [sampled_request(0)])
+        running.processAllAvailable()
+        pq.write_table(arrow_table("requests", [sampled_request(60)]), tmp_path / "old.parquet")
+        os.utime(tmp_path / "old.parquet", (time.time() - 30 * 86400,) * 2)
+        (Path(feed.location) / "requests.parquet" / "old.parquet").hardlink_to(tmp_path / "old.parquet")
+        time.sleep(0.5)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert workload.WAIT_WINDOWS.read(store.latest()).first().samples == 2
+
+
 def test_two_streams_can_share_a_store(awkward_dir, store):
     names = ["stream_wait_windows", "stream_idle_blockers"]
     for running in [MONITORS[name][0](Feed(awkward_dir, store)) for name in names]:
