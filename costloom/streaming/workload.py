@@ -80,8 +80,7 @@ def start_bad_plan_alerts(feed: Feed, min_samples: int = executions.MIN_STREAK)
         # A streak that reaches out of its span is either one of these alerts or too short to be one.
         extents = stack([spans, outdated.selectExpr(*SESSION, "first_ts AS since", "last_ts AS until")])
         needed = _spans(extents, min_samples, min_samples)
-        days = needed.selectExpr("explode(sequence(date(since), date(until)))")
-        samples = _overlapping(_remember(draft, BAD_PLAN_ALERTS, delivery, days), needed, "sample_ts", "sample_ts")
+        samples = _overlapping(_remember(draft, BAD_PLAN_ALERTS, delivery, needed), needed, "sample_ts", "sample_ts")
         streaks = materialize(_overlapping(executions.bad_plan_streaks(samples, min_samples), spans)).rows
         gone = delete_matched(outdated, streaks, BAD_PLAN_ALERTS.key).select(*BAD_PLAN_ALERTS.key)
         BAD_PLAN_ALERTS.merge(draft, stack([streaks, gone]), deleted="samples IS NULL")
@@ -104,16 +103,18 @@ def _overlapping(rows: DataFrame, spans: DataFrame, first: str = "first_ts", las
     return lookup(rows, spans, SESSION, "semi", also=f"{first} <= until AND {last} >= since")
 
 
-def _remember(draft: Draft, monitor: LiveTable, delivery: WrittenTable, days: DataFrame | None = None) -> DataFrame:
-    """Add a delivery to a monitor's history; return the history of `days`, or of the delivery's own days.
+def _remember(draft: Draft, monitor: LiveTable, delivery: WrittenTable, spans: DataFrame | None = None) -> DataFrame:
+    """Add a delivery to a monitor's history; return the history of its days, or of all days within `spans`.
 
     Appending a delivery twice does no harm, since copies of a sample count once.
     """
     folder, history = draft.store.folder, f"history/{monitor.name}"
-    dated = delivery.rows.selectExpr("*", "string(date(sample_ts)) AS day")
-    dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder.path(history))
-    # At most one row per calendar day is collected, and only those days' folders are listed.
-    days = (dated.select("day") if days is None else days.toDF("day")).distinct()
-    wanted = {f"day={row.day}" for row in days.selectExpr("string(day) AS day").collect()}
-    paths = [folder.path(f"{history}/{name}") for name in folder.list(history) if name in wanted]
+    dated = delivery.rows.selectExpr("*", "unix_date(date(sample_ts)) AS epoch_day")
+    dated.hint("rebalance", "epoch_day").write.mode("append").partitionBy("epoch_day").parquet(folder.path(history))
+    spans = delivery.rows.selectExpr("sample_ts AS since", "sample_ts AS until") if spans is None else spans
+    # At most one row per calendar day is collected, and only the wanted days' folders are opened.
+    wanted = spans.groupBy(*named(first="unix_date(date(since))")).agg(*named(last="unix_date(date(max(until)))"))
+    ranges = [range(first, last + 1) for first, last in wanted.collect()]
+    days = {name: int(name.partition("=")[2]) for name in folder.list(history) if name.startswith("epoch_day=")}
+    paths = [folder.path(f"{history}/{name}") for name, day in days.items() if any(day in span for span in ranges)]
     return draft.spark.read.schema(delivery.schema).parquet(*paths)
