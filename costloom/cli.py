@@ -44,6 +44,7 @@ JOBS = {
     "propagate": feedback.propagate_master_prices,
     "rebuild-bom": feedback.rebuild_bill_of_materials,
     "converge": feedback.converge_cost_feedback,
+    "diagnose-quantities": diagnosis.report_zero_quantities,
     "diagnose-material-cost": diagnosis.diagnose_material_cost,
     "diagnose-snapshots": diagnosis.diagnose_snapshots,
     "diagnose-fanout": diagnosis.diagnose_fanout,
@@ -79,6 +80,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "since": {"type": date.fromisoformat, "help": "count lines dated after this day"},
     "day": {"type": date.fromisoformat, "help": "the day to look at"},
     "cutoff": {"type": date.fromisoformat, "help": "learn from the rows before this day"},
+    "reuse_model": {"action": "store_true", "help": "score with the stored model instead of training"},
     "database": {"help": "the name of the cost database in the samples"},
 }
 

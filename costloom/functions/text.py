@@ -31,10 +31,13 @@ def exact_amount(text: str) -> str:
     return only_if(f"{text} RLIKE {pattern}", to_money(f"regexp_replace({text}, {pattern}, '$1$2$3')"))
 
 
-def statement_at(batch: str, start_offset: str, end_offset: str) -> str:
-    """The statement between two offsets of a batch, at two bytes per character; end -1 means the rest."""
+def statement_at(batch: str, start_offset: str, end_offset: str, batch_length: str | None = None) -> str:
+    """The statement between two offsets of a batch, at two bytes per character; end -1 means the rest.
+
+    Measuring a long batch is slow, so pass its `trimmed_length` if many rows share it.
+    """
     span = f"try_subtract({end_offset}, {start_offset}) div 2 + 1"
-    length = f"if({end_offset} = -1, {trimmed_length(batch)}, {span})"
+    length = f"if({end_offset} = -1, {batch_length or trimmed_length(batch)}, {span})"
     cut = f"substring({batch}, {_position(f'{start_offset} div 2 + 1')}, {_position(length)})"
     return only_if(f"{start_offset} >= 0 AND {length} >= 0", cut)
 

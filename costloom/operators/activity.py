@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.sql import listed, named, quoted
-from costloom.functions.text import statement_at
+from costloom.functions.text import statement_at, trimmed_length
 from costloom.functions.times import slot_start, whole_seconds
 from costloom.functions.workload import (
     COST_DATABASE,
@@ -33,8 +33,10 @@ def active_requests(
     known = lookup(requests, sql_text.select("sql_handle"), ["sql_handle"], "semi")
     running = _by_session(known).join(_by_session(sessions).select(*_KEY, *_CLIENT), _KEY)
     ranked = rank_within(running, SAMPLE, [F.desc("total_elapsed_time"), "session_id"], sized_by=requests)
+    texts = sql_text.selectExpr("*", f"{trimmed_length('batch_text')} AS batch_length")
+    statement = statement_at("batch_text", "statement_start_offset", "statement_end_offset", "batch_length")
     # Texts are joined last, so that they never travel with the requests.
-    return lookup(ranked, sql_text, ["sql_handle"]).selectExpr(
+    return lookup(ranked, texts, ["sql_handle"]).selectExpr(
         *_KEY,
         *_CLIENT,
         "status",
@@ -47,7 +49,7 @@ def active_requests(
         "disk_reads",
         "disk_writes",
         "logical_reads",
-        f"{statement_at('batch_text', 'statement_start_offset', 'statement_end_offset')} AS running_statement",
+        f"{statement} AS running_statement",
         "rank_no",
     )
 

@@ -1,7 +1,7 @@
 """Learning from the rows before a cut-off day and advising on all others.
 
-Each job writes `<subject>_model`, `<subject>_predictions` and `<subject>_quality`. The saved model scores
-later rows through its module's `predict`, without training again.
+Each job writes `<subject>_model`, `<subject>_predictions` and `<subject>_quality`. With `reuse_model`, it
+scores the rows with the model that the store holds instead of training again.
 """
 
 from datetime import date
@@ -17,30 +17,34 @@ from costloom.sources.store import Draft
 from costloom.sources.workspace import materialize
 
 
-def learn_line_category(draft: Draft, cutoff: date) -> None:
+def learn_line_category(draft: Draft, cutoff: date, reuse_model: bool = False) -> None:
     """Suggest categories for the new and the uncategorized cost lines."""
     pri = draft.table("pri")
     known = f"pri_firstname IS NOT NULL AND pri_newdate < {day_start(cutoff)}"
-    _learn(draft, "category", categories, pri.where(known), pri.where(f"NOT {holds(known)}"))
+    _learn(draft, "category", categories, pri.where(known), pri.where(f"NOT {holds(known)}"), reuse_model)
 
 
-def learn_unit_price(draft: Draft, cutoff: date) -> None:
+def learn_unit_price(draft: Draft, cutoff: date, reuse_model: bool = False) -> None:
     """Propose the missing unit prices, and flag new ones that are far from usual."""
     pri = draft.table("pri").where("pri_tbprice > 0 OR pri_tbprice IS NULL")
     known = f"pri_tbprice > 0 AND pri_newdate < {day_start(cutoff)}"
-    _learn(draft, "unit_price", unit_prices, pri.where(known), pri.where(f"NOT {holds(known)}"))
+    _learn(draft, "unit_price", unit_prices, pri.where(known), pri.where(f"NOT {holds(known)}"), reuse_model)
 
 
-def learn_long_runner_risk(draft: Draft, cutoff: date) -> None:
+def learn_long_runner_risk(draft: Draft, cutoff: date, reuse_model: bool = False) -> None:
     """Estimate for each request sampled since the cut-off whether it will run five more minutes."""
     observed = materialize(long_runners.observations(draft.table("requests"))).rows
     # The last samples before the cut-off are labelled by samples after it, so they aren't learnt from.
     undecided = f"INTERVAL {long_runners.HORIZON_SECONDS + MAX_GAP_SECONDS} SECONDS"
     past = observed.where(f"sample_ts < {day_start(cutoff)} - {undecided}")
-    _learn(draft, "long_runner", long_runners, past, observed.where(f"sample_ts >= {day_start(cutoff)}"))
+    recent = observed.where(f"sample_ts >= {day_start(cutoff)}")
+    _learn(draft, "long_runner", long_runners, past, recent, reuse_model)
 
 
-def _learn(draft: Draft, subject: str, learner: ModuleType, training: DataFrame, others: DataFrame) -> None:
-    model = draft.write(f"{subject}_model", learner.train(training)).rows
+def _learn(
+    draft: Draft, subject: str, learner: ModuleType, training: DataFrame, others: DataFrame, reuse_model: bool
+) -> None:
+    name = f"{subject}_model"
+    model = draft.base.table(name) if reuse_model else draft.write(name, learner.train(training)).rows
     predictions = draft.write(f"{subject}_predictions", learner.predict(others, model)).rows
     draft.write(f"{subject}_quality", learner.evaluate(predictions))

@@ -20,11 +20,14 @@ def micros(amount: str) -> str:
     return f"(({amount})::DECIMAL(31,6) * 1000000)::HUGEINT"
 
 
+def money(millionths: str) -> str:
+    return f"(try_cast({millionths} AS DECIMAL(18,0))::DECIMAL(24,0) * 0.000001)::DECIMAL(18,6)"
+
+
 def rounded(numerator: str, denominator: str = "1") -> str:
     """A fraction of millionths as money: halves away from zero, null on overflow or a zero denominator."""
     size = f"(2 * abs({numerator}) + abs({denominator})) // nullif(2 * abs({denominator}), 0)"
-    signed = f"sign({numerator}) * sign({denominator}) * ({size})"
-    return f"(try_cast({signed} AS DECIMAL(18,0))::DECIMAL(24,0) * 0.000001)::DECIMAL(18,6)"
+    return money(f"sign({numerator}) * sign({denominator}) * ({size})")
 
 
 def share(base: str, rate: str, quantity: str, times: str = "1") -> str:

@@ -28,15 +28,23 @@ def _terms(lines: str) -> str:
     LEFT JOIN ({_rates(lines, "不良")}) USING ({ASSEMBLY})"""
 
 
+def _floor(above: str, below: str) -> str:
+    return f"(({above}) // ({below}) - (({above}) % ({below}) < 0)::INTEGER)"
+
+
 def costs(lines: str, keep: str = KEYED) -> str:
-    """The candidate material costs, each computed as one fraction over the material quantity."""
-    surcharges = f"""n * {micros("base")} * {micros("rate_price")} * {micros("rate_qty")}
-                     + ({micros("process")} + {micros("braid")}) * 1000000000000"""
+    """The candidate material costs, each as whole millionths plus one fraction over the material quantity."""
+    halves_up = f"surcharges // millionth + {_floor('below + 2 * above', 'nullif(2 * below, 0)')}"
+    halves_down = f"surcharges // millionth - {_floor('below - 2 * above', 'nullif(2 * below, 0)')}"
     return f"""
-    SELECT DISTINCT {ASSEMBLY}, {rounded("above", "below")} AS material_cost
+    SELECT DISTINCT {ASSEMBLY}, {shared.money(f"if({halves_up} > 0, {halves_up}, {halves_down})")} AS material_cost
     FROM (SELECT {ASSEMBLY},
-                 ({surcharges}) * {micros("quantity")} + {micros("material")} * 1000000000000000000 AS above,
-                 {micros("quantity")} * if(pri_um = 'Feet', 3280840000000, 1000000000000) AS below
+                 n * {micros("base")} * {micros("rate_price")} * {micros("rate_qty")}
+                     + ({micros("process")} + {micros("braid")}) * 1000000000000 AS surcharges,
+                 if(pri_um = 'Feet', 3280840000000, 1000000000000) AS millionth,
+                 sign(quantity) * (surcharges % millionth * {micros("quantity")}
+                                   + {micros("material")} * 1000000000000000000) AS above,
+                 abs({micros("quantity")}) * millionth AS below
           FROM ({_terms(lines)}) LEFT JOIN (SELECT DISTINCT {ASSEMBLY}, pri_um FROM {lines}) USING ({ASSEMBLY})
           WHERE {keep})"""
 

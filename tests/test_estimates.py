@@ -8,7 +8,7 @@ from statistics import median
 import numpy as np
 import pytest
 
-from costloom.learning import categories, long_runners, unit_prices
+from costloom.learning import long_runners, unit_prices
 from costloom.operators import sketches
 from costloom.plans import training
 from costloom.queries import estimates
@@ -16,7 +16,7 @@ from costloom.queries.shared_sql import both_masters
 from costloom.queries.snapshots import BASELINE_DAY
 from costloom.queries.workload_sql import REQUEST_RUNS
 from costloom.sources.tables import open_source
-from tests.support import bag, column, frame, line, run_sql, stored_rows, write_tables
+from tests.support import bag, column, frame, line, run_sql, source_of, stored_rows, write_tables
 
 DATABASES = ["sample_dir", "awkward_dir"]
 LINE_CUTOFF = datetime(2026, 6, 1)
@@ -121,9 +121,9 @@ def test_suggested_categories_beat_the_commonest_one(spark, sample_dir, store):
     assert errors <= sum(row.pri_firstname != commonest for row in known) / 4
     assert version.table("category_quality").first().accuracy == pytest.approx(1 - errors / len(known))
 
-    unseen = frame(spark, "pri", [line("M99Z-999999"), line("加工-雷射 Z999")])
-    suggested = categories.predict(unseen, version.table("category_model"))
-    assert column(suggested, "suggested_category") == ["半成品", "工資"]
+    unseen = source_of(spark, pri=[line("M99Z-999999"), line("加工-雷射 Z999")])
+    later = store.run(training.learn_line_category, unseen, cutoff=BASELINE_DAY, reuse_model=True)
+    assert column(later.table("category_predictions"), "suggested_category") == ["半成品", "工資"]
 
 
 def test_expected_prices_beat_the_median_one(spark, sample_dir, store):
