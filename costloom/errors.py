@@ -11,6 +11,14 @@ class SchemaError(CostloomError):
     """A table is missing, lacks a declared column or holds it under another type."""
 
 
+class MissingTableError(SchemaError):
+    """A location has no table of that name."""
+
+
+class OutOfSyncError(CostloomError):
+    """A gated update found a price master that doesn't reflect the stored costs."""
+
+
 class PublishConflictError(CostloomError):
     """Another job published first, so this job's tables would undo its changes."""
 

@@ -22,9 +22,14 @@ def assigned(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(expression) for name, expression in expressions.items()}
 
 
+def identifier(name: str) -> str:
+    """A reference to the column of exactly this name."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def listed(columns: Iterable[str]) -> str:
     """A comma-separated column list."""
-    return ", ".join(f"`{column}`" for column in columns)
+    return ", ".join(map(identifier, columns))
 
 
 def all_present(columns: Iterable[str]) -> str:

@@ -1,6 +1,6 @@
 """Dates and zoneless timestamps. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, datetime
 
 from costloom.functions.sql import quoted
 
@@ -16,6 +16,10 @@ def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
+def timestamp_literal(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'"
+
+
 def day_start(day: date) -> str:
     return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
 
@@ -34,8 +38,9 @@ def whole_seconds(milliseconds: str) -> str:
 
 
 def seconds_between(start: str, end: str) -> str:
-    """The exact number of seconds from one timestamp to another."""
-    return f"cast({end} - {start} AS decimal(20,6))"
+    """The seconds from one timestamp to another, each cut to its millisecond first."""
+    first, last = (f"floor(cast({timestamp} - {_ORIGIN} AS decimal(20,6)), 3)" for timestamp in (start, end))
+    return f"cast({last} - {first} AS decimal(20,3))"
 
 
 def slot_of(timestamp: str, slot_seconds: int, ahead_seconds: int = 0) -> str:

@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     one task. Joining on a hash of the keys as well gives the small side a shuffle of its own, and lets the
     sorts compare one number instead of several strings. Spark still broadcasts a side it finds small.
     """
-    mismatched = [key for key in keys if rows.schema[key].dataType != values.schema[key].dataType]
+    mismatched = [key for key in keys if rows.schema[key].simpleString() != values.schema[key].simpleString()]
     if mismatched:
         raise TypeError(f"join keys must have the same type on both sides: {', '.join(mismatched)}")
     hashed = f"xxhash64({listed(keys)})"

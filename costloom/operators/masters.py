@@ -6,7 +6,7 @@ A master holds one price per assembly. Syncing never inserts a row, and never ch
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions import money
 from costloom.functions.rules import ADDITIVE, ASSEMBLY
@@ -44,6 +44,11 @@ class Master:
         """Per-assembly rows under the master's own key names."""
         return assemblies.withColumnsRenamed(dict(zip(ASSEMBLY, self.key)))
 
+    def single_key(self, spark: SparkSession, material: str, assembly: str) -> DataFrame:
+        """One key as a table."""
+        values = (f"{quoted(value)} AS {name}" for name, value in zip(self.key, (material, assembly)))
+        return spark.range(1, numPartitions=1).selectExpr(*values)
+
     def assignments(self, price: str, **stamps: str) -> dict[str, str]:
         """Everything that changes on a row when it takes `price`."""
         stamped = {column: quoted(value) for column, value in {**self.stamps, **stamps}.items()}
@@ -64,14 +69,15 @@ MASTERS = {master.table: master for master in (ASP, ASPNUM)}
 RECOVERED = ASP.assignments("new_price", asp_user=RECOVERY_USER)
 
 
-def assembly_prices(pri: DataFrame, scope: str = ADDITIVE) -> DataFrame:
+def assembly_prices(pri: DataFrame, scope: str = ADDITIVE, pri_rows: str = "count(*)") -> DataFrame:
     """What the lines within `scope` say that each assembly costs. Null keys group together.
 
     `ambiguous` is true where the lines hold several prices, null being one. Otherwise `price` is the one
-    they share. The aggregates have a fixed size, so this also works on a stream.
+    they share. The aggregates have a fixed size, so this also works on a stream. It works on tallies of
+    lines too, if `pri_rows` says how to count the lines behind them.
     """
     rival = f"{holds('min(pri_clcost) < max(pri_clcost)')} OR count(pri_clcost) NOT IN (0, count(*))"
-    prices = named(pri_rows="count(*)", price="min(pri_clcost)", max_price="max(pri_clcost)", ambiguous=f"({rival})")
+    prices = named(pri_rows=pri_rows, price="min(pri_clcost)", max_price="max(pri_clcost)", ambiguous=f"({rival})")
     return pri.where(scope).groupBy(*ASSEMBLY).agg(*prices)
 
 

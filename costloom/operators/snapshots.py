@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from costloom.errors import SchemaError
 from costloom.functions.money import to_total
 from costloom.functions.rules import ASSEMBLY, SHEET, WEIGHTED
-from costloom.functions.sql import all_present, labels_that_hold, listed, named, only_if
+from costloom.functions.sql import all_present, identifier, labels_that_hold, listed, named, only_if
 from costloom.operators.joins import lookup, stack
 from costloom.operators.ranking import top_k
 from costloom.operators.updates import delete_matched, upsert
+from costloom.sources.schemas import box_of
 
 # The columns that weighted costing reads or writes; a change to any other can't explain a different cost.
 COMPARED = (
@@ -25,6 +26,13 @@ COMPARED = (
 )
 
 
+def require_same_schema(current: DataFrame, baseline: DataFrame) -> None:
+    """Raise `SchemaError` unless both snapshots have the same columns, undeclared ones included."""
+    if current.dtypes != baseline.dtypes:
+        unmatched = sorted(set(current.dtypes) ^ set(baseline.dtypes)) or "the order of their columns"
+        raise SchemaError(f"the snapshots' schemas differ in {unmatched}")
+
+
 def new_or_changed(current: DataFrame, baseline: DataFrame) -> DataFrame:
     """The weighted lines of `current` that `baseline` lacks. Swap the two to see deletions."""
     lines = current.where(WEIGHTED).selectExpr("pri_nbr", *COMPARED)
@@ -85,12 +93,14 @@ def line_changes(current: DataFrame, baseline: DataFrame, deletions: bool = True
 
     Without `deletions`, `current` is taken as a set of upserts rather than as a whole snapshot.
     """
-    if current.dtypes != baseline.dtypes:
-        raise SchemaError(f"the snapshots' schemas differ: {current.dtypes} against {baseline.dtypes}")
+    require_same_schema(current, baseline)
     values = [name for name in current.columns if name != "pri_nbr"]
-    new = current.selectExpr("pri_nbr", f"struct({', '.join(values)}) AS new")
-    old = baseline.selectExpr("pri_nbr", f"struct({', '.join(values)}) AS old")
-    differing = labels_that_hold({name: f"old.{name} IS DISTINCT FROM new.{name}" for name in values})
+    new = current.selectExpr("pri_nbr", f"struct({listed(values)}) AS new")
+    old = baseline.selectExpr("pri_nbr", f"struct({listed(values)}) AS old")
+    paths = {name: identifier(name) for name in values}
+    if box := paths.pop(box_of("pri"), None):
+        paths |= {name: f"{box}.{identifier(name)}" for name in current.selectExpr(f"{box}.*").columns}
+    differing = labels_that_hold({name: f"old.{path} IS DISTINCT FROM new.{path}" for name, path in paths.items()})
     return (
         new.join(old, "pri_nbr", "full" if deletions else "left")
         .where("old IS DISTINCT FROM new")

@@ -16,9 +16,15 @@ def validate_cost_tables(draft: Draft) -> None:
 
 
 def load_cost_tables(draft: Draft, rules: CostRules = RULES) -> None:
-    """Copy the five cost tables unchanged, and list in `line_problems` what an update would pass over."""
-    validate_cost_tables(draft)
+    """Copy the five cost tables whole, and list in `line_problems` what an update would pass over.
+
+    `pld` and `asp_propagated` come along if the source has them. Without the latter, the loaded prices count
+    as carried on already.
+    """
     originals = dict(zip(COST_TABLES, draft.tables(*COST_TABLES)))
+    originals |= {name: rows for name in ("pld", "asp_propagated") if (rows := draft.table_if_any(name)) is not None}
+    require_valid_keys(originals)
+    originals.setdefault("asp_propagated", originals["asp"])
     with draft.side_by_side() as write:
         for name, rows in originals.items():
             write(name, rows)
@@ -33,6 +39,6 @@ def merge_snapshot_changes(draft: Draft) -> None:
     """Bring `pri_baseline` up to date with `pri`, keeping the change log as `line_changes`."""
     current, baseline = draft.tables("pri", "pri_baseline")
     changes = draft.write("line_changes", snapshots.line_changes(current, baseline))
-    merged = draft.write("pri_baseline", snapshots.apply_changes(baseline, changes.rows))
-    if not snapshots.same_rows(merged.rows, current):
+    draft.write("pri_baseline", snapshots.apply_changes(baseline, changes.rows))
+    if not snapshots.same_rows(draft.table("pri_baseline"), current):
         raise VerificationError("the merged baseline differs from pri")

@@ -8,9 +8,10 @@ from typing import Any, NamedTuple
 
 from costloom.errors import CostloomError
 from costloom.functions.sql import labelled_rows, quoted
+from costloom.functions.times import timestamp_literal
 from costloom.sources.schemas import COST_TABLES
 from costloom.sources.store import Draft, Source, TableStore, Version
-from costloom.sources.tables import CheckedTables
+from costloom.sources.tables import identify
 
 log = logging.getLogger(__name__)
 
@@ -33,25 +34,27 @@ class RunLog:
     def __init__(self, draft: Draft, table: str):
         self._draft = draft
         self._table = table
-        self._started = _now()
+        self._started = now()
 
     def write(self, *tables: str) -> None:
         """Log one step per tally of the given tables.
 
-        Steps that change the same table run as one Spark job, so they report the same elapsed time.
+        Steps that change the same table run as one Spark job. Its time is logged once, on the first of them,
+        which they all name in `timed_with`; the others add no time.
         """
         steps = {}
         for name in tables:
             written = self._draft.written[name]
-            for step, rows in written.tallies.items():
-                if step != "rows":
-                    steps[step] = {
-                        "table_name": quoted(name),
-                        "affected_rows": f"{rows}L",
-                        "elapsed_sec": f"{written.seconds:.3f}D",
-                    }
+            fused = sorted(written.tallies.keys() - {"rows"})
+            for step in fused:
+                steps[step] = {
+                    "table_name": quoted(name),
+                    "affected_rows": f"{written.tallies[step]}L",
+                    "elapsed_sec": f"{written.seconds if step == fused[0] else 0:.3f}D",
+                    "timed_with": quoted(fused[0]),
+                }
         entries = self._draft.spark.range(1, numPartitions=1).selectExpr(
-            labelled_rows("step_name", steps), f"{self._started} AS started_at", f"{_now()} AS ended_at"
+            labelled_rows("step_name", steps), f"{self._started} AS started_at", f"{now()} AS ended_at"
         )
         self._draft.write(self._table, entries)
 
@@ -60,8 +63,8 @@ class ResumableRun:
     """A job in stages. Started again under the same id, it skips the stages that have finished.
 
     Each finished stage leaves a recovery point that readers of the store don't see. All stages must work on
-    the same input: a store is read at the version that the run began with, and a folder whose cost tables
-    have changed since then is refused.
+    the same input: a store is read at the version that the run began with, and any other source is refused
+    if its cost tables have changed since. A folder is judged by its files, and a catalog by all its rows.
     """
 
     def __init__(self, store: TableStore, source: Source, job: str, run_id: str):
@@ -74,7 +77,7 @@ class ResumableRun:
         state = point.notes.get("run")
         if state and isinstance(source, Version):
             source = source.store.version(state["input"].get("version", source.number))
-        self._input = _identify(source)
+        self._input = identify(source, COST_TABLES)
         self._draft = store.draft(source)
         self._draft.written.update(point.tables)
         self._draft.notes.update(point.notes)
@@ -91,13 +94,16 @@ class ResumableRun:
         if name in finished:
             log.info("%s: stage %s had finished", self._name, name)
             return
-        if self._input != self._state["input"]:
-            raise CostloomError(f"the input has changed since {self._name} began; start a run under a new id")
+        self.require_same_input()
         self._draft.run(job, **options)
         finished.append(name)
         self._points.commit(len(finished), self._draft.written, self._draft.notes.maps[0])
         log.info("%s: finished stage %s", self._name, name)
 
+    def require_same_input(self) -> None:
+        if self._input != self._state["input"]:
+            raise CostloomError(f"the input has changed since {self._name} began; start a run under a new id")
+
     def publish(self) -> Version:
         """Publish the tables of all stages as one version, unless this run has done so before."""
         for number in range(self._state["began_after"] + 1, self._store.latest().number + 1):
@@ -107,11 +113,6 @@ class ResumableRun:
         return self._draft.publish()
 
 
-def _identify(source: Source) -> dict[str, Any]:
-    if isinstance(source, Version):
-        return {"version": source.number}
-    return {name: source.stamp(name) for name in COST_TABLES} if isinstance(source, CheckedTables) else {}
-
-
-def _now() -> str:
-    return f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
+def now() -> str:
+    """This moment in UTC, as a literal."""
+    return timestamp_literal(datetime.now(UTC))

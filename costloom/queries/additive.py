@@ -7,7 +7,7 @@ from costloom.operators import additive, lines, reconcile
 from costloom.operators.masters import with_master_prices
 from costloom.plans import cost_update, diagnosis, loading
 from costloom.queries._trial import trial
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 
 
 def load_cost_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -17,18 +17,18 @@ def load_cost_tables(spark: SparkSession, location: str) -> DataFrame:
 
 def classify_lines(spark: SparkSession, location: str) -> DataFrame:
     """Which costing rules each line falls under."""
-    return lines.classify_lines(read_table(spark, location, "pri")).selectExpr("pri_nbr", *lines.line_classes())
+    return lines.classify_lines(read_declared(spark, location, "pri")).selectExpr("pri_nbr", *lines.line_classes())
 
 
 def line_cost(spark: SparkSession, location: str) -> DataFrame:
     """Every costed line after ordinary costs are recomputed as price times quantity."""
-    costed = lines.line_cost(read_table(spark, location, "pri")).where(COSTED)
+    costed = lines.line_cost(read_declared(spark, location, "pri")).where(COSTED)
     return costed.select("pri_nbr", "pri_cost", "pri_costflag", "changed")
 
 
 def defect_cost_additive(spark: SparkSession, location: str) -> DataFrame:
     """Each additive defect allowance, recomputed as a share of its sheet's other costs."""
-    costed = additive.defect_cost(read_table(spark, location, "pri"))
+    costed = additive.defect_cost(read_declared(spark, location, "pri"))
     allowances = costed.where(f"{ADDITIVE} AND {RULES.is_defect_rate}")
     return allowances.select("pri_nbr", "base_cost", "pri_cost", "pri_costflag", "changed")
 
@@ -36,13 +36,13 @@ def defect_cost_additive(spark: SparkSession, location: str) -> DataFrame:
 def divided_cost(spark: SparkSession, location: str) -> DataFrame:
     """The additive lines priced per volume unit, recomputed as price over quantity."""
     trial(spark, location, diagnosis.report_zero_quantities)
-    costed = additive.divided_cost(read_table(spark, location, "pri"))
+    costed = additive.divided_cost(read_declared(spark, location, "pri"))
     return costed.where(f"{ADDITIVE} AND {RULES.is_divided}").select("pri_nbr", "pri_cost", "pri_costflag", "changed")
 
 
 def rollup_additive(spark: SparkSession, location: str) -> DataFrame:
     """Each additive line with its sheet's total written as its assembly cost."""
-    totalled = additive.rollup(read_table(spark, location, "pri")).where(ADDITIVE)
+    totalled = additive.rollup(read_declared(spark, location, "pri")).where(ADDITIVE)
     return totalled.select("pri_nbr", "sheet_total", "pri_clcost", "pri_costflag", "changed")
 
 
@@ -61,7 +61,7 @@ def additive_update_with_asp(spark: SparkSession, location: str) -> DataFrame:
 
 def residual_checks(spark: SparkSession, location: str) -> DataFrame:
     """The work that remains for the additive recovery run, before and after it."""
-    pri, aspnum = read_tables(spark, location, "pri", "aspnum")
+    pri, aspnum = read_all_declared(spark, location, "pri", "aspnum")
     return reconcile.recovery_preview(pri, aspnum)
 
 

@@ -9,7 +9,7 @@ from costloom.operators.joins import stack
 from costloom.plans import training
 from costloom.queries._trial import trial
 from costloom.queries.snapshots import BASELINE_DAY
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 
 WORKLOAD_CUTOFF = date(2026, 6, 22)
 
@@ -19,26 +19,26 @@ def approx_heavy_materials(spark: SparkSession, location: str) -> DataFrame:
     columns = {"pri": "pri_customerid", "odi": "odi_customerid", "pri_aspupdate1": "pri_customerid"}
     heavy = (
         sketches.heavy_values(rows, columns[table]).selectExpr(f"'{table}' AS table_name", "*")
-        for table, rows in zip(columns, read_tables(spark, location, *columns))
+        for table, rows in zip(columns, read_all_declared(spark, location, *columns))
     )
     return stack(heavy).withColumnRenamed("value", "material")
 
 
 def approx_snapshot_profile(spark: SparkSession, location: str) -> DataFrame:
     """The size of both snapshots per costing mode, with estimated distinct counts."""
-    current, baseline = read_tables(spark, location, "pri", "pri_baseline")
+    current, baseline = read_all_declared(spark, location, "pri", "pri_baseline")
     return sketches.snapshot_profile({"current": current, "baseline": baseline})
 
 
 def price_gap_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """How far off the unsynchronized master prices are, to tell rounding noise from damage."""
-    pri, asp, aspnum = read_tables(spark, location, "pri", "asp", "aspnum")
+    pri, asp, aspnum = read_all_declared(spark, location, "pri", "asp", "aspnum")
     return sketches.gap_quantiles(reconcile.price_gaps(pri, asp=asp, aspnum=aspnum))
 
 
 def wait_time_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """Daily percentiles of each kind of wait, as a yardstick for incidents."""
-    return executions.wait_time_percentiles(read_table(spark, location, "requests"))
+    return executions.wait_time_percentiles(read_declared(spark, location, "requests"))
 
 
 def learn_line_category(spark: SparkSession, location: str, cutoff: date = BASELINE_DAY) -> DataFrame:

@@ -8,7 +8,7 @@ from costloom.functions.sql import named
 from costloom.operators.executions import once
 from costloom.operators.joins import lookup
 from costloom.operators.masters import ASP
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 
 
 def name_ends(spark: SparkSession, location: str) -> DataFrame:
@@ -18,7 +18,7 @@ def name_ends(spark: SparkSession, location: str) -> DataFrame:
 
 def sampled_statements(spark: SparkSession, location: str) -> DataFrame:
     """Each distinct statement that a sample caught running, cut from its batch."""
-    requests, texts = read_tables(spark, location, "requests", "sql_text")
+    requests, texts = read_all_declared(spark, location, "requests", "sql_text")
     place = ("sql_handle", "statement_start_offset", "statement_end_offset")
     statements = lookup(requests.select(*place).distinct(), texts, ["sql_handle"], "inner")
     return statements.select(*place, *named(statement=text.statement_at("batch_text", *place[1:])))
@@ -37,7 +37,7 @@ def assembly_labels(spark: SparkSession, location: str) -> DataFrame:
 
 def price_texts(spark: SparkSession, location: str) -> DataFrame:
     """The text that a sync would write for each header price."""
-    return read_table(spark, location, "asp").select(*ASP.key, *named(price_text=money.price_text(ASP.price)))
+    return read_declared(spark, location, "asp").select(*ASP.key, *named(price_text=money.price_text(ASP.price)))
 
 
 def extended_prices(spark: SparkSession, location: str) -> DataFrame:
@@ -55,7 +55,7 @@ def request_seconds(spark: SparkSession, location: str) -> DataFrame:
     """Each request sample's wait, CPU and elapsed time in whole seconds."""
     clocks = {"wait_sec": "wait_time", "cpu_sec": "cpu_time", "elapsed_sec": "total_elapsed_time"}
     seconds = (f"{times.whole_seconds(clock)} AS {name}" for name, clock in clocks.items())
-    return once(read_table(spark, location, "requests"), *seconds)
+    return once(read_declared(spark, location, "requests"), *seconds)
 
 
 def costs_in_line_unit(spark: SparkSession, location: str) -> DataFrame:
@@ -80,7 +80,7 @@ def creation_stamps(spark: SparkSession, location: str) -> DataFrame:
 
 def sample_times(spark: SparkSession, location: str) -> DataFrame:
     """The time of each server's samples as text, to the millisecond."""
-    samples = read_table(spark, location, "requests").select("server_id", "sample_ts").distinct()
+    samples = read_declared(spark, location, "requests").select("server_id", "sample_ts").distinct()
     return samples.select("*", *named(sampled_at=times.millisecond_text("sample_ts")))
 
 
@@ -90,4 +90,4 @@ def confirmation_delays(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _per_line(spark: SparkSession, location: str, **values: str) -> DataFrame:
-    return read_table(spark, location, "pri").select("pri_nbr", *named(**values))
+    return read_declared(spark, location, "pri").select("pri_nbr", *named(**values))

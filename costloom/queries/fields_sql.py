@@ -52,6 +52,6 @@ SELECT DISTINCT server_id, sample_ts, strftime(sample_ts, '%Y-%m-%d %H:%M:%S.%g'
 """
 
 CONFIRMATION_DELAYS = """
-SELECT pri_nbr, (date_diff('microseconds', pri_newdate, pri_confirmdate) * 0.000001)::DECIMAL(20,6) AS delay_sec
+SELECT pri_nbr, (date_diff('milliseconds', pri_newdate, pri_confirmdate) * 0.001)::DECIMAL(20,3) AS delay_sec
 FROM pri
 """

@@ -11,37 +11,37 @@ from costloom.operators import additive, reconcile, updates, weighted
 from costloom.operators.executions import once
 from costloom.operators.joins import lookup
 from costloom.operators.masters import ASP, ASPNUM
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 from costloom.sources.workspace import materialize
 
 
 def cost_view_rows(spark: SparkSession, location: str) -> DataFrame:
     """The exported cost view, read against its declared schema."""
-    return read_table(spark, location, "pri_aspupdate1")
+    return read_declared(spark, location, "pri_aspupdate1")
 
 
 def costs_in_both_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The cost, then and now, of each line that both snapshots hold."""
-    current, baseline = read_tables(spark, location, "pri", "pri_baseline")
+    current, baseline = read_all_declared(spark, location, "pri", "pri_baseline")
     then = baseline.selectExpr("pri_nbr", "pri_cost AS baseline_cost")
     return then.join(current.selectExpr("pri_nbr", "pri_cost AS current_cost"), "pri_nbr")
 
 
 def staged_units(spark: SparkSession, location: str) -> DataFrame:
     """The assembly and unit of each weighted line, staged in the shared folder for repeated use."""
-    return materialize(read_table(spark, location, "pri").where(WEIGHTED).select("pri_nbr", *ASSEMBLY, "pri_um")).rows
+    return materialize(read_declared(spark, location, "pri").where(WEIGHTED).select("pri_nbr", *ASSEMBLY, "pri_um")).rows
 
 
 def cleared_flags(spark: SparkSession, location: str) -> DataFrame:
     """Each line's flag after clearing the marks that a stopped update left on weighted lines."""
-    pri = read_table(spark, location, "pri")
+    pri = read_declared(spark, location, "pri")
     cleared = updates.update_where(pri, f"{WEIGHTED} AND pri_costflag = 'Y'", TOTAL_REWRITTEN)
     return cleared.select("pri_nbr", "pri_costflag", "changed")
 
 
 def inner_prices_from_header(spark: SparkSession, location: str) -> DataFrame:
     """The inner master as it would be if it took the header master's prices."""
-    asp, aspnum = read_tables(spark, location, "asp", "aspnum")
+    asp, aspnum = read_all_declared(spark, location, "asp", "aspnum")
     differs = money.differs_null_safe("aspnum_price", "asp_price")
     header = ASPNUM.keyed(ASP.prices(asp))
     copied = updates.update_from(aspnum, header, ASPNUM.key, differs, ASPNUM.assignments("asp_price"))
@@ -50,26 +50,26 @@ def inner_prices_from_header(spark: SparkSession, location: str) -> DataFrame:
 
 def unapplied_overrides(spark: SparkSession, location: str) -> DataFrame:
     """The hand-entered prices that remain once those that `asp` already holds are struck off."""
-    overrides, asp = read_tables(spark, location, "price_overrides", "asp")
+    overrides, asp = read_all_declared(spark, location, "price_overrides", "asp")
     held = asp.withColumnRenamed("asp_purprice", "new_price")
     return updates.delete_matched(overrides.distinct(), held, ASP.key, equal=["new_price"])
 
 
 def additive_step_counts(spark: SparkSession, location: str) -> DataFrame:
     """The lines that each additive cost step changes when the steps run in order. Nothing is written."""
-    recalculated = additive.recalculate(read_table(spark, location, "pri")).where(ADDITIVE)
+    recalculated = additive.recalculate(read_declared(spark, location, "pri")).where(ADDITIVE)
     return updates.affected_rows(recalculated, {step: step for step in additive.STEPS}, "step_name", "affected_rows")
 
 
 def weighted_step_counts(spark: SparkSession, location: str) -> DataFrame:
     """The lines that each weighted cost step changes when the steps run in order. Nothing is written."""
-    recalculated = weighted.recalculate(read_table(spark, location, "pri")).where(WEIGHTED)
+    recalculated = weighted.recalculate(read_declared(spark, location, "pri")).where(WEIGHTED)
     return updates.affected_rows(recalculated, {step: step for step in weighted.STEPS}, "step_name", "affected_rows")
 
 
 def strict_gate_offenders(spark: SparkSession, location: str) -> DataFrame:
     """The conflicts with which the strict gate aborts on the weighted lines; none if it lets them pass."""
-    pri = read_table(spark, location, "pri")
+    pri = read_declared(spark, location, "pri")
     try:
         reconcile.require_unambiguous(pri, WEIGHTED)
     except AmbiguousPricesError as refusal:
@@ -79,36 +79,36 @@ def strict_gate_offenders(spark: SparkSession, location: str) -> DataFrame:
 
 def labelled_weighted_costs(spark: SparkSession, location: str) -> DataFrame:
     """The weighted lines' costs under readable names, labelled for export."""
-    lines = read_table(spark, location, "pri").where(WEIGHTED)
+    lines = read_declared(spark, location, "pri").where(WEIGHTED)
     return lines.selectExpr("'weighted' AS method", "pri_nbr", "pri_cost AS line_cost", "pri_clcost AS assembly_cost")
 
 
 def implausible_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines with a negative price, or with a cost though their quantity is zero."""
-    lines = read_table(spark, location, "pri").where("pri_tbprice < 0 OR (pri_perqty = 0 AND pri_cost <> 0)")
+    lines = read_declared(spark, location, "pri").where("pri_tbprice < 0 OR (pri_perqty = 0 AND pri_cost <> 0)")
     return lines.select("pri_nbr", "pri_tbprice", "pri_perqty", "pri_cost")
 
 
 def stray_mode_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines whose costing mode is filled in but not one of the known ones."""
-    return read_table(spark, location, "pri").where(f"NOT {KNOWN_MODE}").select("pri_nbr", "pri_newcostchk")
+    return read_declared(spark, location, "pri").where(f"NOT {KNOWN_MODE}").select("pri_nbr", "pri_newcostchk")
 
 
 def lock_and_disk_waits(spark: SparkSession, location: str) -> DataFrame:
     """The request samples that wait on any kind of lock or page read."""
-    waits = read_table(spark, location, "requests").where("wait_type LIKE ANY ('LCK_M_%', 'PAGEIOLATCH_%')")
+    waits = read_declared(spark, location, "requests").where("wait_type LIKE ANY ('LCK_M_%', 'PAGEIOLATCH_%')")
     return once(waits, "wait_type")
 
 
 def texts_without_price(spark: SparkSession, location: str) -> DataFrame:
     """The header rows that have a price text but no price."""
-    asp = read_table(spark, location, "asp")
+    asp = read_declared(spark, location, "asp")
     return asp.where("asp_purprice IS NULL AND asp_pricecal IS NOT NULL").select(*ASP.key, "asp_pricecal")
 
 
 def masters_side_by_side(spark: SparkSession, location: str) -> DataFrame:
     """Both prices of each key that both masters hold. Keys are unique, so a hash join saves the sorts."""
-    asp, aspnum = read_tables(spark, location, "asp", "aspnum")
+    asp, aspnum = read_all_declared(spark, location, "asp", "aspnum")
     both = ASP.prices(asp).join(ASPNUM.prices(aspnum).hint("shuffle_hash"), list(ASSEMBLY))
     return both.select(*ASSEMBLY, "asp_price", "aspnum_price")
 
@@ -129,69 +129,69 @@ def line_formulas(spark: SparkSession, location: str) -> DataFrame:
                        WHEN {RULES.is_defect_rate} THEN 'share'
                        WHEN {RULES.is_ordinary} THEN 'product'
                        ELSE 'kept' END"""
-    return read_table(spark, location, "pri").where(ADDITIVE).selectExpr("pri_nbr", f"{formula} AS formula")
+    return read_declared(spark, location, "pri").where(ADDITIVE).selectExpr("pri_nbr", f"{formula} AS formula")
 
 
 def listed_line_costs(spark: SparkSession, location: str) -> DataFrame:
     """The stored assembly cost beside the header price, for each line whose assembly is listed."""
-    pri, asp = read_tables(spark, location, "pri", "asp")
+    pri, asp = read_all_declared(spark, location, "pri", "asp")
     return pri.join(ASP.prices(asp), list(ASSEMBLY)).select("pri_nbr", "pri_clcost", "asp_price")
 
 
 def baseline_sheet_totals(spark: SparkSession, location: str) -> DataFrame:
     """Each line with the total that its sheet had in the baseline; null for new and incomplete sheets."""
-    pri, baseline = read_tables(spark, location, "pri", "pri_baseline")
+    pri, baseline = read_all_declared(spark, location, "pri", "pri_baseline")
     return lookup(pri, additive.sheet_totals(baseline), SHEET).select("pri_nbr", "sheet_total")
 
 
 def quotes_off_master(spark: SparkSession, location: str) -> DataFrame:
     """The cost view's rows whose quoted cost isn't their assembly's header price."""
-    costs, asp = read_tables(spark, location, "pri_aspupdate1", "asp")
+    costs, asp = read_all_declared(spark, location, "pri_aspupdate1", "asp")
     quotes = costs.join(ASP.prices(asp), list(ASSEMBLY)).where(money.differs("pri_pricost", "asp_price"))
     return quotes.select(*ASSEMBLY, "pri_customer", "pri_pricost", "asp_price")
 
 
 def additive_header_prices(spark: SparkSession, location: str) -> DataFrame:
     """Every line, with its assembly's header price only if the line is additive."""
-    pri, asp = read_tables(spark, location, "pri", "asp")
+    pri, asp = read_all_declared(spark, location, "pri", "asp")
     lines = pri.selectExpr("pri_nbr", *ASSEMBLY, f"{only_if(ADDITIVE, 'true')} AS in_asp")
     return lines.join(ASP.prices(asp), [*ASSEMBLY, "in_asp"], "left").select("pri_nbr", "asp_price")
 
 
 def line_shares(spark: SparkSession, location: str) -> DataFrame:
     """Each line's share of its sheet's total."""
-    pri = read_table(spark, location, "pri")
+    pri = read_declared(spark, location, "pri")
     share = money.quotient("pri_cost", "sheet_total")
     return lookup(pri, additive.sheet_totals(pri), SHEET).selectExpr("pri_nbr", "sheet_total", f"{share} AS share")
 
 
 def weighted_term_sums(spark: SparkSession, location: str) -> DataFrame:
     """The four sums behind each weighted assembly's cost, side by side."""
-    sums = weighted.assembly_sums(read_table(spark, location, "pri").where(WEIGHTED))
+    sums = weighted.assembly_sums(read_declared(spark, location, "pri").where(WEIGHTED))
     return sums.select(*ASSEMBLY, "defect_base", "material_sum", "process_sum", "braid_sum")
 
 
 def items_without_costs(spark: SparkSession, location: str) -> DataFrame:
     """The items whose material the cost view doesn't know, so that no update reaches them."""
-    odi, costs = read_tables(spark, location, "odi", "pri_aspupdate1")
+    odi, costs = read_all_declared(spark, location, "odi", "pri_aspupdate1")
     return lookup(odi, costs.selectExpr("pri_customerid AS odi_customerid").distinct(), ["odi_customerid"], "anti")
 
 
 def overridden_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the assemblies for which someone entered a price by hand."""
-    pri, overrides = read_tables(spark, location, "pri", "price_overrides")
+    pri, overrides = read_all_declared(spark, location, "pri", "price_overrides")
     keys = overrides.selectExpr(*ASP.key_as_assembly).distinct()
     return lookup(pri, keys, ASSEMBLY, "semi").select("pri_nbr", *ASSEMBLY, "pri_clcost")
 
 
 def request_batch_lengths(spark: SparkSession, location: str) -> DataFrame:
     """The length of the batch that each request runs, for the requests whose batch was collected."""
-    requests, texts = read_tables(spark, location, "requests", "sql_text")
+    requests, texts = read_all_declared(spark, location, "requests", "sql_text")
     lengths = texts.selectExpr("sql_handle", "bigint(length(batch_text)) AS batch_length")
     return lookup(once(requests, "sql_handle"), lengths, ["sql_handle"], "inner")
 
 
 def session_last_commands(spark: SparkSession, location: str) -> DataFrame:
     """Every sampled session with its last command, if that was collected."""
-    sessions, buffers = read_tables(spark, location, "sessions", "input_buffers")
+    sessions, buffers = read_all_declared(spark, location, "sessions", "input_buffers")
     return once(sessions).join(once(buffers, "event_info"), list(SAMPLED_SESSION), "left")

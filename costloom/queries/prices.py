@@ -6,7 +6,8 @@ from costloom.operators import reconcile
 from costloom.plans import cost_update, nightly
 from costloom.plans.verification import check_sync
 from costloom.queries._trial import trial, trial_store
-from costloom.sources.tables import open_source, read_table, read_tables
+from costloom.sources.schemas import box_of
+from costloom.sources.tables import open_source, read_all_declared, read_declared
 
 
 def scheduled_cost_update(spark: SparkSession, location: str) -> DataFrame:
@@ -17,17 +18,17 @@ def scheduled_cost_update(spark: SparkSession, location: str) -> DataFrame:
 
 def sync_asp(spark: SparkSession, location: str) -> DataFrame:
     """The header master after taking the stored additive costs, with each row's outcome."""
-    return trial(spark, location, cost_update.sync_additive_master, table="asp").table("asp_outcomes")
+    return _sync_outcomes(spark, location, "asp")
 
 
 def sync_aspnum(spark: SparkSession, location: str) -> DataFrame:
     """The inner master after taking the stored additive costs, with each row's outcome."""
-    return trial(spark, location, cost_update.sync_additive_master, table="aspnum").table("aspnum_outcomes")
+    return _sync_outcomes(spark, location, "aspnum")
 
 
 def ambiguous_prices(spark: SparkSession, location: str) -> DataFrame:
     """The additive assemblies whose lines disagree on the price. Any of them stops a strict update."""
-    return reconcile.ambiguous_prices(read_table(spark, location, "pri"))
+    return reconcile.ambiguous_prices(read_declared(spark, location, "pri"))
 
 
 def sync_status(spark: SparkSession, location: str) -> DataFrame:
@@ -37,32 +38,37 @@ def sync_status(spark: SparkSession, location: str) -> DataFrame:
 
 def price_mismatches(spark: SparkSession, location: str) -> DataFrame:
     """Every difference between the stored additive costs and the header master."""
-    return reconcile.price_mismatches(*read_tables(spark, location, "pri", "asp"))
+    return reconcile.price_mismatches(*read_all_declared(spark, location, "pri", "asp"))
 
 
 def mismatches_after_recalculation(spark: SparkSession, location: str) -> DataFrame:
     """The header prices that will be wrong once additive costs are recomputed, and which are newly so."""
-    return reconcile.mismatches_after_recalculation(*read_tables(spark, location, "pri", "asp"))
+    return reconcile.mismatches_after_recalculation(*read_all_declared(spark, location, "pri", "asp"))
 
 
 def missing_master_rows(spark: SparkSession, location: str) -> DataFrame:
     """The master rows that someone must create, and how many misspelt rows may stand for each."""
-    pri, asp, aspnum = read_tables(spark, location, "pri", "asp", "aspnum")
+    pri, asp, aspnum = read_all_declared(spark, location, "pri", "asp", "aspnum")
     return reconcile.missing_master_rows(pri, asp=asp, aspnum=aspnum)
 
 
 def price_text_audit(spark: SparkSession, location: str) -> DataFrame:
     """The master rows whose price text doesn't match their price."""
-    asp, aspnum = read_tables(spark, location, "asp", "aspnum")
+    asp, aspnum = read_all_declared(spark, location, "asp", "aspnum")
     return reconcile.price_text_audit(asp=asp, aspnum=aspnum)
 
 
 def three_way_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """How the cost lines and both masters stand to one another, for every key that any of them knows."""
-    return reconcile.three_way_reconciliation(*read_tables(spark, location, "pri", "asp", "aspnum"))
+    return reconcile.three_way_reconciliation(*read_all_declared(spark, location, "pri", "asp", "aspnum"))
 
 
 def price_trace(spark: SparkSession, location: str) -> DataFrame:
     """For every key with a hand-entered price, the price that each of the three tables holds."""
-    overrides, pri, asp, aspnum = read_tables(spark, location, "price_overrides", "pri", "asp", "aspnum")
+    overrides, pri, asp, aspnum = read_all_declared(spark, location, "price_overrides", "pri", "asp", "aspnum")
     return reconcile.price_trace(overrides, pri, asp=asp, aspnum=aspnum)
+
+
+def _sync_outcomes(spark: SparkSession, location: str, table: str) -> DataFrame:
+    version = trial(spark, location, cost_update.sync_additive_master, table=table)
+    return version.table(f"{table}_outcomes").drop(box_of(table))

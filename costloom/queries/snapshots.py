@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.operators import profiling, snapshots, weighted
 from costloom.plans import diagnosis, loading
 from costloom.queries._trial import trial
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared, read_tables
 from costloom.sources.workspace import materialize
 
 BASELINE_DAY = date(2026, 6, 1)
@@ -57,22 +57,22 @@ def cost_change_attribution(spark: SparkSession, location: str) -> DataFrame:
 
 def rows_since(spark: SparkSession, location: str, since: date = BASELINE_DAY) -> DataFrame:
     """How many weighted lines and assemblies are dated after a day."""
-    return profiling.rows_since(read_table(spark, location, "pri"), since)
+    return profiling.rows_since(read_declared(spark, location, "pri"), since)
 
 
 def groups_since(spark: SparkSession, location: str, since: date = BASELINE_DAY) -> DataFrame:
     """The 100 weighted assemblies with the most lines dated after a day."""
-    return profiling.groups_since(read_table(spark, location, "pri"), since)
+    return profiling.groups_since(read_declared(spark, location, "pri"), since)
 
 
 def groups_touched_on(spark: SparkSession, location: str, day: date = INCIDENT_EVE) -> DataFrame:
     """The 100 assemblies with the most lines created, confirmed or verified on a day."""
-    return profiling.groups_touched_on(read_table(spark, location, "pri"), day)
+    return profiling.groups_touched_on(read_declared(spark, location, "pri"), day)
 
 
 def mode_histogram(spark: SparkSession, location: str) -> DataFrame:
     """The number of lines per costing mode."""
-    return profiling.mode_histogram(read_table(spark, location, "pri"))
+    return profiling.mode_histogram(read_declared(spark, location, "pri"))
 
 
 def audit_column_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -82,7 +82,7 @@ def audit_column_profile(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, location: str) -> list[DataFrame]:
-    return read_tables(spark, location, "pri", "pri_baseline")
+    return read_all_declared(spark, location, "pri", "pri_baseline")
 
 
 def _lines_of_changed_assemblies(spark: SparkSession, location: str) -> DataFrame:

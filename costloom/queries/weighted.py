@@ -7,7 +7,7 @@ from costloom.operators import weighted, weighted_checks
 from costloom.operators.masters import with_master_prices
 from costloom.plans import cost_update, diagnosis
 from costloom.queries._trial import trial
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 
 
 def defect_cost_weighted(spark: SparkSession, location: str) -> DataFrame:
@@ -25,18 +25,18 @@ def weighted_components(spark: SparkSession, location: str) -> DataFrame:
 
 def material_cost(spark: SparkSession, location: str) -> DataFrame:
     """Every candidate material cost of each weighted assembly."""
-    return weighted.material_cost(read_table(spark, location, "pri"))
+    return weighted.material_cost(read_declared(spark, location, "pri"))
 
 
 def material_cost_drift(spark: SparkSession, location: str) -> DataFrame:
     """The weighted lines whose stored assembly cost disagrees with a candidate, once per candidate."""
-    pri = read_table(spark, location, "pri")
+    pri = read_declared(spark, location, "pri")
     return weighted.material_cost_drift(pri, weighted.material_cost(pri))
 
 
 def rollup_weighted(spark: SparkSession, location: str) -> DataFrame:
     """Each weighted line after its assembly's only candidate cost, if it has just one, is written to it."""
-    totalled = weighted.rollup(read_table(spark, location, "pri")).where(WEIGHTED)
+    totalled = weighted.rollup(read_declared(spark, location, "pri")).where(WEIGHTED)
     return totalled.select("pri_nbr", "pri_clcost", "pri_costflag", "outcome")
 
 
@@ -55,17 +55,17 @@ def sync_weighted_masters(spark: SparkSession, location: str) -> DataFrame:
 
 def sync_drift_weighted(spark: SparkSession, location: str) -> DataFrame:
     """Per master, how many stored weighted costs disagree with its price."""
-    return weighted_checks.master_drift(*read_tables(spark, location, "pri", "asp", "aspnum"))
+    return weighted_checks.master_drift(*read_all_declared(spark, location, "pri", "asp", "aspnum"))
 
 
 def weighted_drift_report(spark: SparkSession, location: str) -> DataFrame:
     """How many rows each step of the weighted update would touch."""
-    return weighted_checks.drift_report(*read_tables(spark, location, "pri", "asp", "aspnum"))
+    return weighted_checks.drift_report(*read_all_declared(spark, location, "pri", "asp", "aspnum"))
 
 
 def weighted_rollup_dry_run(spark: SparkSession, location: str) -> DataFrame:
     """What the material cost update would do, without doing it."""
-    return weighted_checks.rollup_dry_run(read_table(spark, location, "pri"))
+    return weighted_checks.rollup_dry_run(read_declared(spark, location, "pri"))
 
 
 def stage_cardinality(spark: SparkSession, location: str) -> DataFrame:
@@ -75,7 +75,7 @@ def stage_cardinality(spark: SparkSession, location: str) -> DataFrame:
 
 def mixed_unit_groups(spark: SparkSession, location: str) -> DataFrame:
     """The 50 largest weighted assemblies whose lines disagree on the unit."""
-    return weighted_checks.mixed_unit_groups(read_table(spark, location, "pri"))
+    return weighted_checks.mixed_unit_groups(read_declared(spark, location, "pri"))
 
 
 def multi_rate_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -90,8 +90,8 @@ def ambiguous_material_costs(spark: SparkSession, location: str) -> DataFrame:
 
 def skipped_weighted_groups(spark: SparkSession, location: str) -> DataFrame:
     """The weighted assemblies that get no cost because a component is missing, and which."""
-    return weighted_checks.incomplete_assemblies(read_table(spark, location, "pri"))
+    return weighted_checks.incomplete_assemblies(read_declared(spark, location, "pri"))
 
 
 def _weighted_lines(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, "pri").where(WEIGHTED)
+    return read_declared(spark, location, "pri").where(WEIGHTED)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.operators import activity, blocking, executions
 from costloom.plans import diagnosis
 from costloom.queries._trial import trial
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 from costloom.sources.workspace import materialize
 
 
@@ -16,47 +16,47 @@ def live_update_diagnosis(spark: SparkSession, location: str) -> DataFrame:
 
 def slow_update_triage(spark: SparkSession, location: str) -> DataFrame:
     """Per sample, whether its oldest UPDATE suffers from locks, storage or a plan worth refreshing."""
-    return activity.slow_update_triage(*read_tables(spark, location, "requests", "table_stats"))
+    return activity.slow_update_triage(*read_all_declared(spark, location, "requests", "table_stats"))
 
 
 def active_requests(spark: SparkSession, location: str) -> DataFrame:
     """Each request in the cost database with its client, counters and running statement."""
-    return activity.active_requests(*read_tables(spark, location, "requests", "sessions", "sql_text"))
+    return activity.active_requests(*read_all_declared(spark, location, "requests", "sessions", "sql_text"))
 
 
 def blocked_requests(spark: SparkSession, location: str) -> DataFrame:
     """Each blocked request in the cost database with its blocker and that session's last command."""
-    return blocking.blocked_requests(*read_tables(spark, location, "requests", "sessions", "input_buffers"))
+    return blocking.blocked_requests(*read_all_declared(spark, location, "requests", "sessions", "input_buffers"))
 
 
 def session_transactions(spark: SparkSession, location: str) -> DataFrame:
     """The cost database's sessions, ranked by open transactions."""
-    return activity.session_transactions(*read_tables(spark, location, "sessions", "requests", "input_buffers"))
+    return activity.session_transactions(*read_all_declared(spark, location, "sessions", "requests", "input_buffers"))
 
 
 def stale_statistics(spark: SparkSession, location: str) -> DataFrame:
     """The cost table's statistics, ranked by the changes since their last refresh."""
-    return activity.stale_statistics(read_table(spark, location, "table_stats"))
+    return activity.stale_statistics(read_declared(spark, location, "table_stats"))
 
 
 def classify_waits(spark: SparkSession, location: str) -> DataFrame:
     """Each request sample's likely cause of delay."""
-    return executions.classify_waits(read_table(spark, location, "requests"))
+    return executions.classify_waits(read_declared(spark, location, "requests"))
 
 
 def head_blockers(spark: SparkSession, location: str) -> DataFrame:
     """The sessions that block others without being blocked, and whether they still make progress."""
-    return blocking.head_blockers(read_table(spark, location, "requests"))
+    return blocking.head_blockers(read_declared(spark, location, "requests"))
 
 
 def statement_read_hotspots(spark: SparkSession, location: str) -> DataFrame:
     """Which updated tables consume the reads on each server."""
-    return executions.statement_read_hotspots(*read_tables(spark, location, "requests", "sql_text"))
+    return executions.statement_read_hotspots(*read_all_declared(spark, location, "requests", "sql_text"))
 
 
 def request_runs(spark: SparkSession, location: str) -> DataFrame:
     """The executions behind the samples, with their duration, reads and time spent blocked."""
-    return executions.request_runs(read_table(spark, location, "requests"))
+    return executions.request_runs(read_declared(spark, location, "requests"))
 
 
 def runtime_regressions(spark: SparkSession, location: str) -> DataFrame:
@@ -66,14 +66,14 @@ def runtime_regressions(spark: SparkSession, location: str) -> DataFrame:
 
 def blocking_episodes(spark: SparkSession, location: str) -> DataFrame:
     """Each server's spells of blocking, with their size and main culprit."""
-    return blocking.blocking_episodes(read_table(spark, location, "requests"))
+    return blocking.blocking_episodes(read_declared(spark, location, "requests"))
 
 
 def blocking_chains(spark: SparkSession, location: str) -> DataFrame:
     """Each waiting request with the session at the head of its chain."""
-    return blocking.blocking_chains(blocking.trace_waits(read_table(spark, location, "requests")))
+    return blocking.blocking_chains(blocking.trace_waits(read_declared(spark, location, "requests")))
 
 
 def deadlock_cycles(spark: SparkSession, location: str) -> DataFrame:
     """The deadlocks caught in the samples."""
-    return blocking.deadlock_cycles(blocking.trace_waits(read_table(spark, location, "requests")))
+    return blocking.deadlock_cycles(blocking.trace_waits(read_declared(spark, location, "requests")))

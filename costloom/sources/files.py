@@ -7,7 +7,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+ABSENT = "absent"
+
+
+def row_digest(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which no order or partitioning changes."""
+    digest = "concat_ws('#', count(*), sum(cast(xxhash64(string(row)) AS decimal(20,0))))"
+    return rows.selectExpr("struct(*) AS row").selectExpr(digest).first()[0]
 
 
 class Folder:
@@ -15,6 +23,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -59,13 +68,15 @@ class Folder:
         return moved and self.read_text(name) == text
 
     def stamp(self, name: str) -> str:
-        """The size and modification time of a file or folder, to tell whether it has changed."""
+        """A digest of the names, sizes and modification times of a file or of all files in a folder."""
         if not self.exists(name):
-            return "absent"
-        path = self._hadoop_path(name)
-        size, status = self._files.getContentSummary(path).getLength(), self._files.getFileStatus(path)
-        # Object stores make up the time of a folder, so only that of a file counts.
-        return f"{size}@{status.getModificationTime() if status.isFile() else ''}"
+            return ABSENT
+        status = self._files.getFileStatus(self._hadoop_path(name))
+        if status.isFile():
+            return f"{status.getLen()}@{status.getModificationTime()}"
+        # Spark lists a folder of any size in parallel, and opens no file whose content isn't asked for.
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(name))
+        return row_digest(files.selectExpr("path", "length", "unix_micros(modificationTime)"))
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:

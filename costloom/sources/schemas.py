@@ -12,6 +12,7 @@ from pyspark.sql.types import (
 )
 
 from costloom.errors import SchemaError
+from costloom.functions.sql import identifier, listed
 
 LONG, TEXT, MONEY, TIME = LongType(), StringType(), DecimalType(18, 6), TimestampNTZType()
 
@@ -60,6 +61,8 @@ SCHEMAS = {
     "aspnum": _schema(
         aspnum_id=TEXT, aspnum_num=TEXT, aspnum_price=MONEY, aspnum_pricecal=TEXT, aspnum_currency=TEXT
     ),
+    "asp_propagated": _schema(asp_id=TEXT, asp_vendormaterialno=TEXT, asp_purprice=MONEY),
+    "pld": _schema(pld_nbr=LONG, pld_list=TEXT, pld_id=TEXT, pld_vendormaterialno=TEXT, pld_price=MONEY),
     "odi": _schema(odi_nbr=LONG, odi_customerid=TEXT, odi_customer=TEXT, odi_price=MONEY),
     "pri_aspupdate1": _schema(
         pri_customerid=TEXT, pri_customer=TEXT, pri_assy=TEXT, pri_convcost=MONEY, pri_pricost=MONEY
@@ -112,6 +115,8 @@ KEYS = {
     "pri_baseline": ("pri_nbr",),
     "asp": ("asp_id", "asp_vendormaterialno"),
     "aspnum": ("aspnum_id", "aspnum_num"),
+    "asp_propagated": ("asp_id", "asp_vendormaterialno"),
+    "pld": ("pld_nbr",),
     "odi": ("odi_nbr",),
     "sql_text": ("sql_handle",),
 }
@@ -128,7 +133,7 @@ def ddl_of(name: str) -> str:
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """The table's declared columns, in order. Missing and mistyped columns are refused, never cast."""
+    """The table's declared columns in order, then all others. Missing and mistyped ones are refused, never cast."""
     found = {field.name: field.dataType for field in rows.schema}
     faults = []
     for field in SCHEMAS[name]:
@@ -139,4 +144,25 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
             faults.append(f"{field.name} is {actual}, not {declared}")
     if faults:
         raise SchemaError(f"table {name}: " + "; ".join(faults))
-    return rows if list(found) == columns_of(name) else rows.selectExpr(*columns_of(name))
+    ordered = [*columns_of(name), *_undeclared(rows, name)]
+    return rows if rows.columns == ordered else rows.selectExpr(*map(identifier, ordered))
+
+
+def box_of(name: str) -> str:
+    """The struct column in which a table's undeclared columns travel through a job."""
+    return f"undeclared_{name.removesuffix('_baseline')}"
+
+
+def boxed(rows: DataFrame, name: str) -> DataFrame:
+    """Fold a table's undeclared columns, if it has any, into one struct, where no working column can clash."""
+    others = _undeclared(rows, name) if name in SCHEMAS else []
+    return rows.selectExpr(*columns_of(name), f"struct({listed(others)}) AS {box_of(name)}") if others else rows
+
+
+def unboxed_columns(rows: DataFrame, name: str) -> list[str]:
+    """The columns that turn `boxed` rows back into the table, without the working columns added since."""
+    return columns_of(name) + ([f"{box_of(name)}.*"] if box_of(name) in rows.columns else [])
+
+
+def _undeclared(rows: DataFrame, name: str) -> list[str]:
+    return [column for column in rows.columns if column not in columns_of(name)]

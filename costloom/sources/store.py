@@ -23,10 +23,10 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from costloom.errors import CostloomError, PublishConflictError, SchemaError
+from costloom.errors import CostloomError, MissingTableError, PublishConflictError
 from costloom.session import concurrently
 from costloom.sources.files import Folder
-from costloom.sources.schemas import SCHEMAS, columns_of, conform
+from costloom.sources.schemas import SCHEMAS, boxed, conform, unboxed_columns
 from costloom.sources.workspace import WrittenTable, short_lived_tables, write_table
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class Version:
 
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise SchemaError(f"version {self.number} of {self.store.folder.root} has no table {name}")
+            raise MissingTableError(f"version {self.number} of {self.store.folder.root} has no table {name}")
         rows = self.tables[name].rows
         return conform(rows, name) if name in SCHEMAS else rows
 
@@ -142,7 +142,14 @@ class Draft:
         self.notes: ChainMap[str, Any] = ChainMap({}, base.notes)
 
     def table(self, name: str) -> DataFrame:
-        return self.written[name].rows if name in self.written else self.source.table(name)
+        """A table with its undeclared columns `boxed`; `write` restores them."""
+        return boxed(self.written[name].rows if name in self.written else self.source.table(name), name)
+
+    def table_if_any(self, name: str) -> DataFrame | None:
+        try:
+            return self.table(name)
+        except MissingTableError:
+            return None
 
     def tables(self, *names: str) -> list[DataFrame]:
         return concurrently(self.spark, [partial(self.table, name) for name in names])
@@ -156,10 +163,11 @@ class Draft:
         """The table as the store would hold it if the draft were published now."""
         return self.written.get(name) or self.base.tables.get(name)
 
-    def write(self, name: str, rows: DataFrame, **tallies: str) -> WrittenTable:
-        """Write the next state of a table. A table with a declared schema keeps just those columns."""
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, **tallies: str) -> WrittenTable:
+        """Write the next state of a table. One with a declared schema sheds the job's working columns."""
         path = self.store.folder.path(f"tables/{name}-{uuid.uuid4().hex}")
-        table = self.written[name] = write_table(rows, path, tallies, columns_of(name) if name in SCHEMAS else None)
+        columns = unboxed_columns(rows, name) if name in SCHEMAS else None
+        table = self.written[name] = write_table(rows, path, tallies, columns, partition_by)
         log.info("wrote %s in %.1f s: %s", name, table.seconds, table.tallies)
         return table
 

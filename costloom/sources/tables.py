@@ -7,30 +7,32 @@ A location is one of:
 * `catalog:<namespace>`, the tables or views of a Spark catalog namespace.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.errors import SchemaError
+from costloom.errors import MissingTableError, SchemaError
 from costloom.session import concurrently
-from costloom.sources.files import Folder
-from costloom.sources.schemas import SCHEMAS, conform
-from costloom.sources.store import Source, TableStore
+from costloom.sources.files import ABSENT, Folder, row_digest
+from costloom.sources.schemas import SCHEMAS, columns_of, conform
+from costloom.sources.store import Source, TableStore, Version
 
 CATALOG_PREFIX = "catalog:"
 FILES_PER_DELIVERY = 1000
 
+_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 class CheckedTables:
     """Tables from outside the library, each checked against its declared schema when first read.
 
-    `stamp` tells a table's states apart, where the location allows that.
+    `stamp` tells a table's states apart. Where the location offers no cheaper way, it reads all the rows.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], stamp: Callable[[str], str] = lambda name: ""):
-        self.stamp = stamp
+    def __init__(self, read: Callable[[str], DataFrame], stamp: Callable[[str], str] | None = None):
+        self.stamp = stamp or self._content_stamp
         self._read = read
         self._checked: dict[str, DataFrame] = {}
 
@@ -39,10 +41,17 @@ class CheckedTables:
             try:
                 rows = self._read(name)
             except AnalysisException as error:
-                raise SchemaError(f"table {name} can't be read: {error.getMessage()}") from error
+                kind = MissingTableError if error.getCondition() in _NOT_FOUND else SchemaError
+                raise kind(f"table {name} can't be read: {error.getMessage()}") from error
             self._checked[name] = conform(rows, name)
         return self._checked[name]
 
+    def _content_stamp(self, name: str) -> str:
+        try:
+            return row_digest(self.table(name))
+        except MissingTableError:
+            return ABSENT
+
 
 def open_source(spark: SparkSession, location: str) -> Source:
     """The tables at a location."""
@@ -59,6 +68,15 @@ def open_source(spark: SparkSession, location: str) -> Source:
     )
 
 
+def identify(source: Source, names: Iterable[str]) -> dict[str, str | int]:
+    """A value that is the same for two sources only if the named tables are in the same state in both."""
+    if isinstance(source, Version):
+        folders = {name: source.tables[name].folder_name for name in names if name in source.tables}
+        return {"version": source.number, **folders}
+    checked = source if isinstance(source, CheckedTables) else CheckedTables(source.table)
+    return {name: checked.stamp(name) for name in names}
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return open_source(spark, location).table(name)
 
@@ -69,10 +87,19 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
     return concurrently(spark, [partial(source.table, name) for name in names])
 
 
+def read_declared(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Just the declared columns of a table, for a report whose own columns are fixed."""
+    return _declared(read_table(spark, location, name), name)
+
+
+def read_all_declared(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
+    return list(map(_declared, read_tables(spark, location, *names), names))
+
+
 def stream_table(
     spark: SparkSession, location: str, name: str, files_per_delivery: int = FILES_PER_DELIVERY
 ) -> DataFrame:
-    """The Parquet files of a table as a stream: those already there, then those that arrive."""
+    """The declared columns of a table's Parquet files as a stream: those already there, then those that arrive."""
     folder, entry = Folder(spark, location), f"{name}.parquet"
     if spark.read.schema(SCHEMAS[name]).parquet(folder.path(entry)).inputFiles():
         conform(spark.read.parquet(folder.path(entry)), name)
@@ -80,4 +107,8 @@ def stream_table(
     path = folder.path(f"{{{entry}}}" if folder.is_file(entry) else entry)
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_delivery, maxFileAge="36500d")
-    return conform(reader.parquet(path), name)
+    return _declared(reader.parquet(path), name)
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows if rows.columns == columns_of(name) else rows.select(*columns_of(name))

@@ -39,9 +39,18 @@ class WrittenTable:
     def count(self) -> int:
         return self.tallies["rows"]
 
+    @property
+    def folder_name(self) -> str:
+        """Identifies this state of the table, wherever its store is copied to."""
+        return self.path.rpartition("/")[2]
+
 
 def write_table(
-    rows: DataFrame, path: str, tallies: Mapping[str, str], columns: Sequence[str] | None = None
+    rows: DataFrame,
+    path: str,
+    tallies: Mapping[str, str],
+    columns: Sequence[str] | None = None,
+    partition_by: str | None = None,
 ) -> WrittenTable:
     """Write to a new path and evaluate the aggregate expressions in `tallies` in the same pass.
 
@@ -51,19 +60,19 @@ def write_table(
     observation = Observation()
     observed = rows.observe(observation, *named(rows="count(*)", **tallies))
     kept = observed.selectExpr(*columns) if columns else observed
-    kept.write.parquet(path)
+    kept.write.parquet(path, partitionBy=partition_by)
     seconds = time.monotonic() - started
     return WrittenTable(rows.sparkSession, path, kept.schema, dict(observation.get), seconds)
 
 
-def materialize(rows: DataFrame, **tallies: str) -> WrittenTable:
+def materialize(rows: DataFrame, partition_by: str | None = None, **tallies: str) -> WrittenTable:
     """Compute `rows` once into the shared folder.
 
     This cuts the lineage, survives the loss of any executor and gives the planner the table's true size.
     """
     job_folder = _job_folder.get()
     path = f"{job_folder}/{uuid.uuid4().hex}" if job_folder else scratch_path(rows.sparkSession, "step")
-    return write_table(rows, path, tallies)
+    return write_table(rows, path, tallies, partition_by=partition_by)
 
 
 @contextmanager

@@ -50,7 +50,8 @@ WAITS = [None, None, None, "LCK_M_X", "LCK_MXX", "WRITELOG", "PAGEIOLATCH_SH", "
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     pri = _cost_lines(random)
-    return {"pri": pri, "pri_baseline": _baseline(random, pri), **_prices(random), **_workload(random)}
+    database = {"pri": pri, "pri_baseline": _baseline(random, pri), **_prices(random), **_workload(random)}
+    return {**database, **_dependents(random, database["asp"])}
 
 
 def extreme_tables() -> dict[str, list[dict]]:
@@ -217,3 +218,17 @@ def _resent(random: Random, rows: list[dict]) -> list[dict]:
     """The rows in random order, some of them twice."""
     rows = rows + random.sample(rows, len(rows) // 10)
     return random.sample(rows, len(rows))
+
+
+def _dependents(random: Random, asp: list[dict]) -> dict[str, list[dict]]:
+    carried = [{**row, "asp_purprice": random.choice([row["asp_purprice"], *TOTALS])} for row in asp]
+    quoted = [
+        {
+            "pld_nbr": number,
+            "pld_id": random.choice([*MATERIALS, None]),
+            "pld_vendormaterialno": random.choice([*ASSEMBLIES, None]),
+            "pld_price": random.choice(TOTALS),
+        }
+        for number in range(120)
+    ]
+    return {"asp_propagated": [row for row in carried if random.random() < 0.9], "pld": quoted}

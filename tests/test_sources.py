@@ -38,10 +38,10 @@ def test_a_missing_table_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "asp")
 
 
-def test_undeclared_columns_are_left_out(spark, tmp_path):
+def test_undeclared_columns_follow_the_declared_ones(spark, tmp_path):
     table = arrow_table("asp", [header(1)])
     pq.write_table(table.add_column(0, "remark", pa.array(["x"])), tmp_path / "asp.parquet")
-    assert read_table(spark, str(tmp_path), "asp").columns == table.column_names
+    assert read_table(spark, str(tmp_path), "asp").columns == [*table.column_names, "remark"]
 
 
 def test_tables_can_come_from_a_catalog(spark):
