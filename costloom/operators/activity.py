@@ -23,6 +23,9 @@ WINDOW_SECONDS = 600
 
 _KEY = list(SAMPLED_SESSION)
 _CLIENT = ("login_name", "host_name", "program_name")
+_DOING = ("command", "wait_type", "blocking_session_id", "total_elapsed_time")
+_COUNTERS = ("wait_time", "cpu_time", "disk_reads", "disk_writes", "logical_reads")
+_STATEMENT = ("sql_handle", "statement_start_offset", "statement_end_offset")
 
 
 def active_requests(
@@ -31,8 +34,8 @@ def active_requests(
     """The database's requests with their client and running statement, ranked per sample by age."""
     requests = requests.where(f"dbname = {quoted(database)}")
     known = lookup(requests, sql_text.select("sql_handle"), ["sql_handle"], "semi")
-    running = _by_session(known).join(_by_session(sessions).select(*_KEY, *_CLIENT), _KEY)
-    ranked = rank_within(running, SAMPLE, [F.desc("total_elapsed_time"), "session_id"], sized_by=requests)
+    running = once(known, "status", *_DOING, *_COUNTERS, *_STATEMENT).join(once(sessions, *_CLIENT), _KEY)
+    ranked = rank_within(running, SAMPLE, [F.desc("total_elapsed_time"), "session_id"])
     texts = sql_text.selectExpr("*", f"{trimmed_length('batch_text')} AS batch_length")
     statement = statement_at("batch_text", "statement_start_offset", "statement_end_offset", "batch_length")
     # Texts are joined last, so that they never travel with the requests.
@@ -69,15 +72,18 @@ def session_transactions(
         f"{whole_seconds('total_elapsed_time')} AS elapsed_sec",
     )
     order = [F.desc("open_transaction_count"), F.desc("elapsed_sec"), "session_id"]
-    ranked = rank_within(rows, SAMPLE, order, sized_by=sessions)
-    with_command = ranked.join(_by_session(input_buffers), _KEY, "left")
+    ranked = rank_within(rows, SAMPLE, order)
+    # Dropping copies by key lets the join reuse that shuffle, so the long commands travel only once.
+    with_command = ranked.join(input_buffers.select(*_KEY, "event_info").dropDuplicates(_KEY), _KEY, "left")
     return with_command.selectExpr(*rows.columns, "event_info AS last_command", "rank_no")
 
 
 def stale_statistics(table_stats: DataFrame, database: str = COST_DATABASE, table: str = COST_TABLE) -> DataFrame:
     """A table's optimizer statistics, ranked per sample by the rows changed since their last refresh."""
-    readings = _statistics_of(table_stats, database, table).drop("dbname", "table_name")
-    return rank_within(readings.distinct(), SAMPLE, [F.desc("modification_counter"), "stats_name"], sized_by=readings)
+    readings = _statistics_of(table_stats, database, table).select(
+        *SAMPLE, "stats_name", "last_updated", "table_rows", "rows_sampled", "modification_counter"
+    )
+    return rank_within(readings.distinct(), SAMPLE, [F.desc("modification_counter"), "stats_name"])
 
 
 def sample_health(requests: DataFrame, sessions: DataFrame, database: str = COST_DATABASE) -> DataFrame:
@@ -130,15 +136,11 @@ def wait_windows(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
     )
 
 
-def _by_session(samples: DataFrame) -> DataFrame:
-    """Drop copies by key, so that a join on the key needs no shuffle of its own."""
-    return samples.dropDuplicates(_KEY)
-
-
 def _sessions_using(sessions: DataFrame, requests: DataFrame, database: str) -> DataFrame:
     """The sessions that are connected to the database or run a request in it, with that request."""
-    current = _by_session(requests).drop("status").withColumnRenamed("dbname", "request_dbname")
-    return _by_session(sessions).join(current, _KEY, "left").where(f"{quoted(database)} IN (dbname, request_dbname)")
+    connected = once(sessions, *_CLIENT, "dbname", "status", "open_transaction_count")
+    current = once(requests, "dbname AS request_dbname", *_DOING)
+    return connected.join(current, _KEY, "left").where(f"{quoted(database)} IN (dbname, request_dbname)")
 
 
 def _statistics_of(table_stats: DataFrame, database: str, table: str) -> DataFrame:

@@ -11,9 +11,6 @@ from costloom.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
-# The largest group that is ranked inside a single task.
-WINDOW_ROWS = 100_000
-
 _DIGIT_BITS = 16
 
 
@@ -45,22 +42,12 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return numbered.selectExpr(*rows.columns, f"_place + _offset AS {name}")
 
 
-def rank_within(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    sized_by: DataFrame | None = None,
-    window_rows: int = WINDOW_ROWS,
-) -> DataFrame:
+def rank_within(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Number each group's rows from 1 in `rank_no`. Group keys must be present and `order` free of ties.
 
-    The groups are counted first, in `sized_by` if a cheaper superset of the rows is at hand. Small groups
-    are ranked by a window; if any is too large, all are ranked by a distributed sort instead.
+    All rows are numbered in one range sort, over which a large group spreads, and each group's first number
+    is then taken off.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
-    if sizes.where(f"count > {window_rows}").isEmpty():
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return rows.withColumn("rank_no", rank.cast("bigint"))
     numbered = number_rows(rows, [*group, *order], "_number")
     firsts = numbered.groupBy(*group).agg(*named(_first="min(_number)"))
     return lookup(numbered, firsts, group).selectExpr(*rows.columns, "_number - _first + 1 AS rank_no")
