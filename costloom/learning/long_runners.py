@@ -5,16 +5,15 @@ The model is a logistic regression on a few coarse features, stored as a table o
 
 from itertools import accumulate
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costloom.functions.sql import holds, named
 from costloom.functions.workload import IS_BLOCKED, SAMPLED_SESSION, SESSION
 from costloom.operators.executions import STARTS_EXECUTION, with_predecessor
 from costloom.operators.joins import stack
 from costloom.operators.timelines import with_chain_end
+from costloom.sources.workspace import materialize
 
 HORIZON_SECONDS = 300
 
@@ -28,6 +27,9 @@ FEATURES = (
 )
 *_OFFSETS, _WIDTH = accumulate((bins for bins, _ in FEATURES), initial=0)
 
+_RIDGE_PER_SAMPLE = 1e-3
+_MOST_STEPS, _SETTLED = 25, 1e-2
+
 
 def observations(requests: DataFrame) -> DataFrame:
     """Each request sample with its feature `slots`, and whether its execution `lasts` past the horizon."""
@@ -41,20 +43,21 @@ def observations(requests: DataFrame) -> DataFrame:
 
 
 def train(observed: DataFrame) -> DataFrame:
-    """A one-row model: the `intercept` and the `weights` of the slots."""
+    """A one-row model, fitted to all samples by Newton's method: the `intercept` and the `weights` of the slots."""
     spark = observed.sparkSession
     # One imagined sample of each outcome keeps the fit defined when the data shows only one, or none.
     prior = spark.sql("SELECT explode(array(false, true)) AS lasts, cast(array() AS array<int>) AS slots, 1L AS count")
-    # The samples are reduced to counts per combination of bins, of which there can be 1.5 million at most.
-    # Fitting those in one sorted partition fixes the order of the floating-point sums.
-    cells = stack([observed.groupBy("lasts", "slots").count(), prior])
-    cells = cells.repartition(1).sortWithinPartitions("slots", "lasts")
-    one_hot = F.expr(f"transform(sequence(0, {_WIDTH - 1}), slot -> double(array_contains(slots, slot)))")
-    features = array_to_vector(one_hot).alias("features")
-    cells = cells.select(features, *named(label="double(lasts)", weight="double(count)"))
-    fitted = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(cells)
-    weights = ", ".join(f"{float(weight)!r}D" for weight in fitted.coefficients.toArray())
-    return spark.sql(f"SELECT {fitted.intercept!r}D AS intercept, array({weights}) AS weights")
+    cells = materialize(stack([observed.groupBy("lasts", "slots").count(), prior]), samples="sum(count)")
+    # The intercept is one more slot, which every sample has and the penalty spares.
+    ridge = np.append(np.full(_WIDTH, 1 + _RIDGE_PER_SAMPLE * cells.tallies["samples"]), 0)
+    weights = np.zeros(_WIDTH + 1)
+    for _ in range(_MOST_STEPS):
+        slopes, curvature = _derivatives(cells.rows, weights)
+        step = np.linalg.solve(curvature + np.diag(ridge), slopes + ridge * weights)
+        weights -= step
+        if np.abs(step).max() < _SETTLED:
+            break
+    return spark.sql(f"SELECT {weights.item(-1)!r}D AS intercept, {_array(weights[:-1])} AS weights")
 
 
 def predict(observed: DataFrame, model: DataFrame) -> DataFrame:
@@ -78,3 +81,27 @@ def evaluate(predictions: DataFrame) -> DataFrame:
             brier_score="sum(error) / sum(positives + negatives)",
         )
     )
+
+
+def _derivatives(cells: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and Hessian of the log loss, from one collected row per pair of slots.
+
+    The terms are summed as decimals, so that the order in which tasks finish changes no digit.
+    """
+    score = f"aggregate(slots, {weights.item(-1)!r}D, (score, slot) -> score + {_array(weights)}[slot])"
+    terms = {"slope": "risk - int(lasts)", "curve": "risk * (1 - risk)"}
+    sums = (
+        cells.selectExpr("lasts", "count", f"1 / (1 + exp(-{score})) AS risk", f"array_append(slots, {_WIDTH}) AS own")
+        .selectExpr("*", "explode(own) AS first")
+        .selectExpr("*", "explode(own) AS second")
+        .groupBy("first", "second")
+        .agg(*named(**{name: f"sum(cast(count * ({term}) AS decimal(28,9)))" for name, term in terms.items()}))
+    )
+    slopes, curvature = np.zeros((2, len(weights), len(weights)))
+    for first, second, slope, curve in sums.collect():
+        slopes[first, second], curvature[first, second] = slope, curve
+    return slopes.diagonal(), curvature
+
+
+def _array(values: np.ndarray) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in values.tolist())})"

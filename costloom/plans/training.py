@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from costloom.functions.sql import holds
 from costloom.functions.times import day_start
-from costloom.functions.workload import MAX_GAP_SECONDS
 from costloom.learning import categories, long_runners, unit_prices
 from costloom.sources.store import Draft
 from costloom.sources.workspace import materialize
@@ -34,9 +33,7 @@ def learn_unit_price(draft: Draft, cutoff: date, reuse_model: bool = False) -> N
 def learn_long_runner_risk(draft: Draft, cutoff: date, reuse_model: bool = False) -> None:
     """Estimate for each request sampled since the cut-off whether it will run five more minutes."""
     observed = materialize(long_runners.observations(draft.table("requests"))).rows
-    # The last samples before the cut-off are labelled by samples after it, so they aren't learnt from.
-    undecided = f"INTERVAL {long_runners.HORIZON_SECONDS + MAX_GAP_SECONDS} SECONDS"
-    past = observed.where(f"sample_ts < {day_start(cutoff)} - {undecided}")
+    past = observed.where(f"sample_ts < {day_start(cutoff)}")
     recent = observed.where(f"sample_ts >= {day_start(cutoff)}")
     _learn(draft, "long_runner", long_runners, past, recent, reuse_model)
 
