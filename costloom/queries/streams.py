@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from costloom.queries._trial import trial_store
+from costloom.sources.schemas import columns_of
 from costloom.streaming import prices, workload
-from costloom.streaming.feed import Feed, LiveTable
+from costloom.streaming.feed import Feed
+from costloom.streaming.live import LiveTable
 
 
 def stream_sync_alerts(spark: SparkSession, location: str) -> DataFrame:
@@ -23,7 +25,7 @@ def stream_sheet_totals(spark: SparkSession, location: str) -> DataFrame:
 def stream_price_overrides(spark: SparkSession, location: str) -> DataFrame:
     """The header master, kept current as hand-entered prices arrive."""
     asp = _caught_up(spark, location, prices.start_price_overrides, prices.PRICES)
-    return asp.drop("entered_at", "new_price")
+    return asp.select(*columns_of("asp"), "override_id")
 
 
 def stream_wait_windows(spark: SparkSession, location: str) -> DataFrame:

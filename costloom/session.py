@@ -23,6 +23,11 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Row counts are handed back through this queue, which must not drop them in a burst of task events.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
+    # One state row per assembly would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from costloom.errors import PublishConflictError
-from costloom.operators.updates import upsert
-from costloom.sources.store import Draft, Source, TableStore, Version
+from costloom.sources.store import Draft, Source, TableStore
 from costloom.sources.tables import FILES_PER_DELIVERY, open_source, stream_table
 from costloom.sources.workspace import WrittenTable, materialize, short_lived_tables
 
@@ -35,12 +34,7 @@ class Feed:
         return stream_table(self.store.spark, self.location, table, self.files_per_delivery)
 
     def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        merge: Callable[[Draft, WrittenTable], None],
-        output_mode: str = "append",
-        **tallies: str,
+        self, name: str, rows: DataFrame, merge: Callable[[Draft, WrittenTable], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Run `merge` as a job on each delivery. The stream's progress is kept in the store, under `name`."""
 
@@ -48,7 +42,7 @@ class Feed:
             # Read back through the store's session, the delivery is computed only once, and the merge has
             # adaptive execution, which the stream's own session may turn off.
             with short_lived_tables(self.store.spark):
-                delivery = replace(materialize(batch, **tallies), spark=self.store.spark)
+                delivery = replace(materialize(batch), spark=self.store.spark)
                 # If another job publishes to the store meanwhile, the merge is redone on top of its version.
                 while delivery.count:
                     with suppress(PublishConflictError):
@@ -63,42 +57,3 @@ class Feed:
             .trigger(**trigger)
             .start()
         )
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A keyed table that takes frequent small changes without being rewritten for each.
-
-    Changes gather in a second table, `<name>_recent`, which `read` lays over the first. They are folded in
-    once rewriting them has cost as much as rewriting the whole table would.
-    """
-
-    name: str
-    key: tuple[str, ...]
-    schema: str
-
-    def read(self, version: Version) -> DataFrame:
-        """The table's current rows; none before the first delivery."""
-        if self.name not in version.tables:
-            return version.store.spark.createDataFrame([], self.schema).where("false")
-        rows, recent = version.tables[self.name].rows, version.tables.get(self._recent)
-        return upsert(rows, recent.rows, self.key, "deleted") if recent and recent.count else rows
-
-    def merge(self, draft: Draft, changes: DataFrame, deleted: str = "false") -> None:
-        """Replace or add one row per key in `changes`, or remove the key where `deleted` holds."""
-        table, recent = draft.stored(self.name), draft.stored(self._recent)
-        if table is None:
-            draft.write(self.name, changes.where(f"NOT ({deleted})"))
-            return
-        changes = changes.selectExpr("*", f"{deleted} AS deleted")
-        recent = draft.write(self._recent, upsert(recent.rows, changes, self.key) if recent else changes)
-        rewritten = draft.notes.get(self._recent, 0) + recent.count
-        if rewritten > table.count:
-            draft.write(self.name, upsert(table.rows, recent.rows, self.key, "deleted"))
-            draft.write(self._recent, recent.rows.where("false"))
-            rewritten = 0
-        draft.notes[self._recent] = rewritten
-
-    @property
-    def _recent(self) -> str:
-        return f"{self.name}_recent"

@@ -15,39 +15,56 @@ from costloom.operators.reconcile import sync_alerts
 from costloom.operators.snapshots import line_changes, touched_sheets
 from costloom.operators.updates import update_where
 from costloom.session import concurrently
-from costloom.sources.schemas import ddl_of
+from costloom.sources.schemas import columns_of, ddl_of
 from costloom.sources.store import Draft
+from costloom.sources.tables import identify
 from costloom.sources.workspace import WrittenTable, materialize
-from costloom.streaming.feed import Feed, LiveTable
+from costloom.streaming.feed import Feed
+from costloom.streaming.live import LiveTable
 
 SYNC_ALERTS = LiveTable(
     "sync_alerts",
     ("target_table", *ASSEMBLY),
     "target_table string, pri_customerid string, pri_assy string, reason string, pri_rows bigint",
 )
-LINES = LiveTable("live_lines", ("pri_nbr",), ddl_of("pri"))
+# Ids rise with entry time, so the lines of one delivery mostly have neighbouring ones.
+LINES = LiveTable("live_lines", ("pri_nbr",), ddl_of("pri"), found_by=("pri_nbr",), clustered_by="pri_nbr div 1024")
 SHEET_TOTALS = LiveTable(
     "sheet_totals",
     SHEET,
     f"""pri_customerid string, pri_assy string, pri_customer string, pri_date string, pri_length {MONEY},
         line_count bigint, sheet_total {TOTAL}, costed_lines bigint""",
+    found_by=SHEET,
 )
 PRICES = LiveTable(
-    "live_asp", ASP.key, f"{ddl_of('asp')}, entered_at timestamp_ntz, override_id bigint, new_price {MONEY}"
+    "live_asp",
+    ASP.key,
+    f"{ddl_of('asp')}, entered_at timestamp_ntz, override_id bigint, new_price {MONEY}",
+    found_by=ASP.key,
 )
 STRAY_OVERRIDES = LiveTable("stray_overrides", ("override_id",), ddl_of("price_overrides"))
 LIVE_TABLES = (SYNC_ALERTS, LINES, SHEET_TOTALS, PRICES, STRAY_OVERRIDES)
 
+_ORIGINAL_PRICES = LiveTable("original_asp", ASP.key, ddl_of("asp"), found_by=ASP.key)
+_WATCHED = {
+    name: LiveTable(f"watched_{name}", master.key, ddl_of(name), found_by=master.key)
+    for name, master in MASTERS.items()
+}
+
 
 def start_sync_alerts(feed: Feed) -> StreamingQuery:
     """Keep `SYNC_ALERTS` current while cost lines arrive, against the feed's static price masters.
 
-    The stream's state is one fixed-size row per assembly.
+    The stream's state is one fixed-size row per assembly. The masters are copied into the store, laid out for
+    lookups, unless it holds them in this state already.
     """
     source = feed.static_tables()
-    masters = {table: source.table(table) for table in MASTERS}
+    state = {name: stamp for name, stamp in identify(source, MASTERS).items() if name in MASTERS}
+    if feed.store.latest().notes.get("watched_masters") != state:
+        feed.store.run(_copy_masters, source, state=state)
 
     def merge(draft: Draft, prices: WrittenTable) -> None:
+        masters = {name: copy.find(draft.base, MASTERS[name].keyed(prices.rows)) for name, copy in _WATCHED.items()}
         SYNC_ALERTS.merge(draft, sync_alerts(prices.rows, **masters), deleted="reason IS NULL")
 
     prices = assembly_prices(feed.stream("pri"), f"{ADDITIVE} AND {all_present(ASSEMBLY)}")
@@ -60,11 +77,11 @@ def start_sheet_totals(feed: Feed) -> StreamingQuery:
     A delivery takes each replaced line out of its old sheet's total and adds the new one to its own. Of
     several versions of a line, the one in the latest file wins.
     """
-    if LINES.name not in feed.store.latest().tables:
+    if not LINES.exists(feed.store.latest()):
         feed.store.run(_seed_sheet_totals, feed.static_tables())
     arrival = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.row_index) AS arrival"
     lines = feed.stream("pri").selectExpr("*", arrival)
-    return feed.start(SHEET_TOTALS.name, lines, _merge_lines, lowest="min(pri_nbr)", highest="max(pri_nbr)")
+    return feed.start(SHEET_TOTALS.name, lines, _merge_lines)
 
 
 def start_price_overrides(feed: Feed) -> StreamingQuery:
@@ -72,28 +89,30 @@ def start_price_overrides(feed: Feed) -> StreamingQuery:
 
     The latest entry wins however late it comes. Entries that name no row go to `STRAY_OVERRIDES`.
     """
-    if PRICES.name not in feed.store.latest().tables:
+    if not PRICES.exists(feed.store.latest()):
         feed.store.run(_seed_prices, feed.static_tables())
     return feed.start(PRICES.name, feed.stream("price_overrides"), _merge_overrides)
 
 
+def _copy_masters(draft: Draft, state: dict) -> None:
+    concurrently(draft.spark, [partial(copy.replace, draft, draft.table(name)) for name, copy in _WATCHED.items()])
+    draft.notes["watched_masters"] = state
+
+
 def _seed_sheet_totals(draft: Draft) -> None:
-    baseline = draft.table("pri_baseline")
-    with draft.side_by_side() as write:
-        write(LINES.name, baseline)
-        write(SHEET_TOTALS.name, _summed(_contributions(baseline, 1)))
+    baseline = draft.table("pri_baseline").select(*columns_of("pri"))
+    totals = _summed(_contributions(baseline, 1))
+    concurrently(draft.spark, [partial(LINES.replace, draft, baseline), partial(SHEET_TOTALS.merge, draft, totals)])
 
 
 def _merge_lines(draft: Draft, delivery: WrittenTable) -> None:
     newest = "row_number() OVER (PARTITION BY pri_nbr ORDER BY arrival DESC) AS age"
     new = delivery.rows.selectExpr("*", newest).where("age = 1").drop("arrival", "age")
-    # Ids rise with entry time, so their range lets the scan skip most of the stored lines.
-    in_range = "pri_nbr BETWEEN {lowest} AND {highest}".format(**delivery.tallies)
-    changes = materialize(line_changes(new, LINES.read(draft.base).where(in_range), deletions=False))
+    changes = materialize(line_changes(new, LINES.find(draft.base, delivery.rows), deletions=False))
     if not changes.count:
         return
     new, old = (changes.rows.select("pri_nbr", f"{side}.*") for side in ("new", "old"))
-    stored = lookup(SHEET_TOTALS.read(draft.base), touched_sheets(changes.rows), SHEET, "semi")
+    stored = SHEET_TOTALS.find(draft.base, touched_sheets(changes.rows))
     totals = _summed(stack([stored, _contributions(new, 1), _contributions(old, -1)]))
     merges = [partial(LINES.merge, draft, new), partial(SHEET_TOTALS.merge, draft, totals, deleted="line_count = 0")]
     concurrently(draft.spark, merges)
@@ -116,17 +135,15 @@ def _summed(contributions: DataFrame) -> DataFrame:
 
 def _seed_prices(draft: Draft) -> None:
     asp = draft.table("asp")
-    with draft.side_by_side() as write:
-        write("original_asp", asp)
-        write(PRICES.name, stack([PRICES.read(draft.base), asp]))
+    live = stack([PRICES.read(draft.base), asp])
+    concurrently(draft.spark, [partial(_ORIGINAL_PRICES.replace, draft, asp), partial(PRICES.replace, draft, live)])
 
 
 def _merge_overrides(draft: Draft, delivery: WrittenTable) -> None:
     # A winner is laid over the original row, so one that restores the old price restores the old stamps.
-    original = draft.table("original_asp")
-    holders = PRICES.read(draft.base).where("override_id IS NOT NULL").select(*delivery.rows.columns)
-    challenged = lookup(holders, delivery.rows.select(*ASP.key).distinct(), ASP.key, "semi")
-    winners = repair.latest_overrides(stack([delivery.rows, challenged]))
+    original = _ORIGINAL_PRICES.find(draft.base, delivery.rows)
+    holders = PRICES.find(draft.base, delivery.rows).where("override_id IS NOT NULL")
+    winners = repair.latest_overrides(stack([delivery.rows, holders.select(*delivery.rows.columns)]))
     prices = update_where(original.join(winners, list(ASP.key)), repair.OUTDATED, RECOVERED).drop("changed")
     strays = lookup(delivery.rows, original, ASP.key, "anti").distinct()
     concurrently(draft.spark, [partial(PRICES.merge, draft, prices), partial(STRAY_OVERRIDES.merge, draft, strays)])

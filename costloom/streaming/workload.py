@@ -1,22 +1,27 @@
 """Live monitors over the workload samples: waits, bad plans and idle blockers.
 
-Since any late sample counts, state kept by Spark could never be dropped. The monitors instead append their
-samples to a history on shared storage, and rerun the batch operator on just the part of it that a delivery
-touches.
+Since any late sample counts, state kept by Spark could never be dropped. The monitors instead keep their
+samples in a live table, laid out by hour, and rerun the batch operator on just the ten-minute slots and
+servers that a delivery touches.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from costloom.functions.sql import named
-from costloom.functions.times import slot_start
+from costloom.functions.times import slot_of
 from costloom.functions.workload import COST_DATABASE, MAX_GAP_SECONDS, SAMPLE, SAMPLED_SESSION, SESSION
 from costloom.operators import activity, blocking, executions
 from costloom.operators.joins import lookup, stack
 from costloom.operators.updates import delete_matched
+from costloom.session import concurrently
 from costloom.sources.store import Draft
 from costloom.sources.workspace import WrittenTable, materialize
-from costloom.streaming.feed import Feed, LiveTable
+from costloom.streaming.feed import Feed
+from costloom.streaming.live import LiveTable
 
 WAIT_WINDOWS = LiveTable(
     "wait_windows",
@@ -29,6 +34,7 @@ BAD_PLAN_ALERTS = LiveTable(
     (*SESSION, "first_ts"),
     """server_id bigint, session_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, sql_handle string,
        samples bigint, logical_reads bigint""",
+    found_by=SESSION,
 )
 IDLE_BLOCKERS = LiveTable(
     "idle_blockers",
@@ -38,83 +44,91 @@ IDLE_BLOCKERS = LiveTable(
 )
 LIVE_TABLES = (WAIT_WINDOWS, BAD_PLAN_ALERTS, IDLE_BLOCKERS)
 
+_SERVER_SLOT = ("server_id", "slot")
+_SESSION_SLOT = (*SESSION, "slot")
+_HOUR = f"slot div {3600 // activity.WINDOW_SECONDS}"
+
+# From rows with a server and a slot to all samples of those slots, the delivery's included.
+_Recall = Callable[[DataFrame], DataFrame]
+
 
 def start_wait_windows(feed: Feed) -> StreamingQuery:
     """Keep `WAIT_WINDOWS` current: each server's lock, log and disk waits per ten minutes."""
-    window = f"{slot_start('sample_ts', activity.WINDOW_SECONDS)} AS window_start"
 
-    def merge(draft: Draft, delivery: WrittenTable) -> None:
-        samples = _remember(draft, WAIT_WINDOWS, delivery).selectExpr("*", window)
-        touched = delivery.rows.selectExpr("server_id", window).distinct()
-        WAIT_WINDOWS.merge(draft, activity.wait_windows(lookup(samples, touched, WAIT_WINDOWS.key, "semi")))
+    def revise(draft: Draft, delivered: DataFrame, recall: _Recall) -> None:
+        WAIT_WINDOWS.merge(draft, activity.wait_windows(recall(delivered)))
 
     requests = feed.stream("requests").select(*SAMPLED_SESSION, "wait_type", "blocking_session_id", "wait_time")
-    return feed.start(WAIT_WINDOWS.name, requests, merge)
+    return _start(feed, WAIT_WINDOWS, requests, revise)
 
 
 def start_idle_blockers(feed: Feed, database: str = COST_DATABASE) -> StreamingQuery:
     """Keep `IDLE_BLOCKERS` current from the requests and the sessions, whichever arrive first."""
 
-    def merge(draft: Draft, delivery: WrittenTable) -> None:
-        touched = delivery.rows.select(*SAMPLE).distinct()
-        samples = lookup(_remember(draft, IDLE_BLOCKERS, delivery), touched, SAMPLE, "semi")
+    def revise(draft: Draft, delivered: DataFrame, recall: _Recall) -> None:
+        samples = lookup(recall(delivered), delivered.select(*SAMPLE).distinct(), SAMPLE, "semi")
         # A row holds the columns of only one of the two feeds, so it fails the other feed's test.
         IDLE_BLOCKERS.merge(draft, blocking.idle_blockers(samples, samples, database))
 
     blocked = blocking.blocked_in(feed.stream("requests"), database)
     idle = blocking.idle_in_transaction(feed.stream("sessions"))
     both = [
-        blocked.select(*SAMPLED_SESSION, "dbname", "blocking_session_id", "wait_time"),
-        idle.select(*SAMPLED_SESSION, "login_name", "status", "open_transaction_count"),
+        blocked.selectExpr(*SAMPLED_SESSION, "true AS is_request", "dbname", "blocking_session_id", "wait_time"),
+        idle.selectExpr(*SAMPLED_SESSION, "false AS is_request", "login_name", "status", "open_transaction_count"),
     ]
-    return feed.start(IDLE_BLOCKERS.name, stack(both), merge)
+    return _start(feed, IDLE_BLOCKERS, stack(both), revise, key=(*SAMPLED_SESSION, "is_request"))
 
 
 def start_bad_plan_alerts(feed: Feed, min_samples: int = executions.MIN_STREAK) -> StreamingQuery:
     """Keep `BAD_PLAN_ALERTS` current. A late sample may extend, join or split the streaks around it."""
 
-    def merge(draft: Draft, delivery: WrittenTable) -> None:
+    def revise(draft: Draft, delivered: DataFrame, recall: _Recall) -> None:
         # A new sample decides anew about itself and its successor, and so about the streaks next to either.
-        spans = _spans(delivery.rows.selectExpr(*SESSION, "sample_ts AS since", "sample_ts AS until"), 1, 2)
-        outdated = _overlapping(BAD_PLAN_ALERTS.read(draft.base), spans)
-        # A streak that reaches out of its span is either one of these alerts or too short to be one.
-        extents = stack([spans, outdated.selectExpr(*SESSION, "first_ts AS since", "last_ts AS until")])
-        needed = _spans(extents, min_samples, min_samples)
-        samples = _overlapping(_remember(draft, BAD_PLAN_ALERTS, delivery, needed), needed, "sample_ts", "sample_ts")
-        streaks = materialize(_overlapping(executions.bad_plan_streaks(samples, min_samples), spans)).rows
+        touched = materialize(_slots(delivered, _slot("sample_ts", -1), _slot("sample_ts", 2))).rows
+        outdated = materialize(_overlapping(BAD_PLAN_ALERTS.find(draft.base, delivered), touched)).rows
+        # A streak that reaches out of the touched slots is either one of these alerts or too short to be one.
+        reached = stack([touched, _slots(outdated, _slot("first_ts"), _slot("last_ts"))])
+        margin = math.ceil(min_samples * MAX_GAP_SECONDS / activity.WINDOW_SECONDS)
+        needed = _slots(reached, f"slot - {margin}", f"slot + {margin}")
+        samples = lookup(recall(needed), needed, _SESSION_SLOT, "semi")
+        streaks = materialize(_overlapping(executions.bad_plan_streaks(samples, min_samples), touched)).rows
         gone = delete_matched(outdated, streaks, BAD_PLAN_ALERTS.key).select(*BAD_PLAN_ALERTS.key)
         BAD_PLAN_ALERTS.merge(draft, stack([streaks, gone]), deleted="samples IS NULL")
 
     progress = ("sql_handle", "total_elapsed_time", "wait_type", "cpu_time", "logical_reads")
-    return feed.start(BAD_PLAN_ALERTS.name, feed.stream("requests").select(*SAMPLED_SESSION, *progress), merge)
-
-
-def _spans(periods: DataFrame, gaps_before: int, gaps_after: int) -> DataFrame:
-    """Per session, one period that covers all the given ones, widened by that many sampling gaps."""
-    return periods.groupBy(*SESSION).agg(
-        *named(
-            since=f"min(since) - INTERVAL {gaps_before * MAX_GAP_SECONDS} SECONDS",
-            until=f"max(until) + INTERVAL {gaps_after * MAX_GAP_SECONDS} SECONDS",
-        )
-    )
-
-
-def _overlapping(rows: DataFrame, spans: DataFrame, first: str = "first_ts", last: str = "last_ts") -> DataFrame:
-    return lookup(rows, spans, SESSION, "semi", also=f"{first} <= until AND {last} >= since")
-
-
-def _remember(draft: Draft, monitor: LiveTable, delivery: WrittenTable, spans: DataFrame | None = None) -> DataFrame:
-    """Add a delivery to a monitor's history; return the history of its days, or of all days within `spans`.
-
-    Appending a delivery twice does no harm, since copies of a sample count once.
-    """
-    folder, history = draft.store.folder, f"history/{monitor.name}"
-    dated = delivery.rows.selectExpr("*", "unix_date(date(sample_ts)) AS epoch_day")
-    dated.hint("rebalance", "epoch_day").write.mode("append").partitionBy("epoch_day").parquet(folder.path(history))
-    spans = delivery.rows.selectExpr("sample_ts AS since", "sample_ts AS until") if spans is None else spans
-    # At most one row per calendar day is collected, and only the wanted days' folders are opened.
-    wanted = spans.groupBy(*named(first="unix_date(date(since))")).agg(*named(last="unix_date(date(max(until)))"))
-    ranges = [range(first, last + 1) for first, last in wanted.collect()]
-    days = {name: int(name.partition("=")[2]) for name in folder.list(history) if name.startswith("epoch_day=")}
-    paths = [folder.path(f"{history}/{name}") for name, day in days.items() if any(day in span for span in ranges)]
-    return draft.spark.read.schema(delivery.schema).parquet(*paths)
+    return _start(feed, BAD_PLAN_ALERTS, feed.stream("requests").select(*SAMPLED_SESSION, *progress), revise)
+
+
+def _start(
+    feed: Feed,
+    monitor: LiveTable,
+    samples: DataFrame,
+    revise: Callable[[Draft, DataFrame, _Recall], None],
+    key: tuple[str, ...] = SAMPLED_SESSION,
+) -> StreamingQuery:
+    """On each delivery, `revise` a monitor and add to its history. Copies of a sample count once in both."""
+    samples = samples.selectExpr("*", f"{_slot('sample_ts')} AS slot")
+    history = LiveTable(f"{monitor.name}_samples", key, samples.schema.toDDL(), _SERVER_SLOT, _HOUR)
+
+    def merge(draft: Draft, delivery: WrittenTable) -> None:
+        def recall(slots: DataFrame) -> DataFrame:
+            return stack([delivery.rows, history.find(draft.base, slots)])
+
+        remember = partial(history.merge, draft, delivery.rows.distinct())
+        concurrently(draft.spark, [partial(revise, draft, delivery.rows, recall), remember])
+
+    return feed.start(monitor.name, samples, merge)
+
+
+def _slot(timestamp: str, gaps_ahead: int = 0) -> str:
+    return slot_of(timestamp, activity.WINDOW_SECONDS, gaps_ahead * MAX_GAP_SECONDS)
+
+
+def _slots(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Per session, every slot from a row's `first` to its `last`. Separate periods stay apart."""
+    return rows.selectExpr(*SESSION, f"explode(sequence({first}, {last})) AS slot").distinct()
+
+
+def _overlapping(streaks: DataFrame, slots: DataFrame) -> DataFrame:
+    by_slot = streaks.selectExpr("*", f"explode(sequence({_slot('first_ts')}, {_slot('last_ts')})) AS slot")
+    return lookup(by_slot, slots, _SESSION_SLOT, "semi").drop("slot").distinct()

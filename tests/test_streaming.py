@@ -1,6 +1,7 @@
 """The live tables, fed in pieces, out of order, across restarts and twice over."""
 
 import os
+import shutil
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -12,8 +13,20 @@ from pyspark.errors import StreamingQueryException
 
 from costloom.sources.store import TableStore
 from costloom.streaming import prices, workload
-from costloom.streaming.feed import Feed, LiveTable
-from tests.support import arrow_table, bag, line, run_sql, sampled_request, statement_of, stored_rows, write_tables
+from costloom.streaming.feed import Feed
+from costloom.streaming.live import LiveTable
+from tests.event_log import logged_tasks
+from tests.support import (
+    arrow_table,
+    bag,
+    line,
+    run_sql,
+    sampled_request,
+    settings,
+    statement_of,
+    stored_rows,
+    write_tables,
+)
 
 MONITORS = {
     "stream_sync_alerts": (prices.start_sync_alerts, prices.SYNC_ALERTS, ["pri"]),
@@ -66,6 +79,33 @@ def test_the_result_survives_cuts_disorder_and_a_replayed_delivery(awkward_dir,
     assert live.read(store.latest()).dtypes == live.read(store.version(0)).dtypes
 
 
+@pytest.mark.parametrize("name", MONITORS)
+def test_a_delivery_of_one_row_touches_a_small_part_of_the_store(spark, data_dir, store, tmp_path, name):
+    start, _, tables = MONITORS[name]
+    folder = data_dir / "sf0.1"
+    feed = replace(open_feed(tmp_path, store, tables, str(folder)), files_per_delivery=10)
+    for table in tables:
+        shutil.copy(folder / f"{table}.parquet", Path(feed.location) / f"{table}.parquet")
+    start(feed).awaitTermination()
+    before = store.latest()
+
+    (key,) = pq.read_table(folder / "asp.parquet", columns=["asp_id", "asp_vendormaterialno"])[:1].to_pylist()
+    (sample,) = pq.read_table(folder / "requests.parquet", columns=["server_id", "sample_ts"])[:1].to_pylist()
+    late = {
+        "pri": line(material=key["asp_id"], assembly=key["asp_vendormaterialno"], nbr=-1),
+        "price_overrides": {**key, "override_id": -1, "new_price": 1, "entered_at": sample["sample_ts"]},
+        "requests": sampled_request(**sample, session=9999, blocking_session_id=51),
+    }
+    deliver(feed, tables[0], [late[tables[0]]])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}), logged_tasks(spark, tmp_path) as tasks:
+        start(feed).awaitTermination()
+    read, shuffled, written = map(sum, zip(*tasks))
+    stored = sum(table.count for table in before.tables.values())
+    print(name, "stored, read, shuffled, written:", stored, read, shuffled, written)
+    assert store.latest().number == before.number + 1
+    assert read < stored / 4 and shuffled < stored / 20 and written < stored / 100
+
+
 def test_late_samples_join_extend_and_split_streaks(store, tmp_path):
     feed = open_feed(tmp_path, store, ["requests"])
 
@@ -133,7 +173,7 @@ def test_two_streams_can_share_a_store(awkward_dir, store):
 
 
 def test_small_changes_do_not_rewrite_a_live_table_until_they_add_up(spark, store):
-    table = LiveTable("counters", ("id",), "id bigint, value bigint")
+    table = LiveTable("counters", ("id",), "id bigint, value bigint", found_by=("id",))
     first = store.run(table.merge, changes=spark.range(20).selectExpr("id", "0L AS value"))
     expected, rewritten = dict.fromkeys(range(20), 0), []
     for step in range(1, 6):
@@ -142,5 +182,7 @@ def test_small_changes_do_not_rewrite_a_live_table_until_they_add_up(spark, stor
         expected = {n: step if step * 3 <= n < step * 3 + 4 else value for n, value in expected.items()}
         expected = {n: value for n, value in expected.items() if n % 5 or not value}
         assert sorted(bag(table.read(version)).elements()) == sorted(expected.items())
+        found = table.find(version, spark.range(0, 30, 5).union(spark.range(7)))
+        assert dict(found.collect()) == {n: value for n, value in expected.items() if n % 5 == 0 or n < 7}
         rewritten.append(version.tables["counters"].path != first.tables["counters"].path)
     assert rewritten == [False, False, True, True, True]
