@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from costloom.functions import money
 from costloom.functions.rules import ADDITIVE, LINE_CHANGED, RULES, SHEET, TOTAL_REWRITTEN, CostRules
-from costloom.functions.sql import all_present, named, only_if
-from costloom.operators.joins import lookup, stack
+from costloom.functions.sql import all_present, labelled_rows, named, only_if
+from costloom.operators.joins import lookup
 from costloom.operators.lines import line_cost
-from costloom.operators.updates import affected_rows, revise, with_rest
+from costloom.operators.updates import revise, with_rest
 
 # The flag columns that `recalculate` adds, which are also the steps' names in reports.
 STEPS = LINE_STEP, DEFECT_STEP, DIVIDED_STEP, TOTAL_STEP = (
@@ -24,17 +24,21 @@ STEPS = LINE_STEP, DEFECT_STEP, DIVIDED_STEP, TOTAL_STEP = (
     "step4_pri_clcost",
 )
 
+# The number of cost lines behind some rows of `sheet_tallies` or `residual_tallies`.
+TALLIED_LINES = "sum(lines)"
+
 _DIVIDED = money.quotient("pri_tbprice", "pri_perqty")
 
 
 def defect_cost(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
     """Set each defect allowance to its share of `base_cost`, the sheet's costs without overheads."""
-    return _write_allowances(lookup(pri, _defect_bases(pri, rules), SHEET), rules, "changed")
+    bases = _defect_bases(pri.where(f"{ADDITIVE} AND {rules.in_defect_base}"), "pri_cost")
+    return _write_allowances(lookup(pri, bases, SHEET), rules, "changed")
 
 
-def divided_cost(pri: DataFrame, rules: CostRules = RULES, flag: str = "changed") -> DataFrame:
+def divided_cost(pri: DataFrame, rules: CostRules = RULES, flag: str = "changed", scope: str = ADDITIVE) -> DataFrame:
     """Set the cost of lines priced per volume unit to price over quantity. `pri_costflag` stays."""
-    cost = only_if(f"{ADDITIVE} AND {rules.is_divided}", _DIVIDED)
+    cost = only_if(f"({scope}) AND {rules.is_divided}", _DIVIDED)
     return revise(pri, "pri_cost", cost, flag=flag)
 
 
@@ -48,57 +52,83 @@ def rollup(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
     return _write_totals(lookup(pri, sheet_totals(pri), SHEET), rules, "changed")
 
 
-def recalculate(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
+def recalculate(pri: DataFrame, rules: CostRules = RULES, tallies: DataFrame | None = None) -> DataFrame:
     """All four steps, with one flag column per name in `STEPS`.
 
     The result equals chaining the single operators, but only the additive lines are joined, and only once:
-    both sheet sums are worked out beforehand from narrow aggregates.
+    both sheet sums are worked out beforehand from the `sheet_tallies`, which may be passed in if they are stored.
     """
-    lines = line_cost(pri, ADDITIVE, rules, LINE_STEP)
-    lines = lookup(lines.where(ADDITIVE), _recalculated_sheets(lines, rules), SHEET)
+    sheets = _recalculated_sheets(sheet_tallies(pri, rules) if tallies is None else tallies)
+    lines = lookup(line_cost(pri.where(ADDITIVE), ADDITIVE, rules, LINE_STEP), sheets, SHEET)
     lines = _write_allowances(lines, rules, DEFECT_STEP)
     lines = divided_cost(lines, rules, DIVIDED_STEP)
     lines = _write_totals(lines, rules, TOTAL_STEP)
     return with_rest(lines.drop("base_cost", "sheet_total"), pri, ADDITIVE)
 
 
-def remaining_line_work(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
-    """How many lines each of the three line steps would change if it alone were run on `pri`."""
-    additive = pri.where(ADDITIVE)
-    # These two steps never touch the same line, so one scan serves both.
-    repriced = divided_cost(line_cost(additive, ADDITIVE, rules, LINE_STEP), rules, DIVIDED_STEP)
-    allowances = defect_cost(additive, rules).where(rules.is_defect_rate)
-    return stack(
-        [
-            affected_rows(repriced, {"remaining_pri_cost": LINE_STEP, "remaining_cai": DIVIDED_STEP}),
-            affected_rows(allowances, {"remaining_bad_rate": "changed"}),
-        ]
-    )
+def sheet_tallies(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
+    """What a recalculation must know of each sheet, in a few narrow rows from one pass over the lines.
 
+    Lines whose final cost depends on the defect base are tallied per rate; all others collapse into one sum.
+    Modes and stored assembly costs are kept apart, so that prices can be judged from the tallies too.
+    """
+    # The next step overwrites an allowance that is priced per volume unit, unless the division fails.
+    follows_base = f"{ADDITIVE} AND {rules.is_defect_rate} AND (NOT {rules.is_divided} OR {_DIVIDED} IS NULL)"
+    return _tallied(
+        divided_cost(line_cost(pri, ADDITIVE, rules), rules),
+        follows_base,
+        {"rate": "pri_tbprice", "quantity": "pri_perqty"},
+        base_part=f"try_sum({only_if(f'{ADDITIVE} AND {rules.in_defect_base}', 'pri_cost')})",
+        costed_lines="count(pri_cost)",
+        cost="try_sum(pri_cost)",
+    )
 
-def _defect_bases(pri: DataFrame, rules: CostRules) -> DataFrame:
-    base_lines = pri.where(f"{ADDITIVE} AND {rules.in_defect_base} AND {all_present(SHEET)}")
-    return base_lines.groupBy(*SHEET).agg(*named(base_cost="try_sum(pri_cost)"))
 
+def residual_tallies(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
+    """The stored costs of the additive lines, tallied in one pass for `remaining_line_work` and for the syncs."""
+    stored = pri.where(ADDITIVE).selectExpr("*", "pri_cost AS stored_cost")
+    # These two steps never touch the same line, so each sees the stored cost.
+    return _tallied(
+        divided_cost(line_cost(stored, ADDITIVE, rules, LINE_STEP), rules, DIVIDED_STEP),
+        rules.is_defect_rate,
+        {"rate": "pri_tbprice", "quantity": "pri_perqty", "allowance": "stored_cost"},
+        base_part=f"try_sum({only_if(rules.in_defect_base, 'stored_cost')})",
+        stale_ordinary=f"count_if({LINE_STEP})",
+        stale_divided=f"count_if({DIVIDED_STEP})",
+    )
 
-def _recalculated_sheets(lines: DataFrame, rules: CostRules) -> DataFrame:
-    """Each additive sheet's defect base, and the total that it will have once its allowances are rewritten.
 
-    Lines whose final cost depends on the base are tallied per rate; all others collapse into one sum.
-    """
-    # The next step overwrites an allowance that is priced per volume unit, unless the division fails.
-    follows_base = f"{ADDITIVE} AND {rules.is_defect_rate} AND (NOT {rules.is_divided} OR {_DIVIDED} IS NULL)"
-    rate = named(rate=only_if(follows_base, "pri_tbprice"), quantity=only_if(follows_base, "pri_perqty"))
-    parts = (
-        divided_cost(lines.where(all_present(SHEET)), rules)
-        .groupBy(*SHEET, *rate)
-        .agg(*named(costed_lines="count(pri_cost)", cost="try_sum(pri_cost)", additive=f"bool_or({ADDITIVE})"))
+def remaining_line_work(tallies: DataFrame) -> DataFrame:
+    """From the `residual_tallies`, how many lines each of the three line steps would change if it alone were run."""
+    is_stale = money.differs("allowance", money.share("base_cost", "rate", "quantity"))
+    stale = {
+        "remaining_pri_cost": "stale_ordinary",
+        "remaining_bad_rate": only_if(is_stale, "lines"),
+        "remaining_cai": "stale_divided",
+    }
+    counts = lookup(tallies, _defect_bases(tallies, "base_part"), SHEET).agg(
+        *named(**{item: f"coalesce(sum({lines}), 0)" for item, lines in stale.items()})
     )
+    return counts.selectExpr(labelled_rows("item", {item: {"rows_count": item} for item in stale}))
+
+
+def _tallied(lines: DataFrame, is_allowance: str, allowance_keys: dict[str, str], **sums: str) -> DataFrame:
+    keys = named(**{name: only_if(is_allowance, value) for name, value in allowance_keys.items()})
+    return lines.groupBy(*SHEET, "pri_newcostchk", "pri_clcost", *keys).agg(*named(lines="count(*)", **sums))
+
+
+def _defect_bases(rows: DataFrame, cost: str) -> DataFrame:
+    counted = rows.where(all_present([*SHEET, cost]))
+    return counted.groupBy(*SHEET).agg(*named(base_cost=f"try_cast(try_sum({cost}) AS {money.TOTAL})"))
+
+
+def _recalculated_sheets(tallies: DataFrame) -> DataFrame:
+    """Each additive sheet's defect base, and the total that it will have once its allowances are rewritten."""
     allowances = money.to_total(f"costed_lines * {money.share('base_cost', 'rate', 'quantity')}")
     final_cost = f"coalesce({only_if('rate IS NOT NULL AND costed_lines > 0', allowances)}, cost)"
     return (
-        lookup(parts, _defect_bases(lines, rules), SHEET)
-        .selectExpr(*SHEET, "additive", "base_cost", f"{final_cost} AS cost")
+        lookup(tallies.where(all_present(SHEET)), _defect_bases(tallies, "base_part"), SHEET)
+        .selectExpr(*SHEET, f"{ADDITIVE} AS additive", "base_cost", f"{final_cost} AS cost")
         .groupBy(*SHEET)
         .agg(*named(base_cost="max(base_cost)", sheet_total="sum(cost)", additive="bool_or(additive)"))
         .where("additive")

@@ -13,7 +13,6 @@ from costloom.operators.updates import affected_rows
 from costloom.sources.workspace import materialize
 
 _KEYED = all_present(ASSEMBLY)
-_UNUSED_IN_CHECKS = ("pri_nbr", "pri_um", "pri_newdate", "pri_confirmdate", "pri_verifydate", *additive.STEPS)
 
 
 def offered_prices(pri: DataFrame, scope: str = ADDITIVE) -> DataFrame:
@@ -54,20 +53,21 @@ def sync_status(pri: DataFrame, **masters: DataFrame) -> DataFrame:
     return compared.agg(*named(**counts)).selectExpr(labelled_rows("target_table", rows))
 
 
-def remaining_work(pri: DataFrame, aspnum: DataFrame, rules: CostRules = RULES) -> DataFrame:
-    """The four counts that are all zero once an additive recovery has converged."""
-    compared = with_master_prices(offered_prices(pri), aspnum=aspnum)
+def remaining_work(tallies: DataFrame, aspnum: DataFrame) -> DataFrame:
+    """From the `residual_tallies` of the lines, the four counts that are zero once a recovery has converged."""
+    compared = with_master_prices(offered_prices(tallies), aspnum=aspnum)
     unsynced = affected_rows(compared, {"remaining_aspnum": _unsynced("aspnum")})
-    return stack([additive.remaining_line_work(pri, rules), unsynced])
+    return stack([additive.remaining_line_work(tallies), unsynced])
 
 
 def recovery_preview(pri: DataFrame, aspnum: DataFrame, rules: CostRules = RULES) -> DataFrame:
     """`remaining_work` as it is, in `rows_before`, and as an additive recovery would leave it."""
-    recalculated = additive.recalculate(pri, rules).where(ADDITIVE).drop(*_UNUSED_IN_CHECKS)
-    lines = materialize(recalculated).rows
-    synced = sync_additive(ASPNUM, aspnum, assembly_prices(lines))
-    before = remaining_work(pri, aspnum, rules).toDF("item", "rows_before")
-    return before.join(remaining_work(lines, synced, rules).toDF("item", "rows_after"), "item")
+    stored, recalculated = (
+        materialize(additive.residual_tallies(lines, rules)).rows for lines in (pri, additive.recalculate(pri, rules))
+    )
+    synced = sync_additive(ASPNUM, aspnum, assembly_prices(recalculated))
+    before = remaining_work(stored, aspnum).toDF("item", "rows_before")
+    return before.join(remaining_work(recalculated, synced).toDF("item", "rows_after"), "item")
 
 
 def price_mismatches(pri: DataFrame, asp: DataFrame) -> DataFrame:
@@ -111,6 +111,18 @@ def sync_alerts(prices: DataFrame, **masters: DataFrame) -> DataFrame:
     )
 
 
+def sync_obstacles(pri: DataFrame, **masters: DataFrame) -> DataFrame:
+    """Per master, every assembly that `sync_status` holds against it, with the `reason`."""
+    prices = assembly_prices(pri)
+    unkeyed = labelled_rows("target_table", {table: {"reason": "'null_key'"} for table in masters})
+    return stack(
+        [
+            sync_alerts(prices, **masters).where("reason IS NOT NULL"),
+            prices.where(f"NOT {_KEYED}").selectExpr(*ASSEMBLY, "pri_rows", unkeyed),
+        ]
+    )
+
+
 def missing_master_rows(pri: DataFrame, **masters: DataFrame) -> DataFrame:
     """The rows that each master lacks, with the number of its rows that may be a misspelling of them."""
     loose = {f"loose_{key}": text.loose_key(key) for key in ASSEMBLY}

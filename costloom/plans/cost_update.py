@@ -1,6 +1,8 @@
 """The cost updates: recompute the lines, then push the results into the price masters and the items."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 
 from costloom.errors import AmbiguousPricesError
 from costloom.functions.money import differs_null_safe
@@ -10,7 +12,7 @@ from costloom.operators import additive, fanout, masters, snapshots, weighted
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import MASTERS, assembly_prices
 from costloom.operators.reconcile import remaining_work, require_unambiguous
-from costloom.operators.updates import upsert, with_rest
+from costloom.operators.updates import with_rest
 from costloom.plans.runs import RunLog, counted
 from costloom.sources.store import Draft
 from costloom.sources.workspace import materialize
@@ -28,7 +30,10 @@ def additive_update(draft: Draft, strict: bool = False, rules: CostRules = RULES
     `ambiguous_before` and, as held back from the sync, in `ambiguous_after`. With `strict`, any such
     assembly stops the job before it writes.
     """
-    _update_additive(draft, tuple(MASTERS), strict, rules)
+    run_log = RunLog(draft, "additive_run_log")
+    _recalculate_additive(draft, MASTERS, strict, rules)
+    _sync_additive(draft, MASTERS, materialize(assembly_prices(draft.table("pri"))).rows)
+    run_log.write("pri", *MASTERS)
 
 
 def additive_recovery(draft: Draft, strict: bool = False, rules: CostRules = RULES) -> None:
@@ -36,8 +41,12 @@ def additive_recovery(draft: Draft, strict: bool = False, rules: CostRules = RUL
 
     Otherwise writes what `additive_update` writes, and the four counts of `remaining_work`.
     """
-    _update_additive(draft, ["aspnum"], strict, rules)
-    draft.write("remaining_work", remaining_work(draft.table("pri"), draft.table("aspnum"), rules))
+    run_log = RunLog(draft, "additive_run_log")
+    _recalculate_additive(draft, ["aspnum"], strict, rules)
+    tallies = materialize(additive.residual_tallies(draft.table("pri"), rules)).rows
+    _sync_additive(draft, ["aspnum"], assembly_prices(tallies, pri_rows=additive.TALLIED_LINES))
+    run_log.write("pri", "aspnum")
+    draft.write("remaining_work", remaining_work(tallies, draft.table("aspnum")))
 
 
 def weighted_update(draft: Draft, strict: bool = False, rules: CostRules = RULES, hand_over: bool = False) -> None:
@@ -77,7 +86,10 @@ def incremental_additive_update(draft: Draft, rules: CostRules = RULES) -> None:
     """
     pri, baseline = draft.tables("pri", "pri_baseline")
     sheets = draft.write("touched_sheets", snapshots.touched_sheets(snapshots.line_changes(pri, baseline)))
-    touched = materialize(lookup(pri, sheets.rows, SHEET, "semi")).rows
+    marked = lookup(pri, sheets.rows.selectExpr("*", "1 AS touched"), SHEET).fillna({"touched": 0})
+    # Stored apart, the touched lines are recosted without reading the others again.
+    marked = materialize(marked, partition_by="touched").rows
+    touched, untouched = marked.where("touched = 1"), marked.where("touched = 0")
     costs = "struct(pri_cost, pri_clcost, pri_costflag)"
     recalculated = (
         additive.recalculate(touched.selectExpr("*", f"{costs} AS stored"), rules)
@@ -85,7 +97,7 @@ def incremental_additive_update(draft: Draft, rules: CostRules = RULES) -> None:
         .selectExpr(*pri.columns, f"{differs_null_safe('stored', costs)} AS changed")
     )
     lines = draft.write("recalculated_lines", recalculated, **counted("changed"))
-    draft.write("pri", upsert(pri, lines.rows.where("changed"), ["pri_nbr"]))
+    draft.write("pri", stack([untouched, touched.where(f"NOT {ADDITIVE}"), lines.rows]))
 
 
 def sync_additive_master(draft: Draft, table: str) -> None:
@@ -114,22 +126,24 @@ def reprice_items(draft: Draft) -> None:
     draft.write("odi", outcomes, **counted(*(route.name for route in fanout.ROUTES)))
 
 
-def _update_additive(draft: Draft, sync_to: Sequence[str], strict: bool, rules: CostRules) -> None:
-    run_log = RunLog(draft, "additive_run_log")
-    pri, *targets = draft.tables("pri", *sync_to)
+def _recalculate_additive(draft: Draft, sync_to: Iterable[str], strict: bool, rules: CostRules) -> None:
+    # The masters are opened now, so that a wrong schema is refused before anything is written.
+    pri, *_ = draft.tables("pri", *sync_to)
     if handed_over := draft.written.pop(_HANDED_OVER, None):
         pri = with_rest(handed_over.rows.selectExpr(*pri.columns).where(WEIGHTED), pri, WEIGHTED)
-    recalculated = additive.recalculate(pri, rules)
+    tallies = materialize(additive.sheet_tallies(pri, rules)).rows
+    recalculated = additive.recalculate(pri, rules, tallies)
     if strict:
         require_unambiguous(pri)
         require_unambiguous(recalculated)
     with draft.side_by_side() as write:
         write("pri", recalculated, **counted(*additive.STEPS))
-        write("ambiguous_before", masters.held_back(assembly_prices(pri)))
-    prices = materialize(assembly_prices(draft.table("pri"))).rows
+        write("ambiguous_before", masters.held_back(assembly_prices(tallies, pri_rows=additive.TALLIED_LINES)))
+
+
+def _sync_additive(draft: Draft, sync_to: Iterable[str], prices: DataFrame) -> None:
     with draft.side_by_side() as write:
         write("ambiguous_after", masters.held_back(prices))
-        for table, rows in zip(sync_to, targets):
-            synced = masters.sync_additive(MASTERS[table], rows, prices)
+        for table in sync_to:
+            synced = masters.sync_additive(MASTERS[table], draft.table(table), prices)
             write(table, synced, **{ADDITIVE_SYNC_STEPS[table]: "count_if(changed)"})
-    run_log.write("pri", *sync_to)

@@ -46,7 +46,8 @@ def test_each_step_counts_its_own_changes(spark):
 def test_a_second_run_changes_nothing(spark):
     once = recalculated(spark, sheet()).drop(*additive.STEPS).toArrow().to_pylist()
     assert recalculated(spark, once).where(" OR ".join(additive.STEPS)).isEmpty()
-    assert column(additive.remaining_line_work(frame(spark, "pri", once)), "rows_count", order="item") == [0, 0, 0]
+    remaining = additive.remaining_line_work(additive.residual_tallies(frame(spark, "pri", once)))
+    assert column(remaining, "rows_count", order="item") == [0, 0, 0]
 
 
 def test_nulls_are_neither_repaired_nor_written(spark):
@@ -84,7 +85,7 @@ def test_a_zero_quantity_keeps_the_stored_cost(spark):
 def test_a_defect_rate_priced_per_volume_never_converges(spark):
     result = recalculated(spark, [line(price=10), line("不良率才", 0.5, 2)]).drop(*additive.STEPS)
     assert column(result, "pri_cost") == [10, amount(0.25)]
-    assert dict(additive.remaining_line_work(result).collect())["remaining_bad_rate"] == 1
+    assert dict(additive.remaining_line_work(additive.residual_tallies(result)).collect())["remaining_bad_rate"] == 1
 
 
 def test_an_allowance_that_cannot_be_divided_out_reaches_the_total(spark):
