@@ -22,10 +22,10 @@ def materials_of(pri: DataFrame) -> DataFrame:
     return pri.select(MATERIAL).dropna().distinct()
 
 
-def material_uses(pri: DataFrame) -> DataFrame:
-    """The distinct pairs of a `material` and an `input` that it uses."""
+def material_uses(pri: DataFrame, materials: DataFrame) -> DataFrame:
+    """The distinct pairs of a `material` and an `input` among `materials` that it uses."""
     names = pri.selectExpr(f"{MATERIAL} AS material", "pri_part AS input").dropna()
-    return lookup(names, materials_of(pri).toDF("input"), ["input"], "semi").distinct()
+    return lookup(names, materials.toDF("input"), ["input"], "semi").distinct()
 
 
 def material_levels(pri: DataFrame) -> DataFrame:
@@ -33,13 +33,14 @@ def material_levels(pri: DataFrame) -> DataFrame:
 
     The level is null for a material that lies on a loop or reaches one.
     """
-    uses = materialize(material_uses(pri)).rows
+    materials = materialize(materials_of(pri)).rows
+    uses = materialize(material_uses(pri, materials)).rows
     ends = uses.selectExpr("input AS material", "0L AS steps", "cast(NULL AS string) AS origin").distinct()
     # While any material outside the loops is open, the lowest of them closes in the next pass.
     paths = _follow(stack([uses.selectExpr("*", "1L AS steps"), ends]), best="max", progress="closed")
     facts = stack(
         [
-            materials_of(pri),
+            materials,
             uses.selectExpr(f"material AS {MATERIAL}", "true AS direct"),
             paths.selectExpr(f"material AS {MATERIAL}", "input IS NOT NULL AS open", "steps"),
         ]
@@ -54,7 +55,8 @@ def dependent_materials(pri: DataFrame, origins: DataFrame) -> DataFrame:
     Ties go to the smallest origin.
     """
     ends = origins.selectExpr(f"{MATERIAL} AS material", "0L AS steps", f"{MATERIAL} AS origin").distinct()
-    start = materialize(stack([material_uses(pri).selectExpr("*", "1L AS steps"), ends])).rows
+    uses = material_uses(pri, materials_of(pri))
+    start = materialize(stack([uses.selectExpr("*", "1L AS steps"), ends])).rows
     paths = _follow(start, best="min", progress="improved")
     return paths.where("input IS NULL").selectExpr(f"material AS {MATERIAL}", "steps AS hops", "origin")
 

@@ -1,14 +1,17 @@
-"""Carrying master prices back into what depends on them: cost lines, items and bills of materials."""
+"""Carrying master prices back into what depends on them: price lists, cost lines and items."""
 
 from pyspark.sql import DataFrame
 
 from costloom.functions import money
-from costloom.functions.rules import COSTED, MATERIAL, RULES, SHEET, CostRules
-from costloom.functions.sql import all_present, named, only_if
+from costloom.functions.rules import COSTED, RULES, CostRules
+from costloom.functions.sql import holds, labelled_rows, named, only_if
 from costloom.operators.joins import lookup
 from costloom.operators.lines import line_cost
+from costloom.operators.masters import ASP
 from costloom.operators.updates import revise, update_from
 
+_HAS_PROPORTION = "former_price > 0 AND master_price > 0"
+
 
 def listed_materials(asp: DataFrame) -> DataFrame:
     """Per material in `asp`, as `pri_part`: its `listings`, and its `master_price` if it has just one."""
@@ -24,11 +27,42 @@ def feed_prices(pri: DataFrame, prices: DataFrame, scope: str, flag: str = "repr
     return fed.drop("master_price", "matched")
 
 
-def material_price_moves(changes: DataFrame, asp: DataFrame) -> DataFrame:
-    """The `price_changes` of `asp` that reprice a whole material, because it has no other row."""
-    sole = listed_materials(asp).where("listings = 1")
-    moves = changes.selectExpr(f"{MATERIAL} AS pri_part", "old_price", "new_price AS master_price")
-    return lookup(moves, sole, ["pri_part"], "semi")
+def price_moves(asp: DataFrame, propagated: DataFrame) -> DataFrame:
+    """Every key of `asp` with its `new_price`, the `old_price` last carried on, if any, and whether it `moved`."""
+    new, old = asp.selectExpr(*ASP.key, f"{ASP.price} AS new_price"), propagated.select(*ASP.key, ASP.price)
+    both = new.join(old.withColumnRenamed(ASP.price, "old_price"), list(ASP.key), "left")
+    return both.selectExpr("*", f"{money.differs_null_safe('old_price', 'new_price')} AS moved")
+
+
+def material_moves(prices: DataFrame) -> DataFrame:
+    """The materials with a moved row in `price_moves`, as `pri_part`, with `former_price` and `master_price`.
+
+    Lines and items name a material without an assembly, so it has a price only if all its rows agree on one.
+    """
+
+    def shared(price: str) -> str:
+        return only_if(f"count({price}) = count(*) AND min({price}) = max({price})", f"min({price})")
+
+    moves = named(former_price=shared("old_price"), master_price=shared("new_price"), moved="bool_or(moved)")
+    return prices.groupBy(*named(pri_part="asp_id")).agg(*moves).where("moved").drop("moved")
+
+
+def uncarried_prices(prices: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each moved row of `price_moves` once per table that can't take its price, with the `reason`."""
+    no_price = "WHEN new_price IS NULL THEN 'no_price'"
+    rivals = f"{no_price} WHEN master_price IS NULL THEN 'rival_prices'"
+    cases = {"pld": no_price, "pri": rivals, "odi": f"{rivals} WHEN NOT {holds(_HAS_PROPORTION)} THEN 'no_proportion'"}
+    reasons = labelled_rows("target_table", {table: {"reason": f"CASE {case} END"} for table, case in cases.items()})
+    judged = lookup(prices.where("moved"), moves.withColumnRenamed("pri_part", "asp_id"), ["asp_id"])
+    return judged.selectExpr(*ASP.key, "old_price", "new_price", reasons).where("reason IS NOT NULL")
+
+
+def propagate_to_lists(pld: DataFrame, prices: DataFrame) -> DataFrame:
+    """Copy each moved, non-null price of `price_moves` to the list lines that quote its key. Adds `repriced`."""
+    key = ("pld_id", "pld_vendormaterialno")
+    moved = prices.where("moved AND new_price IS NOT NULL").select(*ASP.key, "new_price").toDF(*key, "new_price")
+    stale = money.differs_null_safe("pld_price", "new_price")
+    return update_from(pld, moved, key, stale, {"pld_price": "new_price"}, "repriced").drop("new_price", "matched")
 
 
 def propagate_to_lines(pri: DataFrame, moves: DataFrame, rules: CostRules = RULES) -> DataFrame:
@@ -45,39 +79,7 @@ def propagate_to_items(odi: DataFrame, moves: DataFrame) -> DataFrame:
     An item's price includes a margin and may be in another currency; scaling keeps both. No proportion is
     taken from or to a price that isn't positive.
     """
-    ratios = moves.where("old_price > 0 AND master_price > 0").selectExpr(
-        "pri_part AS odi_customerid", "old_price AS moved_from", "master_price AS moved_to"
-    )
-    price = money.scaled("odi_price", "moved_to", "moved_from")
+    ratios = moves.where(_HAS_PROPORTION).withColumnRenamed("pri_part", "odi_customerid")
+    price = money.scaled("odi_price", "master_price", "former_price")
     items = revise(lookup(odi, ratios, ["odi_customerid"]), "odi_price", price, flag="repriced")
-    return items.drop("moved_from", "moved_to")
-
-
-def bill_of_materials(pri: DataFrame, asp: DataFrame, levels: DataFrame, rules: CostRules = RULES) -> DataFrame:
-    """One row per complete sheet and component, priced from the master where the master knows it.
-
-    Components are the ordinary lines of any mode; lines of one name merge. `sourcing` is `made` for a
-    material with cost lines of its own, `bought` for one that only the master lists and `direct` for all
-    else. `component_level` is a made component's level in `levels`, the result of `material_levels`.
-    `refreshed_cost` is the quantity at `master_price`, or at the lines' own prices where there is none.
-    """
-    merged = named(
-        line_count="count(*)",
-        quantity="sum(pri_perqty)",
-        stored_cost="sum(pri_cost)",
-        own_cost=f"sum({money.product('pri_tbprice', 'pri_perqty')})",
-    )
-    parts = pri.where(f"{all_present(SHEET)} AND {rules.is_ordinary}").groupBy(*SHEET, "pri_part").agg(*merged)
-    made = levels.selectExpr(f"{MATERIAL} AS pri_part", "cost_level AS component_level", "true AS made")
-    at_master_price = money.to_total(money.share("quantity", "master_price", "1"))
-    return lookup(parts, made.join(listed_materials(asp), "pri_part", "full"), ["pri_part"]).selectExpr(
-        *SHEET,
-        "pri_part AS component",
-        "CASE WHEN made THEN 'made' WHEN listings > 0 THEN 'bought' ELSE 'direct' END AS sourcing",
-        "component_level",
-        "line_count",
-        "quantity",
-        "master_price",
-        "stored_cost",
-        f"if(master_price IS NULL, own_cost, {at_master_price}) AS refreshed_cost",
-    )
+    return items.drop("former_price", "master_price")

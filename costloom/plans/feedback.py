@@ -6,9 +6,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.rules import ADDITIVE, MATERIAL, RULES, CostRules
+from costloom.functions.rules import MATERIAL, RULES, SHEET, CostRules
 from costloom.functions.sql import assigned
-from costloom.operators import additive, masters, propagation
+from costloom.operators import additive, bills, masters, propagation, stand_ins
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import ASP, assembly_prices
 from costloom.operators.materials import material_levels
@@ -18,33 +18,67 @@ from costloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_REPORT = ("target_table", "row_id", "material", "old_price", "new_price")
+_REPORTED = {
+    "pld": ("pld_nbr", "pld_id", "old_price", "pld_price"),
+    "pri": ("pri_nbr", "pri_part", "old_price", "pri_tbprice"),
+    "odi": ("odi_nbr", "odi_customerid", "old_price", "odi_price"),
+}
+
 
 def propagate_master_prices(draft: Draft, rules: CostRules = RULES) -> None:
-    """Sync `asp` from the stored additive costs, and carry each changed price one step downstream.
+    """Carry each `asp` price that has changed since the last propagation one step downstream, exactly once.
 
-    Writes `asp`, `pri` and `odi`, and lists every repriced line and item in `propagated_prices`.
+    It doesn't matter what changed the price. `asp_propagated` holds the prices as last carried on; without it,
+    every price counts as new. Writes that table along with `pri`, `odi` and, if there is one, `pld`. Every
+    repriced row is listed in `propagated_prices`, and every price that a table can't take in `uncarried_prices`.
     """
     pri, asp, odi = draft.tables("pri", "asp", "odi")
-    synced = draft.write("asp", masters.sync_additive(ASP, asp, assembly_prices(pri)), **counted("changed")).rows
-    moves = materialize(propagation.material_price_moves(masters.price_changes(ASP, asp, synced), asp)).rows
-    lines = propagation.propagate_to_lines(pri.selectExpr("*", "pri_tbprice AS old_price"), moves, rules)
-    items = propagation.propagate_to_items(odi.selectExpr("*", "odi_price AS old_price"), moves)
-    report = ("target_table", "row_id", "material", "old_price", "new_price")
-    repriced = [
-        lines.where("repriced").selectExpr("'pri'", "pri_nbr", "pri_part", "old_price", "pri_tbprice"),
-        items.where("repriced").selectExpr("'odi'", "odi_nbr", "odi_customerid", "old_price", "odi_price"),
-    ]
+    propagated, pld = draft.table_if_any("asp_propagated"), draft.table_if_any("pld")
+    prices = materialize(propagation.price_moves(asp, asp.limit(0) if propagated is None else propagated)).rows
+    moves = materialize(propagation.material_moves(prices)).rows
+    repriced = {
+        "pri": propagation.propagate_to_lines(pri.selectExpr("*", "pri_tbprice AS old_price"), moves, rules),
+        "odi": propagation.propagate_to_items(odi.selectExpr("*", "odi_price AS old_price"), moves),
+    }
+    if pld is not None:
+        repriced["pld"] = propagation.propagate_to_lists(pld.selectExpr("*", "pld_price AS old_price"), prices)
+    changes = (rows.where("repriced").selectExpr(f"'{name}'", *_REPORTED[name]) for name, rows in repriced.items())
     with draft.side_by_side() as write:
-        write("pri", lines, **counted("repriced"))
-        write("odi", items, **counted("repriced"))
-        write("propagated_prices", stack(rows.toDF(*report) for rows in repriced))
+        for name, rows in repriced.items():
+            write(name, rows, **counted("repriced"))
+        write("propagated_prices", stack(rows.toDF(*_REPORT) for rows in changes))
+        write("uncarried_prices", propagation.uncarried_prices(prices, moves))
+        # An erased price reaches no table, so the next one is measured against the last that did.
+        write("asp_propagated", prices.selectExpr(*ASP.key, f"coalesce(new_price, old_price) AS {ASP.price}"))
+        if not draft.store.holds(draft.source):
+            write("asp", asp)
 
 
 def rebuild_bill_of_materials(draft: Draft, rules: CostRules = RULES) -> None:
-    """Rebuild `material_levels` and `bill_of_materials` from the cost lines and today's master prices."""
+    """Rebuild `material_levels` and `bill_of_materials` from the cost lines and today's master prices.
+
+    Every line that is on no bill is listed with the reason in `lines_set_aside`.
+    """
     pri, asp = draft.tables("pri", "asp")
-    levels = draft.write("material_levels", material_levels(pri)).rows
-    draft.write("bill_of_materials", propagation.bill_of_materials(pri, asp, levels, rules))
+    lines = bills.judged_lines(pri, draft.write("material_levels", material_levels(pri)).rows, rules)
+    with draft.side_by_side() as write:
+        write("bill_of_materials", bills.priced(bills.components(lines), asp))
+        write("lines_set_aside", lines.selectExpr("pri_nbr", "set_aside AS reason").where("reason IS NOT NULL"))
+
+
+def explode_bill_of_materials(draft: Draft, rules: CostRules = RULES) -> None:
+    """Explode every sheet through all levels of in-house parts into `exploded_bills`.
+
+    The in-house materials at which the explosion had to stop are listed in `unexpanded_materials`.
+    """
+    pri = draft.table("pri")
+    direct = bills.components(bills.judged_lines(pri, materialize(material_levels(pri)).rows, rules))
+    direct = materialize(direct.select(*SHEET, "component", "sourcing", "cost_level", "quantity")).rows
+    made = materialize(bills.made_components(direct)).rows
+    with draft.side_by_side() as write:
+        write("exploded_bills", bills.exploded(direct, made))
+        write("unexpanded_materials", made.where("kind IS NOT NULL"))
 
 
 def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
@@ -52,19 +86,25 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
 
     Materials that reach a loop of uses would never settle. They take no fed-back prices and are listed in
     `frozen_materials`. Writes `pri`, `asp` and the changes per pass in `feedback_log`.
+
+    The passes work on a few narrow stand-ins per unsettled sheet. The lines themselves are written once.
     """
     pri, asp = draft.tables("pri", "asp")
     levels = materialize(material_levels(pri)).rows
-    roles = materialize(_material_roles(pri, asp, levels)).rows
+    feeding = propagation.listed_materials(asp).where("listings = 1").selectExpr("pri_part", "true AS feeds")
+    whole = stand_ins.with_stand_in(lookup(pri, feeding, ["pri_part"]), "feeds", rules)
+    lines = materialize(stand_ins.condensed(whole)).rows
+    roles = materialize(_material_roles(lines, feeding, levels)).rows
     # Lines without a material number have no level to go by. They take prices until the end.
     last_pass = f"coalesce(last_pass, if({MATERIAL} IS NULL, {sys.maxsize}, 1))"
-    recosted = lookup(additive.recalculate(pri, rules), roles.drop("feeds"), [MATERIAL])
+    recosted = lookup(additive.recalculate(lines, rules), roles.drop("feeds"), [MATERIAL])
     recosted = recosted.withColumns(assigned(last_pass=last_pass))
     prices = lookup(asp, roles.withColumnRenamed(MATERIAL, "asp_id"), ["asp_id"]).fillna(1, "last_pass")
 
     settled_lines, settled_prices, passes = [], [], []
     for number in count(1):
-        costed = materialize(recosted, changed=f"count_if({' OR '.join(additive.STEPS)})")
+        changed = " OR ".join([*additive.STEPS, f"recosted AND {number == 1}"])
+        costed = materialize(recosted, changed=f"coalesce(sum(if({changed}, lines, 0)), 0)")
         synced = masters.sync_additive(ASP, prices, assembly_prices(costed.rows))
         synced = materialize(synced.selectExpr(*prices.columns, "changed"), **counted("changed"))
         settled_lines.append(costed.rows.where(f"last_pass = {number}"))
@@ -72,7 +112,7 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
 
         offered = synced.rows.where("feeds").selectExpr("asp_id AS pri_part", "asp_purprice AS master_price")
         unsettled = costed.rows.where(f"last_pass > {number}").drop(*additive.STEPS)
-        fed = materialize(propagation.feed_prices(unsettled, offered, ADDITIVE), **counted("repriced"))
+        fed = materialize(propagation.feed_prices(unsettled, offered, stand_ins.IS_ITSELF), **counted("repriced"))
         lines, prices = fed.rows.drop("repriced"), synced.rows.where(f"last_pass > {number}").drop("changed")
 
         passes.append((number, costed.tallies["changed"], synced.tallies["changed"], fed.tallies["repriced"]))
@@ -83,19 +123,18 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
 
     history = draft.spark.sql(f"VALUES {', '.join(map(str, passes))}")
     with draft.side_by_side() as write:
-        write("pri", stack([*settled_lines, lines]))
+        write("pri", stand_ins.restored(whole, stack([*settled_lines, lines])))
         write("asp", stack([*settled_prices, prices]))
         write("frozen_materials", levels.where("cost_level IS NULL").select(MATERIAL))
         write("feedback_log", history.toDF("pass_no", "recosted_lines", "changed_prices", "repriced_lines"))
 
 
-def _material_roles(pri: DataFrame, asp: DataFrame, levels: DataFrame) -> DataFrame:
+def _material_roles(lines: DataFrame, feeding: DataFrame, levels: DataFrame) -> DataFrame:
     """Which materials give their price to others (`feeds`), and the `last_pass` for those that take some.
 
     Bought inputs reach level 0 in the first pass and are costed in the second; each level above needs one
     more. All other materials are final after the first pass, so later passes work on ever fewer lines.
     """
-    feeding = propagation.listed_materials(asp).where("listings = 1")
-    fed = lookup(pri.where(ADDITIVE), feeding, ["pri_part"], "semi").select(MATERIAL).distinct()
+    fed = lookup(lines.where(stand_ins.IS_ITSELF), feeding, ["pri_part"], "semi").select(MATERIAL).distinct()
     takers = fed.join(levels, MATERIAL).selectExpr(MATERIAL, "cost_level + 2 AS last_pass")
-    return takers.join(feeding.selectExpr(f"pri_part AS {MATERIAL}", "true AS feeds"), MATERIAL, "full")
+    return takers.join(feeding.withColumnRenamed("pri_part", MATERIAL), MATERIAL, "full")

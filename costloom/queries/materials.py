@@ -9,17 +9,17 @@ from costloom.operators.joins import lookup
 from costloom.operators.repair import repair_candidates
 from costloom.plans import feedback
 from costloom.queries._trial import trial
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 
 
 def material_levels(spark: SparkSession, location: str) -> DataFrame:
     """The order in which materials can be costed; no level where a loop of uses is in the way."""
-    return materials.material_levels(read_table(spark, location, "pri"))
+    return materials.material_levels(read_declared(spark, location, "pri"))
 
 
 def price_change_reach(spark: SparkSession, location: str) -> DataFrame:
     """Every material whose cost can move, directly or through others, once pending repairs are applied."""
-    pri, asp = read_tables(spark, location, "pri", "asp")
+    pri, asp = read_all_declared(spark, location, "pri", "asp")
     return materials.dependent_materials(pri, repair_candidates(pri, asp))
 
 
@@ -32,10 +32,15 @@ def converge_cost_feedback(spark: SparkSession, location: str) -> DataFrame:
 
 
 def propagate_master_prices(spark: SparkSession, location: str) -> DataFrame:
-    """The cost lines and items that are repriced when the header master takes the stored costs."""
+    """The list lines, cost lines and items that are repriced by the header prices changed since last carried on."""
     return trial(spark, location, feedback.propagate_master_prices).table("propagated_prices")
 
 
 def rebuild_bill_of_materials(spark: SparkSession, location: str) -> DataFrame:
     """Each sheet's components with their quantity, sourcing, level and cost at today's master prices."""
     return trial(spark, location, feedback.rebuild_bill_of_materials).table("bill_of_materials")
+
+
+def explode_bill_of_materials(spark: SparkSession, location: str) -> DataFrame:
+    """The total quantity of each end component that a sheet rests on, through all levels of in-house parts."""
+    return trial(spark, location, feedback.explode_bill_of_materials).table("exploded_bills")

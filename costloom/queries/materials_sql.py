@@ -1,7 +1,7 @@
 """The results of `costloom.queries.materials`, stated in DuckDB SQL where SQL can state them."""
 
 from costloom.queries import shared_sql as shared
-from costloom.queries.shared_sql import ON_A_SHEET, ORDINARY, PRICE_TIMES_QUANTITY, SHEET, micros, rounded
+from costloom.queries.shared_sql import ON_A_SHEET, PRICE_TIMES_QUANTITY, SHEET, micros, rounded
 
 _GRAPH = """
 materials AS (SELECT DISTINCT pri_customerid AS material FROM pri WHERE pri_customerid IS NOT NULL),
@@ -36,11 +36,20 @@ FROM walks QUALIFY row_number() OVER (PARTITION BY material ORDER BY hops, origi
 """
 
 PROPAGATE_MASTER_PRICES = f"""
-WITH moves AS (
-    SELECT asp_id AS material, asp.asp_purprice AS was, synced.asp_purprice AS becomes
-    FROM asp JOIN ({shared.synced_asp("pri")}) synced USING (asp_id, asp_vendormaterialno)
-    QUALIFY count(*) OVER (PARTITION BY asp_id) = 1 AND outcome = 'updated')
-SELECT 'pri' AS target_table, pri_nbr AS row_id, material, pri_tbprice AS old_price, becomes AS new_price
+WITH prices AS (
+    SELECT asp_id AS material, asp_vendormaterialno AS assembly, carried.asp_purprice AS was,
+           asp.asp_purprice AS becomes, was IS DISTINCT FROM becomes AS moved
+    FROM asp LEFT JOIN asp_propagated carried USING (asp_id, asp_vendormaterialno)),
+moves AS (
+    SELECT material, if(len(earlier) = 1, earlier[1], NULL) AS was, later[1] AS becomes
+    FROM (SELECT material, list(DISTINCT was) AS earlier, list(DISTINCT becomes) AS later
+          FROM prices GROUP BY material HAVING bool_or(moved))
+    WHERE len(later) = 1 AND later[1] IS NOT NULL)
+SELECT 'pld' AS target_table, pld_nbr AS row_id, material, pld_price AS old_price, becomes AS new_price
+FROM pld JOIN prices ON pld_id = material AND pld_vendormaterialno = assembly
+WHERE moved AND becomes IS NOT NULL AND pld_price IS DISTINCT FROM becomes
+UNION ALL
+SELECT 'pri', pri_nbr, material, pri_tbprice, becomes
 FROM pri JOIN moves ON pri_part = material
 WHERE pri_newcostchk IN ('Y1', 'Y2') AND pri_tbprice IS DISTINCT FROM becomes
 UNION ALL
@@ -51,15 +60,16 @@ WHERE was > 0 AND becomes > 0 AND new_price <> odi_price
 """
 
 REBUILD_BILL_OF_MATERIALS = f"""
-SELECT {SHEET}, component,
-       CASE WHEN direct_inputs >= 0 THEN 'made' WHEN listings > 0 THEN 'bought' ELSE 'direct' END AS sourcing,
-       cost_level AS component_level, line_count, quantity,
-       CASE WHEN listings = 1 THEN listed_price END AS master_price, stored_cost,
+SELECT {SHEET}, component, if(direct_inputs >= 0, 'made', 'bought') AS sourcing, cost_level, line_count, quantity,
+       stored_cost, CASE WHEN listings = 1 THEN listed_price END AS master_price,
        if(master_price IS NULL, own_cost,
           {shared.share("quantity", "master_price", "1")})::DECIMAL(28,6) AS refreshed_cost
 FROM (SELECT {SHEET}, pri_part AS component, count(*) AS line_count, sum(pri_perqty)::DECIMAL(28,6) AS quantity,
              sum(pri_cost)::DECIMAL(28,6) AS stored_cost, sum({PRICE_TIMES_QUANTITY}) AS own_cost
-      FROM pri WHERE {ON_A_SHEET} AND {ORDINARY} GROUP BY ALL)
+      FROM pri
+      WHERE {ON_A_SHEET} AND (pri_part IN (SELECT pri_customerid FROM pri)
+                              OR NOT (pri_part LIKE '不良率%' OR pri_part LIKE '佣金%' OR pri_part LIKE '%才'))
+      GROUP BY ALL)
 LEFT JOIN ({MATERIAL_LEVELS}) levels (component) USING (component)
 LEFT JOIN (SELECT asp_id AS component, count(*) AS listings, max(asp_purprice) AS listed_price
            FROM asp GROUP BY ALL) USING (component)

@@ -5,10 +5,14 @@ from random import Random
 
 import pytest
 
-from costloom.operators import blocking, materials
+from costloom.functions.money import to_money
+from costloom.functions.rules import ADDITIVE
+from costloom.operators import additive, blocking, materials, stand_ins
+from costloom.operators.updates import update_where
 from costloom.plans import feedback
 from costloom.queries.materials import converge_cost_feedback
 from costloom.sources.tables import open_source
+from costloom.sources.workspace import materialize
 from tests import by_hand
 from tests.support import (
     amount,
@@ -132,12 +136,14 @@ def test_prices_climb_a_chain_but_not_a_loop(spark, tmp_path):
     assert column(result, "frozen") == [False, False, False, True, True, False, False]
 
 
-def test_a_changed_price_reaches_lines_and_items_once(spark, store):
-    lines = [line(total=12), line("M1", 10, 2, 20, material="M2", total=20), line("M1", 10, mode="N", material="M3")]
-    odi = [{"odi_nbr": n, "odi_customerid": f"M{n}", "odi_price": 11.5 * n} for n in (1, 2)]
-    asp = [header(10), header(20, "M2")]
-    store.run(feedback.propagate_master_prices, source_of(spark, pri=lines, asp=asp, odi=odi))
-    version = store.run(feedback.propagate_master_prices)
-    assert version.table("propagated_prices").isEmpty()
-    assert column(version.table("pri"), "pri_cost") == [0, 24, 0]
-    assert column(version.table("odi"), "odi_price", order="odi_nbr") == [amount(13.8), 23]
+def test_stand_ins_are_recalculated_like_the_lines_behind_them(spark, awkward_dir):
+    def twice(lines):
+        lines = materialize(additive.recalculate(lines).drop(*additive.STEPS)).rows
+        repriced = update_where(lines, f"{ADDITIVE} AND pri_part = '銅線'", {"pri_tbprice": to_money("7")})
+        return additive.recalculate(repriced)
+
+    pri = open_source(spark, awkward_dir).table("pri")
+    whole = stand_ins.with_stand_in(pri, "pri_part = '銅線'")
+    condensed = stand_ins.condensed(whole)
+    assert condensed.count() < 0.7 * pri.count()
+    assert bag(stand_ins.restored(whole, twice(condensed))) == bag(twice(pri), *pri.columns)
