@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.rules import MATERIAL
-from costloom.functions.sql import holds, labelled_rows, named, only_if
+from costloom.functions.sql import assigned, holds, labelled_rows, named, only_if
 from costloom.operators.joins import lookup, unequal_pairs
 from costloom.operators.ranking import top_k
 from costloom.operators.updates import revise
@@ -45,29 +45,25 @@ def fanout_by_material(odi: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def fanout_summary(fanout: DataFrame) -> DataFrame:
-    """The totals of `fanout_by_material`, one row per route even if it is empty. Null means past 2 ** 63."""
+    """The totals of `fanout_by_material`, one row per route even if it is empty.
+
+    Past 2 ** 63 pairs, `join_rows` is null and only the decimal `exact_join_rows` holds their number.
+    """
     measures = {"join_rows": "pairs", "distinct_odi_rows": "left_rows", "distinct_customerid": "1"}
     totals = {
         f"{route.name}_{measure}": f"sum({value}) FILTER (WHERE step_name = '{route.name}')"
         for route in ROUTES
         for measure, value in measures.items()
     }
-    rows = {
-        route.name: {measure: f"try_cast(coalesce({route.name}_{measure}, 0) AS bigint)" for measure in measures}
-        for route in ROUTES
-    }
-    return fanout.agg(*named(**totals)).selectExpr(labelled_rows("step_name", rows))
+    rows = {route.name: {measure: f"coalesce({route.name}_{measure}, 0)" for measure in measures} for route in ROUTES}
+    return _with_exact_count(fanout.agg(*named(**totals)).selectExpr(labelled_rows("step_name", rows)))
 
 
 def fanout_hotspots(fanout: DataFrame, costs: DataFrame, k: int = 50) -> DataFrame:
     """Each route's `k` most amplified materials in `fanout_by_material`, with the view rows behind them."""
     # Spark applies the limit on the rank in every task before the shuffle.
     rank = f"row_number() OVER (PARTITION BY step_name ORDER BY pairs DESC, {MATERIAL}) AS place"
-    worst = (
-        fanout.selectExpr("*", rank)
-        .where(f"place <= {k}")
-        .selectExpr("*", "try_cast(pairs AS bigint) AS join_rows", "left_rows AS odi_rows")
-    )
+    worst = fanout.selectExpr("*", rank, "pairs AS join_rows", "left_rows AS odi_rows").where(f"place <= {k}")
     spread = named(
         pri_assy_count="count(DISTINCT pri_assy)",
         distinct_costs="count(DISTINCT amount)",
@@ -76,7 +72,7 @@ def fanout_hotspots(fanout: DataFrame, costs: DataFrame, k: int = 50) -> DataFra
         rank_no="cast(min(place) AS bigint)",
     )
     # At most k rows per route are broadcast. A view row is in no pair if every item has its cost.
-    return (
+    return _with_exact_count(
         _routed_costs(costs)
         .join(F.broadcast(worst), _ROUTED)
         .where("amount IS DISTINCT FROM sole_left_value")
@@ -122,6 +118,11 @@ def reprice_items(odi: DataFrame, costs: DataFrame) -> DataFrame:
     return items.drop(*ranges)
 
 
+def _with_exact_count(report: DataFrame) -> DataFrame:
+    counts = assigned(join_rows="try_cast(join_rows AS bigint)", exact_join_rows="cast(join_rows AS decimal(38,0))")
+    return report.withColumns(counts)
+
+
 def _routed_costs(costs: DataFrame) -> DataFrame:
     amounts = {route.name: {"amount": only_if(route.sources, route.cost)} for route in ROUTES}
     routed = costs.selectExpr(MATERIAL, "pri_assy", labelled_rows("step_name", amounts))

@@ -61,6 +61,7 @@ def diagnose_snapshots(draft: Draft, since: date, rules: CostRules = RULES) -> N
     `snapshot_diff` and `changed_group_profile`.
     """
     pri, baseline = draft.tables("pri", "pri_baseline")
+    snapshots.require_same_schema(pri, baseline)
     differences = materialize(snapshots.new_or_changed(pri, baseline)).rows
     changed = snapshots.changed_assemblies(differences)
     lines = materialize(snapshots.weighted_lines_of(pri, changed)).rows
@@ -84,14 +85,17 @@ def diagnose_snapshots(draft: Draft, since: date, rules: CostRules = RULES) -> N
 def diagnose_fanout(draft: Draft) -> None:
     """Measure how far the item updates are amplified by joining on the material number alone.
 
-    Writes `fanout_summary`, `fanout_hotspots` and `fanout_source_conflicts`.
+    Writes `fanout_summary`, `fanout_hotspots` and `fanout_source_conflicts`. The first two hold each number of
+    pairs twice: as `join_rows`, null past 2 ** 63, and as the decimal `exact_join_rows`.
     """
     odi, costs = draft.tables("odi", "pri_aspupdate1")
     by_material = materialize(fanout.fanout_by_material(odi, costs)).rows
     with draft.side_by_side() as write:
-        write("fanout_summary", fanout.fanout_summary(by_material))
+        write("fanout_summary", fanout.fanout_summary(by_material), overflows="count_if(join_rows IS NULL)")
         write("fanout_hotspots", fanout.fanout_hotspots(by_material, costs))
         write("fanout_source_conflicts", fanout.source_conflicts(costs))
+    if overflows := draft.written["fanout_summary"].tallies["overflows"]:
+        log.warning("%d routes form more pairs than join_rows can hold; read exact_join_rows", overflows)
 
 
 def diagnose_workload(draft: Draft, database: str = COST_DATABASE) -> None:

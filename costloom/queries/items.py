@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.operators import fanout
 from costloom.plans import cost_update, diagnosis
 from costloom.queries._trial import trial
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 
 
 def reprice_odi(spark: SparkSession, location: str) -> DataFrame:
@@ -16,15 +16,15 @@ def reprice_odi(spark: SparkSession, location: str) -> DataFrame:
 
 def fanout_summary(spark: SparkSession, location: str) -> DataFrame:
     """Per update, the pairs that its join forms against the items that it means to change."""
-    return trial(spark, location, diagnosis.diagnose_fanout).table("fanout_summary")
+    return trial(spark, location, diagnosis.diagnose_fanout).table("fanout_summary").drop("exact_join_rows")
 
 
 def fanout_hotspots(spark: SparkSession, location: str) -> DataFrame:
     """The 50 materials that amplify each update most."""
-    odi, costs = read_tables(spark, location, "odi", "pri_aspupdate1")
-    return fanout.fanout_hotspots(fanout.fanout_by_material(odi, costs), costs)
+    odi, costs = read_all_declared(spark, location, "odi", "pri_aspupdate1")
+    return fanout.fanout_hotspots(fanout.fanout_by_material(odi, costs), costs).drop("exact_join_rows")
 
 
 def fanout_source_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """The 100 materials with the most rival rows in the cost view."""
-    return fanout.source_conflicts(read_table(spark, location, "pri_aspupdate1"))
+    return fanout.source_conflicts(read_declared(spark, location, "pri_aspupdate1"))

@@ -1,28 +1,31 @@
 """Short summaries of the cost tables: counts, totals, ranges and the terms of the weighted formula."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions import money
 from costloom.functions.rules import ADDITIVE, ASSEMBLY, MATERIAL, SHEET, WEIGHTED
-from costloom.functions.sql import listed, named
+from costloom.functions.sql import all_present, listed, named
+from costloom.functions.times import timestamp_literal
 from costloom.operators import additive, reconcile, weighted, weighted_checks
 from costloom.operators.joins import stack
 from costloom.operators.masters import ASP, MASTERS
 from costloom.operators.ranking import top_k
 from costloom.operators.repair import repair_candidates
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_all_declared, read_declared
 
 
 def line_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many lines there are, and how many have a line cost and an assembly cost."""
     counts = named(lines="count(*)", with_line_cost="count(pri_cost)", with_assembly_cost="count(pri_clcost)")
-    return read_table(spark, location, "pri").agg(*counts)
+    return read_declared(spark, location, "pri").agg(*counts)
 
 
 def pending_repairs_per_currency(spark: SparkSession, location: str) -> DataFrame:
     """The pending repairs by the currency that they will overwrite, beside the length of the whole queue."""
-    pri, asp = read_tables(spark, location, "pri", "asp")
+    pri, asp = read_all_declared(spark, location, "pri", "asp")
     queue = repair_candidates(pri, asp)
     currencies = asp.join(ASP.keyed(queue), list(ASP.key)).groupBy("asp_currency").agg(*named(repairs="count(*)"))
     return currencies.withColumn("all_repairs", queue.selectExpr("count(*)").scalar())
@@ -30,7 +33,7 @@ def pending_repairs_per_currency(spark: SparkSession, location: str) -> DataFram
 
 def sheet_totals(spark: SparkSession, location: str) -> DataFrame:
     """The sum of the stored line costs of each complete sheet."""
-    return additive.sheet_totals(read_table(spark, location, "pri"))
+    return additive.sheet_totals(read_declared(spark, location, "pri"))
 
 
 def material_ranges(spark: SparkSession, location: str) -> DataFrame:
@@ -41,7 +44,7 @@ def material_ranges(spark: SparkSession, location: str) -> DataFrame:
         first_created="min(pri_newdate)",
         last_created="max(pri_newdate)",
     )
-    return read_table(spark, location, "pri").groupBy(MATERIAL).agg(*ranges)
+    return read_declared(spark, location, "pri").groupBy(MATERIAL).agg(*ranges)
 
 
 def material_variety(spark: SparkSession, location: str) -> DataFrame:
@@ -51,60 +54,63 @@ def material_variety(spark: SparkSession, location: str) -> DataFrame:
         customers="count(DISTINCT pri_customer)",
         quotes="count(DISTINCT round(pri_pricost, 2))",
     )
-    return read_table(spark, location, "pri_aspupdate1").groupBy(MATERIAL).agg(*variety)
+    return read_declared(spark, location, "pri_aspupdate1").groupBy(MATERIAL).agg(*variety)
 
 
 def assemblies_per_mode(spark: SparkSession, location: str) -> DataFrame:
     """The exact number of assemblies with both keys, per costing mode."""
-    modes = read_table(spark, location, "pri").groupBy("pri_newcostchk")
+    modes = read_declared(spark, location, "pri").groupBy("pri_newcostchk")
     return modes.agg(*named(assemblies=f"count(DISTINCT {listed(ASSEMBLY)})"))
 
 
 def unfinished_lines_per_assembly(spark: SparkSession, location: str) -> DataFrame:
     """Per additive assembly, its lines without an assembly cost and those still flagged as changed."""
     unfinished = named(uncosted_lines="count_if(pri_clcost IS NULL)", flagged_lines="count_if(pri_costflag = 'Y')")
-    return read_table(spark, location, "pri").where(ADDITIVE).groupBy(*ASSEMBLY).agg(*unfinished)
+    return read_declared(spark, location, "pri").where(ADDITIVE).groupBy(*ASSEMBLY).agg(*unfinished)
 
 
 def category_mean_prices(spark: SparkSession, location: str) -> DataFrame:
     """Per category, the cost per unit of quantity over all its lines."""
     mean = money.quotient("sum(pri_cost)", "sum(pri_perqty)")
-    return read_table(spark, location, "pri").groupBy("pri_firstname").agg(*named(mean_price=mean))
+    return read_declared(spark, location, "pri").groupBy("pri_firstname").agg(*named(mean_price=mean))
 
 
 def additive_prices(spark: SparkSession, location: str) -> DataFrame:
     """The distinct prices that each additive assembly offers to the masters, null included."""
-    return reconcile.offered_prices(read_table(spark, location, "pri")).drop("pri_rows")
+    return reconcile.offered_prices(read_declared(spark, location, "pri")).drop("pri_rows")
 
 
 def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines that were keyed in more than once on a sheet, and so count more than once in its total."""
-    entries = read_table(spark, location, "pri").groupBy(*SHEET, "pri_part", "pri_tbprice", "pri_perqty")
+    on_sheets = read_declared(spark, location, "pri").where(all_present(SHEET))
+    entries = on_sheets.groupBy(*SHEET, "pri_part", "pri_tbprice", "pri_perqty")
     return entries.agg(*named(copies="count(*)", first_nbr="min(pri_nbr)")).where("copies > 1")
 
 
 def lines_per_day(spark: SparkSession, location: str) -> DataFrame:
     """The number of lines created on each day."""
-    return read_table(spark, location, "pri").groupBy(*named(day="date(pri_newdate)")).agg(*named(lines="count(*)"))
+    return read_declared(spark, location, "pri").groupBy(*named(day="date(pri_newdate)")).agg(*named(lines="count(*)"))
 
 
-def lines_created_by_now(spark: SparkSession, location: str) -> DataFrame:
-    """Per costing mode, the lines created up to this moment, and those that a wrong clock dated later."""
-    counts = named(
-        past_lines="count_if(pri_newdate <= localtimestamp())", future_lines="count_if(pri_newdate > localtimestamp())"
-    )
-    return read_table(spark, location, "pri").groupBy("pri_newcostchk").agg(*counts)
+def lines_created_by_now(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
+    """Per costing mode, the lines created by the time of the report, and those that a wrong clock dated later.
+
+    That time is `now`, by default this moment in the session's zone. Every row carries it as `checked_at`.
+    """
+    moment = timestamp_literal(now) if now else "localtimestamp()"
+    counts = named(past_lines=f"count_if(pri_newdate <= {moment})", future_lines=f"count_if(pri_newdate > {moment})")
+    return read_declared(spark, location, "pri").groupBy("pri_newcostchk").agg(*counts, *named(checked_at=moment))
 
 
 def price_list(spark: SparkSession, location: str) -> DataFrame:
     """The header master by currency, unknown first, and then from the dearest price down."""
-    prices = read_table(spark, location, "asp").select("asp_currency", "asp_purprice", *ASP.key)
+    prices = read_declared(spark, location, "asp").select("asp_currency", "asp_purprice", *ASP.key)
     return prices.orderBy("asp_currency", F.desc("asp_purprice"), *ASP.key)
 
 
 def costliest_lines(spark: SparkSession, location: str) -> DataFrame:
     """The 100 lines with the greatest cost, where mistyped prices show first."""
-    lines = read_table(spark, location, "pri").select("pri_nbr", "pri_part", "pri_cost")
+    lines = read_declared(spark, location, "pri").select("pri_nbr", "pri_part", "pri_cost")
     return top_k(lines, 100, [F.desc("pri_cost"), "pri_nbr"])
 
 
@@ -112,13 +118,13 @@ def all_master_prices(spark: SparkSession, location: str) -> DataFrame:
     """The prices of both masters in one list."""
     return stack(
         rows.selectExpr(f"'{master.table}' AS target_table", *master.key_as_assembly, f"{master.price} AS price")
-        for master, rows in zip(MASTERS.values(), read_tables(spark, location, *MASTERS))
+        for master, rows in zip(MASTERS.values(), read_all_declared(spark, location, *MASTERS))
     )
 
 
 def new_sheets(spark: SparkSession, location: str) -> DataFrame:
     """The sheets that the baseline doesn't have. Null equals null."""
-    current, baseline = (rows.select(*SHEET).distinct() for rows in read_tables(spark, location, "pri", "pri_baseline"))
+    current, baseline = (rows.select(*SHEET).distinct() for rows in read_all_declared(spark, location, "pri", "pri_baseline"))
     return current.subtract(baseline)
 
 
@@ -143,5 +149,5 @@ def braid_component(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _formula_stage(spark: SparkSession, location: str, stage: str) -> DataFrame:
-    lines = read_table(spark, location, "pri").where(WEIGHTED)
+    lines = read_declared(spark, location, "pri").where(WEIGHTED)
     return weighted_checks.formula_stages(weighted.assembly_sums(lines), weighted.rated_sums(lines))[stage]

@@ -47,15 +47,16 @@ ADDITIVE_PRICES = f"SELECT DISTINCT {ASSEMBLY}, pri_clcost AS price FROM pri WHE
 
 REPEATED_LINES = f"""
 SELECT {SHEET}, pri_part, pri_tbprice, pri_perqty, count(*) AS copies, min(pri_nbr) AS first_nbr
-FROM pri GROUP BY ALL HAVING copies > 1
+FROM pri WHERE {ON_A_SHEET} GROUP BY ALL HAVING copies > 1
 """
 
 LINES_PER_DAY = "SELECT pri_newdate::DATE AS day, count(*) AS lines FROM pri GROUP BY ALL"
 
-LINES_CREATED_BY_NOW = """
-SELECT pri_newcostchk, count(*) FILTER (pri_newdate <= localtimestamp) AS past_lines,
-       count(*) FILTER (pri_newdate > localtimestamp) AS future_lines
-FROM pri GROUP BY pri_newcostchk
+# The result of `lines_created_by_now` for a fixed `now`.
+LINES_CREATED_BY_NEW_YEAR = """
+SELECT pri_newcostchk, count(*) FILTER (pri_newdate <= checked_at) AS past_lines,
+       count(*) FILTER (pri_newdate > checked_at) AS future_lines, checked_at
+FROM (SELECT *, TIMESTAMP '2026-01-01' AS checked_at FROM pri) GROUP BY ALL
 """
 
 PRICE_LIST = """

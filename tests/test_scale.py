@@ -1,18 +1,23 @@
 """What matters on a cluster: hot keys are split, pairs aren't formed, and scans read little."""
 
 import re
+from operator import itemgetter
 from random import Random
 from statistics import median_low
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from costloom.operators import additive, blocking, executions, fanout, ranking, weighted
+from costloom.operators import activity, additive, blocking, executions, fanout, ranking, weighted
 from costloom.operators.joins import lookup
 from costloom.operators.masters import with_master_prices
+from costloom.plans import cost_update, feedback
 from costloom.queries.catalog import QUERIES
 from costloom.sources.schemas import SCHEMAS
-from tests.support import bag, column, settings
+from costloom.sources.tables import open_source
+from tests.event_log import logged_tasks
+from tests.support import bag, column, header, line, settings, write_tables
 
 ROWS = 120_000
 
@@ -91,26 +96,41 @@ HOT_CASES = {
     "item repricing": lambda spark: fanout.reprice_items(*hot_items(spark)),
     "wait classes": lambda spark: executions.classify_waits(busy_session(spark)),
     "blockers": lambda spark: blocking.blocked_requests(*crowded_blocker(spark)),
+    "ranks in one sample": lambda spark: activity.session_transactions(*itemgetter(1, 0, 2)(crowded_blocker(spark))),
 }
 
 
-def largest_task_share(rows) -> float:
-    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow().column("task")
-    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+def largest_task_share(spark, folder, case) -> float:
+    """The most rows that one task of any stage receives from a shuffle, as a share of a table."""
+    with logged_tasks(spark, folder) as tasks:
+        case(spark).write.format("noop").mode("append").save()
+    return max(task.received for task in tasks) / ROWS
 
 
 @pytest.mark.parametrize("case", HOT_CASES)
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, case):
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks_in_every_stage(spark, tmp_path, case):
     with settings(spark, AS_IF_HUGE):
-        assert largest_task_share(HOT_CASES[case](spark)) < 0.15
+        assert largest_task_share(spark, tmp_path, HOT_CASES[case]) < 0.15
 
 
-def test_a_plain_join_to_an_aggregate_would_not_be(spark):
+def test_a_plain_join_to_an_aggregate_would_not_be(spark, tmp_path):
     rows = spark.range(ROWS, numPartitions=16).selectExpr("id", "if(id % 3 = 0, -1, id div 15) AS key")
     totals = rows.groupBy("key").count()
     with settings(spark, AS_IF_HUGE):
-        assert largest_task_share(rows.join(totals, "key", "left")) > 1 / 3
-        assert largest_task_share(lookup(rows, totals, ["key"])) < 0.15
+        assert largest_task_share(spark, tmp_path, lambda _: rows.join(totals, "key", "left").repartition(32)) > 1 / 3
+        assert largest_task_share(spark, tmp_path, lambda _: lookup(rows, totals, ["key"])) < 0.15
+
+
+@pytest.mark.parametrize("job", [cost_update.additive_recovery, feedback.converge_cost_feedback])
+def test_a_job_reads_the_lines_four_times_and_writes_them_once(spark, store, tmp_path, job):
+    # So few sheets that their tallies hardly count, and a price that climbs through all four materials.
+    lines = [line(price=n % 7, material=f"M{n % 4}") for n in range(20_000)]
+    lines += [line(f"M{n}", material=f"M{n + 1}") for n in range(3)]
+    export = write_tables(tmp_path / "export", pri=lines, asp=[header(1, f"M{n}") for n in range(4)])
+    with logged_tasks(spark, tmp_path) as tasks:
+        store.run(job, open_source(spark, export))
+    read, _, written = (sum(rows) / len(lines) for rows in zip(*tasks))
+    assert read < 4.1 and written < 1.1
 
 
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
@@ -121,7 +141,7 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 def test_pairs_are_counted_without_being_formed(spark):
     hot = ROWS // 3
     summary = fanout.fanout_summary(fanout.fanout_by_material(*hot_items(spark)))
-    assert ("odi_other", hot * hot - hot, hot, 1) in bag(summary)
+    assert ("odi_other", hot * hot - hot, hot, 1, hot * hot - hot) in bag(summary)
     lines = hot_lines(spark, "Y1")
     drift = weighted.material_drift_counts(lines, weighted.material_cost(lines))
     assert drift.where("pri_customerid = '-1'").first().pairs == hot * (hot // 5)
@@ -140,13 +160,12 @@ def test_rows_are_numbered_across_many_partitions(spark):
         assert len(numbered.inputFiles()) == 32
 
 
-def test_an_oversized_group_is_ranked_like_a_small_one(spark):
+def test_groups_that_span_partitions_are_ranked_as_by_a_window(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id % 50) AS sample", "nullif(id % 7, 0) AS age")
     order = [F.desc("age"), "id"]
     with settings(spark, AS_IF_HUGE):
-        by_sort = ranking.rank_within(rows, ["sample"], order, window_rows=100)
-        assert by_sort.inputFiles()
-        assert bag(by_sort) == bag(ranking.rank_within(rows, ["sample"], order))
+        by_window = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy("sample").orderBy(*order)))
+        assert bag(ranking.rank_within(rows, ["sample"], order)) == bag(by_window)
 
 
 def test_the_median_is_exact_over_the_whole_range(spark):
