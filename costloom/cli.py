@@ -1,33 +1,41 @@
 """The command line: `python -m costloom <command> --help`.
 
-Exit status 0 means success, 1 that a job refused its input or its own output, 2 wrong usage, and 3 that the
-work is done but a price master is out of sync.
+Exit status 0 means success, 1 that a job refused its input or its own output, 2 wrong usage, and 3 that a
+price master is out of sync, whether after the work or at a gate before it.
 """
 
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.errors import CostloomError, RejectedRowsError
-from costloom.plans import cost_update, diagnosis, feedback, loading, nightly, recovery, repair, training
+from costloom.errors import CostloomError, OutOfSyncError, RejectedRowsError
+from costloom.operators.masters import ASP
+from costloom.operators.reconcile import price_trace
+from costloom.plans import cost_update, diagnosis, feedback, loading, nightly, recovery, repair, runbook, training
 from costloom.plans.verification import check_sync
 from costloom.queries.catalog import QUERIES
 from costloom.session import build_session
 from costloom.sources.store import TableStore, Version
-from costloom.sources.tables import open_source
+from costloom.sources.tables import open_source, read_all_declared
 from costloom.streaming import prices, workload
 from costloom.streaming.feed import Feed
 
 REFUSED = 1
 OUT_OF_SYNC = 3
 
-RUNS = {"nightly": nightly.scheduled_cost_update, "recover": recovery.recover_prices}
+RUNS = {
+    "nightly": nightly.scheduled_cost_update,
+    "recover": recovery.recover_prices,
+    "runbook": runbook.gated_cost_update,
+}
 JOBS = {
     "load": loading.load_cost_tables,
     "merge-baseline": loading.merge_snapshot_changes,
@@ -41,8 +49,10 @@ JOBS = {
     "queue-repairs": repair.queue_repairs,
     "repair": repair.repair_batches,
     "override": repair.override_prices,
+    "override-one": repair.override_price,
     "propagate": feedback.propagate_master_prices,
     "rebuild-bom": feedback.rebuild_bill_of_materials,
+    "explode-bom": feedback.explode_bill_of_materials,
     "converge": feedback.converge_cost_feedback,
     "diagnose-quantities": diagnosis.report_zero_quantities,
     "diagnose-material-cost": diagnosis.diagnose_material_cost,
@@ -70,15 +80,26 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _price(text: str) -> Decimal | None:
+    if not re.fullmatch(r"null|-?[0-9]{1,12}(\.[0-9]{1,6})?", text):
+        raise argparse.ArgumentTypeError("must be null, or a number of up to 12 digits and 6 decimals")
+    return None if text == "null" else Decimal(text)
+
+
 # A command offers those of these options that its function has a parameter for.
 OPTIONS: dict[str, dict[str, Any]] = {
     "run_id": {"help": "names the run; give it again to resume"},
     "strict": {"action": "store_true", "help": "stop before writing if any price is ambiguous"},
+    "gated": {"action": "store_true", "help": "refuse to run unless both masters are in sync"},
+    "material": {"help": "the material number of the key"},
+    "assembly": {"help": "the assembly number of the key"},
+    "price": {"type": _price, "help": "the new price, or null to erase it"},
     "table": {"choices": ["asp", "aspnum"], "help": "the price master to sync"},
     "batch_size": {"type": _positive, "help": "repairs per batch"},
     "max_batches": {"type": _positive, "help": "stop after this many batches"},
     "since": {"type": date.fromisoformat, "help": "count lines dated after this day"},
     "day": {"type": date.fromisoformat, "help": "the day to look at"},
+    "now": {"type": datetime.fromisoformat, "help": "the time of the report; by default this moment"},
     "cutoff": {"type": date.fromisoformat, "help": "learn from the rows before this day"},
     "reuse_model": {"action": "store_true", "help": "score with the stored model instead of training"},
     "database": {"help": "the name of the cost database in the samples"},
@@ -100,7 +121,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"refused: {error}", file=sys.stderr)
         if isinstance(error, RejectedRowsError):
             error.rows.show(truncate=False)
-        return REFUSED
+        return OUT_OF_SYNC if isinstance(error, OutOfSyncError) else REFUSED
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query.")
     query.set_defaults(handler=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    for option in ("since", "day", "cutoff"):
+    for option in ("since", "day", "now", "cutoff"):
         _add_option(query, option)
 
     show = commands.add_parser("show", help="Show or export a table that a job has published.")
@@ -136,7 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("name")
     show.add_argument("--version", type=int, help="by default the latest")
 
-    for command in (query, show):
+    trace = commands.add_parser("trace", help="Show the prices that the lines and both masters hold for one key.")
+    trace.set_defaults(handler=_trace)
+    for option in ("material", "assembly"):
+        _add_option(trace, option, required=True)
+
+    for command in (query, show, trace):
         command.add_argument("--input", required=True, help="where to read")
         command.add_argument("--output", help="a new folder for all rows; without it, the first ones are shown")
         command.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
@@ -183,6 +209,12 @@ def _check_sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return OUT_OF_SYNC if status.tallies["alerts"] else 0
 
 
+def _trace(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    pri, asp, aspnum = read_all_declared(spark, arguments.input, "pri", "asp", "aspnum")
+    key = ASP.single_key(spark, arguments.material, arguments.assembly)
+    return _deliver(price_trace(key, pri, asp=asp, aspnum=aspnum).orderBy("src", "price"), arguments)
+
+
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     query, options = QUERIES[arguments.name], _options(arguments)
     foreign = options.keys() - inspect.signature(query).parameters.keys()

@@ -1,5 +1,6 @@
 """The scheduled cost update: both costing methods and the items, published together or not at all."""
 
+from costloom.errors import OutOfSyncError
 from costloom.functions.rules import RULES, CostRules
 from costloom.operators.joins import stack
 from costloom.operators.masters import MASTERS, price_changes
@@ -11,14 +12,17 @@ from costloom.sources.store import Draft, Source, TableStore
 
 
 def scheduled_cost_update(
-    source: Source, store: TableStore, run_id: str, strict: bool = False, rules: CostRules = RULES
+    source: Source, store: TableStore, run_id: str, strict: bool = False, gated: bool = False, rules: CostRules = RULES
 ) -> Outcome:
     """Update `pri`, `asp`, `aspnum` and `odi`, publish them as one version and verify that version.
 
-    A stopped run resumes at its first unfinished stage; a finished run id changes nothing more.
+    A stopped run resumes at its first unfinished stage; a finished run id changes nothing more. With `gated`,
+    the update is refused unless both masters are in sync with the stored costs beforehand.
     """
     run = ResumableRun(store, source, "nightly", run_id)
     run.stage("validate", validate_cost_tables)
+    if gated:
+        run.stage("gate", _require_in_sync)
     run.stage("weighted", cost_update.weighted_update, strict=strict, rules=rules, hand_over=True)
     run.stage("additive", cost_update.additive_update, strict=strict, rules=rules)
     run.stage("items", cost_update.reprice_items)
@@ -27,6 +31,11 @@ def scheduled_cost_update(
     return Outcome(version, not check_sync(version).tallies["alerts"])
 
 
+def _require_in_sync(draft: Draft) -> None:
+    if check_sync(draft.source).tallies["alerts"]:
+        raise OutOfSyncError("the price masters are out of sync; recover them before the update")
+
+
 def _report_price_changes(draft: Draft) -> None:
     changes = (price_changes(master, draft.source.table(name), draft.table(name)) for name, master in MASTERS.items())
     draft.write("price_changes", stack(changes))

@@ -9,10 +9,13 @@ from costloom.operators.reconcile import missing_master_rows, sync_status
 from costloom.operators.repair import BATCH_SIZE
 from costloom.plans import cost_update, repair
 from costloom.plans.runs import Outcome, ResumableRun, counted
+from costloom.plans.verification import check_sync
 from costloom.sources.store import Draft, Source, TableStore
 
 log = logging.getLogger(__name__)
 
+NEEDLESS = "both masters are in sync already, and recovering can only create new differences"
+
 
 def recover_prices(
     source: Source,
@@ -29,6 +32,7 @@ def recover_prices(
     its first unfinished stage.
     """
     run = ResumableRun(store, source, "recovery", run_id)
+    run.stage("precheck", _warn_if_in_sync)
     run.stage("recalculate", cost_update.additive_recovery, strict=strict, rules=rules)
     run.stage("queue", repair.queue_repairs)
     run.stage("repair", repair.repair_batches, batch_size=batch_size)
@@ -40,6 +44,11 @@ def recover_prices(
     return Outcome(version, cleared)
 
 
+def _warn_if_in_sync(draft: Draft) -> None:
+    if not check_sync(draft).tallies["alerts"]:
+        log.warning(NEEDLESS)
+
+
 def _verify(draft: Draft) -> None:
     left = draft.written["repair_queue"].count
     if left:

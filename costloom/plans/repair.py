@@ -1,15 +1,20 @@
 """Repairing `asp` from a stored queue, in as many sittings as the systems downstream need."""
 
 import logging
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
 
 from costloom.errors import CostloomError
+from costloom.functions.money import MONEY
 from costloom.functions.rules import ASSEMBLY
 from costloom.functions.sql import all_present
 from costloom.operators import repair
 from costloom.operators.joins import stack
 from costloom.operators.masters import ASP
 from costloom.operators.reconcile import ambiguous_prices, require_unambiguous
-from costloom.plans.runs import counted
+from costloom.plans.runs import counted, now
+from costloom.sources.schemas import boxed
 from costloom.sources.store import Draft
 
 log = logging.getLogger(__name__)
@@ -39,7 +44,8 @@ def repair_batches(draft: Draft, batch_size: int = repair.BATCH_SIZE, max_batche
     """Apply the next batches of the stored queue, or all of them.
 
     Writes `asp`, the shortened `repair_queue`, this sitting's `repaired_prices` and the growing
-    `repair_progress`. They are published together, so no candidate is lost or applied twice.
+    `repair_progress`, with each batch's time in `applied_at`. They are published together, and every sitting
+    takes `asp` from beside the queue whatever its source, so no candidate is lost or applied twice.
     """
     queue = draft.stored("repair_queue")
     if queue is None:
@@ -54,9 +60,11 @@ def repair_batches(draft: Draft, batch_size: int = repair.BATCH_SIZE, max_batche
     taken = queue.count if max_batches is None else min(queue.count, max_batches * batch_size)
     plan = repair.cut_batches(pending.where(f"queue_no < {first + taken}"), batch_size, first, done["batches"] + 1)
 
-    asp = draft.table("asp")
+    asp = boxed(draft.stored("asp").rows, "asp")
     progress = repair.batch_progress(plan, asp, first + queue.count - 1)
-    progress = progress.selectExpr("batch_no", f"{done['runs'] + 1}L AS run_no", "* EXCEPT (batch_no)")
+    progress = progress.selectExpr(
+        "batch_no", f"{done['runs'] + 1}L AS run_no", "* EXCEPT (batch_no)", f"{now()} AS applied_at"
+    )
     earlier = [draft.stored("repair_progress").rows] if done["runs"] else []
     repaired = repair.apply_batches(asp, plan)
     with draft.side_by_side() as write:
@@ -79,8 +87,20 @@ def override_prices(draft: Draft) -> None:
     Writes `asp`, every key's verdict in `override_outcomes`, and in `overrides_set_aside` those that were
     rolled back, name no `asp` row or lack a key.
     """
-    overrides, pri, asp, aspnum = draft.tables("price_overrides", "pri", "asp", "aspnum")
-    judged = draft.write("override_outcomes", repair.judge_overrides(overrides, pri, asp, aspnum)).rows
+    _override(draft, draft.table("price_overrides"))
+
+
+def override_price(draft: Draft, material: str, assembly: str, price: Decimal | None) -> None:
+    """Apply one hand-entered price, or erase one, by the rules of `override_prices`."""
+    amount = f"cast({'NULL' if price is None else f'{price:f}BD'} AS {MONEY}) AS new_price"
+    key = ASP.single_key(draft.spark, material, assembly)
+    _override(draft, key.selectExpr("*", "1L AS override_id", amount, f"{now()} AS entered_at"))
+
+
+def _override(draft: Draft, overrides: DataFrame) -> None:
+    pri, asp, aspnum = draft.tables("pri", "asp", "aspnum")
+    outcomes = {each: f"count_if(outcome = '{each}')" for each in ("committed", "unchanged", "rolled_back", "missing")}
+    judged = draft.write("override_outcomes", repair.judge_overrides(overrides, pri, asp, aspnum), **outcomes).rows
     shown = (*ASP.key, "override_id", "new_price")
     set_aside = [
         judged.where("outcome IN ('missing', 'rolled_back')").select(*shown, "outcome"),
@@ -94,4 +114,4 @@ def override_prices(draft: Draft) -> None:
 def _lines_in_store(draft: Draft) -> str | None:
     """Identifies the state of the cost lines, which get a new folder whenever they are written."""
     lines = draft.stored("pri")
-    return lines and lines.path.rpartition("/")[2]
+    return lines and lines.folder_name

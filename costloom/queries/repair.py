@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.operators import repair
 from costloom.operators.joins import lookup
 from costloom.operators.masters import ASP
-from costloom.plans import recovery
+from costloom.plans import recovery, runbook
 from costloom.plans import repair as jobs
 from costloom.queries._trial import trial, trial_store
+from costloom.sources.schemas import columns_of
 from costloom.sources.store import Version
-from costloom.sources.tables import open_source, read_tables
+from costloom.sources.tables import open_source, read_all_declared
 
 
 def repair_candidates(spark: SparkSession, location: str) -> DataFrame:
@@ -19,19 +20,19 @@ def repair_candidates(spark: SparkSession, location: str) -> DataFrame:
 
 def top_repair_candidates(spark: SparkSession, location: str) -> DataFrame:
     """The 200 pending repairs that touch the most cost lines."""
-    candidates = repair.repair_candidates(*read_tables(spark, location, "pri", "asp"))
+    candidates = repair.repair_candidates(*read_all_declared(spark, location, "pri", "asp"))
     return repair.top_candidates(candidates.drop("current_price"))
 
 
 def plan_repair_batches(spark: SparkSession, location: str) -> DataFrame:
     """Every pending repair with its place in the queue, smallest impact first, and its batch of 50."""
-    candidates = repair.repair_candidates(*read_tables(spark, location, "pri", "asp"))
+    candidates = repair.repair_candidates(*read_all_declared(spark, location, "pri", "asp"))
     return repair.plan_batches(candidates.drop("current_price"))
 
 
 def repair_batch_impact(spark: SparkSession, location: str) -> DataFrame:
     """How many items and cost lines depend on each planned batch."""
-    pri, asp, odi = read_tables(spark, location, "pri", "asp", "odi")
+    pri, asp, odi = read_all_declared(spark, location, "pri", "asp", "odi")
     return repair.batch_impact(repair.plan_batches(repair.repair_candidates(pri, asp)), pri, odi)
 
 
@@ -42,7 +43,7 @@ def apply_repair(spark: SparkSession, location: str) -> DataFrame:
 
 def repair_progress(spark: SparkSession, location: str) -> DataFrame:
     """The rows that each batch of 50 repairs, and the candidates that remain after it."""
-    return trial(spark, location, jobs.apply_repair).table("repair_progress").drop("run_no")
+    return trial(spark, location, jobs.apply_repair).table("repair_progress").drop("run_no", "applied_at")
 
 
 def resume_repair(spark: SparkSession, location: str) -> DataFrame:
@@ -54,7 +55,7 @@ def resume_repair(spark: SparkSession, location: str) -> DataFrame:
     for batch_size, parts in ((50, 2), (20, 1), (1, 1)):
         full_batches = version.tables["repair_queue"].count // parts // batch_size
         version = version.store.run(jobs.repair_batches, batch_size=batch_size, max_batches=full_batches)
-    return version.table("repair_progress")
+    return version.table("repair_progress").drop("applied_at")
 
 
 def recover_prices(spark: SparkSession, location: str) -> DataFrame:
@@ -63,6 +64,12 @@ def recover_prices(spark: SparkSession, location: str) -> DataFrame:
     return _with_batches(outcome.version).selectExpr("* EXCEPT (batch_no)", "batch_no IS NOT NULL AS repaired")
 
 
+def gated_cost_update(spark: SparkSession, location: str) -> DataFrame:
+    """Per stage of the runbook and master: whether it ran, the prices that it changed and what stayed out of sync."""
+    outcome = runbook.gated_cost_update(open_source(spark, location), trial_store(spark), "trial")
+    return outcome.version.table("runbook_stages")
+
+
 def override_prices(spark: SparkSession, location: str) -> DataFrame:
     """What becomes of each key's latest hand-entered price: it stays only if all three tables then agree."""
     return trial(spark, location, jobs.override_prices).table("override_outcomes")
@@ -70,4 +77,4 @@ def override_prices(spark: SparkSession, location: str) -> DataFrame:
 
 def _with_batches(version: Version) -> DataFrame:
     batches = ASP.keyed(version.table("repaired_prices")).select(*ASP.key, "batch_no")
-    return lookup(version.table("asp"), batches, ASP.key)
+    return lookup(version.table("asp").select(*columns_of("asp")), batches, ASP.key)

@@ -2,7 +2,10 @@
 
 from costloom.queries import shared_sql as shared
 from costloom.queries.additive_sql import four_steps
-from costloom.queries.shared_sql import ASSEMBLY, ON_ASP
+from costloom.queries.prices_sql import SYNC_STATUS
+from costloom.queries.shared_sql import ASSEMBLY, ON_ASP, Y1, Y2
+from costloom.queries.weighted_sql import THREE_STEPS
+from costloom.sources.schemas import columns_of
 
 LATEST_OVERRIDES = """
 FROM price_overrides WHERE asp_id IS NOT NULL AND asp_vendormaterialno IS NOT NULL
@@ -77,3 +80,60 @@ LEFT JOIN asp USING (asp_id, asp_vendormaterialno)
 LEFT JOIN ({shared.verdicts("pri")}) {ON_ASP}
 LEFT JOIN aspnum ON aspnum_id = asp_id AND aspnum_num = asp_vendormaterialno
 """
+
+
+def _after(stage: str, statement: str) -> str:
+    """A statement over the tables as a stage left them."""
+    tables = ", ".join(f"{table} AS (FROM {stage}_{table})" for table in ("pri", "asp", "aspnum"))
+    return f"WITH {tables} FROM ({statement})"
+
+
+def _stage(name: str, before: str, runs_if: str, otherwise: str, **tables: str) -> str:
+    """The tables after a stage, which runs if a test on the previous sync check holds, and the stage's rows."""
+    runs = f"(SELECT {runs_if} FROM {before})"
+    states = "".join(
+        f"""{name}_{table} AS MATERIALIZED (
+                SELECT {", ".join(columns_of(table))} FROM ({_after(before, rows)}) WHERE {runs}
+                UNION ALL FROM {before}_{table} WHERE NOT {runs}),"""
+        for table, rows in tables.items()
+    )
+    earlier, later = (shared.both_masters(f"{stage}_asp", f"{stage}_aspnum") for stage in (before, name))
+    return f"""{states}
+    {name} AS MATERIALIZED (
+        SELECT '{name}' AS stage, if({runs}, 'done', '{otherwise}') AS status,
+               (SELECT count(*) FROM ({earlier}) earlier JOIN ({later}) later USING (target_table, {ASSEMBLY})
+                WHERE earlier.target_table = checked.target_table
+                  AND earlier.price IS DISTINCT FROM later.price) AS changed_rows, *
+        FROM ({_after(name, SYNC_STATUS)}) checked)"""
+
+
+_RECOVERY = _stage(
+    "recovery",
+    "precheck",
+    "bool_or(alert)",
+    "skipped",
+    pri=four_steps(),
+    asp=RECOVER_PRICES,
+    aspnum=f"WITH costed AS ({four_steps()}) FROM ({shared.synced_aspnum('costed')})",
+)
+_BOTH_METHODS = f"""
+WITH weighted AS ({THREE_STEPS}), additive AS ({four_steps("weighted")}),
+     weighted_asp AS ({shared.synced_asp("weighted", Y1)}), weighted_aspnum AS ({shared.synced_aspnum("weighted", Y1)})
+"""
+_OFFICIAL_UPDATE = _stage(
+    "official_update",
+    "recovery",
+    "NOT bool_or(alert)",
+    "blocked",
+    pri=f"{_BOTH_METHODS} FROM additive",
+    asp=f"{_BOTH_METHODS} FROM ({shared.synced_asp('additive', Y2, 'weighted_asp')})",
+    aspnum=f"{_BOTH_METHODS} FROM ({shared.synced_aspnum('additive', Y2, 'weighted_aspnum')})",
+)
+
+GATED_COST_UPDATE = f"""
+WITH precheck_pri AS (FROM pri), precheck_asp AS (FROM asp), precheck_aspnum AS (FROM aspnum),
+     precheck AS (SELECT 'precheck' AS stage, 'done' AS status, 0 AS changed_rows, * FROM ({SYNC_STATUS})),
+     {_RECOVERY}, {_OFFICIAL_UPDATE}
+SELECT stage, target_table, status, changed_rows, not_synced_rows, missing_rows
+FROM (FROM precheck UNION ALL FROM recovery UNION ALL FROM official_update)
+"""

@@ -1,10 +1,13 @@
 """An incident from start to end on the command line."""
 
+import re
+
 import pytest
 
 from costloom import cli
 from costloom.queries.catalog import QUERIES
-from tests.support import header, inner, line, sampled_request, write_tables
+from costloom.sources.tables import read_table
+from tests.support import bag, header, inner, line, sampled_request, write_tables
 
 
 @pytest.fixture
@@ -40,6 +43,38 @@ def test_load_recalculate_repair_and_verify(run, tmp_path):
     assert run(f"show asp --input {store} --version 99")[0] == cli.REFUSED
 
 
+def test_no_repair_is_lost_when_every_sitting_names_the_export(run, spark, tmp_path):
+    names, store = "ABC", tmp_path / "store"
+    pri, asp = [line(total=2, assembly=name) for name in names], [header(1, assembly=name) for name in names]
+    places = f"--input {write_tables(tmp_path / 'export', pri=pri, asp=asp)} --output {store}"
+    for command in ("queue-repairs", "repair --batch-size 1 --max-batches 2", "repair"):
+        assert run(f"{command} {places}")[0] == 0
+    assert bag(read_table(spark, store, "asp"), "asp_purprice") == {(2,): 3}
+    assert read_table(spark, store, "repair_queue").isEmpty()
+
+
+def test_one_key_is_traced_and_overridden(run, tmp_path):
+    pri = [line(total=2.5), line(total=2.5), line(total=8, assembly="A2")]
+    export, store = write_tables(tmp_path / "export", pri=pri, asp=[header(1)], aspnum=[inner(2.5)]), tmp_path / "store"
+    key = "--material M1 --assembly A1"
+    run(f"load --input {export} --output {store}")
+
+    def traced():
+        return re.findall(r"\|(\w+)\|([\d.]+)\|(\d+)\|", run(f"trace --input {store} {key}")[1].replace(" ", ""))
+
+    assert traced() == [("asp", "1.000000", "1"), ("aspnum", "2.500000", "1"), ("pri", "2.500000", "2")]
+    assert "rolled_back=1" in run(f"override-one --output {store} {key} --price null")[1]
+    assert "committed=1" in run(f"override-one --output {store} {key} --price 2.5")[1]
+    assert traced()[0] == ("asp", "2.500000", "1")
+
+
+def test_a_shut_gate_shows_in_the_exit_status(run, tmp_path):
+    places = f"--input {write_tables(tmp_path / 'export', pri=[line()])} --output {tmp_path / 'store'}"
+    assert run(f"nightly {places} --run-id 1 --gated")[0] == cli.OUT_OF_SYNC
+    assert run(f"runbook {places} --run-id 1")[0] == cli.OUT_OF_SYNC
+    assert "blocked" in run(f"show runbook_stages --input {tmp_path / 'store'}")[1]
+
+
 def test_a_refusal_shows_the_offending_rows(run, tmp_path):
     export = write_tables(tmp_path / "export", pri=[line(total=price, assembly="DISPUTED") for price in (1, 2)])
     status, shown = run(f"update-additive --input {export} --output {tmp_path / 'store'} --strict")

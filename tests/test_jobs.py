@@ -2,13 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from costloom.errors import AmbiguousPricesError, CostloomError, InvalidKeysError, PublishConflictError
-from costloom.plans import cost_update, diagnosis, loading, nightly, recovery, repair
+from costloom.errors import AmbiguousPricesError, CostloomError, InvalidKeysError, PublishConflictError, SchemaError
+from costloom.operators import fanout
+from costloom.plans import cost_update, diagnosis, feedback, loading, nightly, recovery, repair
 from costloom.plans.runs import ResumableRun
 from costloom.queries.additive_sql import four_steps
-from costloom.queries.snapshots import BASELINE_DAY
+from costloom.queries.snapshots import BASELINE_DAY, audit_column_profile
 from costloom.queries.weighted_sql import THREE_STEPS
 from costloom.sources.schemas import COST_TABLES, columns_of
 from costloom.sources.store import TableStore
@@ -34,6 +37,16 @@ def contents(version, names=UPDATED):
     return {name: bag(version.table(name)) for name in names}
 
 
+def with_columns(folder, tables, **values):
+    """Add columns that no schema declares to some tables of a folder."""
+    for name in tables:
+        table = pq.read_table(f"{folder}/{name}.parquet")
+        for extra, value in values.items():
+            table = table.append_column(extra, pa.array([value] * table.num_rows, pa.string()))
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return folder
+
+
 def stale_database(spark, **tables):
     """Six sound assemblies whose costs and prices are all out of date."""
     names = "ABCDEF"
@@ -97,8 +110,11 @@ def test_the_additive_recovery_converges_and_leaves_asp_alone(spark, store):
     assert "asp" not in version.tables
     assert column(version.table("remaining_work"), "rows_count", order="item") == [0, 0, 0, 0]
     assert ("M1", "B", 4, "4.000000", "臺幣") in bag(version.table("aspnum"))
-    run_log = version.table("additive_run_log").where("elapsed_sec > 0 AND ended_at > started_at")
-    assert column(run_log, "affected_rows", order="step_name") == [21, 0, 0, 18, 6]
+    steps = version.table("additive_run_log").orderBy("step_name").collect()
+    assert [step.affected_rows for step in steps] == [21, 0, 0, 18, 6]
+    assert [step.timed_with for step in steps] == ["step1_pri_cost"] * 4 + ["step6_aspnum"]
+    assert [step.elapsed_sec > 0 for step in steps] == [True, False, False, False, True]
+    assert sum(step.elapsed_sec for step in steps) < (steps[0].ended_at - steps[0].started_at).total_seconds()
 
 
 def test_ambiguous_assemblies_are_listed_and_held_back(spark, store):
@@ -162,17 +178,106 @@ def test_a_run_is_not_finished_from_a_newer_export(spark, store, tmp_path):
         run_on(line(), line()).stage("weighted", cost_update.weighted_update)
 
 
+def test_a_folder_rewritten_at_the_same_size_is_not_resumed(spark, store, tmp_path):
+    export, file = tmp_path / "export", tmp_path / "export" / "pri.parquet" / "lines.parquet"
+    file.parent.mkdir(parents=True)
+
+    def rewrite(price):
+        pq.write_table(frame(spark, "pri", [line(price=price, nbr=1)]).toArrow(), file, compression="none")
+        return file.stat().st_size
+
+    def stage(name):
+        ResumableRun(store, open_source(spark, export), "nightly", "night-1").stage(name, lambda draft: None)
+
+    size = rewrite(1)
+    stage("first")
+    stage("second")
+    assert rewrite(2) == size
+    with pytest.raises(CostloomError, match="input has changed"):
+        stage("third")
+
+
+def test_a_changed_catalog_table_is_not_resumed(spark, store):
+    def stage(name, lines):
+        lines.createOrReplaceGlobalTempView("pri")
+        run = ResumableRun(store, open_source(spark, "catalog:global_temp"), "nightly", "night-1")
+        run.stage(name, lambda draft: None)
+
+    pri = frame(spark, "pri", [line(), line()])
+    stage("first", pri)
+    stage("second", pri.repartition(3))
+    for changed in (pri.union(pri), pri.withColumn("pri_cost", pri.pri_tbprice)):
+        with pytest.raises(CostloomError, match="input has changed"):
+            stage("third", changed)
+
+
+def test_undeclared_columns_survive_every_job(spark, store, tmp_path):
+    # Two of the names are also those of working columns, and one needs quoting.
+    extras = {"pri_modifyuser": "lin", "changed": "yes", "price": "ask", "a `b`.c": "odd"}
+    rows = {"asp": [header(5)], "aspnum": [inner(5)], "odi": [{"odi_nbr": 1}], "pld": [{"pld_nbr": 1}]}
+    lines = [line(price=2), line(price=3, mode="Y1", assembly="A2"), line(mode="N", assembly="A3")]
+    export = with_columns(write_tables(tmp_path / "export", pri=lines, pri_baseline=lines, **rows), rows, **extras)
+    with_columns(export, ["pri"], **extras)
+    with_columns(export, ["pri_baseline"], **{**extras, "a `b`.c": "older"})
+
+    store.run(loading.load_cost_tables, open_source(spark, export))
+    changes = store.run(loading.merge_snapshot_changes, open_source(spark, export)).table("line_changes")
+    assert column(changes, "changed_columns") == ["a `b`.c"] * 3
+    store.run(repair.apply_repair)
+    nightly.scheduled_cost_update(store.latest(), store, "night-1")
+    store.run(cost_update.incremental_additive_update)
+    store.run(cost_update.sync_additive_master, table="aspnum")
+    store.run(feedback.propagate_master_prices)
+    version = store.run(feedback.converge_cost_feedback)
+    for name in ("pri", "pri_baseline", *rows):
+        table = version.table(name)
+        assert table.columns == [*columns_of(name), *extras]
+        assert {row[-len(extras) :] for row in table.collect()} == {tuple(extras.values())}
+    audited = bag(audit_column_profile(spark, store.folder.root), "table_name", "column_name", "min_value")
+    assert ("pri", "pri_modifyuser", "lin") in audited
+
+
+@pytest.mark.parametrize(
+    ("job", "options"), [(loading.merge_snapshot_changes, {}), (diagnosis.diagnose_snapshots, {"since": BASELINE_DAY})]
+)
+def test_snapshots_of_different_schemas_are_refused(spark, store, tmp_path, job, options):
+    export = with_columns(write_tables(tmp_path / "export", pri=[line()]), ["pri"], pri_modifyuser="lin")
+    with pytest.raises(SchemaError, match="pri_modifyuser"):
+        store.run(job, open_source(spark, export), **options)
+
+
+def test_lines_that_cannot_be_divided_out_are_listed(spark, store, caplog):
+    lines = [line("箱才", quantity=0, nbr=1), line("箱才", nbr=2), line("箱才", quantity=0, mode="Y1"), line(quantity=0)]
+    version = store.run(diagnosis.report_zero_quantities, source_of(spark, pri=lines))
+    assert column(version.table("zero_quantity_lines"), "pri_nbr") == [1]
+    assert "quantity of zero" in caplog.text
+
+
+def test_more_pairs_than_a_bigint_holds_are_still_reported_exactly(spark, store, monkeypatch, caplog):
+    def amplified(odi, costs, count=fanout.fanout_by_material):
+        return count(odi, costs).selectExpr("* EXCEPT (pairs)", f"pairs * {10**20 + 1}BD AS pairs")
+
+    monkeypatch.setattr(fanout, "fanout_by_material", amplified)
+    odi = [{"odi_nbr": 1, "odi_customerid": "M1", "odi_customer": "C1", "odi_price": 1}]
+    costs = [{"pri_customerid": "M1", "pri_pricost": 2}]
+    version = store.run(diagnosis.diagnose_fanout, source_of(spark, odi=odi, pri_aspupdate1=costs))
+    for report in ("fanout_summary", "fanout_hotspots"):
+        assert (None, 10**20 + 1) in bag(version.table(report), "join_rows", "exact_join_rows")
+    assert "read exact_join_rows" in caplog.text
+
+
 def test_a_run_id_cannot_name_another_folder(spark, store):
     with pytest.raises(CostloomError, match="run id"):
         nightly.scheduled_cost_update(stale_database(spark), store, "../elsewhere")
 
 
 def test_a_restarted_recovery_skips_the_recalculation_and_clears_the_update(spark, store, monkeypatch):
+    source = stale_database(spark)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(repair, "repair_batches", stop)
-        recovery.recover_prices(stale_database(spark), store, "incident-1")
+        recovery.recover_prices(source, store, "incident-1")
     monkeypatch.setattr(cost_update, "additive_recovery", stop)
-    outcome = recovery.recover_prices(stale_database(spark), store, "incident-1", batch_size=4)
+    outcome = recovery.recover_prices(source, store, "incident-1", batch_size=4)
     assert outcome.in_sync
     assert column(outcome.version.table("asp"), "asp_purprice", order="asp_vendormaterialno") == [1, 4, 9, 16, 25, 36]
 
@@ -241,4 +346,4 @@ def test_a_diagnosis_delivers_its_sections_and_changes_no_table(spark, awkward_d
     version = store.run(job, open_source(spark, awkward_dir), **options)
     assert not version.tables.keys() & set(COST_TABLES)
     for section in sections.split():
-        assert bag(version.table(section)) == run_sql(awkward_dir, statement_of(section))[1]
+        assert bag(version.table(section).drop("exact_join_rows")) == run_sql(awkward_dir, statement_of(section))[1]
