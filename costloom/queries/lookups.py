@@ -29,7 +29,8 @@ def costs_in_both_snapshots(spark: SparkSession, location: str) -> DataFrame:
 
 def staged_units(spark: SparkSession, location: str) -> DataFrame:
     """The assembly and unit of each weighted line, staged in the shared folder for repeated use."""
-    return materialize(read_declared(spark, location, "pri").where(WEIGHTED).select("pri_nbr", *ASSEMBLY, "pri_um")).rows
+    lines = read_declared(spark, location, "pri").where(WEIGHTED)
+    return materialize(lines.select("pri_nbr", *ASSEMBLY, "pri_um")).rows
 
 
 def cleared_flags(spark: SparkSession, location: str) -> DataFrame:

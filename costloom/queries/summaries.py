@@ -124,7 +124,8 @@ def all_master_prices(spark: SparkSession, location: str) -> DataFrame:
 
 def new_sheets(spark: SparkSession, location: str) -> DataFrame:
     """The sheets that the baseline doesn't have. Null equals null."""
-    current, baseline = (rows.select(*SHEET).distinct() for rows in read_all_declared(spark, location, "pri", "pri_baseline"))
+    snapshots = read_all_declared(spark, location, "pri", "pri_baseline")
+    current, baseline = (rows.select(*SHEET).distinct() for rows in snapshots)
     return current.subtract(baseline)
 
 

@@ -14,18 +14,7 @@ from costloom.queries.materials import converge_cost_feedback
 from costloom.sources.tables import open_source
 from costloom.sources.workspace import materialize
 from tests import by_hand
-from tests.support import (
-    amount,
-    bag,
-    column,
-    frame,
-    header,
-    line,
-    sampled_request,
-    source_of,
-    stored_rows,
-    write_tables,
-)
+from tests.support import bag, column, frame, header, line, sampled_request, stored_rows, write_tables
 
 
 def lines_using(pairs):
