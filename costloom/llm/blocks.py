@@ -2,47 +2,65 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.operators.joins import lookup
+from costloom.operators.joins import lookup, stack
 from costloom.sources.workspace import materialize
 
 ADDRESS = ["key", "part"]
 
+_EVERY_PART = "explode(sequence(0L, parts - 1))"
+
 
 @dataclass(frozen=True)
 class Blocks:
-    """`rows` has one row per block: `key`, `part` and `members`. `split_keys` lists the keys with several parts."""
+    """`entries` has each `member` with its `key` and `part`. `split_keys` lists the keys with several parts."""
 
-    rows: DataFrame
+    entries: DataFrame
     split_keys: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """One row per block, with its sorted `members`."""
+        return self.entries.groupBy(*ADDRESS).agg(_gathered("member"))
+
     def addressed(self, visitors: DataFrame) -> DataFrame:
         """Each visiting block once for every block of its key: `key`, `part`, `visiting_part` and `visitors`."""
         return _with_parts(visitors, self.split_keys).selectExpr(
-            "key", "explode(sequence(0L, parts - 1)) AS part", "part AS visiting_part", "members AS visitors"
+            "key", f"{_EVERY_PART} AS part", "part AS visiting_part", "members AS visitors"
         )
 
     def visited_by(self, visitors: "Blocks") -> DataFrame:
-        """`visitors` and `members` for each meeting of two blocks. A large key's meetings spread over many tasks."""
-        return lookup(self.addressed(visitors.rows), self.rows, ADDRESS, "inner").select("visitors", "members")
+        """`visitors` and `members` for each meeting of two blocks of one key.
+
+        Both sides travel straight to their meetings, in one shuffle. Every meeting is a bounded group of its own,
+        so a key that is large on either side spreads over many tasks, and neither side is ever broadcast.
+        """
+        hosts = _with_parts(self.entries, visitors.split_keys).selectExpr(
+            *ADDRESS, f"{_EVERY_PART} AS visiting_part", "member"
+        )
+        guests = _with_parts(visitors.entries, self.split_keys).selectExpr(
+            "key", f"{_EVERY_PART} AS part", "part AS visiting_part", "member AS visitor"
+        )
+        met = stack([hosts, guests]).groupBy(*ADDRESS, "visiting_part").agg(_gathered("visitor"), _gathered("member"))
+        return met.where("size(visitors) > 0 AND size(members) > 0").select("visitors", "members")
 
 
 def in_blocks(rows: DataFrame, block_rows: int) -> Blocks:
-    """Gather rows into blocks of one `key` and up to about `block_rows` members, split by a hash of `id`.
+    """Deal rows into blocks of one `key` and up to about `block_rows` members, split by a hash of `id`.
 
-    No row is left out. The members are structs of all columns but the key, sorted; `id` is unique within a key.
+    No row is left out. The members are structs of all columns but the key; `id` is unique within a key.
     """
     sizes = rows.groupBy("key").count().where(F.col("count") > block_rows)
     split_keys = materialize(sizes.select("key", F.ceil(F.col("count") / block_rows).alias("parts"))).rows
     member = F.struct("id", *(column for column in rows.columns if column not in ("key", "id")))
-    blocks = (
-        _with_parts(rows, split_keys)
-        .groupBy("key", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-    )
-    return Blocks(blocks, split_keys)
+    part = F.pmod(F.xxhash64("id"), "parts")
+    return Blocks(_with_parts(rows, split_keys).select("key", part.alias("part"), member.alias("member")), split_keys)
+
+
+def _gathered(name: str) -> Column:
+    return F.sort_array(F.collect_list(name)).alias(f"{name}s")
 
 
 def _with_parts(rows: DataFrame, split_keys: DataFrame) -> DataFrame:

@@ -104,6 +104,8 @@ def nearest_neighbours(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
         return _best((_closest(*_opened(asking, width), *_opened(leaf, width), k) for asking, leaf in meetings), k)
 
     usable = checked.rows.where("embedding IS NOT NULL").withColumnRenamed("vec_id", "id")
+    # A query costs far more than its bytes suggest, so even a small file of them is dealt out.
+    usable = usable.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
     chosen = usable.mapInArrow(choose_leaves, f"{usable.schema.toDDL()}, leaves array<bigint>")
     probes = in_blocks(chosen.select(F.explode("leaves").alias("key"), "id", "embedding"), index.block_rows)
     return _ranked(index.leaves.visited_by(probes).mapInArrow(rerank, _SCORED), k)
