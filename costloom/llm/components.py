@@ -66,15 +66,20 @@ def local_roots(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _merged(held)
 
 
-def _merged(links: list[pa.RecordBatch]) -> pa.RecordBatch:
-    ends = pa.chunked_array([batch[end] for end in LINK_COLUMNS for batch in links])
-    nodes = ends.unique().sort()
-    left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, len(ends) // 2)
-    root = np.arange(len(nodes))
+def smallest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node, numbered from 0, the smallest that the links between `left` and `right` connect it to."""
+    root = np.arange(nodes)
     while left.size:
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := root[root], root):
             root = above
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    return pa.record_batch([nodes, nodes.take(root)], LINK_COLUMNS)
+    return root
+
+
+def _merged(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.chunked_array([batch[end] for end in LINK_COLUMNS for batch in links])
+    nodes = ends.unique().sort()
+    left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, len(ends) // 2)
+    return pa.record_batch([nodes, nodes.take(smallest_connected(len(nodes), left, right))], LINK_COLUMNS)

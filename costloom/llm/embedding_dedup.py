@@ -6,12 +6,12 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.blocks import in_blocks
-from costloom.llm.components import LINK_COLUMNS, connected_components, local_roots
-from costloom.llm.vectors import as_directions, checked_vectors
+from costloom.llm.components import LINK_COLUMNS, connected_components, smallest_connected
+from costloom.llm.vectors import as_directions, checked_vectors, coarse_directions, coarsened
 from costloom.operators.joins import lookup, stack
 from costloom.operators.ranking import number_rows
 from costloom.sources.workspace import materialize
@@ -57,17 +57,20 @@ def embedding_groups(
 
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     passes = range(passes_needed(largest, threshold, window, recall))
-    links = stack(
-        materialize(_verified_links(distinct, _hyperplanes(seed, some, width), threshold, window)).rows
+    found = stack(
+        materialize(_window_links(distinct, _hyperplanes(seed, some, width), threshold, window)).rows
         for some in batched(passes, PASSES_PER_JOB)
     )
+    confirmed = _confirmed(found.where("doubtful").distinct(), distinct, width, threshold)
+    links = stack([found.where("NOT doubtful"), confirmed]).select(*LINK_COLUMNS)
     members = distinct.drop("label").join(connected_components(links).toDF("id", "key"), "id")
     counted = _links_within_groups(members, width, threshold, block_rows)
 
-    judged = lookup(distinct, counted, ["id"]).selectExpr(
-        "label", "embedding", "coalesce(reached, copies) - 1 AS n_links", "coalesce(key, id) AS component_id"
+    copied = lookup(usable, distinct.where("copies > 1"), ["label", "embedding"], "inner")
+    everyone = stack([copied, distinct.where("copies = 1").withColumn("vec_id", F.col("id"))])
+    linkable = lookup(everyone, counted, ["id"]).selectExpr(
+        "vec_id", "coalesce(reached, copies) - 1 AS n_links", "coalesce(key, id) AS component_id"
     )
-    linkable = lookup(usable, judged, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = vectors.rows.where(f"NOT ({comparable})").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linkable.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
@@ -85,11 +88,12 @@ def _hyperplanes(seed: int, passes: Iterable[int], width: int) -> np.ndarray:
     return np.stack([np.random.default_rng([seed, each]).standard_normal((width, HASH_BITS)) for each in passes])
 
 
-def _verified_links(distinct: DataFrame, hyperplanes: np.ndarray, threshold: float, window: int) -> DataFrame:
-    """Links that connect all verified pairs of some passes.
+def _window_links(distinct: DataFrame, hyperplanes: np.ndarray, threshold: float, window: int) -> DataFrame:
+    """Links that connect all pairs verified in some passes, and the `doubtful` pairs that would connect more.
 
     Only ids and hashes are sorted. The order is then cut into segments of equal length, whatever the labels
     and hashes are, and each segment also gets the first window of the next, so that no pair is lost at a cut.
+    Vectors travel at one byte per component, with a bound on the error, which settles all but the closest calls.
     """
     passes, width, _ = hyperplanes.shape
 
@@ -99,29 +103,57 @@ def _verified_links(distinct: DataFrame, hyperplanes: np.ndarray, threshold: flo
         words = np.hstack([np.packbits(directions @ planes > 0, axis=1).view(">i8") for planes in hyperplanes])
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * passes, words.astype(np.int64).ravel())
 
+    @F.arrow_udf("struct<steps: binary, blur: float>")
+    def coarse(vectors: pa.Array) -> pa.Array:
+        return coarsened(vectors, width)
+
     def verify(segment: pa.Table) -> pa.Table:
-        ordered = segment.sort_by("place")
-        pairs = _close_pairs(ordered["id"].to_numpy(), as_directions(ordered["embedding"], width), threshold, window)
-        return pa.Table.from_batches(local_roots(pairs))
+        return _segment_links(segment.sort_by("place"), math.acos(threshold), window)
 
     hashed = materialize(distinct.select("id", "label", F.posexplode(hashes("embedding")).alias("pass_no", "hash")))
     placed = number_rows(hashed.rows, ["pass_no", "label", "hash", "id"], "place").drop("hash")
     length = _WINDOWS_PER_SEGMENT * window
     segments = f"explode(sequence(greatest(place - {window}, 0) div {length}, place div {length})) AS segment"
     return (
-        placed.join(distinct.select("id", "embedding"), "id")
-        .selectExpr("*", segments)
+        placed.join(distinct.select("id", coarse("embedding").alias("coarse")), "id")
+        .selectExpr(*placed.columns, "coarse.*", segments)
         .groupBy("pass_no", "label", "segment")
-        .applyInArrow(verify, "a bigint, b bigint")
+        .applyInArrow(verify, "a bigint, b bigint, doubtful boolean")
     )
 
 
-def _close_pairs(ids: np.ndarray, directions: np.ndarray, threshold: float, window: int) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(ids), window):
+def _segment_links(ordered: pa.Table, angle: float, window: int) -> pa.Table:
+    """By the triangle inequality, a pair's true angle lies within the sum of its blurs of the coarse one."""
+    directions, blur = coarse_directions(ordered["steps"]), ordered["blur"].to_numpy().astype(np.float64)
+    least_cosine = math.cos(min(angle + 2 * blur.max(), math.pi))
+    certain, doubtful = [], []
+    for start in range(0, len(ordered), window):
         cosines = directions[start : start + window] @ directions[start : start + 2 * window].T
-        first, second = np.nonzero(cosines >= threshold)
-        inside = (first < second) & (second <= first + window)
-        yield pa.record_batch([ids[start + first[inside]], ids[start + second[inside]]], LINK_COLUMNS)
+        pairs = np.argwhere(cosines >= least_cosine)
+        pairs = pairs[(pairs[:, 0] < pairs[:, 1]) & (pairs[:, 1] <= pairs[:, 0] + window)]
+        room, error = angle - np.arccos(cosines[*pairs.T].clip(-1, 1)), blur[start + pairs].sum(axis=1)
+        certain.append(start + pairs[room > error])
+        doubtful.append(start + pairs[np.abs(room) <= error])
+    root, doubtful = smallest_connected(len(ordered), *np.concatenate(certain).T), np.concatenate(doubtful)
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    pairs = np.concatenate([np.c_[linked, root[linked]], doubtful[np.not_equal(*root[doubtful].T)]])
+    ends = ordered["id"].to_numpy()[pairs].T
+    return pa.table([*ends, np.arange(len(pairs)) >= len(linked)], [*LINK_COLUMNS, "doubtful"])
+
+
+def _confirmed(pairs: DataFrame, distinct: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The pairs whose original vectors reach the threshold."""
+    ends = lookup(pairs.select(*LINK_COLUMNS, F.explode(F.array(*LINK_COLUMNS)).alias("id")), distinct, ["id"], "inner")
+    both = ends.groupBy(*LINK_COLUMNS).agg(F.min("embedding").alias("one"), F.max("embedding").alias("other"))
+    return both.where(_cosine("one", "other", width) >= threshold).select(*LINK_COLUMNS)
+
+
+def _cosine(one: str, other: str, width: int) -> Column:
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(np.vecdot(as_directions(ones, width), as_directions(others, width)))
+
+    return cosine(one, other)
 
 
 def _links_within_groups(members: DataFrame, width: int, threshold: float, block_rows: int) -> DataFrame:
@@ -131,11 +163,7 @@ def _links_within_groups(members: DataFrame, width: int, threshold: float, block
     all of the core is linked, so a crowd of near copies is counted without being compared. Only the members
     outside the core are held against the group, block by block, and only counts leave those tasks.
     """
-    core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
-
-    @F.arrow_udf("boolean")
-    def in_core(vectors: pa.Array, firsts: pa.Array) -> pa.Array:
-        return pa.array(np.vecdot(as_directions(vectors, width), as_directions(firsts, width)) >= core_cosine)
+    in_core = _cosine("embedding", "first", width) >= math.cos(math.acos(threshold) / 2) + 1e-9
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +171,7 @@ def _links_within_groups(members: DataFrame, width: int, threshold: float, block
                 yield _reached(outer.values, block.values, width, threshold)
 
     firsts = members.where("id = key").selectExpr("key", "embedding AS first")
-    marked = lookup(members, firsts, ["key"]).withColumn("core", in_core("embedding", "first")).drop("first")
+    marked = lookup(members, firsts, ["key"]).withColumn("core", in_core).drop("first")
     marked = materialize(marked, outer="count_if(NOT core)")
     cores = marked.rows.where("core").groupBy("key").agg(F.sum("copies").alias("core_size"))
     counts = lookup(marked.rows, cores, ["key"]).selectExpr("id", "key", "if(core, core_size, 0) AS reached")

@@ -10,6 +10,8 @@ from costloom.sources.workspace import WrittenTable, materialize
 _USABLE = """
     forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(embedding, x -> x <> 0)
 """
+# Far more than rounding can add to a computed angle.
+_ANGLE_MARGIN = 1e-5
 
 
 def checked_vectors(embeddings: DataFrame, *carried: str) -> WrittenTable:
@@ -36,8 +38,25 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def coarsened(vectors: pa.Array, width: int) -> pa.StructArray:
+    """Each usable vector's direction as `steps` of one byte, with the `blur`: the angle by which they may miss it."""
+    directions = as_directions(vectors, width)
+    steps = np.rint(directions * (127 / np.abs(directions).max(axis=1, keepdims=True)))
+    blur = np.arccos(np.minimum(np.vecdot(directions, _normalized(steps)), 1)) + _ANGLE_MARGIN
+    packed = pa.array([row.tobytes() for row in steps.astype(np.int8)], pa.binary())
+    return pa.StructArray.from_arrays([packed, blur.astype(np.float32)], ["steps", "blur"])
+
+
+def coarse_directions(steps: pa.ChunkedArray) -> np.ndarray:
+    """The `steps` of `coarsened` vectors as rows of length one."""
+    return _normalized(np.frombuffer(b"".join(steps.to_pylist()), np.int8).reshape(len(steps), -1).astype(np.float64))
+
+
 def as_directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Usable vectors as rows of length one. They are scaled down first, so that no square overflows."""
     matrix = as_matrix(vectors, width)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return _normalized(matrix / np.abs(matrix).max(axis=1, keepdims=True))
+
+
+def _normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -70,6 +70,16 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, rows):
     assert bag(embedding_groups(given, 0.93, window=32, block_rows=40)) == plain_groups(rows, 0.93)
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_on_the_original_vectors(spark):
+    random, pairs = np.random.default_rng(6), []
+    for label, cosine in enumerate(0.93 + np.tile([-1e-3, -1e-11, 1e-11, 1e-3], 10)):
+        one, across = np.linalg.qr(random.normal(size=(WIDTH, 2))).Q.T
+        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        pairs += [(2 * label, one.tolist(), label), (2 * label + 1, other.tolist(), label)]
+    found = embedding_groups(table(spark, EMBEDDINGS.replace("float", "double"), pairs), 0.93)
+    assert [row.n_links for row in found.orderBy("vec_id").collect()] == [0, 0, 0, 0, 1, 1, 1, 1] * 10
+
+
 def test_shorter_vectors_are_padded_with_zeros(spark):
     given = table(spark, EMBEDDINGS, [(1, [1.0, 2.0], 0), (2, [1.0, 2.0, 0.1], 0), (3, [1.0, 2.0, 9.0], 0)])
     assert bag(embedding_groups(given), "n_links", "component_id") == {(1, 1): 2, (0, 3): 1}
