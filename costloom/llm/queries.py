@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm import recipe
+from costloom.llm.chat import prefix_examples
 from costloom.llm.embedding_dedup import embedding_groups
 from costloom.llm.mixing import mix_sources
 from costloom.llm.neighbours import build_index, nearest_neighbours
@@ -53,6 +54,11 @@ def balanced_shards(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, location: str) -> DataFrame:
+    """Every assistant turn as a training example, with its context and its loss mask."""
+    return prefix_examples(read_corpus_table(spark, location, "conversations")).where("trainable")
+
+
 def embedding_neighbours(spark: SparkSession, location: str) -> DataFrame:
     """The nearest embeddings, among all, of those in the stated query set."""
     embeddings = read_corpus_table(spark, location, "embeddings")

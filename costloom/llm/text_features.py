@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 _CLASSES = ("lower", "upper", "digit", "space", "line_break", "stop", "comma", "outcry", "bracket", "symbol")
 # A character's class, by the character itself or else by its Unicode category. Any other is a symbol.
-_BY_CHARACTER = {"\n\r": "line_break", "\t": "space", ".。": "stop", ",;:，、": "comma", "!?！？": "outcry", "'\"": "bracket"}
+_BY_CHARACTER = {
+    "\n\r": "line_break",
+    "\t": "space",
+    ".。": "stop",
+    ",;:，、": "comma",
+    "!?！？": "outcry",
+    "'\"": "bracket",
+}
 _BY_CATEGORY = {"Lu Lt": "upper", "Ll Lo Lm Mn Mc": "lower", "Nd": "digit", "Zs": "space", "Pd Ps Pe Pi Pf": "bracket"}
 
 FEATURES = (
