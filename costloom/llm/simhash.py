@@ -66,15 +66,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Exactly one row of each of the `simhash_groups`, with all its columns: that of the smallest id, null last."""
     groups = simhash_groups(docs, shingle_words, max_distance)
     key, place = spare_name(docs, "identity"), spare_name(docs, "place")
-    identity = F.struct("doc_id", "text_hash")
-    keepers = groups.groupBy("group").agg(F.min_by(identity, F.struct(F.isnull("doc_id"), identity)).alias(key))
-    # Spark thins out wholly repeated rows before the shuffle, and the join reuses that shuffle.
-    once = (
-        docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-        .where(F.col(place) == 1)
-    )
-    return once.join(keepers, key, "left_semi").drop(key, place)
+    distinct_rows = groups.groupBy("group", F.struct("doc_id", "text_hash").alias(key)).count()
+    first = F.min(F.struct(F.isnull(F.col(key).doc_id), key, "count")).alias("first")
+    keepers = distinct_rows.groupBy("group").agg(first).select(f"first.{key}", "first.count")
+    keepers = materialize(keepers, repeated="count_if(count > 1)")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    kept = keyed.join(keepers.rows.where("count = 1"), key, "left_semi")
+    if keepers.tallies["repeated"]:
+        # No key tells wholly repeated rows apart. Spark thins them out in each task before it gathers them.
+        repeats = keyed.join(keepers.rows.where("count > 1"), key, "left_semi")
+        numbered = F.row_number().over(Window.partitionBy(f"{key}.doc_id", f"{key}.text_hash").orderBy("doc_id"))
+        kept = kept.union(repeats.withColumn(place, numbered).where(F.col(place) == 1).drop(place))
+    return kept.drop(key)
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
