@@ -21,7 +21,7 @@ _OWN_COLUMNS = ("pri_nbr", "pri_firstname", "pri_tbprice", "pri_perqty", "pri_co
 
 
 def with_stand_in(pri: DataFrame, price_may_move: str, rules: CostRules = RULES) -> DataFrame:
-    """Cost the lines that need it only once, and name each line's stand-in in the struct `stand_in`."""
+    """Cost the lines that need it only once, marking those `recosted`, and name each line's `stand_in`."""
     itself = holds(f"{ADDITIVE} AND ({price_may_move} OR {rules.is_defect_rate})")
     steady = f"{ADDITIVE} AND NOT {itself}"
     fields = {
@@ -31,17 +31,17 @@ def with_stand_in(pri: DataFrame, price_may_move: str, rules: CostRules = RULES)
         "pri_newcostchk": only_if(ADDITIVE, "pri_newcostchk"),
         "pri_um": only_if(f"{ADDITIVE} AND {rules.is_feet}", "pri_um"),
         "pri_clcost": only_if(ADDITIVE, "pri_clcost"),
-        "recosted": f"{LINE_STEP} OR {DIVIDED_STEP}",
     }
     stand_in = ", ".join(f"{value} AS {name}" for name, value in fields.items())
     costed = divided_cost(line_cost(pri, steady, rules, LINE_STEP), rules, DIVIDED_STEP, steady)
-    return costed.selectExpr(*pri.columns, f"struct({listed(SHEET)}, {stand_in}) AS stand_in")
+    recosted = f"{LINE_STEP} OR {DIVIDED_STEP} AS recosted"
+    return costed.selectExpr(*pri.columns, recosted, f"struct({listed(SHEET)}, {stand_in}) AS stand_in")
 
 
 def condensed(lines: DataFrame) -> DataFrame:
-    """The stand-ins as cost lines, with their number of `lines` and whether these have been `recosted` already."""
-    sums = lines.groupBy("stand_in").agg(*named(lines="count(*)", pri_cost="try_sum(pri_cost)"))
-    return sums.select("*", "stand_in.*")
+    """The stand-ins as cost lines, with their number of `lines` and how many of these were `recosted`."""
+    sums = named(lines="count(*)", recosted="count_if(recosted)", pri_cost="try_sum(pri_cost)")
+    return lines.groupBy("stand_in").agg(*sums).select("*", "stand_in.*")
 
 
 def restored(lines: DataFrame, stand_ins: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def restored(lines: DataFrame, stand_ins: DataFrame) -> DataFrame:
         pri_clcost="coalesce(outcome.pri_clcost, pri_clcost)",
         pri_costflag="coalesce(outcome.pri_costflag, pri_costflag)",
     )
-    return lookup(lines, outcomes, ["stand_in"]).withColumns(final).drop("stand_in", "outcome")
+    return lookup(lines, outcomes, ["stand_in"]).withColumns(final).drop("recosted", "stand_in", "outcome")

@@ -13,8 +13,9 @@ from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import ASP, assembly_prices
 from costloom.operators.materials import material_levels
 from costloom.plans.runs import counted
+from costloom.session import concurrently
 from costloom.sources.store import Draft
-from costloom.sources.workspace import materialize
+from costloom.sources.workspace import WrittenTable, materialize
 
 log = logging.getLogger(__name__)
 
@@ -90,10 +91,12 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
     The passes work on a few narrow stand-ins per unsettled sheet. The lines themselves are written once.
     """
     pri, asp = draft.tables("pri", "asp")
-    levels = materialize(material_levels(pri)).rows
     feeding = propagation.listed_materials(asp).where("listings = 1").selectExpr("pri_part", "true AS feeds")
     whole = stand_ins.with_stand_in(lookup(pri, feeding, ["pri_part"]), "feeds", rules)
-    lines = materialize(stand_ins.condensed(whole)).rows
+    levels, lines = concurrently(
+        draft.spark,
+        [lambda: materialize(material_levels(pri)).rows, lambda: materialize(stand_ins.condensed(whole)).rows],
+    )
     roles = materialize(_material_roles(lines, feeding, levels)).rows
     # Lines without a material number have no level to go by. They take prices until the end.
     last_pass = f"coalesce(last_pass, if({MATERIAL} IS NULL, {sys.maxsize}, 1))"
@@ -102,24 +105,24 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
     prices = lookup(asp, roles.withColumnRenamed(MATERIAL, "asp_id"), ["asp_id"]).fillna(1, "last_pass")
 
     settled_lines, settled_prices, passes = [], [], []
+    costed = _store_pass(recosted, 1, changed=_recosted_lines(otherwise="recosted"))
     for number in count(1):
-        changed = " OR ".join([*additive.STEPS, f"recosted AND {number == 1}"])
-        costed = materialize(recosted, changed=f"coalesce(sum(if({changed}, lines, 0)), 0)")
         synced = masters.sync_additive(ASP, prices, assembly_prices(costed.rows))
-        synced = materialize(synced.selectExpr(*prices.columns, "changed"), **counted("changed"))
-        settled_lines.append(costed.rows.where(f"last_pass = {number}"))
-        settled_prices.append(synced.rows.where(f"last_pass = {number}"))
+        synced = _store_pass(synced.selectExpr(*prices.columns, "changed"), number, **counted("changed"))
+        settled_lines.append(costed.rows.where("settled = 1"))
+        settled_prices.append(synced.rows.where("settled = 1"))
+        lines = costed.rows.where("settled = 0").drop("repriced", *additive.STEPS)
+        prices = synced.rows.where("settled = 0").drop("changed")
 
         offered = synced.rows.where("feeds").selectExpr("asp_id AS pri_part", "asp_purprice AS master_price")
-        unsettled = costed.rows.where(f"last_pass > {number}").drop(*additive.STEPS)
-        fed = materialize(propagation.feed_prices(unsettled, offered, stand_ins.IS_ITSELF), **counted("repriced"))
-        lines, prices = fed.rows.drop("repriced"), synced.rows.where(f"last_pass > {number}").drop("changed")
+        recosted = additive.recalculate(propagation.feed_prices(lines, offered, stand_ins.IS_ITSELF), rules)
+        following = _store_pass(recosted, number + 1, changed=_recosted_lines(), **counted("repriced"))
 
-        passes.append((number, costed.tallies["changed"], synced.tallies["changed"], fed.tallies["repriced"]))
+        passes.append((number, costed.tallies["changed"], synced.tallies["changed"], following.tallies["repriced"]))
         log.info("pass %d recosted %d lines, changed %d prices and repriced %d lines", *passes[-1])
-        if not fed.tallies["repriced"]:
+        if not following.tallies["repriced"]:
             break
-        recosted = additive.recalculate(lines, rules)
+        costed = following
 
     history = draft.spark.sql(f"VALUES {', '.join(map(str, passes))}")
     with draft.side_by_side() as write:
@@ -129,6 +132,15 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
         write("feedback_log", history.toDF("pass_no", "recosted_lines", "changed_prices", "repriced_lines"))
 
 
+def _store_pass(rows: DataFrame, number: int, **tallies: str) -> WrittenTable:
+    """Write a pass's rows, those `settled` by it apart from those that later passes read."""
+    return materialize(rows.withColumns(assigned(settled=f"int(last_pass = {number})")), "settled", **tallies)
+
+
+def _recosted_lines(otherwise: str = "0") -> str:
+    return f"coalesce(sum(if({' OR '.join(additive.STEPS)}, lines, {otherwise})), 0)"
+
+
 def _material_roles(lines: DataFrame, feeding: DataFrame, levels: DataFrame) -> DataFrame:
     """Which materials give their price to others (`feeds`), and the `last_pass` for those that take some.
 
