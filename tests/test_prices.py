@@ -85,7 +85,7 @@ def test_a_pair_can_count_in_two_routes(spark):
     costs = [{"pri_customerid": "M1", "pri_customer": "4", "pri_convcost": n, "pri_pricost": n} for n in (8, 9)]
     pairs = fanout.fanout_by_material(frame(spark, "odi", items), frame(spark, "pri_aspupdate1", costs))
     summary = fanout.fanout_summary(pairs)
-    assert set(bag(summary)) == {("odi_4", 6, 3, 1), ("odi_4_dash", 0, 0, 0), ("odi_other", 6, 3, 1)}
+    assert set(bag(summary)) == {("odi_4", 6, 3, 1, 6), ("odi_4_dash", 0, 0, 0, 0), ("odi_other", 6, 3, 1, 6)}
 
 
 def test_the_diff_sees_neither_deletions_nor_columns_that_costing_ignores(spark):

@@ -101,7 +101,6 @@ def test_a_delivery_of_one_row_touches_a_small_part_of_the_store(spark, data_dir
         start(feed).awaitTermination()
     read, shuffled, written = map(sum, zip(*tasks))
     stored = sum(table.count for table in before.tables.values())
-    print(name, "stored, read, shuffled, written:", stored, read, shuffled, written)
     assert store.latest().number == before.number + 1
     assert read < stored / 4 and shuffled < stored / 20 and written < stored / 100
 
