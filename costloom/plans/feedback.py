@@ -33,7 +33,9 @@ def propagate_master_prices(draft: Draft, rules: CostRules = RULES) -> None:
     It doesn't matter what changed the price. `asp_propagated` holds the prices as last carried on; without it,
     every price counts as new. Writes that table along with `pri`, `odi` and, if there is one, `pld`. Every
     repriced row is listed in `propagated_prices`, and every price that a table can't take in `uncarried_prices`.
+    Tables that the store holds are taken from there.
     """
+    draft.prefer_store()
     pri, asp, odi = draft.tables("pri", "asp", "odi")
     propagated, pld = draft.table_if_any("asp_propagated"), draft.table_if_any("pld")
     prices = materialize(propagation.price_moves(asp, asp.limit(0) if propagated is None else propagated)).rows
@@ -52,7 +54,7 @@ def propagate_master_prices(draft: Draft, rules: CostRules = RULES) -> None:
         write("uncarried_prices", propagation.uncarried_prices(prices, moves))
         # An erased price reaches no table, so the next one is measured against the last that did.
         write("asp_propagated", prices.selectExpr(*ASP.key, f"coalesce(new_price, old_price) AS {ASP.price}"))
-        if not draft.store.holds(draft.source):
+        if not draft.stored("asp"):
             write("asp", asp)
 
 

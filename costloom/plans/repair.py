@@ -14,7 +14,6 @@ from costloom.operators.joins import stack
 from costloom.operators.masters import ASP
 from costloom.operators.reconcile import ambiguous_prices, require_unambiguous
 from costloom.plans.runs import counted, now
-from costloom.sources.schemas import boxed
 from costloom.sources.store import Draft
 
 log = logging.getLogger(__name__)
@@ -47,6 +46,7 @@ def repair_batches(draft: Draft, batch_size: int = repair.BATCH_SIZE, max_batche
     `repair_progress`, with each batch's time in `applied_at`. They are published together, and every sitting
     takes `asp` from beside the queue whatever its source, so no candidate is lost or applied twice.
     """
+    draft.prefer_store()
     queue = draft.stored("repair_queue")
     if queue is None:
         raise CostloomError("there is no repair queue yet; queue the repairs first")
@@ -60,7 +60,7 @@ def repair_batches(draft: Draft, batch_size: int = repair.BATCH_SIZE, max_batche
     taken = queue.count if max_batches is None else min(queue.count, max_batches * batch_size)
     plan = repair.cut_batches(pending.where(f"queue_no < {first + taken}"), batch_size, first, done["batches"] + 1)
 
-    asp = boxed(draft.stored("asp").rows, "asp")
+    asp = draft.table("asp")
     progress = repair.batch_progress(plan, asp, first + queue.count - 1)
     progress = progress.selectExpr(
         "batch_no", f"{done['runs'] + 1}L AS run_no", "* EXCEPT (batch_no)", f"{now()} AS applied_at"
@@ -85,7 +85,7 @@ def override_prices(draft: Draft) -> None:
     """Apply the hand-entered prices on which `pri` and `aspnum` agree.
 
     Writes `asp`, every key's verdict in `override_outcomes`, and in `overrides_set_aside` those that were
-    rolled back, name no `asp` row or lack a key.
+    rolled back, name no `asp` row or lack a key. Cost tables that the store holds are taken from there.
     """
     _override(draft, draft.table("price_overrides"))
 
@@ -98,6 +98,7 @@ def override_price(draft: Draft, material: str, assembly: str, price: Decimal |
 
 
 def _override(draft: Draft, overrides: DataFrame) -> None:
+    draft.prefer_store()
     pri, asp, aspnum = draft.tables("pri", "asp", "aspnum")
     outcomes = {each: f"count_if(outcome = '{each}')" for each in ("committed", "unchanged", "rolled_back", "missing")}
     judged = draft.write("override_outcomes", repair.judge_overrides(overrides, pri, asp, aspnum), **outcomes).rows

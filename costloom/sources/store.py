@@ -140,10 +140,16 @@ class Draft:
         self.source = source
         self.written: dict[str, WrittenTable] = {}
         self.notes: ChainMap[str, Any] = ChainMap({}, base.notes)
+        self._store_first = False
+
+    def prefer_store(self) -> None:
+        """Take from the source only what the store lacks, so that a job that follows up on others undoes nothing."""
+        self._store_first = True
 
     def table(self, name: str) -> DataFrame:
         """A table with its undeclared columns `boxed`; `write` restores them."""
-        return boxed(self.written[name].rows if name in self.written else self.source.table(name), name)
+        own = self.stored(name) if self._store_first else self.written.get(name)
+        return boxed(own.rows if own else self.source.table(name), name)
 
     def table_if_any(self, name: str) -> DataFrame | None:
         try:

@@ -47,7 +47,7 @@ def test_no_repair_is_lost_when_every_sitting_names_the_export(run, spark, tmp_p
     names, store = "ABC", tmp_path / "store"
     pri, asp = [line(total=2, assembly=name) for name in names], [header(1, assembly=name) for name in names]
     places = f"--input {write_tables(tmp_path / 'export', pri=pri, asp=asp)} --output {store}"
-    for command in ("queue-repairs", "repair --batch-size 1 --max-batches 2", "repair"):
+    for command in ("queue-repairs", "repair --batch-size 1 --max-batches 2", "repair", "override", "propagate"):
         assert run(f"{command} {places}")[0] == 0
     assert bag(read_table(spark, store, "asp"), "asp_purprice") == {(2,): 3}
     assert read_table(spark, store, "repair_queue").isEmpty()
