@@ -1,5 +1,6 @@
 """Written tables, and the shared folder that holds a job's intermediate ones."""
 
+import atexit
 import tempfile
 import time
 import uuid
@@ -7,7 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -101,5 +102,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise CostloomError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="costloom-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """A folder for local sessions that name none. It is made once, and removed when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="costloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
