@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from costloom.functions.sql import listed, named
 
-# The sum of `pairs` from `unequal_pairs`, for a report: null if it is too large for a bigint.
-TOTAL_PAIRS = "try_cast(coalesce(sum(pairs), 0) AS bigint)"
+# The sum of `pairs` from `unequal_pairs`, exactly, and as a bigint that is null if the sum is too large.
+EXACT_PAIRS = "cast(coalesce(sum(pairs), 0) AS decimal(38,0))"
+TOTAL_PAIRS = f"try_cast({EXACT_PAIRS} AS bigint)"
 
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left", also: str = "true") -> DataFrame:

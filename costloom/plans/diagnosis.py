@@ -7,7 +7,7 @@ from costloom.functions.rules import ASSEMBLY, RULES, WEIGHTED, CostRules
 from costloom.functions.sql import listed, named, quoted
 from costloom.functions.workload import COST_DATABASE
 from costloom.operators import activity, blocking, fanout, profiling, snapshots, weighted, weighted_checks
-from costloom.operators.joins import TOTAL_PAIRS, stack
+from costloom.operators.joins import EXACT_PAIRS, TOTAL_PAIRS, stack
 from costloom.operators.lines import zero_divisor
 from costloom.sources.store import Draft
 from costloom.sources.workspace import materialize
@@ -47,6 +47,7 @@ def diagnose_material_cost(draft: Draft, rules: CostRules = RULES) -> None:
                 item=quoted(f"{name}_rows"),
                 rows_count=TOTAL_PAIRS if name == "final_join" else "count(*)",
                 group_count=f"count(DISTINCT {listed(ASSEMBLY)})",
+                exact_rows_count=EXACT_PAIRS if name == "final_join" else "count(*)",
             )
         )
         for name in stages
@@ -70,7 +71,7 @@ def diagnose_snapshots(draft: Draft, since: date, rules: CostRules = RULES) -> N
         [
             profiling.rows_since(pri, since),
             changed.agg(*named(diff_rows="coalesce(sum(diff_rows), 0)", changed_groups="count(*)")),
-            drift.agg(*named(drift_pairs=TOTAL_PAIRS)),
+            drift.agg(*named(drift_pairs=TOTAL_PAIRS, exact_drift_pairs=EXACT_PAIRS)),
         ]
     )
     summary = figures.agg(*named(**{name: f"max({name})" for name in figures.columns}))

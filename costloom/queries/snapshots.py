@@ -16,7 +16,8 @@ INCIDENT_EVE = date(2026, 6, 30)
 
 def snapshot_diagnosis(spark: SparkSession, location: str, since: date = BASELINE_DAY) -> DataFrame:
     """In one row, how much weighted data is new by date, differs from the baseline and has drifted."""
-    return trial(spark, location, diagnosis.diagnose_snapshots, since=since).table("snapshot_diagnosis")
+    version = trial(spark, location, diagnosis.diagnose_snapshots, since=since)
+    return version.table("snapshot_diagnosis").drop("exact_drift_pairs")
 
 
 def snapshot_diff(spark: SparkSession, location: str) -> DataFrame:

@@ -70,7 +70,7 @@ def weighted_rollup_dry_run(spark: SparkSession, location: str) -> DataFrame:
 
 def stage_cardinality(spark: SparkSession, location: str) -> DataFrame:
     """The rows and assemblies in each stage of the material cost."""
-    return trial(spark, location, diagnosis.diagnose_material_cost).table("stage_cardinality")
+    return trial(spark, location, diagnosis.diagnose_material_cost).table("stage_cardinality").drop("exact_rows_count")
 
 
 def mixed_unit_groups(spark: SparkSession, location: str) -> DataFrame:
