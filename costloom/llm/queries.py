@@ -25,11 +25,14 @@ def embedding_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
-    """Every document with its words, its source's words and target, and the words that the mix takes of it."""
+    """Every document with its words, its source's words and target, and the words that the mix takes of it.
+
+    A repeated row is listed as often as the table holds it.
+    """
     docs = read_corpus_table(spark, location, "documents")
     draws = mix_sources(docs, recipe.SOURCE_WEIGHTS, recipe.MIX_SHARE, recipe.MAX_COPIES).draws
-    taken = "size * copies * repeats AS taken"
-    return draws.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    rows = draws.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    return rows.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:

@@ -90,6 +90,14 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir):
     assert_mix_meets_targets(docs, taken, {row["source"]: row["target"] for row in found})
 
 
+def test_the_query_lists_each_repeat_of_a_row_within_its_own_cap(spark, tmp_path):
+    docs = [(1, "two words", None)] * 3 + [(n, "two words", None) for n in range(2, 20)]
+    table(spark, DOCUMENTS, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.source_mix(spark, str(tmp_path)))
+    assert sorted(row["doc_id"] for row in found) == [doc_id for doc_id, _, _ in docs]
+    assert all(row["source_size"] == 2 * len(docs) and row["taken"] in (2, 4) for row in found)
+
+
 def test_an_empty_table_gives_an_empty_mix_and_bad_weights_are_refused(spark):
     empty = table(spark, DOCUMENTS, [])
     assert mix_sources(empty, [1]).documents.collect() == []
