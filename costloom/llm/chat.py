@@ -75,6 +75,52 @@ def prefix_examples(turns: DataFrame, template: ChatTemplate = ChatTemplate(), t
     * Turns without a number come last. Equal numbers are ordered by role and text, and repeated rows all stay.
     * Other columns are ignored. An empty table gives no rows.
     """
+    in_place, dealt = _expanded(turns, template, targets_per_row)
+    return in_place.unionByName(dealt)
+
+
+def read_back(turns: DataFrame, template: ChatTemplate = ChatTemplate(), targets_per_row: int = 32) -> DataFrame:
+    """The `conversation_digests` of the `prefix_examples`. Only examples that were dealt out are shuffled again."""
+    in_place, dealt = (conversation_digests(part, template) for part in _expanded(turns, template, targets_per_row))
+    return in_place.unionByName(dealt)
+
+
+def conversation_digests(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read formatted examples back, to prove per conversation that no turn and no trainable text was altered.
+
+    `n_turns` and `turns_sha256` come from parsing the whole example, `loss_chars` and `loss_sha256` from the
+    text under all loss masks in order. `formatted_chars` and `n_examples` size the output.
+    """
+    turns = F.when(F.col("is_whole"), template.read_turns(F.col("text")))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    target = template.read_target(F.col("text"), F.col("loss_start"), F.col("loss_end"))
+    read = examples.withColumn("turns", turns).select(
+        "conv_id",
+        F.array_size("turns").cast("bigint").alias("turns_read"),
+        F.sha2(F.array_join(lines, ""), 256).alias("digest"),
+        F.struct("n_turns", target.alias("text")).alias("target"),
+        F.length("text").alias("chars"),
+    )
+    gathered = read.groupBy("conv_id").agg(
+        F.max("turns_read").alias("n_turns"),
+        F.max("digest").alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("target")).text, "").alias("loss"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+    return gathered.selectExpr(
+        "conv_id",
+        "n_turns",
+        "turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+        "n_examples",
+    )
+
+
+def _expanded(turns: DataFrame, template: ChatTemplate, targets_per_row: int) -> tuple[DataFrame, DataFrame]:
+    """The examples of short conversations, still partitioned by `conv_id`, and those of long ones, dealt out."""
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -103,10 +149,12 @@ def prefix_examples(turns: DataFrame, template: ChatTemplate = ChatTemplate(), t
         .repartition("conv_id", "first")
         .drop("first")
     )
+    return _examples(conversations.where(~is_long), template), _examples(dealt, template)
+
+
+def _examples(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
     examples = (
-        conversations.where(~is_long)
-        .unionByName(dealt)
-        .select("conv_id", "formatted", F.inline("targets"))
+        conversations.select("conv_id", "formatted", F.inline("targets"))
         .withColumn("text", F.array_join(F.slice("formatted", 1, F.col("n_turns")), ""))
         .withColumn("loss_end", F.length("text") - len(template.turn_end))
     )
@@ -121,39 +169,5 @@ def prefix_examples(turns: DataFrame, template: ChatTemplate = ChatTemplate(), t
     )
 
 
-def conversation_digests(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read formatted examples back, to prove per conversation that no turn and no trainable text was altered.
-
-    `n_turns` and `turns_sha256` come from parsing the whole example, `loss_chars` and `loss_sha256` from the
-    text under all loss masks in order. `formatted_chars` and `n_examples` size the output.
-    """
-    turns = F.when(F.col("is_whole"), template.read_turns(F.col("text")))
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    target = template.read_target(F.col("text"), F.col("loss_start"), F.col("loss_end"))
-    read = examples.withColumn("turns", turns).select(
-        "conv_id",
-        F.array_size("turns").cast("bigint").alias("turns_read"),
-        F.sha2(F.array_join(lines, ""), 256).alias("digest"),
-        F.struct("n_turns", target.alias("text")).alias("target"),
-        F.length("text").alias("chars"),
-    )
-    gathered = read.groupBy("conv_id").agg(
-        F.max("turns_read").alias("n_turns"),
-        F.max("digest").alias("turns_sha256"),
-        F.array_join(F.sort_array(F.collect_list("target")).text, "").alias("loss"),
-        F.sum("chars").alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
-    )
-    return gathered.selectExpr(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
-        "formatted_chars",
-        "n_examples",
-    )
-
-
 def _escaped(control: str) -> str:
     return f"{_ESCAPE}{ord(control[0])};{control[1:]}"

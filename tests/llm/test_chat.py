@@ -7,7 +7,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from costloom.llm.chat import ChatTemplate, conversation_digests, prefix_examples
+from costloom.llm.chat import ChatTemplate, conversation_digests, prefix_examples, read_back
+from tests.event_log import logged_tasks
 from tests.llm.support import records, runs_python, table, with_clashing_columns
 from tests.support import bag, stored_rows
 
@@ -71,6 +72,17 @@ def test_the_sample_conversations_are_read_back_exactly(spark, sample_dir):
     assert bag(conversation_digests(prefix_examples(table(spark, TURNS, turns))), *DIGESTS) == plain_digests(turns)
 
 
+def test_only_long_conversations_are_shuffled_again_to_be_read_back(spark, tmp_path):
+    lengths = {**dict.fromkeys(range(1000), 4), -1: 100}
+    turns = [(conv, n, ("user", "assistant")[n % 2], f"turn {n}") for conv in lengths for n in range(lengths[conv])]
+    given, received = table(spark, TURNS, turns), []
+    for digests in (read_back(given), conversation_digests(prefix_examples(given))):
+        with logged_tasks(spark, tmp_path) as tasks:
+            assert bag(digests, *DIGESTS) == plain_digests(turns)
+        received.append(sum(task.received for task in tasks))
+    assert received[1] - received[0] >= 1000
+
+
 @pytest.mark.parametrize("turn_end", ["", "###", "&end", "<|im_start|>", "<|im"])
 def test_a_template_that_could_be_forged_is_refused(turn_end):
     with pytest.raises(ValueError):
