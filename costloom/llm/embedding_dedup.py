@@ -1,17 +1,17 @@
 """Near-duplicate embeddings by sorted projection passes."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.blocks import in_blocks
 from costloom.llm.components import LINK_COLUMNS, connected_components, smallest_connected
-from costloom.llm.vectors import as_directions, checked_vectors, coarse_directions, coarsened
+from costloom.llm.link_counts import count_links
+from costloom.llm.vectors import as_directions, checked_vectors, coarse_directions, coarsened, cosine
 from costloom.operators.joins import lookup, stack
 from costloom.operators.ranking import number_rows
 from costloom.sources.workspace import materialize
@@ -64,7 +64,7 @@ def embedding_groups(
     confirmed = _confirmed(found.where("doubtful").distinct(), distinct, width, threshold)
     links = stack([found.where("NOT doubtful"), confirmed]).select(*LINK_COLUMNS)
     members = distinct.drop("label").join(connected_components(links).toDF("id", "key"), "id")
-    counted = _links_within_groups(members, width, threshold, block_rows)
+    counted = count_links(members, width, threshold, block_rows)
 
     copied = lookup(usable, distinct.where("copies > 1"), ["label", "embedding"], "inner")
     everyone = stack([copied, distinct.where("copies = 1").withColumn("vec_id", F.col("id"))])
@@ -145,48 +145,4 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, width: int, threshold: flo
     """The pairs whose original vectors reach the threshold."""
     ends = lookup(pairs.select(*LINK_COLUMNS, F.explode(F.array(*LINK_COLUMNS)).alias("id")), distinct, ["id"], "inner")
     both = ends.groupBy(*LINK_COLUMNS).agg(F.min("embedding").alias("one"), F.max("embedding").alias("other"))
-    return both.where(_cosine("one", "other", width) >= threshold).select(*LINK_COLUMNS)
-
-
-def _cosine(one: str, other: str, width: int) -> Column:
-    @F.arrow_udf("double")
-    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(np.vecdot(as_directions(ones, width), as_directions(others, width)))
-
-    return cosine(one, other)
-
-
-def _links_within_groups(members: DataFrame, width: int, threshold: float, block_rows: int) -> DataFrame:
-    """Per member `id` of the group `key`, how many vectors it has `reached` directly, itself included.
-
-    The core of a group lies within half the threshold's angle of its first vector. By the triangle inequality
-    all of the core is linked, so a crowd of near copies is counted without being compared. Only the members
-    outside the core are held against the group, block by block, and only counts leave those tasks.
-    """
-    in_core = _cosine("embedding", "first", width) >= math.cos(math.acos(threshold) / 2) + 1e-9
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for outer, block in zip(batch["visitors"], batch["members"]):
-                yield _reached(outer.values, block.values, width, threshold)
-
-    firsts = members.where("id = key").selectExpr("key", "embedding AS first")
-    marked = lookup(members, firsts, ["key"]).withColumn("core", in_core).drop("first")
-    marked = materialize(marked, outer="count_if(NOT core)")
-    cores = marked.rows.where("core").groupBy("key").agg(F.sum("copies").alias("core_size"))
-    counts = lookup(marked.rows, cores, ["key"]).selectExpr("id", "key", "if(core, core_size, 0) AS reached")
-    if not marked.tallies["outer"]:
-        return counts
-    meetings = in_blocks(marked.rows, block_rows).visited_by(in_blocks(marked.rows.where("NOT core"), block_rows))
-    counts = stack([counts, meetings.mapInArrow(count, "id bigint, reached bigint")])
-    return counts.groupBy("id").agg(F.max("key").alias("key"), F.sum("reached").alias("reached"))
-
-
-def _reached(outer: pa.StructArray, block: pa.StructArray, width: int, threshold: float) -> pa.RecordBatch:
-    """What members outside the core reach in a block, and what the block's core reaches among them."""
-    outer_ids, ids = outer.field("id").to_numpy(), block.field("id").to_numpy()
-    cosines = as_directions(outer.field("embedding"), width) @ as_directions(block.field("embedding"), width).T
-    linked = (cosines >= threshold) | (outer_ids[:, None] == ids)
-    core = block.field("core").to_numpy(zero_copy_only=False)
-    reached = [linked @ block.field("copies").to_numpy(), outer.field("copies").to_numpy() @ linked[:, core]]
-    return pa.record_batch([np.concatenate([outer_ids, ids[core]]), np.concatenate(reached)], ["id", "reached"])
+    return both.where(cosine("one", "other", width) >= threshold).select(*LINK_COLUMNS)

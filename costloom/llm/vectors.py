@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.sources.workspace import WrittenTable, materialize
@@ -29,6 +29,16 @@ def checked_vectors(embeddings: DataFrame, *carried: str) -> WrittenTable:
     )
 
 
+def cosine(one: str, other: str, width: int) -> Column:
+    """The cosine of two columns of usable vectors, in double precision."""
+
+    @F.arrow_udf("double")
+    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(np.vecdot(as_directions(ones, width), as_directions(others, width)))
+
+    return cosines(one, other)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows in double precision. Shorter ones are padded with zeros."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -42,21 +52,21 @@ def coarsened(vectors: pa.Array, width: int) -> pa.StructArray:
     """Each usable vector's direction as `steps` of one byte, with the `blur`: the angle by which they may miss it."""
     directions = as_directions(vectors, width)
     steps = np.rint(directions * (127 / np.abs(directions).max(axis=1, keepdims=True)))
-    blur = np.arccos(np.minimum(np.vecdot(directions, _normalized(steps)), 1)) + _ANGLE_MARGIN
+    blur = np.arccos(np.minimum(np.vecdot(directions, normalized(steps)), 1)) + _ANGLE_MARGIN
     packed = pa.array([row.tobytes() for row in steps.astype(np.int8)], pa.binary())
     return pa.StructArray.from_arrays([packed, blur.astype(np.float32)], ["steps", "blur"])
 
 
 def coarse_directions(steps: pa.ChunkedArray) -> np.ndarray:
     """The `steps` of `coarsened` vectors as rows of length one."""
-    return _normalized(np.frombuffer(b"".join(steps.to_pylist()), np.int8).reshape(len(steps), -1).astype(np.float64))
+    return normalized(np.frombuffer(b"".join(steps.to_pylist()), np.int8).reshape(len(steps), -1).astype(np.float64))
 
 
 def as_directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Usable vectors as rows of length one. They are scaled down first, so that no square overflows."""
     matrix = as_matrix(vectors, width)
-    return _normalized(matrix / np.abs(matrix).max(axis=1, keepdims=True))
+    return normalized(matrix / np.abs(matrix).max(axis=1, keepdims=True))
 
 
-def _normalized(matrix: np.ndarray) -> np.ndarray:
+def normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

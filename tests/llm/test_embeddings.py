@@ -6,8 +6,10 @@ import pytest
 
 from costloom.llm import queries
 from costloom.llm.embedding_dedup import embedding_groups, passes_needed
+from costloom.llm.link_counts import count_links
 from costloom.llm.neighbours import build_index, nearest_neighbours
 from costloom.llm.projection_trees import Forest
+from tests.event_log import logged_tasks
 from tests.llm.support import EMBEDDINGS, records, smallest_reachable, table, with_clashing_columns
 from tests.support import bag, stored_rows
 
@@ -80,6 +82,20 @@ def test_pairs_a_hair_from_the_threshold_are_decided_on_the_original_vectors(spa
     assert [row.n_links for row in found.orderBy("vec_id").collect()] == [0, 0, 0, 0, 1, 1, 1, 1] * 10
 
 
+def test_two_crowds_on_a_chain_are_counted_exactly_without_meeting_block_by_block(spark, tmp_path):
+    random, angles = np.random.default_rng(7), np.arange(9) * 0.3
+    chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), ((0, 0), (0, WIDTH - 2)))
+    vectors = np.concatenate([chain, *(chain[link] + random.normal(0, 0.02, (2000, WIDTH)) for link in (3, 7))])
+    copies, directions = random.integers(1, 4, len(vectors)), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    members = [(place, 0, *member) for place, member in enumerate(zip(vectors.tolist(), copies.tolist()))]
+    given = table(spark, "id bigint, key bigint, embedding array<double>, copies bigint", members)
+    with logged_tasks(spark, tmp_path) as tasks:
+        found = {row["id"]: row["reached"] for row in records(count_links(given, WIDTH, 0.93, block_rows=50))}
+    assert found == dict(enumerate(((directions @ directions.T >= 0.93) @ copies).tolist()))
+    # If all blocks met, each vector would be shuffled some 160 times.
+    assert sum(task.received for task in tasks) < 10 * len(vectors)
+
+
 def test_shorter_vectors_are_padded_with_zeros(spark):
     given = table(spark, EMBEDDINGS, [(1, [1.0, 2.0], 0), (2, [1.0, 2.0, 0.1], 0), (3, [1.0, 2.0, 9.0], 0)])
     assert bag(embedding_groups(given), "n_links", "component_id") == {(1, 1): 2, (0, 3): 1}
