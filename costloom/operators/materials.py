@@ -35,9 +35,13 @@ def material_levels(pri: DataFrame) -> DataFrame:
     """
     materials = materialize(materials_of(pri)).rows
     uses = materialize(material_uses(pri, materials)).rows
-    ends = uses.selectExpr("input AS material", "0L AS steps", "cast(NULL AS string) AS origin").distinct()
+    # A path ends at once at an input that uses nothing, so the many such materials take no part in the passes.
+    users = uses.selectExpr("material AS input", "material AS open_input").distinct()
+    start = lookup(uses, users, ["input"]).selectExpr(
+        "material", "open_input AS input", "1L AS steps", "cast(NULL AS string) AS origin"
+    )
     # While any material outside the loops is open, the lowest of them closes in the next pass.
-    paths = _follow(stack([uses.selectExpr("*", "1L AS steps"), ends]), best="max", progress="closed")
+    paths = _follow(start, best="max", progress="closed")
     facts = stack(
         [
             materials,

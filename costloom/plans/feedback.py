@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.rules import MATERIAL, RULES, SHEET, CostRules
+from costloom.functions.rules import ADDITIVE, MATERIAL, RULES, SHEET, CostRules
 from costloom.functions.sql import assigned
 from costloom.operators import additive, bills, masters, propagation, stand_ins
 from costloom.operators.joins import lookup, stack
@@ -95,9 +95,11 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
     pri, asp = draft.tables("pri", "asp")
     feeding = propagation.listed_materials(asp).where("listings = 1").selectExpr("pri_part", "true AS feeds")
     whole = stand_ins.with_stand_in(lookup(pri, feeding, ["pri_part"]), "feeds", rules)
+    # With bought goods as the lowest level, a material's level is the most passes that a price needs to reach it.
+    goods = stack([pri.select(MATERIAL, "pri_part"), feeding.selectExpr(f"pri_part AS {MATERIAL}")])
     levels, lines = concurrently(
         draft.spark,
-        [lambda: materialize(material_levels(pri)).rows, lambda: materialize(stand_ins.condensed(whole)).rows],
+        [lambda: materialize(material_levels(goods)).rows, lambda: materialize(stand_ins.condensed(whole)).rows],
     )
     roles = materialize(_material_roles(lines, feeding, levels)).rows
     # Lines without a material number have no level to go by. They take prices until the end.
@@ -107,7 +109,7 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
     prices = lookup(asp, roles.withColumnRenamed(MATERIAL, "asp_id"), ["asp_id"]).fillna(1, "last_pass")
 
     settled_lines, settled_prices, passes = [], [], []
-    costed = _store_pass(recosted, 1, changed=_recosted_lines(otherwise="recosted"))
+    costed = _store_lines(recosted, 1, changed=_recosted_lines(otherwise="recosted"))
     for number in count(1):
         synced = masters.sync_additive(ASP, prices, assembly_prices(costed.rows))
         synced = _store_pass(synced.selectExpr(*prices.columns, "changed"), number, **counted("changed"))
@@ -118,7 +120,7 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
 
         offered = synced.rows.where("feeds").selectExpr("asp_id AS pri_part", "asp_purprice AS master_price")
         recosted = additive.recalculate(propagation.feed_prices(lines, offered, stand_ins.IS_ITSELF), rules)
-        following = _store_pass(recosted, number + 1, changed=_recosted_lines(), **counted("repriced"))
+        following = _store_lines(recosted, number + 1, changed=_recosted_lines(), **counted("repriced"))
 
         passes.append((number, costed.tallies["changed"], synced.tallies["changed"], following.tallies["repriced"]))
         log.info("pass %d recosted %d lines, changed %d prices and repriced %d lines", *passes[-1])
@@ -139,6 +141,11 @@ def _store_pass(rows: DataFrame, number: int, **tallies: str) -> WrittenTable:
     return materialize(rows.withColumns(assigned(settled=f"int(last_pass = {number})")), "settled", **tallies)
 
 
+def _store_lines(lines: DataFrame, number: int, **tallies: str) -> WrittenTable:
+    """`_store_pass` for stand-ins. Those of other modes never change, and are kept only for later sheet totals."""
+    return _store_pass(lines.where(f"{ADDITIVE} OR last_pass > {number}"), number, **tallies)
+
+
 def _recosted_lines(otherwise: str = "0") -> str:
     return f"coalesce(sum(if({' OR '.join(additive.STEPS)}, lines, {otherwise})), 0)"
 
@@ -146,9 +153,9 @@ def _recosted_lines(otherwise: str = "0") -> str:
 def _material_roles(lines: DataFrame, feeding: DataFrame, levels: DataFrame) -> DataFrame:
     """Which materials give their price to others (`feeds`), and the `last_pass` for those that take some.
 
-    Bought inputs reach level 0 in the first pass and are costed in the second; each level above needs one
-    more. All other materials are final after the first pass, so later passes work on ever fewer lines.
+    The prices of level 0 are final after the first pass, and each level above needs one more. Materials that
+    take no price are final after the first pass too, so later passes work on ever fewer lines.
     """
     fed = lookup(lines.where(stand_ins.IS_ITSELF), feeding, ["pri_part"], "semi").select(MATERIAL).distinct()
-    takers = fed.join(levels, MATERIAL).selectExpr(MATERIAL, "cost_level + 2 AS last_pass")
+    takers = fed.join(levels, MATERIAL).selectExpr(MATERIAL, "cost_level + 1 AS last_pass")
     return takers.join(feeding.withColumnRenamed("pri_part", MATERIAL), MATERIAL, "full")
