@@ -59,7 +59,7 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool, held = [], 0
-        for piece in _pieces(batches, tokenizer.document_encoder(), max(costs)):
+        for piece in _pieces(batches, tokenizer, max(costs)):
             pool.append(piece)
             held += len(piece.tokens)
             if held >= pool_tokens or len(pool) >= POOL_PIECES:
@@ -109,10 +109,10 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(downsized(items), items) for items in bins]
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], encode: Callable[[str], np.ndarray], longest: int) -> Iterator[_Piece]:
+def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, longest: int) -> Iterator[_Piece]:
+    encode = tokenizer.document_encoder()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            tokens = encode(text.as_py())
+        for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
             for start in range(0, len(tokens), longest):
                 yield _Piece(doc_id, start, tokens[start : start + longest])
 

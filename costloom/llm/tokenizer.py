@@ -3,11 +3,14 @@
 import base64
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -15,9 +18,15 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The published split pattern of that vocabulary. The group lets all but the look-ahead run without backtracking.
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
-# Long texts are encoded in stretches that end where a word does, which changes no token. Only a run of
-# thousands of characters without such a place is cut anywhere, since merging it takes quadratic time.
-_STRETCH = re.compile(r".{1,8192}\Z|.{0,8191}\S(?=[ \n])|.{1,8192}", re.DOTALL)
+# A long run without spaces is encoded in stretches that end where a line does. Only a run of thousands of
+# characters without such a place is cut anywhere, since merging it takes quadratic time.
+_LONGEST = 8192
+_STRETCH = re.compile(rf".{{1,{_LONGEST}}}\Z|.{{0,{_LONGEST - 1}}}\S(?=[ \n])|.{{1,{_LONGEST}}}", re.DOTALL)
+# No word holds these marks, since it would have been cut at their space.
+_WORD_END, _STRETCH_END = "< >", "[ ]"
+# The last UTF-8 byte of each white-space character, of which the ideographic space is the highest.
+_MAY_END_WHITE_SPACE = sorted({chr(code).encode()[-1] for code in range(0x3000 + 1) if chr(code).isspace()})
+_BYTES_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -37,15 +46,54 @@ class Tokenizer:
     def end_of_text(self) -> int:
         return max(self.ranks.values()) + 1
 
-    def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+    def encoding(self, marks: Mapping[str, int] | None = None) -> tiktoken.Encoding:
+        special = dict(marks or {})
+        return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens=special)
 
-    def document_encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a whole text to its token ids, closed by `end_of_text`, which no text can spell."""
-        encoding, end = self.encoding(), np.array([self.end_of_text], np.uint32)
+    def document_encoder(self) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+        """A function from texts, none null, to each one's token ids, closed by `end_of_text`, which no text can spell.
 
-        def encode(text: str) -> np.ndarray:
-            parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _STRETCH.findall(text)]
-            return np.concatenate([*parts, end]).view(np.int32)
+        Most words of a corpus are repeats, so each distinct word among some megabytes of text is merged only once.
+        This relies on a `pattern` that never joins a space to the word before it.
+        """
+        end, word_end, stretch_end = np.arange(3, dtype=np.int32) + self.end_of_text
+        encoding = self.encoding({_WORD_END: int(word_end), _STRETCH_END: int(stretch_end)})
+
+        def encode_words(words: Iterable[str]) -> pa.ListArray:
+            marked = (word if len(word) <= _LONGEST else _STRETCH_END.join(_STRETCH.findall(word)) for word in words)
+            tokens = encoding.encode_to_numpy(_WORD_END.join([*marked, ""]), allowed_special="all").view(np.int32)
+            tokens = tokens[tokens != stretch_end]
+            ends = np.flatnonzero(tokens == word_end)
+            return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(tokens, ends))
+
+        def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+            for portion in _portions(texts):
+                words, first_words = _words(portion)
+                words = words.dictionary_encode()
+                spelled = encode_words(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+                tokens = spelled.flatten().to_numpy()
+                for start, stop in pairwise(spelled.offsets.to_numpy()[first_words]):
+                    yield np.append(tokens[start:stop], end)
 
         return encode
+
+
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    portion_no = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _BYTES_AT_ONCE
+    starts = np.flatnonzero(np.diff(portion_no, prepend=-1))
+    return (texts[start:stop] for start, stop in pairwise([*starts, len(texts)]))
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every space that follows a word, and the bounds of each text among these words."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    content, bounds = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    spaces = np.flatnonzero(content[1:] == ord(" "))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[spaces + 1] = ~np.isin(content[spaces], _MAY_END_WHITE_SPACE)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return words, np.searchsorted(cuts, bounds)

@@ -74,9 +74,10 @@ def test_the_mix_grows_by_half_and_repeats_nothing_more_than_twice(stages):
 
 
 def test_the_sequences_hold_every_copy_of_the_mix(stages):
-    encode, longest, expected = Tokenizer.from_file().document_encoder(), max(recipe.SEQUENCE_LENGTHS), Counter()
+    tokenizer, longest, expected = Tokenizer.from_file(), max(recipe.SEQUENCE_LENGTHS), Counter()
+    encode = tokenizer.encoding().encode_ordinary
     for row in stages[4]:
-        tokens = tuple(encode(row["text"]).tolist())
+        tokens = (*encode(row["text"]), tokenizer.end_of_text)
         expected.update((row["doc_id"], at, tokens[at : at + longest]) for at in range(0, len(tokens), longest))
     assert checked_pieces(stages[5], recipe.SEQUENCE_LENGTHS) == expected
 
