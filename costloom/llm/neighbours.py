@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from costloom.llm.blocks import Blocks, in_blocks
 from costloom.llm.projection_trees import Forest
 from costloom.llm.tables import sample_of
-from costloom.llm.vectors import as_matrix, checked_vectors
+from costloom.llm.vectors import VectorBytes, as_matrix, checked_vectors
+from costloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +30,7 @@ class NeighbourIndex:
 
     forest: Forest
     leaves: Blocks
-    width: int
+    form: VectorBytes
     k: int
     leaves_per_query: int
     measured_recall: float
@@ -71,13 +73,9 @@ def build_index(
     measured = float(np.mean(visits <= leaves_per_query))
     log.info("visiting %d of %d leaves gives a recall of %.3f", leaves_per_query, forest.cuts.size, measured)
 
-    @F.arrow_udf("array<bigint>")
-    def leaves_of(batch: pa.Array) -> pa.Array:
-        leaves = forest.leaves(as_matrix(batch, width))
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * trees, leaves.ravel())
-
-    entries = vectors.select(F.explode(leaves_of("embedding")).alias("key"), F.col("vec_id").alias("id"), "embedding")
-    return NeighbourIndex(forest, in_blocks(entries, block_rows), width, k, leaves_per_query, measured, block_rows)
+    form = VectorBytes.of(checked)
+    leaves = _in_leaves(_with_leaves(vectors, form, forest.leaves, trees), block_rows)
+    return NeighbourIndex(forest, leaves, form, k, leaves_per_query, measured, block_rows)
 
 
 def nearest_neighbours(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
@@ -89,28 +87,49 @@ def nearest_neighbours(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
     """
     checked = checked_vectors(queries)
     forest, k, budget = index.forest, index.k, index.leaves_per_query
-    width = max(index.width, checked.tallies["width"])
+    asked, indexed = VectorBytes.of(checked), index.form
+    width = max(asked.width, indexed.width)
 
-    def choose_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(_NUMBERS_AT_ONCE // budget, 1)
-        for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                some = batch.slice(start, step)
-                leaves = [forest.search(point, budget, k + 1) for point in as_matrix(some["embedding"], width)]
-                yield some.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+    def choose_leaves(points: np.ndarray) -> list[list[int]]:
+        return [forest.search(point, budget, k + 1) for point in points]
+
+    def closest(visitors: pa.ListScalar, members: pa.ListScalar) -> pa.RecordBatch:
+        return _closest(*_opened(visitors, asked, width), *_opened(members, indexed, width), k)
 
     def rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meetings = (pair for batch in batches for pair in zip(batch["visitors"], batch["members"]))
-        return _best((_closest(*_opened(asking, width), *_opened(leaf, width), k) for asking, leaf in meetings), k)
+        return _best(starmap(closest, meetings), k)
 
-    usable = checked.rows.where("embedding IS NOT NULL").withColumnRenamed("vec_id", "id")
+    usable = checked.rows.where("embedding IS NOT NULL")
     # A query costs far more than its bytes suggest, so even a small file of them is dealt out.
-    usable = usable.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-    chosen = usable.mapInArrow(choose_leaves, f"{usable.schema.toDDL()}, leaves array<bigint>")
-    probes = in_blocks(chosen.select(F.explode("leaves").alias("key"), "id", "embedding"), index.block_rows)
+    usable = usable.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "vec_id")
+    # Written, since sizing the blocks and filling them would otherwise each walk the forest.
+    chosen = materialize(_with_leaves(usable, asked, choose_leaves, budget)).rows
+    probes = _in_leaves(chosen, index.block_rows)
     return _ranked(index.leaves.visited_by(probes).mapInArrow(rerank, _SCORED), k)
 
 
+def _with_leaves(
+    vectors: DataFrame, form: VectorBytes, choose: Callable[[np.ndarray], Iterable], leaves_each: int
+) -> DataFrame:
+    """Each vector's `id`, its `packed` form, and the `leaves` chosen for it, of which there are about `leaves_each`."""
+    step = max(_NUMBERS_AT_ONCE // (leaves_each + form.width), 1)
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                some = batch.slice(start, step)
+                points = as_matrix(some["embedding"], form.width)
+                leaves = pa.array(list(choose(points)), pa.list_(pa.int64()))
+                yield pa.record_batch({"id": some["vec_id"], "packed": form.pack(points), "leaves": leaves})
+
+    return vectors.mapInArrow(place, "id bigint, packed binary, leaves array<bigint>")
+
+
+def _in_leaves(placed: DataFrame, block_rows: int) -> Blocks:
+    return in_blocks(placed.select(F.explode("leaves").alias("key"), "id", "packed"), block_rows)
+
+
 def _visits_until_found(forest: Forest, vectors: DataFrame, ids: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
     """For each true neighbour of some trial queries, the number of leaves that the walk visits to reach it."""
     width = points.shape[1]
@@ -130,8 +149,8 @@ def _visits_until_found(forest: Forest, vectors: DataFrame, ids: np.ndarray, poi
     return np.array([row.visits for row in visits.collect()] or [1])
 
 
-def _opened(block: pa.ListScalar, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return block.values.field("id").to_numpy(), as_matrix(block.values.field("embedding"), width)
+def _opened(block: pa.ListScalar, form: VectorBytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return block.values.field("id").to_numpy(), form.unpack(block.values.field("packed"), width)
 
 
 def _closest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int) -> pa.RecordBatch:

@@ -1,9 +1,12 @@
 """What the operators on embeddings share: the rule for usable vectors, and their form inside a task."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from costloom.sources.workspace import WrittenTable, materialize
 
@@ -14,6 +17,30 @@ _USABLE = """
 _ANGLE_MARGIN = 1e-5
 
 
+@dataclass(frozen=True)
+class VectorBytes:
+    """A lossless form of vectors as byte strings, which Spark moves whole rather than component by component."""
+
+    width: int
+    component: type
+
+    @classmethod
+    def of(cls, checked: WrittenTable) -> "VectorBytes":
+        """The shortest such form for a table of `checked_vectors`."""
+        is_single = checked.schema["embedding"].dataType.elementType == FloatType()
+        return cls(checked.tallies["width"], np.float32 if is_single else np.float64)
+
+    def pack(self, matrix: np.ndarray) -> pa.Array:
+        return pa.array([row.tobytes() for row in matrix.astype(self.component)], pa.binary())
+
+    def unpack(self, packed: pa.Array, width: int) -> np.ndarray:
+        """The vectors as rows in double precision, padded with zeros to `width`."""
+        matrix = np.zeros((len(packed), width))
+        content = b"".join(packed.to_numpy(zero_copy_only=False))
+        matrix[:, : self.width] = np.frombuffer(content, self.component).reshape(-1, self.width)
+        return matrix
+
+
 def checked_vectors(embeddings: DataFrame, *carried: str) -> WrittenTable:
     """One row per `vec_id`, whose `embedding` is null if it is zero or has a null or non-finite component.
 

@@ -138,6 +138,14 @@ def test_few_candidates_are_all_returned_with_ties_to_the_smaller_id(spark):
     assert sorted(bag(found).elements()) == [(0, 1, 7, 0.0), (0, 2, 4, 1.0), (0, 3, 9, 1.0)]
 
 
+def test_longer_queries_in_double_precision_keep_every_digit(spark):
+    index = build_index(table(spark, EMBEDDINGS, [(1, [1.0, 0.0]), (2, [0.0, 1.0])]))
+    query = [1 + 3e-10, 0.0, 4e-10]
+    found = records(nearest_neighbours(index, table(spark, EMBEDDINGS.replace("float", "double"), [(0, query)])))
+    expected = {1: math.dist(query, [1, 0, 0]), 2: math.dist(query, [0, 1, 0])}
+    assert {row["vec_id"]: row["score"] for row in found} == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 def test_the_neighbours_query_reaches_the_recall(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(folder, "embeddings")}
