@@ -50,9 +50,10 @@ def build_index(
 ) -> NeighbourIndex:
     """Index all `embedding` vectors by `vec_id`, for searches that find the share `recall` of the `k` nearest.
 
-    The cuts are fitted on a sample of at most `sample_numbers` vector components. Of that sample,
-    `trial_queries` vectors are searched by brute force against all rows, to measure how many leaves a search
-    must visit on these data. A leaf of any size is kept whole, in blocks of about `block_rows`.
+    The trees deepen with the table, so that the average leaf holds at most `leaf_rows`. Their cuts are fitted on
+    a sample of at most `sample_numbers` vector components. Of that sample, `trial_queries` vectors are searched
+    by brute force against all rows, to measure how many leaves a search must visit on these data. A leaf of any
+    size is kept whole, in blocks of about `block_rows`.
 
     * Vectors that are null, empty, zero or not wholly finite, and rows without an id, take no part.
     * Of rows that share an id, the greatest usable vector stands for it. Shorter vectors are padded with zeros.
@@ -64,14 +65,14 @@ def build_index(
     vectors, width = checked.rows.where("embedding IS NOT NULL"), checked.tallies["width"]
     sample = sample_of(vectors, max(sample_numbers // width, k + 1), ["vec_id"], "vec_id", "embedding")
     points = as_matrix(sample["embedding"], width)
-    wanted_leaves = min(checked.tallies["usable"] / leaf_rows, len(points) / 4)
-    forest = Forest.fit(points, trees, math.ceil(math.log2(max(wanted_leaves, 1))), seed)
+    depth = math.ceil(math.log2(max(checked.tallies["usable"] / leaf_rows, 1)))
+    forest = Forest.fit(points, trees, depth, seed)
 
     trial = slice(trial_queries)
     visits = _visits_until_found(forest, vectors, sample["vec_id"].to_numpy()[trial], points[trial], k)
     leaves_per_query = int(np.quantile(visits, recall, method="higher"))
     measured = float(np.mean(visits <= leaves_per_query))
-    log.info("visiting %d of %d leaves gives a recall of %.3f", leaves_per_query, forest.cuts.size, measured)
+    log.info("visiting %d of %d leaves gives a recall of %.3f", leaves_per_query, forest.leaf_count, measured)
 
     form = VectorBytes.of(checked)
     leaves = _in_leaves(_with_leaves(vectors, form, forest.leaves, trees), block_rows)
@@ -140,8 +141,7 @@ def _visits_until_found(forest: Forest, vectors: DataFrame, ids: np.ndarray, poi
 
     def count_visits(neighbours: pa.Table) -> pa.Table:
         point = points[ids == neighbours["query_id"][0].as_py()][0]
-        visit_no = np.argsort(np.fromiter(forest.walk(point), np.int64)) + 1
-        return pa.table({"visits": visit_no[forest.leaves(as_matrix(neighbours["embedding"], width))].min(axis=1)})
+        return pa.table({"visits": forest.visits_until(point, as_matrix(neighbours["embedding"], width))})
 
     # At most k rows for each trial query.
     truth = F.broadcast(_ranked(vectors.mapInArrow(brute_force, _SCORED), k))

@@ -3,76 +3,104 @@
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
+_LEAST_POINTS_PER_BRANCH = 8
+
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees in which each level projects on one random direction and each node has its own cut.
+    """Complete binary trees in which each level projects on one random direction.
+
+    As far down as the fitted points suffice, each node has its own cut. These levels end in *branches*, and below
+    a branch all nodes of a level share one cut. So a forest of bounded size can have any number of leaves.
 
     Nodes are numbered as in a heap, from 1. Leaves are numbered across the forest, tree after tree.
     """
 
     directions: np.ndarray  # tree, level, component
     cuts: np.ndarray  # tree, node
-    known_sizes: np.ndarray  # per leaf, the fitted points that lie in it
+    shared_cuts: np.ndarray  # tree, branch, level below it
+    fitted_leaves: np.ndarray  # the leaf of each fitted point in the first tree, ascending
 
     @classmethod
     def fit(cls, points: np.ndarray, trees: int, depth: int, seed: int) -> "Forest":
-        """Cut every node at the median of its points. A tree's directions are orthogonal as far as there is room."""
+        """Cut nodes at the median of their points, and the levels below a branch at the mean of its points.
+
+        A tree's directions are orthogonal as far as there is room.
+        """
         random, width = np.random.default_rng(seed), points.shape[1]
         directions = np.zeros((trees, depth, width))
         for tree in directions:
             for start in range(0, depth, width):
                 levels = tree[start : start + width]
                 levels[:] = np.linalg.qr(random.standard_normal(levels.T.shape)).Q.T
-        forest = cls(directions, np.zeros((trees, 1 << depth)), np.zeros(trees << depth, np.int64))
-        for cuts, projections in zip(forest.cuts, forest._project(points).transpose(1, 2, 0)):
+        upper = min(depth, max(len(points) // _LEAST_POINTS_PER_BRANCH, 1).bit_length() - 1)
+        shape = trees, 1 << upper
+        forest = cls(directions, np.zeros(shape), np.zeros((*shape, depth - upper)), np.zeros(len(points), np.int64))
+        for cuts, shared, projections in zip(forest.cuts, forest.shared_cuts, forest._project(points).swapaxes(0, 1)):
             node = np.ones(len(points), np.int64)
-            for along in projections:
+            for along in projections.T[:upper]:
                 order = np.lexsort((along, node))
                 nodes, starts, sizes = np.unique(node[order], return_index=True, return_counts=True)
                 cuts[nodes] = (along[order[starts + (sizes - 1) // 2]] + along[order[starts + sizes // 2]]) / 2
                 node = 2 * node + (along > cuts[node])
-        np.add.at(forest.known_sizes, forest.leaves(points), 1)
+            branch = node - len(cuts)
+            np.add.at(shared, branch, projections[:, upper:] / np.bincount(branch)[branch, None])
+        forest.fitted_leaves[:] = np.sort(forest.leaves(points)[:, 0])
         return forest
 
+    @property
+    def leaf_count(self) -> int:
+        trees, depth, _ = self.directions.shape
+        return trees << depth
+
     def leaves(self, points: np.ndarray) -> np.ndarray:
         """For each point, its leaf in each tree."""
-        trees, per_tree = self.cuts.shape
+        (trees, branches, lower), depth = self.shared_cuts.shape, self.directions.shape[1]
         tree, node = np.arange(trees), np.ones((len(points), trees), np.int64)
-        for along in self._project(points).transpose(2, 0, 1):
-            node = 2 * node + (along > self.cuts[tree, node])
-        return (tree - 1) * per_tree + node
+        for below, along in enumerate(self._project(points).transpose(2, 0, 1), lower - depth):
+            cut = self.cuts[tree, node] if below < 0 else self.shared_cuts[tree, (node >> below) - branches, below]
+            node = 2 * node + (along > cut)
+        return ((tree - 1) << depth) + node
 
     def walk(self, point: np.ndarray) -> Iterator[int]:
         """All leaves, the most promising first, from one priority queue that the trees share.
 
-        A branch's priority is the sum of the squared gaps to the cuts crossed on the way to it, which bounds
+        A node's priority is the sum of the squared gaps to the cuts crossed on the way to it, which bounds
         the squared distance to anything in it.
         """
-        trees, per_tree = self.cuts.shape
+        (trees, branches, lower), depth = self.shared_cuts.shape, self.directions.shape[1]
+        own, shared = self.cuts.item, self.shared_cuts.item
         projections = self._project(point[None])[0].tolist()
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
             bound, tree, node = heapq.heappop(queue)
-            while node < per_tree:
-                gap = projections[tree][node.bit_length() - 1] - self.cuts.item(tree, node)
+            for level in range(node.bit_length() - 1, depth):
+                below = level + lower - depth
+                cut = own(tree, node) if below < 0 else shared(tree, (node >> below) - branches, below)
+                gap = projections[tree][level] - cut
                 node = 2 * node + (gap > 0)
                 heapq.heappush(queue, (bound + gap * gap, tree, node ^ 1))
-            yield (tree - 1) * per_tree + node
+            yield ((tree - 1) << depth) + node
 
     def search(self, point: np.ndarray, leaves: int, rows: int) -> list[int]:
-        """The first `leaves` leaves of the walk, and more until they are known to hold `rows` different rows."""
-        trees, per_tree = self.cuts.shape
-        chosen, held = [], [0] * trees
-        for leaf in self.walk(point):
-            chosen.append(leaf)
-            held[leaf // per_tree] += self.known_sizes.item(leaf)
-            if len(chosen) >= leaves and max(held) >= rows:
+        """The first `leaves` leaves of the walk, and those of `rows` fitted points nearby, so that enough is found."""
+        walked = list(islice(self.walk(point), leaves))
+        beyond = np.searchsorted(self.fitted_leaves, walked[0]) + rows
+        return list(dict.fromkeys(walked + self.fitted_leaves[:beyond][-rows:].tolist()))
+
+    def visits_until(self, point: np.ndarray, others: np.ndarray) -> list[int]:
+        """How many leaves the walk from `point` visits until it reaches the first of the `others`, the second, ..."""
+        missing, visits = [set(leaves) for leaves in self.leaves(others).tolist()], []
+        for visit, leaf in enumerate(self.walk(point), 1):
+            missing = [leaves for leaves in missing if leaf not in leaves]
+            visits += [visit] * (len(others) - len(missing) - len(visits))
+            if not missing:
                 break
-        return chosen
+        return visits
 
     def _project(self, points: np.ndarray) -> np.ndarray:
         # Single precision hides the last-digit differences between matrix products of different shapes,

@@ -117,7 +117,33 @@ def test_a_walk_starts_at_the_own_leaves_and_visits_every_leaf_once():
     walk = list(forest.walk(points[7]))
     assert walk[:4] == forest.leaves(points)[7].tolist()
     assert sorted(walk) == list(range(4 * 32))
-    assert set(forest.known_sizes) == {8}
+    assert set(np.bincount(forest.leaves(points).ravel())) == {8}
+
+
+def test_trees_deeper_than_their_sample_keep_small_leaves_and_always_offer_enough_rows():
+    points = np.random.default_rng(8).normal(5, 1, (20_000, WIDTH))
+    forest = Forest.fit(points[:64], trees=3, depth=10, seed=0)
+    leaves, walk = forest.leaves(points), list(forest.walk(points[-1]))
+    assert np.median(np.bincount(leaves.ravel())[leaves]) < 3 * len(points) / 2**10
+    assert walk[:3] == leaves[-1].tolist()
+    assert sorted(walk) == list(range(forest.leaf_count))
+    assert forest.visits_until(points[-1], points[-9:]) == sorted(np.argsort(walk)[leaves[-9:]].min(axis=1) + 1)
+    for outlier in 50 * (points[:20] - 5):
+        chosen = forest.search(outlier, leaves=1, rows=11)
+        assert len(chosen) <= 12
+        assert np.isin(leaves[:64, 0], chosen).sum() >= 11
+
+
+def test_an_index_fitted_on_fewer_vectors_than_it_has_leaves_reaches_the_recall(spark):
+    random = np.random.default_rng(9)
+    points = np.repeat(random.normal(size=(100, WIDTH)), 30, axis=0) + random.normal(0, 0.3, (3000, WIDTH))
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    given = table(spark, EMBEDDINGS, vectors.items())
+    index = build_index(given, leaf_rows=16, sample_numbers=60 * WIDTH)
+    assert index.forest.leaf_count == 8 * 256
+    assert index.leaves_per_query < 100
+    found = records(nearest_neighbours(index, given.where("vec_id % 20 = 0")))
+    assert checked_recall(found, vectors, list(vectors)[::20]) >= 0.9
 
 
 def test_a_search_of_few_leaves_reaches_the_recall_among_crowds_and_odd_rows(spark, rows):
@@ -126,7 +152,7 @@ def test_a_search_of_few_leaves_reaches_the_recall_among_crowds_and_odd_rows(spa
     vectors = {vec_id: vector for vec_id, vector, _ in rows if is_usable(vector)}
     indexed = bag(index.leaves.rows, "explode(members.id)")
     assert indexed == {(vec_id,): len(index.forest.cuts) for vec_id in vectors}
-    assert index.leaves_per_query < index.forest.cuts.size / 4
+    assert index.leaves_per_query < index.forest.leaf_count / 4
     found = records(nearest_neighbours(index, given.where("vec_id % 20 = 0")))
     assert checked_recall(found, vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0]) >= 0.9
 
