@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by sorted projection passes."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.llm.blocks import in_blocks
 from costloom.llm.components import LINK_COLUMNS, connected_components, smallest_connected
 from costloom.llm.link_counts import count_links
 from costloom.llm.vectors import as_directions, checked_vectors, coarse_directions, coarsened, cosine
@@ -19,8 +20,9 @@ from costloom.sources.workspace import materialize
 HASH_BITS = 64
 PASSES_PER_JOB = 16
 _WINDOWS_PER_SEGMENT = 8
-# Real embeddings crowd together, so a pair must share more leading bits than among evenly spread vectors.
+# Real embeddings crowd together, so a run takes more leading bits to fit a window than among evenly spread vectors.
 _CROWDING_BITS = 2
+_FOUND = "a bigint, b bigint, doubtful boolean"
 
 
 def embedding_groups(
@@ -34,9 +36,11 @@ def embedding_groups(
     """Link vectors of equal `label` whose cosine is at least `threshold`, and group what is linked.
 
     Each pass sorts a label's vectors by the concatenated signs of 64 random projections and verifies every
-    vector against the next `window`. There are as many passes as it takes to meet a pair right at the
-    threshold with probability `recall` in the largest label; closer pairs are met more surely. The union of
-    the verified pairs gives the groups, within which all links are then counted exactly.
+    vector against the next `window`. Where more vectors than that share their leading bits, the window widens to
+    this whole run. A pair that shares those bits in any pass is so never missed, and how often it does depends on
+    its own angle alone, however the vectors crowd. There are as many passes as it takes to meet a pair right at the
+    threshold with probability `recall`; closer pairs are met more surely. The union of the verified pairs gives
+    the groups, within which all links are then counted exactly.
 
     Returns one row per `vec_id`: `n_links`, `component_id` (the group's smallest id) and `kept` (it is that id).
 
@@ -57,13 +61,15 @@ def embedding_groups(
 
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     passes = range(passes_needed(largest, threshold, window, recall))
-    found = stack(
-        materialize(_window_links(distinct, _hyperplanes(seed, some, width), threshold, window)).rows
-        for some in batched(passes, PASSES_PER_JOB)
-    )
-    confirmed = _confirmed(found.where("doubtful").distinct(), distinct, width, threshold)
-    links = stack([found.where("NOT doubtful"), confirmed]).select(*LINK_COLUMNS)
-    members = distinct.drop("label").join(connected_components(links).toDF("id", "key"), "id")
+    hashed = [_hashed(distinct, seed, some, width) for some in batched(passes, PASSES_PER_JOB)]
+    coarse = _coarse(distinct, width)
+    found = stack(materialize(_window_links(some, coarse, threshold, window)).rows for some in hashed)
+    groups = connected_components(_confirmed(found, distinct, width, threshold))
+    runs = materialize(_long_runs(stack(hashed), math.floor(_run_bits(largest, window)), window))
+    if runs.count and (missed := materialize(_run_links(runs.rows, groups, coarse, threshold, block_rows))).count:
+        bridges = _confirmed(missed.rows, distinct, width, threshold)
+        groups = connected_components(stack([groups.toDF(*LINK_COLUMNS), bridges]))
+    members = distinct.drop("label").join(groups.toDF("id", "key"), "id")
     counted = count_links(members, width, threshold, block_rows)
 
     copied = lookup(usable, distinct.where("copies > 1"), ["label", "embedding"], "inner")
@@ -76,73 +82,135 @@ def embedding_groups(
 
 
 def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """The passes after which a pair at the threshold has shared a window with probability `recall`."""
+    """The passes after which a pair at the threshold has shared a run with probability `recall`."""
     if vectors <= window + 1 or threshold == 1:
         return 1
     same_bit = 1 - math.acos(threshold) / math.pi
-    same_window = same_bit ** (math.log2(vectors / window) + _CROWDING_BITS)
-    return math.ceil(math.log1p(-recall) / math.log1p(-same_window))
+    same_run = same_bit ** _run_bits(vectors, window)
+    return math.ceil(math.log1p(-recall) / math.log1p(-same_run))
+
+
+def _run_bits(vectors: int, window: int) -> float:
+    """At most this many leading bits of the hash make a run. More bits give shorter runs but take more passes."""
+    return math.log2(max(vectors / window, 1)) + _CROWDING_BITS
 
 
 def _hyperplanes(seed: int, passes: Iterable[int], width: int) -> np.ndarray:
     return np.stack([np.random.default_rng([seed, each]).standard_normal((width, HASH_BITS)) for each in passes])
 
 
-def _window_links(distinct: DataFrame, hyperplanes: np.ndarray, threshold: float, window: int) -> DataFrame:
-    """Links that connect all pairs verified in some passes, and the `doubtful` pairs that would connect more.
-
-    Only ids and hashes are sorted. The order is then cut into segments of equal length, whatever the labels
-    and hashes are, and each segment also gets the first window of the next, so that no pair is lost at a cut.
-    Vectors travel at one byte per component, with a bound on the error, which settles all but the closest calls.
-    """
-    passes, width, _ = hyperplanes.shape
+def _hashed(distinct: DataFrame, seed: int, passes: tuple[int, ...], width: int) -> DataFrame:
+    """Each vector's `hash` in each of some consecutive passes."""
+    hyperplanes = _hyperplanes(seed, passes, width)
 
     @F.arrow_udf("array<bigint>")
     def hashes(vectors: pa.Array) -> pa.Array:
         directions = as_directions(vectors, width)
         words = np.hstack([np.packbits(directions @ planes > 0, axis=1).view(">i8") for planes in hyperplanes])
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * passes, words.astype(np.int64).ravel())
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(passes), words.astype(np.int64).ravel())
+
+    hashed = distinct.select("id", "label", F.posexplode(hashes("embedding")).alias("pass_no", "hash"))
+    return materialize(hashed.withColumn("pass_no", F.col("pass_no") + passes[0])).rows
+
+
+def _coarse(distinct: DataFrame, width: int) -> DataFrame:
+    """Vectors travel at one byte per component, with a bound on the error, which settles all but the closest calls."""
 
     @F.arrow_udf("struct<steps: binary, blur: float>")
     def coarse(vectors: pa.Array) -> pa.Array:
         return coarsened(vectors, width)
 
+    return distinct.select("id", coarse("embedding").alias("coarse"))
+
+
+def _window_links(hashed: DataFrame, coarse: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Links that connect all pairs verified in some passes, and the `doubtful` pairs that would connect more.
+
+    Only ids and hashes are sorted. The order is then cut into segments of equal length, whatever the labels
+    and hashes are, and each segment also gets the first window of the next, so that no pair is lost at a cut.
+    """
+
     def verify(segment: pa.Table) -> pa.Table:
         return _segment_links(segment.sort_by("place"), math.acos(threshold), window)
 
-    hashed = materialize(distinct.select("id", "label", F.posexplode(hashes("embedding")).alias("pass_no", "hash")))
-    placed = number_rows(hashed.rows, ["pass_no", "label", "hash", "id"], "place").drop("hash")
+    placed = number_rows(hashed, ["pass_no", "label", "hash", "id"], "place").drop("hash")
     length = _WINDOWS_PER_SEGMENT * window
     segments = f"explode(sequence(greatest(place - {window}, 0) div {length}, place div {length})) AS segment"
     return (
-        placed.join(distinct.select("id", coarse("embedding").alias("coarse")), "id")
+        placed.join(coarse, "id")
         .selectExpr(*placed.columns, "coarse.*", segments)
         .groupBy("pass_no", "label", "segment")
-        .applyInArrow(verify, "a bigint, b bigint, doubtful boolean")
+        .applyInArrow(verify, _FOUND)
     )
 
 
+def _long_runs(hashed: DataFrame, bits: int, window: int) -> DataFrame:
+    """Each `id` with the `key` of every run of equal leading `bits` that it lies in and that no window spans."""
+    runs = hashed.selectExpr("id", f"struct(pass_no, label, shiftright(hash, {HASH_BITS - bits}) AS prefix) AS key")
+    return lookup(runs, runs.groupBy("key").count().where(F.col("count") > window + 1), ["key"], "semi")
+
+
+def _run_links(runs: DataFrame, groups: DataFrame, coarse: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Links and `doubtful` pairs between the `groups` found so far, from whole runs that meet block by block.
+
+    A link between two groups has an end outside its run's largest group, so only those vectors visit the run.
+    A tight crowd, which the windows have connected already, is thus not compared with itself.
+    """
+
+    def verify(meetings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in meetings:
+            for visitors, members in zip(batch["visitors"], batch["members"]):
+                yield from _meeting_links(visitors.values, members.values, math.acos(threshold)).to_batches()
+
+    grouped = coarse.join(groups.toDF("id", "component"), "id", "left")
+    grouped = grouped.selectExpr("id", "coalesce(component, id) AS component", "coarse.*")
+    members = materialize(runs.join(grouped, "id")).rows
+    sizes = members.groupBy("key", "component").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    outsiders = materialize(lookup(members, largest, ["key", "component"], "anti")).rows
+    return in_blocks(members, block_rows).visited_by(in_blocks(outsiders, block_rows)).mapInArrow(verify, _FOUND)
+
+
 def _segment_links(ordered: pa.Table, angle: float, window: int) -> pa.Table:
-    """By the triangle inequality, a pair's true angle lies within the sum of its blurs of the coarse one."""
-    directions, blur = coarse_directions(ordered["steps"]), ordered["blur"].to_numpy().astype(np.float64)
-    least_cosine = math.cos(min(angle + 2 * blur.max(), math.pi))
-    certain, doubtful = [], []
+    directions, least_cosine = coarse_directions(ordered["steps"]), _least_cosine(ordered, angle)
+    near, near_cosines = [], []
     for start in range(0, len(ordered), window):
         cosines = directions[start : start + window] @ directions[start : start + 2 * window].T
         pairs = np.argwhere(cosines >= least_cosine)
         pairs = pairs[(pairs[:, 0] < pairs[:, 1]) & (pairs[:, 1] <= pairs[:, 0] + window)]
-        room, error = angle - np.arccos(cosines[*pairs.T].clip(-1, 1)), blur[start + pairs].sum(axis=1)
-        certain.append(start + pairs[room > error])
-        doubtful.append(start + pairs[np.abs(room) <= error])
-    root, doubtful = smallest_connected(len(ordered), *np.concatenate(certain).T), np.concatenate(doubtful)
+        near.append(start + pairs)
+        near_cosines.append(cosines[*pairs.T])
+    return _judged(ordered, np.concatenate(near), np.concatenate(near_cosines), angle)
+
+
+def _meeting_links(visitors: pa.StructArray, members: pa.StructArray, angle: float) -> pa.Table:
+    rows, split = pa.Table.from_struct_array(pa.concat_arrays([visitors, members])), len(visitors)
+    directions, component = coarse_directions(rows["steps"]), rows["component"].to_numpy()
+    cosines = directions[:split] @ directions[split:].T
+    near = np.argwhere((cosines >= _least_cosine(rows, angle)) & (component[:split, None] != component[split:]))
+    return _judged(rows, near + [0, split], cosines[*near.T], angle)
+
+
+def _least_cosine(rows: pa.Table, angle: float) -> float:
+    """No two of `rows` with a smaller coarse cosine lie within `angle`."""
+    return math.cos(min(angle + 2 * float(rows["blur"].to_numpy().max()), math.pi))
+
+
+def _judged(rows: pa.Table, near: np.ndarray, cosines: np.ndarray, angle: float) -> pa.Table:
+    """By the triangle inequality, a pair's true angle lies within the sum of its blurs of the coarse one."""
+    blur = rows["blur"].to_numpy().astype(np.float64)
+    room, error = angle - np.arccos(cosines.clip(-1, 1)), blur[near].sum(axis=1)
+    root, doubtful = smallest_connected(len(rows), *near[room > error].T), near[np.abs(room) <= error]
     linked = np.flatnonzero(root != np.arange(len(root)))
     pairs = np.concatenate([np.c_[linked, root[linked]], doubtful[np.not_equal(*root[doubtful].T)]])
-    ends = ordered["id"].to_numpy()[pairs].T
+    ends = rows["id"].to_numpy()[pairs].T
     return pa.table([*ends, np.arange(len(pairs)) >= len(linked)], [*LINK_COLUMNS, "doubtful"])
 
 
-def _confirmed(pairs: DataFrame, distinct: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The pairs whose original vectors reach the threshold."""
+def _confirmed(found: DataFrame, distinct: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The certain links, and the doubtful pairs whose original vectors reach the threshold."""
+    pairs = found.where("doubtful").distinct()
     ends = lookup(pairs.select(*LINK_COLUMNS, F.explode(F.array(*LINK_COLUMNS)).alias("id")), distinct, ["id"], "inner")
     both = ends.groupBy(*LINK_COLUMNS).agg(F.min("embedding").alias("one"), F.max("embedding").alias("other"))
-    return both.where(cosine("one", "other", width) >= threshold).select(*LINK_COLUMNS)
+    reaching = both.where(cosine("one", "other", width) >= threshold)
+    return stack(links.select(*LINK_COLUMNS) for links in (found.where("NOT doubtful"), reaching))

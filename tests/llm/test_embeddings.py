@@ -72,6 +72,19 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, rows):
     assert bag(embedding_groups(given, 0.93, window=32, block_rows=40)) == plain_groups(rows, 0.93)
 
 
+def test_links_are_found_in_a_loose_crowd_many_windows_long(spark):
+    random = np.random.default_rng(10)
+    scattered = random.normal(size=(200, 64))
+    centre = 8 * scattered[0] / np.linalg.norm(scattered[0])
+    loose = centre + random.normal(0, 0.42, (3000, 64))
+    tight = loose[0] + random.normal(0, 0.02, (300, 64))
+    vectors = random.permutation(np.concatenate([scattered, loose, tight])).astype(np.float32).tolist()
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)]
+    rows += [(-vec_id, vector, 1) for vec_id, vector in enumerate(vectors[:200], 1)]
+    found = embedding_groups(table(spark, EMBEDDINGS, rows), 0.93, window=16, block_rows=400)
+    assert bag(found) == plain_groups(rows, 0.93)
+
+
 def test_pairs_a_hair_from_the_threshold_are_decided_on_the_original_vectors(spark):
     random, pairs = np.random.default_rng(6), []
     for label, cosine in enumerate(0.93 + np.tile([-1e-3, -1e-11, 1e-11, 1e-3], 10)):
