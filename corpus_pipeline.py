@@ -54,7 +54,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until each source, null being one, supplies its weight in words.
 
-    Copies keep their id. Texts without a word weigh nothing, and repeated rows share one draw.
+    Copies keep their id. Texts without a word weigh nothing, and each repeat of a row is drawn on its own.
     """
     return mix_sources(docs, recipe.SOURCE_WEIGHTS, recipe.MIX_SHARE, recipe.MAX_COPIES).documents
 

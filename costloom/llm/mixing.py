@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.prefix_sums import prefix_sums
-from costloom.llm.tables import spare_name
-from costloom.operators.joins import lookup
+from costloom.operators.joins import lookup, stack
 from costloom.sources.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -17,6 +16,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 WORD = r"[^\x20\x09-\x0D]+"
 # Expected copies are summed in fixed point, so that no boundary depends on the order of additions.
 _FIXED_POINT = "decimal(20, 12)"
+# Narrow enough that Spark rounds no decimal place off a product or a sum with expected copies.
+_REPEATS, _POSITION = "decimal(14, 0)", "decimal(32, 12)"
 _OFFSET_STEPS = 10**12
 
 
@@ -25,7 +26,8 @@ class Mix:
     """`documents` is the mix itself, with the input's columns and one row per copy.
 
     `draws` explains it, with one row per distinct input row: `doc_id`, `source`, `size`, `repeats` (how often
-    the input holds that row), `source_size`, `target` and `copies` (of each repeat).
+    the input holds that row), `source_size`, `target` and `copies` (of each repeat). If some repeats get one copy
+    more than the rest, they are counted in a second row.
     """
 
     documents: DataFrame
@@ -53,7 +55,7 @@ def mix_sources(
 
     * Null is a source of its own, and a null id is an id like any other.
     * Null and empty texts have size 0 and are drawn like the rest. A source of size 0 supplies nothing.
-    * Rows equal in id, source and text all count, and share one draw. Equal sizes are ordered by a hash.
+    * Rows equal in id, source and text all count, each with a stretch of its own. Equal sizes are ordered by a hash.
     * Long texts count in full, other columns pass through, and an empty table gives an empty mix.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
@@ -67,6 +69,7 @@ def mix_sources(
         .agg(F.max("size").alias("size"), F.count("*").alias("repeats"))
         .selectExpr("identity.*", "size", "repeats", "size * repeats AS mass"),
         total="coalesce(sum(mass), 0)",
+        repeated="count_if(repeats > 1)",
     )
     sources = _weighted(sized.rows.groupBy("source").agg(F.sum("mass").alias("source_size")), weights)
     targets = _targets(sources, share * sized.tallies["total"], max_copies)
@@ -74,21 +77,36 @@ def mix_sources(
     # A struct makes the null source a key that matches.
     with_key = ("*", "struct(source) AS source_key")
     rated = lookup(sized.rows.selectExpr(*with_key), targets.selectExpr(*with_key).drop("source"), ["source_key"])
-    summed, _ = prefix_sums(rated.drop("source_key"), ["mass", "lot", "doc_id"], ["source"], before="expected")
+    rated = rated.drop("source_key").withColumn("stretch", F.col("expected") * F.col("repeats").cast(_REPEATS))
+    summed, _ = prefix_sums(rated, ["size", "lot", "doc_id"], ["source"], before="stretch")
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
-    start = F.col("before") + offset.cast(_FIXED_POINT)
-    copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
-
-    key, count = spare_name(docs, "identity"), spare_name(docs, "copies")
-    drawn = summed.select(F.struct("doc_id", "source", "lot").alias(key), copies.alias(count))
-    documents = (
-        docs.withColumn(key, identity)
-        .join(drawn.where(F.col(count) > 0), key)
-        .withColumn(count, F.explode(F.sequence(F.lit(1), count)))
-        .drop(key, count)
+    start = F.col("before").cast(_POSITION) + offset.cast(_FIXED_POINT)
+    crossed = (F.floor(start + F.col("stretch")) - F.floor(start)).cast("bigint")
+    # Every repeat gets `copies`, and `extra` of them one more.
+    dealt = summed.withColumn("crossed", crossed).selectExpr(
+        "*", "int(crossed div repeats) AS copies", "crossed % repeats AS extra"
     )
-    draws = summed.select("doc_id", "source", "size", "repeats", "source_size", "target", copies.alias("copies"))
-    return Mix(documents, draws)
+
+    drawn = dealt.where("crossed > 0").selectExpr("struct(doc_id, source, lot) AS identity", "copies", "extra")
+    chosen = docs.select(identity.alias("identity"), F.struct("*").alias("row")).join(drawn, "identity")
+    if sized.tallies["repeated"]:
+        chosen = stack([chosen.where("extra = 0"), _with_extra_copies(chosen.where("extra > 0"))])
+    documents = chosen.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+    shares = "stack(2, repeats - extra, copies, extra, copies + 1) AS (repeats, copies)"
+    draws = dealt.selectExpr("doc_id", "source", "size", "source_size", "target", shares).where("repeats > 0")
+    return Mix(documents, draws.select("doc_id", "source", "size", "repeats", "source_size", "target", "copies"))
+
+
+def _with_extra_copies(repeats: DataFrame) -> DataFrame:
+    """Each `row` with its `copies`, which are one more for the first `extra` repeats of an `identity`.
+
+    Repeats are ordered by a hash of all their columns. Those that tie are alike, and a serial number only serves
+    to spread them over many tasks.
+    """
+    tagged = repeats.selectExpr("*", "xxhash64(string(row)) AS content", "monotonically_increasing_id() AS serial")
+    placed, _ = prefix_sums(materialize(tagged).rows, ["content", "serial"], ["identity"], place="1")
+    return placed.selectExpr("row", "copies + int(place < extra) AS copies")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

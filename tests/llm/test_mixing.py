@@ -31,8 +31,8 @@ def plain_targets(sizes: dict, weights: dict, share: float, max_copies: float) -
 
 def assert_mix_meets_targets(docs: list[tuple], taken: Counter, targets: dict) -> None:
     sizes = defaultdict(list)
-    for (_, text, source), repeats in Counter(docs).items():
-        sizes[source].append(words_in(text) * repeats)
+    for _, text, source in docs:
+        sizes[source].append(words_in(text))
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((5, 2, 1))))
     expected = plain_targets({source: sum(each) for source, each in sizes.items()}, weights, 1.5, 2)
     assert targets == pytest.approx(expected)
@@ -59,11 +59,12 @@ def test_the_mix_meets_its_targets_and_is_the_same_under_any_partitioning(spark,
         taken[source] += words_in(text) * count
         assert own_column == "mine"
     assert_mix_meets_targets(docs, taken, {row["source"]: row["target"] for row in draws})
-    counts = Counter(doc_id for doc_id, *_ in emitted.elements())
+    counts, drawn = Counter(doc_id for doc_id, *_ in emitted.elements()), Counter()
     for row in draws:
         expected = row["target"] / row["source_size"] if row["source_size"] else 0
         assert math.floor(expected) <= row["copies"] <= math.ceil(expected)
-        assert counts[row["doc_id"]] == row["copies"] * row["repeats"]
+        drawn[row["doc_id"]] += row["copies"] * row["repeats"]
+    assert counts == drawn
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         again = mix_sources(table(spark, DOCUMENTS, docs[::-1]).repartition(5), (5, 2, 1), 1.5, 2)
@@ -98,6 +99,25 @@ def test_the_query_lists_each_repeat_of_a_row_within_its_own_cap(spark, tmp_path
     assert all(row["source_size"] == 2 * len(docs) and row["taken"] in (2, 4) for row in found)
 
 
+def test_a_much_repeated_row_leaves_its_source_within_one_document_of_its_target(spark, tmp_path):
+    docs = [(None, "two words", "a")] * 300 + [(n, "w " * (1 + n % 3), "a") for n in range(600)]
+    table(spark, DOCUMENTS, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.source_mix(spark, str(tmp_path)))
+    assert abs(sum(row["taken"] for row in found) - 2700) <= 3
+    assert Counter(row["copies"] for row in found if row["doc_id"] is None) == {1: 150, 2: 150}
+
+
+@pytest.mark.parametrize("share", [0.25, 1.5])
+def test_repeats_keep_their_other_columns_and_are_dealt_alike_under_any_partitioning(spark, share):
+    docs = [(None, "two words", None, max(n, 50)) for n in range(100)]
+    schema = f"{DOCUMENTS}, page int"
+    pages = bag(mix_sources(table(spark, schema, docs), [1], share).documents, "page")
+    assert pages.total() == 100 * share
+    assert {pages[(page,)] for page in range(51, 100)} == {math.floor(share), math.ceil(share)}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert bag(mix_sources(table(spark, schema, docs[::-1]).repartition(5), [1], share).documents, "page") == pages
+
+
 def test_an_empty_table_gives_an_empty_mix_and_bad_weights_are_refused(spark):
     empty = table(spark, DOCUMENTS, [])
     assert mix_sources(empty, [1]).documents.collect() == []
