@@ -4,14 +4,14 @@ The four steps, in order: ordinary line costs, defect allowances, lines priced p
 sheet total. Each operator returns every line, with a flag on those it changed.
 
 Sheet sums are aggregated and joined back rather than taken over a window, so a sheet of any size is spread
-over many tasks.
+over many tasks. Only sheets that a caller knows to be small are summed over a window.
 """
 
 from pyspark.sql import DataFrame
 
 from costloom.functions import money
 from costloom.functions.rules import ADDITIVE, LINE_CHANGED, RULES, SHEET, TOTAL_REWRITTEN, CostRules
-from costloom.functions.sql import all_present, labelled_rows, named, only_if
+from costloom.functions.sql import all_present, labelled_rows, listed, named, only_if
 from costloom.operators.joins import lookup
 from costloom.operators.lines import line_cost
 from costloom.operators.updates import revise, with_rest
@@ -52,12 +52,18 @@ def rollup(pri: DataFrame, rules: CostRules = RULES) -> DataFrame:
     return _write_totals(lookup(pri, sheet_totals(pri), SHEET), rules, "changed")
 
 
-def recalculate(pri: DataFrame, rules: CostRules = RULES, tallies: DataFrame | None = None) -> DataFrame:
+def recalculate(
+    pri: DataFrame, rules: CostRules = RULES, tallies: DataFrame | None = None, small_sheets: bool = False
+) -> DataFrame:
     """All four steps, with one flag column per name in `STEPS`.
 
     The result equals chaining the single operators, but only the additive lines are joined, and only once:
     both sheet sums are worked out beforehand from the `sheet_tallies`, which may be passed in if they are stored.
+
+    With `small_sheets`, which promises that one task can hold any sheet, all steps share a single shuffle instead.
     """
+    if small_sheets:
+        return _recalculated_by_window(pri, rules)
     sheets = _recalculated_sheets(sheet_tallies(pri, rules) if tallies is None else tallies)
     lines = lookup(line_cost(pri.where(ADDITIVE), ADDITIVE, rules, LINE_STEP), sheets, SHEET)
     lines = _write_allowances(lines, rules, DEFECT_STEP)
@@ -112,6 +118,18 @@ def remaining_line_work(tallies: DataFrame) -> DataFrame:
     return counts.selectExpr(labelled_rows("item", {item: {"rows_count": item} for item in stale}))
 
 
+def _recalculated_by_window(pri: DataFrame, rules: CostRules) -> DataFrame:
+    def sheet_sum(cost: str) -> str:
+        return only_if(all_present(SHEET), f"try_sum({cost}) OVER (PARTITION BY {listed(SHEET)})")
+
+    base = sheet_sum(only_if(f"{ADDITIVE} AND {rules.in_defect_base}", "pri_cost"))
+    lines = line_cost(pri, ADDITIVE, rules, LINE_STEP)
+    lines = lines.selectExpr("*", f"try_cast({base} AS {money.TOTAL}) AS base_cost")
+    lines = divided_cost(_write_allowances(lines, rules, DEFECT_STEP), rules, DIVIDED_STEP)
+    lines = lines.selectExpr("*", f"{sheet_sum('pri_cost')} AS sheet_total")
+    return _write_totals(lines, rules, TOTAL_STEP).drop("base_cost", "sheet_total")
+
+
 def _tallied(lines: DataFrame, is_allowance: str, allowance_keys: dict[str, str], **sums: str) -> DataFrame:
     keys = named(**{name: only_if(is_allowance, value) for name, value in allowance_keys.items()})
     return lines.groupBy(*SHEET, "pri_newcostchk", "pri_clcost", *keys).agg(*named(lines="count(*)", **sums))

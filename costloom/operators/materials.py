@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from costloom.functions.rules import MATERIAL
 from costloom.functions.sql import named, only_if
 from costloom.operators.joins import lookup, stack
+from costloom.operators.sieves import Sieve
 from costloom.sources.workspace import materialize
 
 # Longer than any real chain. Paths that circle a loop stop growing here instead of overflowing.
@@ -25,15 +26,16 @@ def materials_of(pri: DataFrame) -> DataFrame:
 def material_uses(pri: DataFrame, materials: DataFrame) -> DataFrame:
     """The distinct pairs of a `material` and an `input` among `materials` that it uses."""
     names = pri.selectExpr(f"{MATERIAL} AS material", "pri_part AS input").dropna()
-    return lookup(names, materials.toDF("input"), ["input"], "semi").distinct()
+    return lookup(Sieve(materials).passing(names, ["input"]), materials.toDF("input"), ["input"], "semi").distinct()
 
 
-def material_levels(pri: DataFrame) -> DataFrame:
+def material_levels(pri: DataFrame, materials: DataFrame | None = None) -> DataFrame:
     """Per material, its `direct_inputs` and `cost_level`: the longest chain of uses below it.
 
-    The level is null for a material that lies on a loop or reaches one.
+    The level is null for a material that lies on a loop or reaches one. The `materials` are those with cost
+    lines, unless they are given.
     """
-    materials = materialize(materials_of(pri)).rows
+    materials = materialize(materials_of(pri if materials is None else materials)).rows
     uses = materialize(material_uses(pri, materials)).rows
     # A path ends at once at an input that uses nothing, so the many such materials take no part in the passes.
     users = uses.selectExpr("material AS input", "material AS open_input").distinct()
@@ -59,7 +61,7 @@ def dependent_materials(pri: DataFrame, origins: DataFrame) -> DataFrame:
     Ties go to the smallest origin.
     """
     ends = origins.selectExpr(f"{MATERIAL} AS material", "0L AS steps", f"{MATERIAL} AS origin").distinct()
-    uses = material_uses(pri, materials_of(pri))
+    uses = material_uses(pri, materialize(materials_of(pri)).rows)
     start = materialize(stack([uses.selectExpr("*", "1L AS steps"), ends])).rows
     paths = _follow(start, best="min", progress="improved")
     return paths.where("input IS NULL").selectExpr(f"material AS {MATERIAL}", "steps AS hops", "origin")

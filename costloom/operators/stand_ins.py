@@ -13,11 +13,14 @@ from costloom.functions.sql import assigned, holds, listed, named, only_if
 from costloom.operators.additive import DIVIDED_STEP, LINE_STEP, divided_cost
 from costloom.operators.joins import lookup
 from costloom.operators.lines import line_cost
+from costloom.operators.updates import with_rest
 
 # True on a stand-in that is one additive line itself.
 IS_ITSELF = "pri_nbr IS NOT NULL"
 
 _OWN_COLUMNS = ("pri_nbr", "pri_firstname", "pri_tbprice", "pri_perqty", "pri_costflag")
+# The fields that name a stand-in but may change on it, and the columns that keep their first values.
+_FIRST_VALUES = {name: f"first_{name}" for name in ("pri_tbprice", "pri_clcost", "pri_costflag")}
 
 
 def with_stand_in(pri: DataFrame, price_may_move: str, rules: CostRules = RULES) -> DataFrame:
@@ -41,16 +44,24 @@ def with_stand_in(pri: DataFrame, price_may_move: str, rules: CostRules = RULES)
 def condensed(lines: DataFrame) -> DataFrame:
     """The stand-ins as cost lines, with their number of `lines` and how many of these were `recosted`."""
     sums = named(lines="count(*)", recosted="count_if(recosted)", pri_cost="try_sum(pri_cost)")
-    return lines.groupBy("stand_in").agg(*sums).select("*", "stand_in.*")
+    stand_ins = lines.groupBy("stand_in").agg(*sums).selectExpr("* EXCEPT (stand_in)", "stand_in.*")
+    return stand_ins.selectExpr("*", *(f"{name} AS {first}" for name, first in _FIRST_VALUES.items()))
 
 
 def restored(lines: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """The lines of `with_stand_in`, with all that has happened to their stand-ins since."""
-    outcomes = stand_ins.selectExpr("stand_in", "struct(pri_tbprice, pri_cost, pri_clcost, pri_costflag) AS outcome")
+    fields = ", ".join(f"{_FIRST_VALUES.get(name, name)} AS {name}" for name in lines.select("stand_in.*").columns)
+    outcomes = stand_ins.where(ADDITIVE).selectExpr(
+        f"struct({fields}) AS stand_in", "struct(pri_tbprice, pri_cost, pri_clcost, pri_costflag) AS outcome"
+    )
     final = assigned(
         pri_tbprice="coalesce(outcome.pri_tbprice, pri_tbprice)",
         pri_cost=f"if(stand_in.{IS_ITSELF}, {to_money('outcome.pri_cost')}, pri_cost)",
         pri_clcost="coalesce(outcome.pri_clcost, pri_clcost)",
         pri_costflag="coalesce(outcome.pri_costflag, pri_costflag)",
     )
-    return lookup(lines, outcomes, ["stand_in"]).withColumns(final).drop("recosted", "stand_in", "outcome")
+    # An additive line's stand-in holds these too, and they needn't travel twice.
+    shared = {name: f"stand_in.{name}" for name in (*SHEET, "pri_newcostchk", "pri_clcost")}
+    additive = lookup(lines.where(ADDITIVE).drop(*shared), outcomes, ["stand_in"]).withColumns(assigned(**shared))
+    additive = additive.withColumns(final).select(*lines.columns)
+    return with_rest(additive, lines, ADDITIVE).drop("recosted", "stand_in")

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from costloom.functions.rules import ADDITIVE, MATERIAL, RULES, SHEET, CostRules
 from costloom.functions.sql import assigned
 from costloom.operators import additive, bills, masters, propagation, stand_ins
+from costloom.operators.crowds import with_crowding
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import ASP, assembly_prices
 from costloom.operators.materials import material_levels
+from costloom.operators.sieves import Sieve
+from costloom.operators.updates import with_rest
 from costloom.plans.runs import counted
-from costloom.session import concurrently
 from costloom.sources.store import Draft
 from costloom.sources.workspace import WrittenTable, materialize
 
@@ -90,21 +92,24 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
     Materials that reach a loop of uses would never settle. They take no fed-back prices and are listed in
     `frozen_materials`. Writes `pri`, `asp` and the changes per pass in `feedback_log`.
 
-    The passes work on a few narrow stand-ins per unsettled sheet. The lines themselves are written once.
+    The passes work on a few narrow stand-ins per unsettled sheet. The lines themselves are written once, and only
+    the additive ones are shuffled, once.
     """
     pri, asp = draft.tables("pri", "asp")
     feeding = propagation.listed_materials(asp).where("listings = 1").selectExpr("pri_part", "true AS feeds")
-    whole = stand_ins.with_stand_in(lookup(pri, feeding, ["pri_part"]), "feeds", rules)
+    feeding = materialize(feeding).rows
+    # A line that passes the sieve by chance just stands for itself; it is offered no price.
+    feeders = Sieve(feeding.select("pri_part"))
+    may_move = f"may_be_fed AND {stand_ins.IS_ITSELF}"
+    whole = stand_ins.with_stand_in(feeders.marked(pri, ["pri_part"], "may_be_fed"), may_move, rules)
+    lines, any_crowded = with_crowding(materialize(stand_ins.condensed(whole)).rows, SHEET)
     # With bought goods as the lowest level, a material's level is the most passes that a price needs to reach it.
-    goods = stack([pri.select(MATERIAL, "pri_part"), feeding.selectExpr(f"pri_part AS {MATERIAL}")])
-    levels, lines = concurrently(
-        draft.spark,
-        [lambda: materialize(material_levels(goods)).rows, lambda: materialize(stand_ins.condensed(whole)).rows],
-    )
+    goods = stack([lines.select(MATERIAL), feeding.selectExpr(f"pri_part AS {MATERIAL}")])
+    levels = materialize(material_levels(pri, goods)).rows
     roles = materialize(_material_roles(lines, feeding, levels)).rows
     # Lines without a material number have no level to go by. They take prices until the end.
     last_pass = f"coalesce(last_pass, if({MATERIAL} IS NULL, {sys.maxsize}, 1))"
-    recosted = lookup(additive.recalculate(lines, rules), roles.drop("feeds"), [MATERIAL])
+    recosted = lookup(_recalculated(lines, any_crowded, rules), roles.drop("feeds"), [MATERIAL])
     recosted = recosted.withColumns(assigned(last_pass=last_pass))
     prices = lookup(asp, roles.withColumnRenamed(MATERIAL, "asp_id"), ["asp_id"]).fillna(1, "last_pass")
 
@@ -119,7 +124,9 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
         prices = synced.rows.where("settled = 0").drop("changed")
 
         offered = synced.rows.where("feeds").selectExpr("asp_id AS pri_part", "asp_purprice AS master_price")
-        recosted = additive.recalculate(propagation.feed_prices(lines, offered, stand_ins.IS_ITSELF), rules)
+        marked = feeders.marked(lines, ["pri_part"], "may_be_fed")
+        fed = propagation.feed_prices(marked.where(may_move), offered, stand_ins.IS_ITSELF)
+        recosted = _recalculated(with_rest(fed, marked, may_move).drop("may_be_fed"), any_crowded, rules)
         following = _store_lines(recosted, number + 1, changed=_recosted_lines(), **counted("repriced"))
 
         passes.append((number, costed.tallies["changed"], synced.tallies["changed"], following.tallies["repriced"]))
@@ -136,6 +143,12 @@ def converge_cost_feedback(draft: Draft, rules: CostRules = RULES) -> None:
         write("feedback_log", history.toDF("pass_no", "recosted_lines", "changed_prices", "repriced_lines"))
 
 
+def _recalculated(lines: DataFrame, any_crowded: bool, rules: CostRules) -> DataFrame:
+    """Recalculate the stand-ins in one shuffle, except that `crowded` sheets are spread over many tasks."""
+    small = additive.recalculate(lines.where("NOT crowded"), rules, small_sheets=True)
+    return stack([small, additive.recalculate(lines.where("crowded"), rules)]) if any_crowded else small
+
+
 def _store_pass(rows: DataFrame, number: int, **tallies: str) -> WrittenTable:
     """Write a pass's rows, those `settled` by it apart from those that later passes read."""
     return materialize(rows.withColumns(assigned(settled=f"int(last_pass = {number})")), "settled", **tallies)

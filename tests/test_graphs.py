@@ -7,7 +7,7 @@ import pytest
 
 from costloom.functions.money import to_money
 from costloom.functions.rules import ADDITIVE
-from costloom.operators import additive, blocking, materials, stand_ins
+from costloom.operators import additive, blocking, crowds, materials, stand_ins
 from costloom.operators.updates import update_where
 from costloom.plans import feedback
 from costloom.queries.materials import converge_cost_feedback
@@ -136,3 +136,17 @@ def test_stand_ins_are_recalculated_like_the_lines_behind_them(spark, awkward_di
     condensed = stand_ins.condensed(whole)
     assert condensed.count() < 0.7 * pri.count()
     assert bag(stand_ins.restored(whole, twice(condensed))) == bag(twice(pri), *pri.columns)
+
+
+def test_small_sheets_are_recalculated_like_any_other(spark, awkward_dir):
+    pri = open_source(spark, awkward_dir).table("pri")
+    assert bag(additive.recalculate(pri, small_sheets=True)) == bag(additive.recalculate(pri))
+
+
+def test_prices_climb_through_crowded_and_small_sheets_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowds, "WINDOW_ROWS", 2)
+    lines = [line("bought", 0, 2, material="low"), *(line("low", 0, n, material="crowded") for n in (1, 2, 3))]
+    lines.append(line("crowded", 0, 2, material="top"))
+    asp = [header(1, material) for material in ("bought", "low", "crowded")]
+    result = converge_cost_feedback(spark, write_tables(tmp_path, pri=lines, asp=asp))
+    assert column(result, "pri_clcost") == [2, 12, 12, 12, 24]
