@@ -25,6 +25,9 @@ COMPARED = (
     "pri_date",
 )
 
+# Lines with neighbouring ids were entered together and share most values, so they compress well side by side.
+ID_BLOCK = "pri_nbr div 1024"
+
 
 def require_same_schema(current: DataFrame, baseline: DataFrame) -> None:
     """Raise `SchemaError` unless both snapshots have the same columns, undeclared ones included."""
@@ -102,7 +105,7 @@ def line_changes(current: DataFrame, baseline: DataFrame, deletions: bool = True
         paths |= {name: f"{box}.{identifier(name)}" for name in current.selectExpr(f"{box}.*").columns}
     differing = labels_that_hold({name: f"old.{path} IS DISTINCT FROM new.{path}" for name, path in paths.items()})
     return (
-        new.join(old, "pri_nbr", "full" if deletions else "left")
+        _paired(new, old, deletions)
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "pri_nbr",
@@ -115,6 +118,19 @@ def line_changes(current: DataFrame, baseline: DataFrame, deletions: bool = True
     )
 
 
+def _paired(new: DataFrame, old: DataFrame, keep_unpaired_old: bool) -> DataFrame:
+    """The outer join of `new` and `old` on `pri_nbr`, shuffled by `ID_BLOCK` where a join would scatter the ids."""
+    same_line, has_id = "OVER (PARTITION BY block, pri_nbr)", "pri_nbr IS NOT NULL"
+    sides = stack([new, old]).selectExpr("*", f"{ID_BLOCK} AS block").repartition("block")
+    met = sides.selectExpr(
+        "*",
+        f"collect_list({only_if(has_id, 'old')}) {same_line} AS partners",
+        f"bool_or({has_id} AND new IS NOT NULL) {same_line} AS renewed",
+    )
+    kept = met.where("new IS NOT NULL OR NOT renewed" if keep_unpaired_old else "new IS NOT NULL")
+    return kept.selectExpr("pri_nbr", "new", "explode_outer(if(new IS NULL, array(old), partners)) AS old")
+
+
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge `line_changes` into a snapshot. Merging them a second time changes nothing."""
     flat = changes.select("pri_nbr", "change_type", "new.*")

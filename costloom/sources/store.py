@@ -32,6 +32,8 @@ from costloom.sources.workspace import WrittenTable, short_lived_tables, write_t
 log = logging.getLogger(__name__)
 
 PUBLISHED = "_versions"
+# A store keeps every state of its tables, so their size counts for more than the time to write them.
+_COMPRESSION = "zstd"
 
 
 class Source(Protocol):
@@ -173,7 +175,7 @@ class Draft:
         """Write the next state of a table. One with a declared schema sheds the job's working columns."""
         path = self.store.folder.path(f"tables/{name}-{uuid.uuid4().hex}")
         columns = unboxed_columns(rows, name) if name in SCHEMAS else None
-        table = self.written[name] = write_table(rows, path, tallies, columns, partition_by)
+        table = self.written[name] = write_table(rows, path, tallies, columns, partition_by, _COMPRESSION)
         log.info("wrote %s in %.1f s: %s", name, table.seconds, table.tallies)
         return table
 

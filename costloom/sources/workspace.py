@@ -52,6 +52,7 @@ def write_table(
     tallies: Mapping[str, str],
     columns: Sequence[str] | None = None,
     partition_by: str | None = None,
+    compression: str | None = None,
 ) -> WrittenTable:
     """Write to a new path and evaluate the aggregate expressions in `tallies` in the same pass.
 
@@ -61,7 +62,7 @@ def write_table(
     observation = Observation()
     observed = rows.observe(observation, *named(rows="count(*)", **tallies))
     kept = observed.selectExpr(*columns) if columns else observed
-    kept.write.parquet(path, partitionBy=partition_by)
+    kept.write.parquet(path, partitionBy=partition_by, compression=compression)
     seconds = time.monotonic() - started
     return WrittenTable(rows.sparkSession, path, kept.schema, dict(observation.get), seconds)
 

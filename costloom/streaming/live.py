@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.sql import listed
+from costloom.functions.sql import assigned, listed
 from costloom.operators.joins import lookup, stack
 from costloom.operators.updates import delete_matched
 from costloom.sources.files import Folder
@@ -43,20 +43,14 @@ class LiveTable:
 
     def find(self, version: Version, wanted: DataFrame) -> DataFrame:
         """The current rows that equal one of `wanted` in `found_by`. Only their partitions are opened."""
-        buckets = {self._layer(place): count for place, count in enumerate(version.notes.get(self.name, []))}
-        if not buckets:
-            return self.read(version)
-        # Each of these sets holds at most one number per folder.
-        touched = {name: f"collect_set({self._bucket(count)})" for name, count in buckets.items()}
-        keys = materialize(wanted.select(*self.found_by).distinct(), **touched)
-        found = []
-        for name in buckets:
-            layer = version.tables[name]
-            folder, parts = Folder(layer.spark, layer.path), (f"bucket={bucket}" for bucket in keys.tallies[name])
-            if paths := [folder.path(part) for part in parts if folder.exists(part)]:
-                rows = layer.spark.read.schema(layer.schema).parquet(*paths)
-                found.append(lookup(rows, keys.rows, self.found_by, "semi"))
-        return self._overlaid(version, found)
+        return self._matching(version, wanted, self.found_by, self._cluster)
+
+    def around(self, version: Version, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal one of `wanted` in `clustered_by`.
+
+        Clusters are far fewer than keys, so they can still be broadcast when `find` would shuffle the rows.
+        """
+        return self._matching(version, wanted, ("_cluster",), "_cluster", _cluster=self.clustered_by)
 
     def replace(self, draft: Draft, rows: DataFrame) -> None:
         """Start the table afresh from `rows`, which have one row per key."""
@@ -74,11 +68,30 @@ class LiveTable:
         rows = self._newest(layers)
         self._write(draft, below, rows if below else rows.where("NOT deleted"), size)
 
+    def _matching(
+        self, version: Version, wanted: DataFrame, by: tuple[str, ...], cluster: str, **derived: str
+    ) -> DataFrame:
+        """Match `by` columns, stored or `derived`, from which the expression `cluster` tells the partition."""
+        buckets = {self._layer(place): count for place, count in enumerate(version.notes.get(self.name, []))}
+        if not buckets:
+            return self.read(version)
+        # Each of these sets holds at most one number per folder.
+        touched = {name: f"collect_set({_bucket(cluster, count)})" for name, count in buckets.items()}
+        keys = materialize(wanted.withColumns(assigned(**derived)).select(*by).distinct(), **touched)
+        found = []
+        for name in buckets:
+            layer = version.tables[name]
+            folder, parts = Folder(layer.spark, layer.path), (f"bucket={bucket}" for bucket in keys.tallies[name])
+            if paths := [folder.path(part) for part in parts if folder.exists(part)]:
+                rows = layer.spark.read.schema(layer.schema).parquet(*paths).withColumns(assigned(**derived))
+                found.append(lookup(rows, keys.rows, by, "semi").drop(*derived))
+        return self._overlaid(version, found)
+
     def _write(self, draft: Draft, below: list[int], rows: DataFrame, size: int) -> None:
         """Write the top layer. The table's note lists each layer's number of folders."""
         buckets = max(math.ceil(math.sqrt(size) / _FOLDER_DIVISOR), 1) if self.found_by else 0
         if buckets:
-            rows = rows.selectExpr("*", f"{self._bucket(buckets)} AS bucket").hint("rebalance", "bucket")
+            rows = rows.selectExpr("*", f"{_bucket(self._cluster, buckets)} AS bucket").hint("rebalance", "bucket")
         draft.write(self._layer(len(below)), rows, partition_by="bucket" if buckets else None)
         draft.notes[self.name] = [*below, buckets]
 
@@ -95,5 +108,10 @@ class LiveTable:
     def _layer(self, place: int) -> str:
         return f"{self.name}_changes_{place}" if place else self.name
 
-    def _bucket(self, buckets: int) -> str:
-        return f"pmod(xxhash64({self.clustered_by or listed(self.found_by)}), {buckets})"
+    @property
+    def _cluster(self) -> str:
+        return self.clustered_by or listed(self.found_by)
+
+
+def _bucket(cluster: str, buckets: int) -> str:
+    return f"pmod(xxhash64({cluster}), {buckets})"

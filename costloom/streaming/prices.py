@@ -12,7 +12,8 @@ from costloom.operators import repair
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import ASP, MASTERS, RECOVERED, assembly_prices
 from costloom.operators.reconcile import sync_alerts
-from costloom.operators.snapshots import line_changes, touched_sheets
+from costloom.operators.sieves import Sieve
+from costloom.operators.snapshots import ID_BLOCK, line_changes, touched_sheets
 from costloom.operators.updates import update_where
 from costloom.session import concurrently
 from costloom.sources.schemas import columns_of, ddl_of
@@ -28,7 +29,7 @@ SYNC_ALERTS = LiveTable(
     "target_table string, pri_customerid string, pri_assy string, reason string, pri_rows bigint",
 )
 # Ids rise with entry time, so the lines of one delivery mostly have neighbouring ones.
-LINES = LiveTable("live_lines", ("pri_nbr",), ddl_of("pri"), found_by=("pri_nbr",), clustered_by="pri_nbr div 1024")
+LINES = LiveTable("live_lines", ("pri_nbr",), ddl_of("pri"), found_by=("pri_nbr",), clustered_by=ID_BLOCK)
 SHEET_TOTALS = LiveTable(
     "sheet_totals",
     SHEET,
@@ -106,9 +107,8 @@ def _seed_sheet_totals(draft: Draft) -> None:
 
 
 def _merge_lines(draft: Draft, delivery: WrittenTable) -> None:
-    newest = "row_number() OVER (PARTITION BY pri_nbr ORDER BY arrival DESC) AS age"
-    new = delivery.rows.selectExpr("*", newest).where("age = 1").drop("arrival", "age")
-    changes = materialize(line_changes(new, LINES.find(draft.base, delivery.rows), deletions=False))
+    nearby = LINES.around(draft.base, delivery.rows)
+    changes = materialize(line_changes(_latest_versions(delivery.rows), nearby, deletions=False))
     if not changes.count:
         return
     new, old = (changes.rows.select("pri_nbr", f"{side}.*") for side in ("new", "old"))
@@ -118,6 +118,16 @@ def _merge_lines(draft: Draft, delivery: WrittenTable) -> None:
     concurrently(draft.spark, merges)
 
 
+def _latest_versions(lines: DataFrame) -> DataFrame:
+    """Each line as it arrived last. Only those that came more than once are brought together for that."""
+    repeated = materialize(lines.groupBy("pri_nbr").count().where("count > 1").select("pri_nbr"))
+    if not repeated.count:
+        return lines.drop("arrival")
+    rivals, single = Sieve(repeated.rows).split(lines, ["pri_nbr"])
+    newest = "row_number() OVER (PARTITION BY pri_nbr ORDER BY arrival DESC) AS age"
+    return stack([single, rivals.selectExpr("*", newest).where("age = 1")]).drop("arrival", "age")
+
+
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
     return lines.where(all_present(SHEET)).selectExpr(
         *SHEET,

@@ -112,3 +112,12 @@ def test_all_assignments_of_an_update_see_the_old_values(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, 2), (4, 3), (NULL, 5) AS pairs (a, b)")
     swapped = update_where(rows, "a < b", {"a": "b", "b": "a"})
     assert set(bag(swapped)) == {(2, 1, True), (4, 3, False), (None, 5, False)}
+
+
+@pytest.mark.parametrize(("deletions", "how"), [(True, "full"), (False, "left")])
+def test_null_and_repeated_ids_are_paired_as_by_a_join(spark, deletions, how):
+    current = frame(spark, "pri", [line(cost=n, nbr=nbr) for n, nbr in enumerate([None, 1, 1, 2, 2, -5000])])
+    baseline = frame(spark, "pri", [line(cost=n, nbr=nbr) for n, nbr in enumerate([None, 1, 1, 3, 3, -5000], 10)])
+    joined = current.select("pri_nbr", "pri_cost").join(baseline.selectExpr("pri_nbr", "pri_cost old"), "pri_nbr", how)
+    changes = snapshots.line_changes(current, baseline, deletions)
+    assert bag(changes, "pri_nbr", "new.pri_cost AS now", "old.pri_cost AS before") == bag(joined)

@@ -28,3 +28,14 @@ def test_the_feedback_loop_does_not_shuffle_lines_of_other_modes(measured):
     rows, shuffled = measured("converge_cost_feedback", "pri_clcost", pri=lines, asp=[header(3, "bought")])
     assert rows == {(ROWS + 6,): 1}
     assert shuffled < 0.1
+
+
+def test_a_large_delivery_shuffles_the_stored_lines_once(spark, tmp_path):
+    baseline = [line(cost=1, nbr=n) for n in range(ROWS)]
+    export = write_tables(tmp_path / "export", pri_baseline=baseline, pri=[*baseline, line(cost=5, nbr=0)])
+    # Too little for the ids of the delivery, and enough for their few blocks.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB"}), logged_tasks(spark, tmp_path) as tasks:
+        rows = bag(QUERIES["stream_sheet_totals"](spark, export), "line_count", "sheet_total")
+    assert rows == {(ROWS, ROWS + 4): 1}
+    # The baseline is laid out, repeated ids are counted, and both sides are paired.
+    assert sum(task.received for task in tasks) / ROWS < 4.1
