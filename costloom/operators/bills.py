@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from costloom.functions import money
 from costloom.functions.rules import MATERIAL, RULES, SHEET, CostRules
 from costloom.functions.sql import all_present, named
-from costloom.operators.joins import lookup
+from costloom.operators.joins import lookup, stack
 from costloom.operators.propagation import listed_materials
+from costloom.operators.sieves import Sieve
 from costloom.sources.workspace import materialize
 
 
@@ -25,7 +26,8 @@ def judged_lines(pri: DataFrame, levels: DataFrame, rules: CostRules = RULES) ->
                       WHEN {rules.is_defect_rate} THEN 'defect_allowance'
                       WHEN {rules.is_commission} THEN 'commission'
                       WHEN {rules.is_divided} THEN 'volume_charge' END"""
-    return lookup(pri, made, ["pri_part"]).selectExpr("*", f"{reason} AS set_aside")
+    maybe_made, bought = Sieve(made.select("pri_part")).split(pri, ["pri_part"])
+    return stack([lookup(maybe_made, made, ["pri_part"]), bought]).selectExpr("*", f"{reason} AS set_aside")
 
 
 def components(lines: DataFrame) -> DataFrame:
@@ -57,8 +59,9 @@ def made_components(bills: DataFrame) -> DataFrame:
 
     A material is expanded only if it reaches no loop and has exactly one sheet: nothing picks among several.
     """
-    sheets = bills.select(*SHEET).distinct().groupBy(*named(component=MATERIAL)).count()
-    used = bills.where("sourcing = 'made'").select("component", "cost_level").distinct()
+    used = materialize(bills.where("sourcing = 'made'").select("component", "cost_level").distinct()).rows
+    theirs = Sieve(used.select("component")).passing(bills.select(*SHEET), [MATERIAL])
+    sheets = theirs.distinct().groupBy(*named(component=MATERIAL)).count()
     kind = """CASE WHEN cost_level IS NULL THEN 'loop'
                    WHEN count IS NULL THEN 'no_bill'
                    WHEN count > 1 THEN 'ambiguous' END"""
@@ -73,27 +76,32 @@ def exploded(bills: DataFrame, made: DataFrame) -> DataFrame:
     The bills of the parts are first expanded in terms of each other, which doubles the depth covered in each
     pass. Parallel paths merge as they meet, so they are never listed. The sheets are then joined just once.
     """
-    direct = lookup(bills, made, ["component"]).selectExpr(
-        *SHEET,
-        "component",
-        "if(sourcing = 'made', kind, sourcing) AS kind",
-        "double(quantity) AS total_quantity",
-        "1L AS depth",
+    direct = bills.selectExpr(
+        *SHEET, "component", "sourcing AS kind", "double(quantity) AS total_quantity", "1L AS depth"
     )
+    in_house = materialize(lookup(direct.where("kind = 'made'").drop("kind"), made, ["component"])).rows
+    direct = stack([direct.where("kind <> 'made'"), in_house])
     expandable = made.where("kind IS NULL").selectExpr(f"component AS {MATERIAL}")
+    theirs = Sieve(expandable).passing(direct.drop(*SHEET[1:]), [MATERIAL])
     still_open = {"open": "count_if(kind IS NULL)"}
-    parts = materialize(lookup(direct, expandable, [MATERIAL], "semi").drop(*SHEET[1:]), **still_open)
+    parts = materialize(lookup(theirs, expandable, [MATERIAL], "semi"), **still_open)
     while parts.tallies["open"]:
-        parts = materialize(_expanded(parts.rows, [MATERIAL], parts.rows), **still_open)
+        needed = Sieve(parts.rows.where("kind IS NULL").select("component")).passing(parts.rows, [MATERIAL])
+        parts = materialize(_expanded(parts.rows, [MATERIAL], needed), **still_open)
     return _expanded(direct, SHEET, parts.rows)
 
 
 def _expanded(bills: DataFrame, owner: Sequence[str], parts: DataFrame) -> DataFrame:
-    """Replace each component that has a bill in `parts` by that bill."""
+    """Replace each component without a `kind` by its bill in `parts`. Bills that have none aren't shuffled."""
+    open_rows = bills.where("kind IS NULL")
     below = parts.selectExpr("struct(component, kind, total_quantity, depth) AS below", f"{MATERIAL} AS component")
-    end = named(component="coalesce(below.component, component)", kind="coalesce(kind, below.kind)")
-    paths = named(
-        total_quantity="sum(total_quantity * if(below IS NULL, 1, below.total_quantity))",
-        depth="max(depth + coalesce(below.depth, 0))",
+    replaced = lookup(open_rows, below, ["component"], "inner").selectExpr(
+        *owner,
+        "below.component",
+        "below.kind",
+        "total_quantity * below.total_quantity AS total_quantity",
+        "depth + below.depth AS depth",
     )
-    return lookup(bills, below, ["component"]).groupBy(*owner, *end).agg(*paths)
+    beside, finished = Sieve(open_rows.select(*owner)).split(bills.where("kind IS NOT NULL"), owner)
+    paths = named(total_quantity="sum(total_quantity)", depth="max(depth)")
+    return stack([stack([replaced, beside]).groupBy(*owner, "component", "kind").agg(*paths), finished])

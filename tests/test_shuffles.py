@@ -39,3 +39,11 @@ def test_a_large_delivery_shuffles_the_stored_lines_once(spark, tmp_path):
     assert rows == {(ROWS, ROWS + 4): 1}
     # The baseline is laid out, repeated ids are counted, and both sides are paired.
     assert sum(task.received for task in tasks) / ROWS < 4.1
+
+
+def test_an_explosion_shuffles_a_bill_of_bought_parts_once(measured):
+    lines = [line(f"bought {n}") for n in range(ROWS)]
+    lines += [line("low", 1, 2, material="top"), line("wire", 1, 3, material="low")]
+    rows, shuffled = measured("explode_bill_of_materials", "total_quantity", "depth", pri=lines)
+    assert rows == {(1, 1): ROWS, (3, 1): 1, (6, 2): 1}
+    assert shuffled < 1.1
