@@ -9,6 +9,7 @@ from costloom.functions.rules import ASSEMBLY, SHEET, WEIGHTED
 from costloom.functions.sql import all_present, identifier, labels_that_hold, listed, named, only_if
 from costloom.operators.joins import lookup, stack
 from costloom.operators.ranking import top_k
+from costloom.operators.sieves import Sieve
 from costloom.operators.updates import delete_matched, upsert
 from costloom.sources.schemas import box_of
 
@@ -134,7 +135,8 @@ def _paired(new: DataFrame, old: DataFrame, keep_unpaired_old: bool) -> DataFram
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge `line_changes` into a snapshot. Merging them a second time changes nothing."""
     flat = changes.select("pri_nbr", "change_type", "new.*")
-    return upsert(lines, flat, ["pri_nbr"], deleted="change_type = 'delete'")
+    touched, untouched = Sieve(changes.select("pri_nbr")).split(lines, ["pri_nbr"])
+    return stack([untouched, upsert(touched, flat, ["pri_nbr"], deleted="change_type = 'delete'")])
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:

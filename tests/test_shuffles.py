@@ -47,3 +47,11 @@ def test_an_explosion_shuffles_a_bill_of_bought_parts_once(measured):
     rows, shuffled = measured("explode_bill_of_materials", "total_quantity", "depth", pri=lines)
     assert rows == {(1, 1): ROWS, (3, 1): 1, (6, 2): 1}
     assert shuffled < 1.1
+
+
+def test_a_merge_shuffles_unchanged_lines_only_to_compare_them(measured):
+    baseline = [line(nbr=n) for n in range(ROWS)]
+    lines = [line(nbr=-1), line(price=2, nbr=1), *baseline[2:]]
+    rows, shuffled = measured("merge_snapshot_changes", "pri_nbr", "change_type", pri=lines, pri_baseline=baseline)
+    assert rows == {(-1, "insert"): 1, (0, "delete"): 1, (1, "update"): 1}
+    assert shuffled < 2.1
