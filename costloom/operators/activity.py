@@ -14,7 +14,7 @@ from costloom.functions.workload import (
     SAMPLED_SESSION,
     WAIT_CAUSES,
 )
-from costloom.operators.executions import classify_waits, once
+from costloom.operators.executions import classify_waits, once, once_by_key
 from costloom.operators.joins import lookup
 from costloom.operators.ranking import rank_within
 from costloom.operators.timelines import with_latest
@@ -34,7 +34,8 @@ def active_requests(
     """The database's requests with their client and running statement, ranked per sample by age."""
     requests = requests.where(f"dbname = {quoted(database)}")
     known = lookup(requests, sql_text.select("sql_handle"), ["sql_handle"], "semi")
-    running = once(known, "status", *_DOING, *_COUNTERS, *_STATEMENT).join(once(sessions, *_CLIENT), _KEY)
+    running = once_by_key(known, "status", *_DOING, *_COUNTERS, *_STATEMENT)
+    running = running.join(once_by_key(sessions, *_CLIENT), _KEY)
     ranked = rank_within(running, SAMPLE, [F.desc("total_elapsed_time"), "session_id"])
     texts = sql_text.selectExpr("*", f"{trimmed_length('batch_text')} AS batch_length")
     statement = statement_at("batch_text", "statement_start_offset", "statement_end_offset", "batch_length")
@@ -138,8 +139,8 @@ def wait_windows(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
 
 def _sessions_using(sessions: DataFrame, requests: DataFrame, database: str) -> DataFrame:
     """The sessions that are connected to the database or run a request in it, with that request."""
-    connected = once(sessions, *_CLIENT, "dbname", "status", "open_transaction_count")
-    current = once(requests, "dbname AS request_dbname", *_DOING)
+    connected = once_by_key(sessions, *_CLIENT, "dbname", "status", "open_transaction_count")
+    current = once_by_key(requests, "dbname AS request_dbname", *_DOING)
     return connected.join(current, _KEY, "left").where(f"{quoted(database)} IN (dbname, request_dbname)")
 
 

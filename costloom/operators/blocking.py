@@ -13,6 +13,7 @@ from costloom.functions.workload import (
 )
 from costloom.operators.executions import once, with_predecessor
 from costloom.operators.joins import lookup
+from costloom.operators.sieves import Sieve
 from costloom.operators.timelines import with_episode
 from costloom.sources.workspace import materialize
 
@@ -35,9 +36,10 @@ def blocked_requests(
     commands = input_buffers.selectExpr(*as_blocker, "event_info AS blocker_last_command")
     blocked = blocked_in(requests, database)
     # Few sessions block anyone, so their details are gathered first and only then spread to their victims.
-    details = blocked.select(*_BLOCKER).distinct()
+    details = materialize(blocked.select(*_BLOCKER).distinct()).rows
+    sieve = Sieve(details)
     for known in (blockers, commands):
-        details = details.join(known.dropDuplicates(_BLOCKER), _BLOCKER, "left")
+        details = details.join(sieve.passing(known, _BLOCKER).dropDuplicates(_BLOCKER), _BLOCKER, "left")
     return lookup(once(blocked, "blocking_session_id"), details, _BLOCKER).withColumnRenamed(
         "session_id", "blocked_session_id"
     )

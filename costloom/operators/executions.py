@@ -32,6 +32,11 @@ def once(samples: DataFrame, *columns: str) -> DataFrame:
     return samples.selectExpr(*dict.fromkeys([*SAMPLED_SESSION, *columns])).distinct()
 
 
+def once_by_key(samples: DataFrame, *columns: str) -> DataFrame:
+    """`once` for rows that are joined on their key next: dropping the copies and the join share one shuffle."""
+    return once(samples.repartition(*SAMPLED_SESSION), *columns)
+
+
 def with_predecessor(requests: DataFrame, counters: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Add `predecessor`: the `counters` at the previous sample of the same execution, or null.
 

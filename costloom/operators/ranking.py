@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.sql import listed, named
-from costloom.operators.joins import lookup
+from costloom.functions.sql import all_present, listed, named
+from costloom.operators.crowds import with_crowding
+from costloom.operators.joins import lookup, stack
 from costloom.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -45,12 +46,17 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def rank_within(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Number each group's rows from 1 in `rank_no`. Group keys must be present and `order` free of ties.
 
-    All rows are numbered in one range sort, over which a large group spreads, and each group's first number
-    is then taken off.
+    Small groups are numbered by a window. The rows of crowded ones are numbered in one range sort, over which
+    they spread, and each group's first number is then taken off.
     """
-    numbered = number_rows(rows, [*group, *order], "_number")
+    marked, any_crowded = with_crowding(materialize(rows).rows, group)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    small = marked.where("NOT crowded").drop("crowded").withColumn("rank_no", F.when(F.expr(all_present(group)), place))
+    if not any_crowded:
+        return small
+    numbered = number_rows(marked.where("crowded"), [*group, *order], "_number")
     firsts = numbered.groupBy(*group).agg(*named(_first="min(_number)"))
-    return lookup(numbered, firsts, group).selectExpr(*rows.columns, "_number - _first + 1 AS rank_no")
+    return stack([small, lookup(numbered, firsts, group).selectExpr(*rows.columns, "_number - _first + 1 AS rank_no")])
 
 
 def lower_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

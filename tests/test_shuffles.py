@@ -55,3 +55,12 @@ def test_a_merge_shuffles_unchanged_lines_only_to_compare_them(measured):
     rows, shuffled = measured("merge_snapshot_changes", "pri_nbr", "change_type", pri=lines, pri_baseline=baseline)
     assert rows == {(-1, "insert"): 1, (0, "delete"): 1, (1, "update"): 1}
     assert shuffled < 2.1
+
+
+def test_a_diagnosis_shuffles_idle_sessions_only_for_the_two_sections_that_join_them(measured):
+    request = support.sampled_request(session=1, blocking_session_id=2)
+    sessions = [{"server_id": 1, "sample_ts": support.START, "session_id": n} for n in range(ROWS)]
+    tables = {"requests": [request], "sessions": sessions, "sql_text": [{"sql_handle": "batch"}]}
+    rows, shuffled = measured("live_update_diagnosis", "active_requests", "blocked_requests", **tables)
+    assert rows == {(1, 1): 1}
+    assert shuffled < 2.1
