@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from costloom.functions import money
 from costloom.functions.rules import ADDITIVE, LINE_CHANGED, RULES, SHEET, TOTAL_REWRITTEN, CostRules
 from costloom.functions.sql import all_present, labelled_rows, listed, named, only_if
-from costloom.operators.joins import lookup
+from costloom.operators.joins import lookup, stack
 from costloom.operators.lines import line_cost
 from costloom.operators.updates import revise, with_rest
 
@@ -64,7 +64,8 @@ def recalculate(
     """
     if small_sheets:
         return _recalculated_by_window(pri, rules)
-    sheets = _recalculated_sheets(sheet_tallies(pri, rules) if tallies is None else tallies)
+    stored = tallies is not None
+    sheets = _recalculated_sheets(tallies if stored else sheet_tallies(pri, rules), stored)
     lines = lookup(line_cost(pri.where(ADDITIVE), ADDITIVE, rules, LINE_STEP), sheets, SHEET)
     lines = _write_allowances(lines, rules, DEFECT_STEP)
     lines = divided_cost(lines, rules, DIVIDED_STEP)
@@ -112,7 +113,7 @@ def remaining_line_work(tallies: DataFrame) -> DataFrame:
         "remaining_bad_rate": only_if(is_stale, "lines"),
         "remaining_cai": "stale_divided",
     }
-    counts = lookup(tallies, _defect_bases(tallies, "base_part"), SHEET).agg(
+    counts = _with_defect_bases(tallies).agg(
         *named(**{item: f"coalesce(sum({lines}), 0)" for item, lines in stale.items()})
     )
     return counts.selectExpr(labelled_rows("item", {item: {"rows_count": item} for item in stale}))
@@ -140,12 +141,20 @@ def _defect_bases(rows: DataFrame, cost: str) -> DataFrame:
     return counted.groupBy(*SHEET).agg(*named(base_cost=f"try_cast(try_sum({cost}) AS {money.TOTAL})"))
 
 
-def _recalculated_sheets(tallies: DataFrame) -> DataFrame:
+def _with_defect_bases(tallies: DataFrame, stored: bool = True) -> DataFrame:
+    """Add `base_cost` to the tallies with a rate. If `stored`, the others are read apart and spared the join."""
+    bases = _defect_bases(tallies, "base_part")
+    if not stored:
+        return lookup(tallies, bases, SHEET)
+    return stack([lookup(tallies.where("rate IS NOT NULL"), bases, SHEET), tallies.where("rate IS NULL")])
+
+
+def _recalculated_sheets(tallies: DataFrame, stored: bool) -> DataFrame:
     """Each additive sheet's defect base, and the total that it will have once its allowances are rewritten."""
     allowances = money.to_total(f"costed_lines * {money.share('base_cost', 'rate', 'quantity')}")
     final_cost = f"coalesce({only_if('rate IS NOT NULL AND costed_lines > 0', allowances)}, cost)"
     return (
-        lookup(tallies.where(all_present(SHEET)), _defect_bases(tallies, "base_part"), SHEET)
+        _with_defect_bases(tallies.where(all_present(SHEET)), stored)
         .selectExpr(*SHEET, f"{ADDITIVE} AS additive", "base_cost", f"{final_cost} AS cost")
         .groupBy(*SHEET)
         .agg(*named(base_cost="max(base_cost)", sheet_total="sum(cost)", additive="bool_or(additive)"))

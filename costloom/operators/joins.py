@@ -26,7 +26,8 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     mismatched = [key for key in keys if rows.schema[key].simpleString() != values.schema[key].simpleString()]
     if mismatched:
         raise TypeError(f"join keys must have the same type on both sides: {', '.join(mismatched)}")
-    hashed = f"xxhash64({listed(keys)})"
+    # A hash doesn't compress, so only three bytes of it travel with each row.
+    hashed = f"xxhash64({listed(keys)}) & {2**24 - 1}"
     theirs = {key: f"_their_{key}" for key in keys}
     values = values.selectExpr("*", f"{hashed} AS _their_hash").withColumnsRenamed(theirs)
     tests = ["_our_hash = _their_hash", *(f"{ours} = {their}" for ours, their in theirs.items()), f"({also})"]

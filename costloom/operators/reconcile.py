@@ -9,6 +9,7 @@ from costloom.functions.sql import all_present, holds, labelled_rows, named, onl
 from costloom.operators import additive
 from costloom.operators.joins import lookup, stack
 from costloom.operators.masters import ASP, ASPNUM, MASTERS, assembly_prices, sync_additive, with_master_prices
+from costloom.operators.sieves import Sieve
 from costloom.operators.updates import affected_rows
 from costloom.sources.workspace import materialize
 
@@ -104,11 +105,12 @@ def sync_alerts(prices: DataFrame, **masters: DataFrame) -> DataFrame:
         }
         for table in masters
     }
-    return (
-        with_master_prices(prices.where(_KEYED), **masters)
-        .selectExpr(*ASSEMBLY, "pri_rows", labelled_rows("target_table", reasons))
-        .select("target_table", *ASSEMBLY, "reason", "pri_rows")
-    )
+    # With one row per assembly no key is hot, so plain joins can share the shuffle that grouped the prices.
+    compared = prices.where(_KEYED)
+    for table, rows in masters.items():
+        compared = compared.join(MASTERS[table].prices(rows), list(ASSEMBLY), "left")
+    alerts = compared.selectExpr(*ASSEMBLY, "pri_rows", labelled_rows("target_table", reasons))
+    return alerts.select("target_table", *ASSEMBLY, "reason", "pri_rows")
 
 
 def sync_obstacles(pri: DataFrame, **masters: DataFrame) -> DataFrame:
@@ -132,7 +134,9 @@ def missing_master_rows(pri: DataFrame, **masters: DataFrame) -> DataFrame:
     )
     keys = ["target_table", *loose]
     missing = sync_alerts(assembly_prices(pri), **masters).where("reason = 'missing'")
-    return lookup(missing.select("*", *named(**loose)), spellings.groupBy(*keys).count(), keys).selectExpr(
+    missing = materialize(missing.select("*", *named(**loose))).rows
+    alike = Sieve(missing.select(*keys)).passing(spellings, keys)
+    return lookup(missing, alike.groupBy(*keys).count(), keys).selectExpr(
         "target_table", *ASSEMBLY, "pri_rows", "coalesce(count, 0) AS near_matches"
     )
 

@@ -64,3 +64,10 @@ def test_a_diagnosis_shuffles_idle_sessions_only_for_the_two_sections_that_join_
     rows, shuffled = measured("live_update_diagnosis", "active_requests", "blocked_requests", **tables)
     assert rows == {(1, 1): 1}
     assert shuffled < 2.1
+
+
+def test_only_master_rows_that_resemble_a_missing_one_are_shuffled_by_spelling(measured):
+    asp = [header(1, "m1"), *(header(1, f"other {n}") for n in range(ROWS))]
+    rows, shuffled = measured("missing_master_rows", "target_table", "near_matches", pri=[line()], asp=asp)
+    assert rows == {("asp", 1): 1, ("aspnum", 0): 1}
+    assert shuffled < 1.1
