@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ POOL_TOKENS = 4_000_000
 POOL_PIECES = 100_000
 
 _TEXT_BYTES_PER_TASK = 4 << 20
+_TOKENS_PER_BATCH = 1 << 18
 _SEQUENCES = """
     capacity int, n_tokens int, doc_ids array<bigint>, starts array<bigint>, lengths array<int>, token_ids array<int>
 """
@@ -63,10 +65,11 @@ def pack_documents(
             pool.append(piece)
             held += len(piece.tokens)
             if held >= pool_tokens or len(pool) >= POOL_PIECES:
-                yield _sequences(pool, costs)
+                yield from _sequences(pool, costs)
                 pool, held = [], 0
-        if pool:
-            yield _sequences(pool, costs)
+        yield from _sequences(pool, costs)
+        # The Python worker outlives the task, and Arrow's allocator would keep what has been freed.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     # More tasks than the text can fill would only leave more sequences half empty.
@@ -117,8 +120,15 @@ def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, longest: in
                 yield _Piece(doc_id, start, tokens[start : start + longest])
 
 
-def _sequences(pool: list[_Piece], costs: Mapping[int, float]) -> pa.RecordBatch:
-    capacities, contents = zip(*best_fit([len(piece.tokens) for piece in pool], costs))
+def _sequences(pool: list[_Piece], costs: Mapping[int, float]) -> Iterator[pa.RecordBatch]:
+    """Pack the pool as a whole, but hand it on in small batches, as each is copied on its way into the JVM."""
+    bins = best_fit([len(piece.tokens) for piece in pool], costs)
+    for some in batched(bins, math.ceil(_TOKENS_PER_BATCH / max(costs))):
+        yield _batch(pool, some)
+
+
+def _batch(pool: list[_Piece], bins: Sequence[tuple[int, list[int]]]) -> pa.RecordBatch:
+    capacities, contents = zip(*bins)
     doc_ids, starts, tokens = zip(*(pool[item] for items in contents for item in items))
     lengths = np.array([len(each) for each in tokens], np.int32)
     piece_bounds = np.cumsum([0, *map(len, contents)])

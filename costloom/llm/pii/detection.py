@@ -59,7 +59,9 @@ def train_tagger(
         return pa.array(cut, pa.list_(pa.struct({"text": pa.string(), "spans": _LABELS})))
 
     usable = F.filter("spans", lambda span: span.kind.isin(*KINDS, UNSURE) & (span.start < span.end))
-    sample = sample_of(labelled, max_documents, ["doc_id", "text"], excerpts("text", usable).alias("excerpts"))
+    excerpted = excerpts("text", usable).alias("excerpts")
+    # Labelling and cutting in one task would start a second Python worker per core, which executors keep for good.
+    sample = sample_of(labelled, max_documents, ["doc_id", "text"], excerpted, apart=True)
     examples = [
         (excerpt["text"], [Span(**span) for span in excerpt["spans"]])
         for document in sample["excerpts"].to_pylist()

@@ -13,15 +13,17 @@ def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFram
     return spark.read.parquet(f"{str(location).rstrip('/')}/{name}.parquet")
 
 
-def sample_of(rows: DataFrame, size: int, keys: Sequence[str], *columns: Column | str) -> pa.Table:
+def sample_of(rows: DataFrame, size: int, keys: Sequence[str], *columns: Column | str, apart: bool = False) -> pa.Table:
     """`columns` of a uniform sample of at most `size` rows, drawn by a hash of `keys` whatever the partitioning.
 
     Rows are thinned out first, so that the tasks together pass on about twice `size`, however many they are.
+    With `apart`, those few rows are shuffled, so that `columns` are computed in other tasks than `rows` itself.
     """
     lot = F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(_LOTS))
     share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
-    thinned = rows.where(lot < int(share * _LOTS)).select(lot.alias("_lot"), *columns)
-    return thinned.orderBy("_lot").limit(size).toArrow().drop_columns("_lot")
+    thinned = rows.where(lot < int(share * _LOTS))
+    drawn = (thinned.hint("rebalance") if apart else thinned).select(lot.alias("_lot"), *columns)
+    return drawn.orderBy("_lot").limit(size).toArrow().drop_columns("_lot")
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -26,7 +26,8 @@ _STRETCH = re.compile(rf".{{1,{_LONGEST}}}\Z|.{{0,{_LONGEST - 1}}}\S(?=[ \n])|.{
 _WORD_END, _STRETCH_END = "< >", "[ ]"
 # The last UTF-8 byte of each white-space character, of which the ideographic space is the highest.
 _MAY_END_WHITE_SPACE = sorted({chr(code).encode()[-1] for code in range(0x3000 + 1) if chr(code).isspace()})
-_BYTES_AT_ONCE = 8 << 20
+# The arrays of word bounds and tokens take many times the size of the text that they are made from.
+_BYTES_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)

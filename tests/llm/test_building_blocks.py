@@ -53,3 +53,8 @@ def test_a_sample_is_bounded_and_the_same_under_any_partitioning(spark):
     assert one == other
     assert len(set(one)) == 100
     assert 1500 < sum(one) / 100 < 3500
+
+
+def test_computing_a_sample_apart_draws_the_same_rows(spark):
+    rows, doubled = spark.range(0, 5000, 1, 7), (F.col("id") * 2).alias("doubled")
+    assert sample_of(rows, 100, ["id"], doubled, apart=True) == sample_of(rows, 100, ["id"], doubled)

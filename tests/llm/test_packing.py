@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -69,5 +71,19 @@ def test_the_query_packs_the_sample_corpus_tightly_and_without_loss(spark, sampl
     assert len({row["capacity"] for row in sequences}) > 1
 
 
+def test_a_pool_is_packed_whole_but_leaves_in_small_batches_and_frees_its_memory(spark):
+    docs = table(spark, DOCUMENTS, [])
+    with patch.object(type(docs), "mapInArrow") as mapped:
+        pack_documents(docs, BYTES, [4096])
+    task = mapped.call_args.args[0]
+    # A sequence is full only if it pairs a text of the first half with one of the second.
+    texts = pa.record_batch({"doc_id": range(1800), "text": [" ab" * 1000] * 900 + [" c" * 547] * 900})
+    with patch.object(pa, "default_memory_pool") as allocator:
+        batches = list(task([texts]))
+    assert pa.Table.from_batches(batches)["n_tokens"].to_pylist() == [4096] * 900
+    assert max(batch.nbytes for batch in batches) < 2 << 20
+    allocator().release_unused.assert_called_once()
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert pack_documents(table(spark, DOCUMENTS, []), BYTES, [8]).collect() == []

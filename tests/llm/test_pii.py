@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -134,6 +135,14 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir):
         assert row["spans"] == "" or re.search("[0-9@]", doc["text"])
 
 
+def test_training_needs_only_one_python_worker_per_task(spark):
+    docs = table(spark, DOCUMENTS, [(n, f"{prose(n, 30)} user{n}@example.com", None) for n in range(20)])
+    with patch.object(type(docs), "toArrow", autospec=True, side_effect=type(docs).toArrow) as fetched:
+        train_tagger(label_by_patterns(docs), steps=1)
+    final_plan = plan_of(fetched.call_args.args[0]).partition("Initial Plan")[0]
+    assert max(stage.count("ArrowEvalPython") for stage in final_plan.split("Exchange")) == 1
+
+
 def test_empty_tables_and_broken_labels_still_give_a_tagger(spark):
     schema = "doc_id bigint, text string, spans array<struct<kind: string, start: int, end: int>>"
     broken = [(1, "short", [None, ("name", 0, 2), ("ip", None, 2), ("ip", 3, 1), ("ip", -4, 99)]), (2, "x", None)]

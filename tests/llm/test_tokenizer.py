@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -38,6 +40,18 @@ def test_long_texts_and_long_lists_without_spaces_keep_their_tokens(agrees):
     assert agrees([prose(1), prose(2, 2000) * 900, "", "\n".join(prose(3, 9000).split())])
 
 
+def test_a_large_batch_is_encoded_in_less_memory_than_its_text_takes(tokenizer):
+    encode, texts = tokenizer.document_encoder(), pa.array([prose(n, 600) for n in range(100)] * 100)
+    expected = 100 * sum(map(len, encode(texts[:100])))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encode(texts))) == expected
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < texts.nbytes
+
+
 def test_an_endless_word_is_cut_without_loss(tokenizer):
     text = "start " + "語x" * 50_000 + " " * 20_000 + "end"
     (tokens,) = tokenizer.document_encoder()(pa.array([text]))
