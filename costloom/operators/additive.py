@@ -153,11 +153,13 @@ def _recalculated_sheets(tallies: DataFrame, stored: bool) -> DataFrame:
     """Each additive sheet's defect base, and the total that it will have once its allowances are rewritten."""
     allowances = money.to_total(f"costed_lines * {money.share('base_cost', 'rate', 'quantity')}")
     final_cost = f"coalesce({only_if('rate IS NOT NULL AND costed_lines > 0', allowances)}, cost)"
+    # Summed from all tallies: an allowance priced per volume unit needs the base too, but is tallied without a rate.
+    base = f"try_cast(try_sum(base_part) AS {money.TOTAL})"
     return (
         _with_defect_bases(tallies.where(all_present(SHEET)), stored)
-        .selectExpr(*SHEET, f"{ADDITIVE} AS additive", "base_cost", f"{final_cost} AS cost")
+        .selectExpr(*SHEET, f"{ADDITIVE} AS additive", "base_part", f"{final_cost} AS cost")
         .groupBy(*SHEET)
-        .agg(*named(base_cost="max(base_cost)", sheet_total="sum(cost)", additive="bool_or(additive)"))
+        .agg(*named(base_cost=base, sheet_total="sum(cost)", additive="bool_or(additive)"))
         .where("additive")
         .drop("additive")
     )
